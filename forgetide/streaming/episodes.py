@@ -1,0 +1,190 @@
+"""Stretches of activity that grow and merge as messages arrive: burst alerts and actor sessions.
+
+Both jobs keep a windowed aggregate in Spark's state and chain each batch's changed windows onto the episodes
+that are stored already. An open episode is therefore visible at once, which ``session_window`` cannot offer
+with bounded state, and the busiest actor or repository brings only one row per window to the chaining.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from forgetide.config import DEFAULT_WINDOWS, WindowSpec
+from forgetide.functions.text import has_text
+from forgetide.functions.time import add_seconds, floor_time, period_number, time_literal
+from forgetide.operators.messages import valid_events
+from forgetide.operators.windows import split_window, with_lateness
+from forgetide.schemas import LONG, TEXT, TIME, record
+from forgetide.session import cached
+from forgetide.sources.checkpoint import Checkpoint
+from forgetide.sources.layout import Layout
+from forgetide.sources.message_log import MessageLog
+from forgetide.sources.parquet_table import ParquetTable
+from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_updates
+
+BUSY_WINDOW_EVENTS = 10
+SESSION_GAP = "30 minutes"
+
+# Episodes are stored under the date on which they end, so those that can still grow are in the latest partitions.
+BURST_ALERTS = Layout(
+    record(repository_name=TEXT, burst_start=TIME, burst_end=TIME, peak_count=LONG),
+    key=("repository_name", "burst_start"),
+    partition="end_date",
+    partition_by="to_date(burst_end)",
+    sort_by=("repository_name", "burst_start"),
+)
+
+ACTOR_SESSIONS = Layout(
+    record(actor_login=TEXT, first_event=TIME, last_event=TIME, event_count=LONG, repositories=LONG),
+    key=("actor_login", "first_event"),
+    partition="end_date",
+    partition_by="to_date(last_event)",
+    sort_by=("actor_login", "first_event"),
+)
+
+# What an actor did in one repository during one slot of the length of the session gap.
+ACTOR_VISITS = Layout(
+    record(window_start=TIME, actor_login=TEXT, repo_name=TEXT, first_event=TIME, last_event=TIME, event_count=LONG),
+    key=("window_start", "actor_login", "repo_name"),
+    partition="window_date",
+    partition_by="to_date(window_start)",
+    sort_by=("actor_login", "window_start"),
+)
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """Spans of one ``owner`` belong together if one starts at most ``gap_seconds`` after another ends."""
+
+    owner: str
+    start: str
+    end: str
+    gap_seconds: int
+
+    def extend(self, table: ParquetTable, spans: DataFrame) -> DataFrame | None:
+        """The new ``spans`` and the stored episodes that they touch, each with the bounds of its merged episode.
+
+        Stored rows are marked ``is_stored``. Returns None if there are no spans.
+        """
+        reach = spans.agg(add_seconds(F.min(self.start), -self.gap_seconds)).first()[0]
+        if reach is None:
+            return None
+        stored = table.read(since=reach.date()).where(F.col(self.end) >= time_literal(reach))
+        members = spans.withColumn("is_stored", F.lit(False)).unionByName(
+            stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+        )
+        in_time = Window.partitionBy(self.owner).orderBy(self.start, "is_stored")
+        reached = F.max(self.end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col(self.start) <= add_seconds(reached, self.gap_seconds)
+        episode = Window.partitionBy(self.owner, "episode_start")
+        return (
+            members.withColumn("opens_at", F.when(continues, None).otherwise(F.col(self.start)))
+            .withColumn("episode_start", F.max("opens_at").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumns(
+                {"episode_end": F.max(self.end).over(episode), "untouched": F.min("is_stored").over(episode)}
+            )
+            .where(~F.col("untouched"))
+            .drop("opens_at", "untouched")
+        )
+
+
+def start_burst_alerts(
+    log: MessageLog,
+    alerts: ParquetTable,
+    checkpoint: str,
+    threshold: int = BUSY_WINDOW_EVENTS,
+    spec: WindowSpec = DEFAULT_WINDOWS,
+    trigger: Trigger = CONTINUOUSLY,
+) -> Job:
+    """Keep a ``BURST_ALERTS`` table: one row per unbroken run of windows with at least ``threshold`` events.
+
+    A burst that continues extends its alert, and one that closes the gap between two alerts merges them.
+    """
+    progress = Checkpoint(
+        log.spark, checkpoint, log=log.address, output=alerts.address, windows=spec.shape, threshold=threshold
+    )
+    alerts.ensure()
+    busy_windows = split_window(
+        with_lateness(valid_events(log.stream(progress)), spec)
+        .groupBy(spec.column("created_time"), F.col("repo_name").alias("repository_name"))
+        .agg(F.count("*").alias("peak_count"))
+        .where(F.col("peak_count") >= threshold)
+    ).withColumnsRenamed({"window_start": "burst_start", "window_end": "burst_end"})
+    chain = _Chain("repository_name", "burst_start", "burst_end", spec.slide_seconds - spec.duration_seconds)
+
+    def extend_alerts(changed: DataFrame, _batch_id: int) -> None:
+        with cached(changed):
+            members = chain.extend(alerts, changed)
+            if members is None:
+                return
+            merged = members.groupBy(
+                "repository_name", F.col("episode_start").alias("burst_start"), F.col("episode_end").alias("burst_end")
+            ).agg(F.max("peak_count").alias("peak_count"))
+            alerts.upsert(merged, retract=members.where("is_stored"))
+
+    return start_updates("burst_alerts", busy_windows, extend_alerts, progress, trigger)
+
+
+def start_actor_sessions(
+    log: MessageLog,
+    sessions: ParquetTable,
+    checkpoint: str,
+    gap: str = SESSION_GAP,
+    watermark: str = DEFAULT_WINDOWS.watermark,
+    trigger: Trigger = CONTINUOUSLY,
+) -> Job:
+    """Keep an ``ACTOR_SESSIONS`` table, open sessions included. A pause of more than ``gap`` ends a session.
+
+    A bot's session never ends and may touch any number of repositories, so no row holds them as a set. They are
+    kept as visits, one per slot and repository, in a table inside the checkpoint, and counted from there.
+    """
+    slots = WindowSpec(gap, gap, watermark)
+    progress = Checkpoint(log.spark, checkpoint, log=log.address, output=sessions.address, slots=slots.shape)
+    visits = ParquetTable(log.spark, f"{checkpoint}/visits", ACTOR_VISITS)
+    visits.ensure()
+    sessions.ensure()
+    events = valid_events(log.stream(progress), "actor_login").where(has_text("actor_login"))
+    running_visits = split_window(
+        with_lateness(events.withColumn("event_time", F.col("created_time")), slots)
+        .groupBy(slots.column("created_time"), "actor_login", "repo_name")
+        .agg(
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+            F.count("*").alias("event_count"),
+        )
+    )
+    chain = _Chain("actor_login", "first_event", "last_event", slots.duration_seconds)
+
+    def extend_sessions(changed: DataFrame, _batch_id: int) -> None:
+        with cached(changed):
+            # A slot is no longer than the gap, so all of an actor's events in it belong to one session.
+            spans = changed.groupBy("actor_login", "window_start").agg(
+                F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")
+            )
+            members = chain.extend(sessions, spans)
+            if members is None:
+                return
+            visits.upsert(changed)
+            with cached(members):
+                recounted = _recount(members, visits, slots.duration_seconds)
+                sessions.upsert(recounted, retract=members.where("is_stored"))
+
+    return start_updates("actor_sessions", running_visits, extend_sessions, progress, trigger)
+
+
+def _recount(members: DataFrame, visits: ParquetTable, slot_seconds: int) -> DataFrame:
+    """Count the visits of the merged sessions afresh, which makes a replayed batch harmless."""
+    first_date = members.agg(F.to_date(floor_time(F.min("episode_start"), slot_seconds))).first()[0]
+    slot_range = F.sequence(period_number("episode_start", slot_seconds), period_number("episode_end", slot_seconds))
+    stored = visits.read(since=first_date).withColumn("slot", period_number("window_start", slot_seconds))
+    return (
+        members.select("actor_login", "episode_start", "episode_end")
+        .distinct()
+        .withColumn("slot", F.explode(slot_range))
+        .join(stored, ["actor_login", "slot"])
+        .groupBy("actor_login", F.col("episode_start").alias("first_event"), F.col("episode_end").alias("last_event"))
+        .agg(F.sum("event_count").alias("event_count"), F.count_distinct("repo_name").alias("repositories"))
+    )
