@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forgetide.session import cached, empty_frame
+from forgetide.session import empty_frame
 from forgetide.sources.files import Location, Staging
 from forgetide.sources.layout import ACTIVITY_TABLE, Layout
 
@@ -18,6 +18,7 @@ _DROPPED = "_DROPPED"
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_CLUSTERS_PER_PARTITION = 64
 
 
 class ParquetTable:
@@ -75,22 +76,30 @@ class ParquetTable:
         """Make ``rows`` the whole content of the partitions that they fall into."""
         self._finish_interrupted_write()
         self._publish(self._with_partition(rows))
+        self._update_catalog()
 
     def upsert(self, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Insert ``rows``, whose keys are unique, or replace the rows with their keys in the same partition.
 
         ``retract`` holds stored rows that the new ones supersede under another key or in another partition.
+        ``rows`` is computed once, into a staging folder. Partitions that are new move into the table from there.
         """
         self._finish_interrupted_write()
         stored = self.partitions()
-        changes = self._with_partition(rows).withColumn("_wanted", F.lit(True))
-        if not stored:
-            self._publish(changes)
-            return
+        staging = Staging(self._folder / _STAGING)
+        self._writer(self._with_partition(rows)).parquet(staging.path)
+        changed = self._partitions_in(staging)
         if retract is not None:
-            changes = changes.unionByName(self._with_partition(retract).withColumn("_wanted", F.lit(False)))
-        with cached(changes):
-            self._merge(changes, stored)
+            retract = self._with_partition(retract)
+            changed |= {row[0] for row in retract.select(F.col(self.layout.partition).cast("string")).distinct().collect()}
+
+        new = changed - self._partitions_in(self._folder)
+        for name in map(self._partition_name, new):
+            (staging / name).move_to(self._folder / name)
+        if rewritten := changed - new:
+            self._rewrite(rewritten & stored, staging, retract)
+        staging.discard()
+        self._update_catalog()
 
     def drop_partitions(self, values: Collection[str]) -> list[str]:
         """Take partitions out of the table, and return the folders that may now be reclaimed.
@@ -103,27 +112,22 @@ class ParquetTable:
         self._update_catalog()
         return folders
 
-    def _merge(self, changes: DataFrame, stored: set[str]) -> None:
-        """Rewrite the stored partitions that ``changes`` touch, and add the new ones.
+    def _rewrite(self, partitions: set[str], staging: Staging, retract: DataFrame | None) -> None:
+        """Add the rows that ``partitions`` keep to the staged ones, and publish the result.
 
-        Overwriting a partition is not atomic. So the merged content of partitions that already hold rows is
-        staged first, and if the job dies while publishing, the next write publishes it again.
+        Overwriting a partition is not atomic. But by then the staging folder holds all that belongs there, and
+        if the job dies halfway, the next write publishes it again.
         """
-        partition = F.col(self.layout.partition).cast("string")
-        touched = stored & {row[0] for row in changes.select(partition).distinct().collect()}
-        wanted = changes.where("_wanted").drop("_wanted")
-        if not touched:
-            self._publish(wanted)
-            return
-        kept = self.scan(touched).join(changes.where(partition.isin(touched)), list(self.layout.key), "left_anti")
-        staging = Staging(self._folder / _STAGING)
-        merged = kept.unionByName(wanted.where(partition.isin(touched)))
-        merged.write.partitionBy(self.layout.partition).parquet(staging.path)
+        key = list(self.layout.key)
+        replaced = self._read_staged(staging).select(key)
+        if retract is not None:
+            replaced = replaced.unionByName(retract.select(key))
+        kept = self.scan(partitions).join(replaced, key, "left_anti")
+        kept.write.mode("append").partitionBy(self.layout.partition).parquet(staging.path)
         (staging / _READY).create_text()
-        self._publish(self._read_staged(staging).unionByName(wanted.where(~partition.isin(touched))))
-        if emptied := touched - self._partitions_in(staging):
+        self._publish(self._read_staged(staging))
+        if emptied := partitions - self._partitions_in(staging):
             self.drop_partitions(emptied)
-        staging.discard()
 
     def _finish_interrupted_write(self) -> None:
         area = self._folder / _STAGING
@@ -134,13 +138,16 @@ class ParquetTable:
 
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
-        self._update_catalog()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Large partitions are split and small ones packed together. Sorted files let lookups skip most pages."""
-        partition = self.layout.partition
-        arranged = rows.select(*self._schema.names).hint("rebalance", partition)
-        return arranged.sortWithinPartitions(partition, *self.layout.sort_by).write.partitionBy(partition)
+        """Cluster rows by partition and leading sort column, so that a lookup skips nearly all pages.
+
+        Spark packs small clusters into one file and splits those that are too large, a hot key's included.
+        """
+        partition, sort_by = self.layout.partition, self.layout.sort_by
+        clustered = rows.withColumn("_cluster", F.pmod(F.hash(sort_by[0]), F.lit(_CLUSTERS_PER_PARTITION)))
+        arranged = clustered.hint("rebalance", partition, "_cluster").select(*self._schema.names)
+        return arranged.sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
 
     def _update_catalog(self) -> None:
         if self.catalog_name is None:
@@ -163,8 +170,11 @@ class ParquetTable:
     def _read_staged(self, staging: Location) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(staging.path)
 
+    def _partition_name(self, value: str) -> str:
+        return f"{self.layout.partition}={value}"
+
     def _partition_path(self, value: str) -> str:
-        return f"{self._folder.path}/{self.layout.partition}={value}"
+        return f"{self._folder.path}/{self._partition_name(value)}"
 
     def _partitions_in(self, folder: Location, holding: str = "") -> set[str]:
         return {name.partition("=")[2] for name in folder.children(f"{self.layout.partition}=*{holding}")}
