@@ -18,10 +18,10 @@ def json_bytes(*fields: str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def may_mention(raw: str, word: str) -> Column:
-    """A cheap test before parsing: false only if no JSON text in ``raw`` can spell the ASCII letters ``word``."""
+def may_mention(raw: str, *words: str) -> Column:
+    """A cheap test before parsing: false only if no JSON text in ``raw`` can spell one of the ASCII ``words``."""
     text = F.col(raw).cast("string")
-    return text.contains(word) | text.contains("\\u00")
+    return F.greatest(*[text.contains(word) for word in (*words, "\\u00")])
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: StructType | ArrayType) -> DataFrame:

@@ -75,6 +75,5 @@ def _read_split(spark: SparkSession, output: str, status: str) -> DataFrame:
 
 
 def _add_new_ids(events: DataFrame, table: ParquetTable, origin: str) -> None:
-    """Of the stored rows only the ids are read, and none is rewritten."""
     table.ensure()
-    table.append(events.join(table.read().select("id"), "id", "left_anti").withColumn("origin", F.lit(origin)))
+    table.insert_missing(events.withColumn("origin", F.lit(origin)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetide.operators import reports
-from forgetide.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
-from forgetide.session import cached
-from forgetide.sources.layout import Table
+from forgetide.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
+from forgetide.session import cached, work_folder
+from forgetide.sources.files import Location
+from forgetide.sources.layout import Layout, Table, partition_date
+from forgetide.sources.parquet_table import ParquetTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +27,14 @@ PANELS = {
     "timeline": record(window_end=TIME, event_type=TEXT, event_count=LONG),
 }
 
+_DAILY_TOTALS = Layout(
+    record(window_date=DATE, repository_name=TEXT, window_end=TIME, event_type=TEXT, event_count=LONG),
+    key=("window_date", *reports.PANEL_KEYS),
+    partition="window_date",
+    partition_by="window_date",
+    sort_by=reports.PANEL_KEYS,
+)
+
 _STACKED_NAMES = {
     "total_events": "event_count",
     "total_repositories": "repositories",
@@ -35,32 +45,47 @@ _STACKED_NAMES = {
 
 
 def refresh_dashboard(
-    table: Table | DataFrame,
+    activity: DataFrame,
     output: str,
     types: Sequence[str] | None = None,
     search: str = "",
     k: int = reports.TOP_REPOSITORIES,
 ) -> bool:
-    """Replace the panels under ``output`` from a single read of the table, so that they agree with each other.
+    """Replace the panels under ``output`` from a single read of ``activity``, so that they agree with each other.
 
-    Returns False, and leaves all panels empty, if the table has no data yet.
+    Returns False, and leaves all panels empty, if there is no data yet.
     """
-    activity = table if isinstance(table, DataFrame) else table.read()
-    shown = reports.search_repositories(reports.filter_event_types(activity, types), search)
-    with cached(reports.panel_totals(shown)) as totals:
-        has_data = totals.count() > 0 or reports.has_activity(activity)
-        if not has_data:
-            logger.warning("no data yet: the activity table is empty")
+    return _write_panels(reports.panel_totals(_shown(activity, types, search)), activity, output, k)
 
-        def write(name: str, panel: DataFrame) -> None:
-            (panel if has_data else panel.limit(0)).write.mode("overwrite").parquet(f"{output}/{name}")
 
-        in_same_job_group = inheritable_thread_target(activity.sparkSession)
-        with ThreadPoolExecutor(len(PANELS)) as pool:
-            writes = [pool.submit(in_same_job_group(write), *named) for named in reports.panels(totals, k).items()]
-        for finished in writes:
-            finished.result()
-    return has_data
+class LiveDashboard:
+    """Refreshes the panels after every batch of a stream without reading the whole table each time.
+
+    The first refresh stores the panels' totals date by date. Later ones recount only the dates that changed.
+    """
+
+    def __init__(
+        self,
+        table: Table,
+        output: str,
+        types: Sequence[str] | None = None,
+        search: str = "",
+        k: int = reports.TOP_REPOSITORIES,
+    ) -> None:
+        self._table, self._output, self._types, self._search, self._k = table, output, types, search, k
+        self._totals = ParquetTable(table.spark, work_folder(table.spark, "panel-totals"), _DAILY_TOTALS)
+        self._has_all_dates = False
+
+    def refresh(self, touched: Collection[str]) -> None:
+        """Follow an upsert that ``touched`` these partitions of the table."""
+        if self._has_all_dates and not touched:
+            return
+        activity = self._table.read(since=partition_date(min(touched)) if self._has_all_dates else None)
+        shown = _shown(activity, self._types, self._search).withColumn("window_date", F.to_date("window_start"))
+        self._totals.ensure()
+        self._totals.replace_partitions(reports.panel_totals(shown, "window_date"))
+        self._has_all_dates = True
+        _write_panels(reports.merge_totals(self._totals.read()), activity, self._output, self._k)
 
 
 def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -77,3 +102,25 @@ def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
     return stacked.fillna("all", ["item"]).select(
         "panel", "item", "window_end", "event_count", "repositories", "position", "share"
     )
+
+
+def _shown(activity: DataFrame, types: Sequence[str] | None, search: str) -> DataFrame:
+    return reports.search_repositories(reports.filter_event_types(activity, types), search)
+
+
+def _write_panels(totals: DataFrame, activity: DataFrame, output: str, k: int) -> bool:
+    Location(totals.sparkSession, output).claim("dashboard panels")
+    with cached(totals):
+        has_data = totals.count() > 0 or reports.has_activity(activity)
+        if not has_data:
+            logger.warning("no data yet: the activity table is empty")
+
+        def write(name: str, panel: DataFrame) -> None:
+            (panel if has_data else panel.limit(0)).write.mode("overwrite").parquet(f"{output}/{name}")
+
+        in_same_job_group = inheritable_thread_target(totals.sparkSession)
+        with ThreadPoolExecutor(len(PANELS)) as pool:
+            writes = [pool.submit(in_same_job_group(write), *named) for named in reports.panels(totals, k).items()]
+        for finished in writes:
+            finished.result()
+    return has_data

@@ -42,7 +42,8 @@ REACH_SKETCHES = Layout(
 def store_daily_profiles(archive: DataFrame, table: ParquetTable) -> None:
     """Keep a ``DAILY_PROFILES`` table: events by type, actors and bot activity per repository and date."""
     table.ensure()
-    table.replace_partitions(daily_profile(countable_events(archive, "repo_name", "type", "actor_login", "created_time")))
+    events = countable_events(archive, "repo_name", "type", "actor_login", "created_time")
+    table.replace_partitions(daily_profile(events))
 
 
 def store_reach_sketches(archive: DataFrame, table: ParquetTable) -> None:

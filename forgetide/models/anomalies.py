@@ -37,8 +37,8 @@ def anomaly_scores(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> D
     usual_share = F.get(F.lit([hour_shares.get(hour, 0.0) for hour in range(24)]), "hour")
 
     # A repository has at most 24 rows here.
-    repository = Window.partitionBy(name)
-    habits = hours.withColumns({"windows": F.sum("at_hour").over(repository), "events": F.sum("events").over(repository)})
+    all_day = Window.partitionBy(name)
+    habits = hours.withColumns({"windows": F.sum("at_hour").over(all_day), "events": F.sum("events").over(all_day)})
 
     other_windows = F.col("windows") - 1 + _PRIOR_WEIGHT
     expected = (F.col("events") - count + _PRIOR_WEIGHT * usual_count) / other_windows

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec, duration_seconds
@@ -23,11 +23,12 @@ from forgetide.session import materialize
 
 TOP_REPOSITORIES = 10
 LOOKBACK = "1 hour"
+PANEL_KEYS = ("repository_name", "window_end", "event_type")
 
 
 @dataclass(frozen=True)
 class Search:
-    """Finds the repositories whose name holds ``pattern``, in any case. It is a regular expression unless ``literal``."""
+    """Finds the names that hold ``pattern``, in any case. It is a regular expression unless ``literal``."""
 
     pattern: str
     literal: bool = False
@@ -151,10 +152,17 @@ def latest_first(activity: DataFrame) -> DataFrame:
     )
 
 
-def panel_totals(activity: DataFrame) -> DataFrame:
-    """Everything that :func:`panels` needs, from one pass: totals per repository, and per window end and type."""
-    sets = [["repository_name"], ["window_end", "event_type"]]
-    return activity.groupingSets(sets, "repository_name", "window_end", "event_type").agg(_total())
+def panel_totals(activity: DataFrame, *split_by: str) -> DataFrame:
+    """Everything that :func:`panels` needs, from one pass: totals per repository, and per window end and type.
+
+    Totals that are ``split_by`` further columns can be stored in parts and put together by :func:`merge_totals`.
+    """
+    sets = [[*split_by, "repository_name"], [*split_by, "window_end", "event_type"]]
+    return activity.groupingSets(sets, *split_by, *PANEL_KEYS).agg(_total())
+
+
+def merge_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*PANEL_KEYS).agg(_total())
 
 
 def panels(totals: DataFrame, k: int = TOP_REPOSITORIES) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ EVENT_COLUMNS = "id, type, repo_id, repo_name, actor_login, created_at"
 KEY_COLUMNS = "window_start, window_end, repository_name, event_type"
 IS_MAIN_TYPE = "event_type IN ('PushEvent', 'WatchEvent', 'ForkEvent', 'CreateEvent')"
 IS_TILE = "window_end = window_start + INTERVAL 5 MINUTE AND epoch_us(window_start) % 300000000 = 0"
+IS_OPEN = "watermark IS NULL OR window_end > watermark"
 
 EVENT_TIME = r"""
     CASE WHEN regexp_full_match(created_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ') AND created_at >= '0001'
@@ -40,6 +41,15 @@ def window_counts(rows: str, minutes: int = 5, slide: int = 1, where: str = "tru
     """
 
 
+def in_batches(batch: str) -> str:
+    """Defines ``batched``: the valid messages with their ``batch`` and the watermark that earlier batches left."""
+    return f"""{VALID_MESSAGES}, assigned AS (SELECT *, {batch} AS batch FROM valid_messages), watermarks AS (
+        SELECT batch, max(max(created_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 10 MINUTE AS watermark
+        FROM assigned GROUP BY batch
+    ), batched AS (SELECT * FROM assigned JOIN watermarks USING (batch))"""
+
+
 def stacked_panels(activity: str) -> str:
     return f"""
         SELECT 'kpi' AS panel, 'all' AS item, max(window_end) AS window_end, sum(event_count)::BIGINT AS event_count,

@@ -43,7 +43,8 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DASHBOARD_KPIS_SQL = f"""
-    SELECT *, format('{{:,}}', total_events) AS events_label, format('{{:,}}', total_repositories) AS repositories_label,
+    SELECT *, format('{{:,}}', total_events) AS events_label,
+        format('{{:,}}', total_repositories) AS repositories_label,
         coalesce(strftime(latest_update, '%H:%M:%S'), 'N/A') AS latest_label
     FROM (
         SELECT coalesce(sum(event_count), 0)::BIGINT AS total_events,

@@ -15,7 +15,6 @@ from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming.ingest import start_ingest
 from forgetide.streaming.job import BACKLOG
-from forgetide.streaming.replay import rehearse_ingest_restart
 
 
 def raw_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("topic_partition", "message_offset", *EVENT_FIELDS, "created_time")
 
 
-DECODE_MESSAGES_SQL = f"WITH {DECODED} SELECT topic_partition, message_offset, {EVENT_COLUMNS}, created_time FROM decoded"
+DECODE_MESSAGES_SQL = f"""
+    WITH {DECODED} SELECT topic_partition, message_offset, {EVENT_COLUMNS}, created_time FROM decoded
+"""
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,22 +138,5 @@ def ingest_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_PAGES_TO_TOPIC_SQL = f"WITH {FIRST_SIGHTINGS} SELECT id AS message_key, {EVENT_COLUMNS} FROM first_sightings"
 
 
-def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw events with a restart before their last date; ``run`` says which run published an event."""
-    folder = work_folder(spark, "ingest-restart")
-    log = FileLog(spark, f"{folder}/log")
-    restart = rehearse_ingest_restart(read_table(spark, data_dir, "raw_events"), log, folder)
-    run = F.when(F.col("topic_partition") < restart, 1).otherwise(2)
-    return _published(log).select(*EVENT_FIELDS, run.alias("run"))
-
-
-INGEST_RESTART_SQL = """
-    SELECT id, type, repo.id AS repo_id, repo.name AS repo_name, actor.login AS actor_login, created_at,
-        CASE WHEN received_at::DATE < (SELECT max(received_at)::DATE FROM raw_events) THEN 1 ELSE 2 END AS run
-    FROM raw_events WHERE id <> ''
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, arrival_id) = 1
-"""
-
-
 def _published(log: FileLog) -> DataFrame:
     return messages.decode_messages(log.read()).withColumn("message_key", F.col("key").cast("string"))

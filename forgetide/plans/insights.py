@@ -106,7 +106,8 @@ REPOSITORY_DAILY_PROFILE_SQL = f"""
         count(*) FILTER (type = 'PushEvent') AS pushes, count(*) FILTER (type = 'WatchEvent') AS watches,
         count(*) FILTER (type = 'ForkEvent') AS forks, count(*) FILTER (type = 'CreateEvent') AS creates,
         event_count - pushes - watches - forks - creates AS other_events,
-        count(DISTINCT nullif(actor_login, '')) AS actors, count(*) FILTER (ends_with(actor_login, '[bot]')) AS bot_events
+        count(DISTINCT nullif(actor_login, '')) AS actors,
+        count(*) FILTER (ends_with(actor_login, '[bot]')) AS bot_events
     FROM countable GROUP BY repository_name, event_date
 """
 

@@ -40,7 +40,7 @@ def approx_similar_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_actors(actor_links(read_table(spark, data_dir, "flat_events"), with_bots=True))
 
 
-SIMILAR_ACTORS_SQL = """
+APPROX_SIMILAR_ACTORS_SQL = """
     WITH sized AS (
         SELECT actor_login, repo_id, count(*) OVER (PARTITION BY actor_login) AS size FROM flat_events
         WHERE actor_login <> '' AND repo_id IS NOT NULL GROUP BY actor_login, repo_id QUALIFY size >= 5

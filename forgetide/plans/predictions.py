@@ -16,7 +16,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly counts of the main types on the archive's last day, as forecast from the days before and as they were."""
+    """The main types' hourly counts on the archive's last day, as forecast from earlier days and as they were."""
     archive = read_table(spark, data_dir, "flat_events")
     return forecast.hourly_forecast(countable_events(archive, "type", "created_time"))
 

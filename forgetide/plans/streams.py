@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from forgetide.jobs.dashboard import read_dashboard
 from forgetide.plans.common_sql import (
     FIRST_SIGHTINGS,
+    IS_OPEN,
     KEY_COLUMNS,
     UPSERTED,
     VALID_MESSAGES,
+    in_batches,
     in_windows,
     stacked_panels,
     window_counts,
@@ -26,21 +28,10 @@ from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming import activity, conversions, episodes, live_tables
 from forgetide.streaming.job import BACKLOG, Job
-from forgetide.streaming.replay import rehearse_counting_restart, replay_by_day
+from forgetide.streaming.replay import replay_by_day
 from forgetide.streaming.reports import start_reports
 from forgetide.streaming.system import start_system
 
-_IS_OPEN = "watermark IS NULL OR window_end > watermark"
-
-
-def _in_batches(batch: str) -> str:
-    """Defines ``batched``: the valid messages with their ``batch`` and the watermark that earlier batches left."""
-    return f"""{VALID_MESSAGES}, assigned AS (SELECT *, {batch} AS batch FROM valid_messages), watermarks AS (
-        SELECT batch, max(max(created_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            - INTERVAL 10 MINUTE AS watermark
-        FROM assigned GROUP BY batch
-    ), batched AS (SELECT * FROM assigned JOIN watermarks USING (batch))"""
-
 
 def stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting job over the whole log into a new activity table, and read it back."""
@@ -76,20 +67,6 @@ STREAM_END_TO_END_SQL = f"""
 """
 
 
-def stream_activity_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity table after a stop before the log's last date, a failed write, and a restart."""
-    folder = work_folder(spark, "counting-restart")
-    table = ParquetTable(spark, f"{folder}/activity")
-    rehearse_counting_restart(read_table(spark, data_dir, "event_messages"), table, folder)
-    return table.read()
-
-
-STREAM_ACTIVITY_RESTART_SQL = f"""
-    WITH {_in_batches("appended_at::DATE = (SELECT max(appended_at)::DATE FROM event_messages)")}
-    {window_counts("batched", where=_IS_OPEN)}
-"""
-
-
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table when the log arrives a day at a time, so that the watermark turns late messages away."""
     folder = work_folder(spark, "daily-counting")
@@ -99,7 +76,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-STREAM_LATE_DATA_SQL = f"WITH {_in_batches('appended_at::DATE')} {window_counts('batched', where=_IS_OPEN)}"
+STREAM_LATE_DATA_SQL = f"WITH {in_batches('appended_at::DATE')} {window_counts('batched', where=IS_OPEN)}"
 
 
 def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +89,10 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_UPDATE_LOG_SQL = f"""
-    WITH {_in_batches("appended_at::DATE")}, increments AS (
+    WITH {in_batches("appended_at::DATE")}, increments AS (
         SELECT batch AS batch_date, window_start, window_end, repo_name AS repository_name, type AS event_type,
             count(*) AS added
-        FROM {in_windows("batched")} WHERE {_IS_OPEN} GROUP BY ALL
+        FROM {in_windows("batched")} WHERE {IS_OPEN} GROUP BY ALL
     )
     SELECT batch_date, {KEY_COLUMNS},
         (sum(added) OVER (PARTITION BY {KEY_COLUMNS} ORDER BY batch_date))::BIGINT AS event_count
@@ -233,10 +210,7 @@ STREAM_ACTOR_SESSIONS_SQL = f"""
 
 def stream_watch_to_fork(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watch with the forks of the same repository that the same actor made within the next hour."""
-    folder = work_folder(spark, "watch-to-fork")
-    output = f"{folder}/matches"
-    conversions.start_watch_to_fork(_log(spark, data_dir), output, f"{folder}/checkpoint", trigger=BACKLOG).wait()
-    return spark.read.schema(conversions.CONVERSION).parquet(output)
+    return _live_table(spark, data_dir, conversions.start_watch_to_fork, conversions.CONVERSIONS)
 
 
 STREAM_WATCH_TO_FORK_SQL = f"""

@@ -17,6 +17,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint of this session once no plan needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression would triple the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

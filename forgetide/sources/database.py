@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgetide.schemas import ACTIVITY, ACTIVITY_KEY, LONG, TEXT, TIME
@@ -26,6 +27,7 @@ _KEY = ", ".join(ACTIVITY_KEY)
 _TEXT_COLUMNS = [field.name for field in ACTIVITY if field.dataType == TEXT]
 _INDEXES = {"by_time": "window_start DESC", "by_repository": "repository_name"}
 _ROWS_PER_STATEMENT = 10_000
+_READING = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_STATEMENT)}
 
 
 class DatabaseError(RuntimeError):
@@ -139,30 +141,33 @@ class DatabaseTable:
                 if error.state != self.dialect.already_exists_state:
                     raise
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, whose keys are unique, or replace the counts stored under their keys."""
+    def upsert(self, rows: DataFrame) -> set[str]:
+        """Insert ``rows``, whose keys are unique, or replace the counts under their keys. Returns their dates."""
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
         self.execute(self.dialect.create_table(staging, keyed=False))
         try:
             options = self._options(dbtable=staging, numPartitions=self._connections, batchsize=_ROWS_PER_STATEMENT)
             self._to_stored(rows).write.format("jdbc").options(**options).mode("append").save()
             self.execute(self.dialect.merge(self.name, staging))
+            return {str(day) for (day,) in self._ask(f"SELECT DISTINCT CAST(window_start AS DATE) d FROM {staging}")}
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        """The table's rows, fetched in parallel by ranges of ``window_start``. The outer ranges are open-ended."""
-        options = self._options(preferTimestampNTZ="true", fetchsize=str(_ROWS_PER_STATEMENT))
-        span = f"(SELECT MIN(window_start) AS earliest, MAX(window_start) AS latest FROM {self.name}) span"
-        earliest, latest = self.spark.read.jdbc(self._url, span, properties=options).first()
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows of all dates or of those from ``since`` on, fetched in parallel by ranges of ``window_start``."""
+        wanted = "1 = 1" if since is None else f"window_start >= CAST('{since} 00:00:00' AS TIMESTAMP)"
+        [(earliest, latest)] = self._ask(
+            f"SELECT MIN(window_start) earliest, MAX(window_start) latest FROM {self.name} WHERE {wanted}"
+        )
         cuts = []
         if earliest != latest:
             step = (latest - earliest) / self._connections
             cuts = [f"CAST('{earliest + n * step}' AS TIMESTAMP)" for n in range(1, self._connections)]
-        lower = ["1 = 1", *[f"window_start >= {cut}" for cut in cuts]]
+        lower = [wanted, *[f"window_start >= {cut}" for cut in cuts]]
         upper = [*[f"window_start < {cut}" for cut in cuts], "1 = 1"]
         ranges = [" AND ".join(bounds) for bounds in zip(lower, upper)]
-        return self._from_stored(self.spark.read.jdbc(self._url, self.name, predicates=ranges, properties=options))
+        stored = self.spark.read.jdbc(self._url, self.name, predicates=ranges, properties=self._options(**_READING))
+        return self._from_stored(stored)
 
     def execute(self, statement: str) -> None:
         """Run a statement in a transaction of its own, which is rolled back if it fails."""
@@ -176,6 +181,10 @@ class DatabaseTable:
                 cause = error.java_exception
                 raise DatabaseError(f"{self.address}: {cause.getMessage()}", cause.getSQLState()) from error
 
+    def _ask(self, query: str) -> list[Row]:
+        """The few rows of a query that the database answers itself."""
+        return self.spark.read.format("jdbc").options(**self._options(query=query, **_READING)).load().collect()
+
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_CONTENT_NOTE = "_CONTENT"
+
 
 class Location:
     """A file or folder."""
@@ -54,6 +56,20 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def is_claimed(self) -> bool:
+        return (self / _CONTENT_NOTE).exists()
+
+    def claim(self, content: str) -> None:
+        """Reserve this folder for ``content``, so that a mistyped path never gets other data overwritten."""
+        note = self / _CONTENT_NOTE
+        if note.exists():
+            if (held := note.read_text()) != content:
+                raise ValueError(f"{self.path} holds {held}, not {content}")
+        elif self.exists() and (self._system.getFileStatus(self._path).isFile() or self.children("[^_.]*")):
+            raise ValueError(f"{self.path} is already in use for something other than {content}")
+        else:
+            note.create_text(content)
+
     def move_to(self, target: Location) -> None:
         """Give this a name that is not yet taken."""
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from forgetide.schemas import ACTIVITY, ACTIVITY_KEY, DATE
+from forgetide.schemas import ACTIVITY, ACTIVITY_KEY, DATE, TEXT
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,19 @@ ACTIVITY_TABLE = Layout(
     sort_by=("repository_name", "window_start"),
 )
 
+# For a busy live table: each batch then rewrites the current hour instead of the whole day so far.
+ACTIVITY_TABLE_BY_HOUR = replace(
+    ACTIVITY_TABLE,
+    partition="window_hour",
+    partition_by="concat(to_date(window_start), 'T', lpad(hour(window_start), 2, '0'))",
+    partition_type=TEXT,
+)
+
+
+def partition_date(value: str) -> date:
+    """The date of a daily or hourly partition."""
+    return date.fromisoformat(value.partition("T")[0])
+
 
 class Table(Protocol):
     """A keyed table that jobs can write to without knowing where it is kept."""
@@ -45,11 +59,11 @@ class Table(Protocol):
     def ensure(self) -> None:
         """Create the table if it is missing."""
 
-    def read(self) -> DataFrame:
-        """The table's rows, with its declared schema. Raises if the table cannot be read."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows of all dates, or of those from ``since`` on. Raises if the table cannot be read."""
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> set[str]:
         """Insert ``rows``, whose keys are unique, or replace the stored rows that have their keys.
 
-        A failure raises, and repeating the call is harmless.
+        Returns the partitions that were touched. A failure raises, and repeating the call is harmless.
         """

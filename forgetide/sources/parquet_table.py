@@ -13,7 +13,6 @@ from forgetide.session import empty_frame
 from forgetide.sources.files import Location, Staging
 from forgetide.sources.layout import ACTIVITY_TABLE, Layout
 
-_COLUMNS = "_COLUMNS"
 _DROPPED = "_DROPPED"
 _STAGING = "_staging"
 _READY = "_READY"
@@ -40,17 +39,14 @@ class ParquetTable:
         self._schema = StructType([*in_files, StructField(layout.partition, layout.partition_type)])
 
     def ensure(self) -> None:
-        """Create the table if it is missing. An existing table must have the same columns."""
-        declared, stored = self._schema.simpleString(), self._folder / _COLUMNS
-        if not stored.exists():
-            stored.create_text(declared)
-        elif stored.read_text() != declared:
-            raise ValueError(f"the table at {self.address} holds {stored.read_text()}, not {declared}")
+        """Create the table if it is missing. An existing one must have the same columns, and is made whole."""
+        self._folder.claim(f"a table of {self._schema.simpleString()}")
+        self._prepare_write()
         self._update_catalog()
 
     def partitions(self) -> set[str]:
         """The values of the partition column, as text. No data is read."""
-        if not (self._folder / _COLUMNS).exists():
+        if not self._folder.is_claimed():
             raise FileNotFoundError(f"there is no table at {self.address}")
         return self._partitions_in(self._folder) - self._partitions_in(self._folder, f"/{_DROPPED}")
 
@@ -67,39 +63,47 @@ class ParquetTable:
         folders = [self._partition_path(value) for value in sorted(values)]
         return self.spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*folders)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self._writer(self._with_partition(rows)).mode("append").parquet(self._folder.path)
+    def insert_missing(self, rows: DataFrame, since: date | None = None) -> None:
+        """Append those of ``rows`` whose keys the table lacks. Only stored keys are read, and nothing is rewritten.
+
+        ``since`` is a date before which none of the rows falls, if one is known.
+        """
+        key = list(self.layout.key)
+        missing = rows.join(self.read(since).select(key), key, "left_anti")
+        self._writer(self._with_partition(missing)).mode("append").parquet(self._folder.path)
         self._update_catalog()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into."""
-        self._finish_interrupted_write()
+        self._prepare_write()
         self._publish(self._with_partition(rows))
         self._update_catalog()
 
-    def upsert(self, rows: DataFrame, retract: DataFrame | None = None) -> None:
-        """Insert ``rows``, whose keys are unique, or replace the rows with their keys in the same partition.
+    def upsert(self, rows: DataFrame, retract: DataFrame | None = None) -> set[str]:
+        """Insert ``rows``, whose keys are unique, or replace the rows with their keys. Returns the touched partitions.
 
         ``retract`` holds stored rows that the new ones supersede under another key or in another partition.
         ``rows`` is computed once, into a staging folder. Partitions that are new move into the table from there.
         """
-        self._finish_interrupted_write()
-        stored = self.partitions()
+        stored = self._prepare_write()
         staging = Staging(self._folder / _STAGING)
-        self._writer(self._with_partition(rows)).parquet(staging.path)
-        changed = self._partitions_in(staging)
-        if retract is not None:
-            retract = self._with_partition(retract)
-            changed |= {row[0] for row in retract.select(F.col(self.layout.partition).cast("string")).distinct().collect()}
-
-        new = changed - self._partitions_in(self._folder)
-        for name in map(self._partition_name, new):
-            (staging / name).move_to(self._folder / name)
-        if rewritten := changed - new:
-            self._rewrite(rewritten & stored, staging, retract)
+        try:
+            self._writer(self._with_partition(rows)).parquet(staging.path)
+            touched = self._partitions_in(staging)
+            if retract is not None and stored:
+                touched |= self._partitions_of(retract)
+            new = touched - self._partitions_in(self._folder)
+            for name in map(self._partition_name, new):
+                (staging / name).move_to(self._folder / name)
+            if touched - new:
+                self._rewrite(touched & stored, staging, retract)
+        except Exception:
+            if not (staging / _READY).exists():
+                staging.discard()
+            raise
         staging.discard()
         self._update_catalog()
+        return touched
 
     def drop_partitions(self, values: Collection[str]) -> list[str]:
         """Take partitions out of the table, and return the folders that may now be reclaimed.
@@ -129,12 +133,14 @@ class ParquetTable:
         if emptied := partitions - self._partitions_in(staging):
             self.drop_partitions(emptied)
 
-    def _finish_interrupted_write(self) -> None:
+    def _prepare_write(self) -> set[str]:
+        """Publish what an interrupted write had staged, and return the table's partitions."""
         area = self._folder / _STAGING
         for name in area.children(f"*/{_READY}"):
             if not (area / name / _PUBLISHED).exists():
                 self._publish(self._read_staged(area / name))
                 (area / name / _PUBLISHED).create_text()
+        return self.partitions()
 
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
@@ -176,5 +182,9 @@ class ParquetTable:
     def _partition_path(self, value: str) -> str:
         return f"{self._folder.path}/{self._partition_name(value)}"
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = self._with_partition(rows).select(F.col(self.layout.partition).cast("string")).distinct()
+        return {value for (value,) in values.collect()}
+
     def _partitions_in(self, folder: Location, holding: str = "") -> set[str]:
         return {name.partition("=")[2] for name in folder.children(f"{self.layout.partition}=*{holding}")}

@@ -36,21 +36,22 @@ def start_activity(
     trigger: Trigger = CONTINUOUSLY,
     quarantine: str | None = None,
     start: str = "earliest",
-    after_batch: Callable[[], object] | None = None,
+    after_batch: Callable[[set[str]], None] | None = None,
 ) -> Job:
     """Count messages per window, repository and type, and upsert each batch's changed counts into ``table``.
 
     Counts are running totals that replace the stored ones, so a replayed batch does no harm. Messages that
     cannot be counted are left out, and a second query copies them to ``quarantine`` if one is given.
+    ``after_batch`` is told which partitions each upsert touched.
     """
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=table.address, windows=spec.shape)
     table.ensure()
     messages = log.stream(progress, start)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed)
+        touched = table.upsert(changed)
         if after_batch is not None:
-            after_batch()
+            after_batch(touched)
 
     counts = window_activity(with_lateness(valid_events(messages), spec), spec)
     job = start_updates("activity", counts, upsert, progress, trigger)

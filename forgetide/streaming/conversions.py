@@ -8,58 +8,83 @@ from pyspark.sql import functions as F
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec, duration_seconds
 from forgetide.functions.codec import may_mention
 from forgetide.functions.text import has_text
-from forgetide.functions.time import from_instant
+from forgetide.functions.time import epoch_seconds, from_epoch_seconds
 from forgetide.operators.messages import valid_events
-from forgetide.operators.windows import with_lateness
+from forgetide.operators.windows import split_window, with_lateness
 from forgetide.schemas import FORK, LONG, TEXT, TIME, WATCH, record
+from forgetide.session import cached
 from forgetide.sources.checkpoint import Checkpoint
+from forgetide.sources.layout import Layout
 from forgetide.sources.message_log import MessageLog
-from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_appends
+from forgetide.sources.parquet_table import ParquetTable
+from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_updates
 
-CONVERSION = record(actor_login=TEXT, repository_name=TEXT, watched_at=TIME, forked_at=TIME, seconds_between=LONG)
+CONVERSIONS = Layout(
+    record(actor_login=TEXT, repository_name=TEXT, watched_at=TIME, forked_at=TIME, seconds_between=LONG),
+    key=("actor_login", "repository_name", "watched_at", "forked_at"),
+    partition="watch_date",
+    partition_by="to_date(watched_at)",
+    sort_by=("repository_name", "watched_at"),
+)
 
 
 def start_watch_to_fork(
     log: MessageLog,
-    output: str,
+    matches: ParquetTable,
     checkpoint: str,
     within: str = "1 hour",
     watermark: str = DEFAULT_WINDOWS.watermark,
     trigger: Trigger = CONTINUOUSLY,
 ) -> Job:
-    """Append a row for each watch and each fork of the same repository by the same actor at most ``within`` later.
+    """Keep a ``CONVERSIONS`` table: each watch with the actor's forks of that repository at most ``within`` later.
 
-    Either may arrive first, and repeated messages add nothing. The join key includes the period of the fork, so
-    an account that does nothing else is spread over tasks and meets only its events of about the same time.
+    Either may arrive first, and repeated messages add nothing.
+
+    A join of two streams would send every copy of a repeated message to one task. Instead, an actor's watches and
+    forks of a repository are aggregated into sets of seconds, per window of twice ``within``. Copies merge before
+    the shuffle, and a set has at most one entry for each second of its window.
     """
     seconds = duration_seconds(within)
-    progress = Checkpoint(log.spark, checkpoint, log=log.address, output=output, within=seconds)
-    messages = log.stream(progress)
+    spec = WindowSpec(f"{2 * seconds} seconds", within, watermark)
+    progress = Checkpoint(log.spark, checkpoint, log=log.address, output=matches.address, windows=spec.shape)
+    matches.ensure()
 
-    def distinct_times(event_type: str, name: str) -> DataFrame:
-        events = valid_events(messages.where(may_mention("value", event_type)), "actor_login")
-        chosen = events.where((F.col("type") == event_type) & has_text("actor_login"))
-        return (
-            with_lateness(chosen, WindowSpec(watermark=watermark))
-            .select("actor_login", "repo_name", F.col("created_time").alias(name))
-            .dropDuplicates()
-            .withColumn("period", F.floor(F.unix_seconds(name) / max(seconds, 1)))
+    events = (
+        valid_events(log.stream(progress).where(may_mention("value", WATCH, FORK)), "actor_login")
+        .where(F.col("type").isin(WATCH, FORK) & has_text("actor_login"))
+        .withColumn("second", epoch_seconds("created_time"))
+    )
+    times = split_window(
+        with_lateness(events, spec)
+        .groupBy(spec.column("created_time"), "actor_login", F.col("repo_name").alias("repository_name"))
+        .agg(
+            F.collect_set(F.when(F.col("type") == WATCH, F.col("second"))).alias("watches"),
+            F.collect_set(F.when(F.col("type") == FORK, F.col("second"))).alias("forks"),
         )
+        .where((F.size("watches") > 0) & (F.size("forks") > 0))
+    )
+
+    def append_matches(changed: DataFrame, _batch_id: int) -> None:
+        with cached(changed):
+            first_date = changed.agg(F.to_date(F.min("window_start"))).first()[0]
+            if first_date is not None:
+                matches.insert_missing(_matches(changed, seconds), since=first_date)
 
-    period = F.col("period")
-    watches = distinct_times(WATCH, "watched_at").withColumn("period", F.explode(F.array(period, period + 1)))
-    forks = distinct_times(FORK, "forked_at").toDF("forker", "forked_repo", "forked_at", "fork_period")
-    matches = watches.join(
-        forks,
-        F.expr(
-            "actor_login = forker AND repo_name = forked_repo AND period = fork_period "
-            f"AND forked_at >= watched_at AND forked_at <= watched_at + INTERVAL {seconds} SECONDS"
-        ),
-    ).select(
-        "actor_login",
-        F.col("repo_name").alias("repository_name"),
-        from_instant("watched_at").alias("watched_at"),
-        from_instant("forked_at").alias("forked_at"),
-        (F.unix_seconds("forked_at") - F.unix_seconds("watched_at")).alias("seconds_between"),
+    return start_updates("watch_to_fork", times, append_matches, progress, trigger)
+
+
+def _matches(times: DataFrame, seconds: int) -> DataFrame:
+    """A watch is matched in the window whose first half holds it. That window also holds all of its forks."""
+    watch, fork = F.col("watch"), F.col("fork")
+    return (
+        times.withColumn("watch", F.explode("watches"))
+        .where(watch < epoch_seconds("window_start") + seconds)
+        .withColumn("fork", F.explode(F.filter("forks", lambda second: second.between(watch, watch + seconds))))
+        .select(
+            "actor_login",
+            "repository_name",
+            from_epoch_seconds(watch).alias("watched_at"),
+            from_epoch_seconds(fork).alias("forked_at"),
+            (fork - watch).alias("seconds_between"),
+        )
     )
-    return start_appends("watch_to_fork", matches, output, progress, trigger)

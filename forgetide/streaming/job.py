@@ -107,6 +107,8 @@ class Job:
     def catch_up(self) -> None:
         """Block until all input that is there now has been processed."""
         for query in self.queries.values():
+            # The first wait may be ended by a look for input that began before the newest input arrived.
+            query.processAllAvailable()
             query.processAllAvailable()
         self._log_new_batches()
 

@@ -1,23 +1,15 @@
-"""Playing stored history through the streaming jobs, to try out settings and to rehearse recovery."""
+"""Playing stored history through a streaming job, to see what its settings would have done."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.config import DEFAULT_WINDOWS, WindowSpec
-from forgetide.schemas import RAW_EVENT
-from forgetide.sources.files import Location, stream_parquet
-from forgetide.sources.layout import Table
+from forgetide.sources.files import Location
 from forgetide.sources.message_log import FileLog
-from forgetide.streaming.activity import start_activity
-from forgetide.streaming.ingest import start_event_ingest
-from forgetide.streaming.job import BACKLOG, Job
-
-_OUTAGE = "the table is out of service for a recovery drill"
+from forgetide.streaming.job import Job
 
 
 class Replay:
@@ -46,58 +38,3 @@ def replay_by_day(messages: DataFrame, folder: str, start_job: Callable[[FileLog
             replay.release(day)
             job.catch_up()
     return job
-
-
-def rehearse_counting_restart(
-    messages: DataFrame, table: Table, folder: str, spec: WindowSpec = DEFAULT_WINDOWS
-) -> None:
-    """Count all but the last date and stop; resume into an outage of ``table``; resume again and catch up.
-
-    Afterwards the table must hold what a job that was never interrupted would have written.
-    """
-    replay = Replay(messages, _before_last_date(messages, "appended_at"), folder)
-    log = FileLog(messages.sparkSession, replay.source.path)
-
-    def run(target: Table) -> None:
-        start_activity(log, target, f"{folder}/checkpoint", spec, BACKLOG).wait()
-
-    replay.release("before")
-    run(table)
-    replay.release("after")
-    try:
-        run(_OutOfService(table))
-    except StreamingQueryException as failure:
-        if _OUTAGE not in str(failure):
-            raise
-    run(table)
-
-
-def rehearse_ingest_restart(raw_events: DataFrame, log: FileLog, folder: str) -> int:
-    """Publish all but the last date, stop, and resume with the rest. Returns the first segment after the restart."""
-    replay = Replay(raw_events, _before_last_date(raw_events, "received_at"), folder)
-
-    def run(installment: str) -> None:
-        replay.release(installment)
-        stream = stream_parquet(log.spark, replay.source.path, RAW_EVENT)
-        start_event_ingest(stream, log, f"{folder}/checkpoint", BACKLOG).wait()
-
-    run("before")
-    restart = log.next_segment()
-    run("after")
-    return restart
-
-
-def _before_last_date(rows: DataFrame, time: str) -> Column:
-    last_date = rows.agg(F.to_date(F.max(time))).scalar()
-    return F.when(F.to_date(time) < last_date, "before").otherwise("after")
-
-
-class _OutOfService:
-    """Stands in for a table that refuses every write."""
-
-    def __init__(self, table: Table) -> None:
-        self.spark, self.layout, self.address = table.spark, table.layout, table.address
-        self.ensure, self.read = table.ensure, table.read
-
-    def upsert(self, rows: DataFrame) -> None:
-        raise ConnectionError(_OUTAGE)

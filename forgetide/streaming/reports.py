@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from forgetide.config import duration_seconds
 from forgetide.functions.time import from_instant, to_instant
-from forgetide.jobs.dashboard import refresh_dashboard
+from forgetide.jobs.dashboard import LiveDashboard
 from forgetide.operators.updates import latest_counts
 from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.layout import Table
@@ -41,8 +41,5 @@ def start_reports(
         counts = latest_counts(timed.withWatermark("window_end", f"{duration_seconds(horizon)} seconds"))
         counts = counts.withColumn("window_end", from_instant("window_end"))
 
-    def upsert_and_refresh(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed)
-        refresh_dashboard(table, output, types, search)
-
-    return start_updates("reports", counts, upsert_and_refresh, progress, trigger)
+    dashboard = LiveDashboard(table, output, types, search)
+    return start_updates("reports", counts, lambda rows, _: dashboard.refresh(table.upsert(rows)), progress, trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
-from forgetide.jobs.dashboard import refresh_dashboard
+from forgetide.jobs.dashboard import LiveDashboard
 from forgetide.sources.layout import Table
 from forgetide.sources.message_log import MessageLog
 from forgetide.streaming.activity import start_activity
@@ -40,6 +40,6 @@ def start_system(
             spec,
             trigger,
             quarantine,
-            after_batch=lambda: refresh_dashboard(table, reports),
+            after_batch=LiveDashboard(table, reports).refresh,
         )
     )
