@@ -64,13 +64,14 @@ def heavy_repositories(archive: DataFrame, share: float = 0.005, error: float =
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
     counters = math.ceil(3.5 / error)
     most = min(counters, math.ceil(1 / max(share - 2 * error, error)))
+    # Combining no sketches at all is an error. Grouped by a constant, an empty archive gives no row instead.
     return (
         archive.where(F.col("repo_name").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(repo_name, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("rows"))
-        .where(F.col("rows") > 0)
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= F.col("rows") * (share - error))
         .select(F.col("item").alias("repository_name"), F.col("count").alias("estimated_rows"))

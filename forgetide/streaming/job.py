@@ -34,6 +34,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A query that emits updates has nothing to say in a batch without input, so it runs none. With one stateful
@@ -51,14 +53,18 @@ def every(interval: str) -> Trigger:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one micro-batch did. ``late_rows`` counts partial aggregates of closed windows, not events."""
+    """What one micro-batch did.
+
+    ``late_rows`` counts the keys that got messages after their window had closed, not the messages themselves.
+    ``evicted_rows`` counts the keys whose state was dropped because the watermark passed them.
+    """
 
     query: str
     batch_id: int
     rows_read: int
     rows_written: int
     late_rows: int
-    state_rows: int
+    evicted_rows: int
     observed: Mapping[str, Mapping[str, int]]
 
     @classmethod
@@ -70,7 +76,7 @@ class BatchReport:
             rows_read=progress.numInputRows,
             rows_written=observed.pop(_ROWS_OUT, {}).get("rows", 0),
             late_rows=sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
-            state_rows=sum(operator.numRowsTotal for operator in progress.stateOperators),
+            evicted_rows=sum(operator.numRowsRemoved for operator in progress.stateOperators),
             observed=observed,
         )
 

@@ -1,8 +1,11 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from forgetide import build_session
+from tests.feeds import awkward_tables, write_feed
+from tests.support import Topic
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +29,42 @@ def spark(tmp_path_factory):
 def sample_feed():
     """The folder of a stored feed of about 15,000 archived events."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_feed():
+    """Ten times as much, which is enough to judge estimates and models."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_feed(tmp_path_factory):
+    return write_feed(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return Topic(spark, tmp_path / "topic")
+
+
+@pytest.fixture
+def checkpoint(tmp_path):
+    return str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Run a streaming job and let it die right ``after`` a method has written, before the batch is committed."""
+
+    def run_until_crash(run, after):
+        write = getattr(*after)
+
+        def write_and_die(*args, **kwargs):
+            write(*args, **kwargs)
+            raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+            patch.setattr(*after, write_and_die)
+            run()
+
+    return run_until_crash

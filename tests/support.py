@@ -73,7 +73,10 @@ def archive(spark, events):
 def message_rows(values, first_offset=0):
     """Messages with these values: an event, raw bytes or None."""
     encoded = [json.dumps(value).encode() if isinstance(value, dict) else value for value in values]
-    return [(0, offset, at("13:00"), None, value) for offset, value in enumerate(encoded, first_offset)]
+    return [
+        (0, offset, at("13:00") + timedelta(seconds=offset), None, value)
+        for offset, value in enumerate(encoded, first_offset)
+    ]
 
 
 def messages(spark, values):

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from forgetide.plans.catalog import QUERIES, specification
-from tests.feeds import awkward_tables, write_feed
+from tests.feeds import write_feed
 from tests.support import ask, assert_same_rows
 
 SPECIFIED = [name for name in QUERIES if specification(name)]
@@ -13,10 +13,10 @@ UNSPECIFIED = [name for name in QUERIES if not specification(name)]
 
 
 @pytest.fixture(scope="module")
-def feeds(sample_feed, tmp_path_factory):
+def feeds(sample_feed, awkward_feed, tmp_path_factory):
     return {
         "sample": sample_feed,
-        "awkward": write_feed(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": awkward_feed,
         "empty": write_feed(tmp_path_factory.mktemp("empty"), {}),
     }
 
