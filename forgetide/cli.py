@@ -14,19 +14,19 @@ from forgetide.jobs import activity as activity_jobs
 from forgetide.jobs import archive as archive_jobs
 from forgetide.jobs import summaries
 from forgetide.jobs.dashboard import refresh_dashboard
-from forgetide.operators.reports import TOP_REPOSITORIES
+from forgetide.operators.reports import TOP_REPOSITORIES, recent_activity
 from forgetide.operators.views import register_views
 from forgetide.plans.catalog import QUERIES
-from forgetide.schemas import ACTIVITY, ACTIVITY_UPDATE, ARCHIVED_EVENT
+from forgetide.schemas import ACTIVITY, ACTIVITY_UPDATE, ARCHIVED_EVENT, RAW_EVENT
 from forgetide.session import build_session
 from forgetide.sources.database import DatabaseTable
 from forgetide.sources.files import stream_parquet
 from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Table
 from forgetide.sources.message_log import START_POSITIONS, MessageLog, open_log
 from forgetide.sources.pages import PAGE_FORMATS, read_polls
-from forgetide.sources.parquet_table import ParquetTable
+from forgetide.sources.parquet_table import ParquetTable, open_activity_table
 from forgetide.streaming import activity, conversions, episodes, live_tables
-from forgetide.streaming.ingest import POLL_INTERVAL, start_ingest
+from forgetide.streaming.ingest import POLL_INTERVAL, start_event_ingest, start_ingest
 from forgetide.streaming.job import BACKLOG, Trigger, every
 from forgetide.streaming.reports import REFRESH_INTERVAL, start_reports
 from forgetide.streaming.system import start_system
@@ -49,11 +49,12 @@ _LIVE_TABLES = {
 _OPTIONS = {
     "--pages": dict(required=True, help="folder in which the poller lands its responses"),
     "--page-format": dict(choices=PAGE_FORMATS, default="parquet", help="a table of polls, or one page per file"),
+    "--events": dict(required=True, help="folder in which parsed, nested events land as Parquet"),
     "--log": dict(required=True, help="the message log: a folder, or kafka://host:port/topic"),
     "--log-option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark source option"),
     "--start": dict(choices=START_POSITIONS, default="earliest", help="where a new checkpoint begins in the log"),
     "--table": dict(required=True, help="the activity table: a folder, or a JDBC URL"),
-    "--partition-by": dict(choices=list(_PARTITIONINGS), default="day", help="the partitions of a table in a folder"),
+    "--partition-by": dict(choices=list(_PARTITIONINGS), help="for a new folder: hour in streaming jobs, else day"),
     "--hourly-table": dict(required=True, help="folder of the table of hourly totals"),
     "--detailed-days": dict(type=int, default=activity_jobs.DETAILED_DAYS, help="dates kept before the latest one"),
     "--archive": dict(required=True, help="Parquet archive of flat events"),
@@ -72,6 +73,7 @@ _OPTIONS = {
     "--horizon": dict(help="how long state is remembered, such as '2 days'; without it, for good"),
     "--types": dict(nargs="*", help="event types to show; without it, all"),
     "--search": dict(default="", help="regular expression for repository names, ignoring case"),
+    "--lookback": dict(help="show only the windows that started this recently, such as '1 hour'"),
     "--top": dict(type=int, default=TOP_REPOSITORIES, help="length of the ranking (%(default)s)"),
     "kind": dict(choices=list(_LIVE_TABLES)),
     "statement": dict(help="SQL over the view repository_activity"),
@@ -91,6 +93,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     start_ingest(polls, _log(spark, args), args.checkpoint, _trigger(args, POLL_INTERVAL), args.horizon).wait()
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish nested events that are already parsed to the message log, each once."""
+    events, trigger = stream_parquet(spark, args.events, RAW_EVENT), _trigger(args, POLL_INTERVAL)
+    start_event_ingest(events, _log(spark, args), args.checkpoint, trigger, args.horizon).wait()
+
+
 def count(spark: SparkSession, args: Namespace) -> None:
     """Count the log's messages in sliding windows and keep the activity table up to date."""
     log, table = _log(spark, args), _table(spark, args)
@@ -132,7 +140,9 @@ def close(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's four panels from one snapshot of the activity table."""
-    refresh_dashboard(_table(spark, args).read(), args.output, args.types, args.search, args.top)
+    rows = _activity(spark, args)
+    shown = recent_activity(rows, args.lookback) if args.lookback else rows
+    refresh_dashboard(shown, args.output, args.types, args.search, args.top)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -153,8 +163,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def retain(spark: SparkSession, args: Namespace) -> None:
     """Replace the old windows of a table in a folder with hourly totals, and print the folders that are now free."""
-    table = ParquetTable(spark, args.table, _PARTITIONINGS[args.partition_by])
-    hourly = ParquetTable(spark, args.hourly_table)
+    table, hourly = open_activity_table(spark, args.table), ParquetTable(spark, args.hourly_table)
     for folder in activity_jobs.roll_up_old_windows(table, hourly, args.detailed_days, args.spec):
         print(folder)
 
@@ -171,10 +180,21 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     archive_jobs.replay_archive(_archive(spark, args), _log(spark, args))
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table that holds each event id once, from the archive or else from the message log."""
+    table = ParquetTable(spark, args.output, archive_jobs.CLEAN_ARCHIVE)
+    archive_jobs.start_archive(_archive(spark, args), table)
+    archive_jobs.merge_topic(_log(spark, args).read(), table)
+
+
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Decode the message log into a new folder: the valid events, and the rejected messages with their reasons."""
+    archive_jobs.split_messages(_log(spark, args).read(), args.output)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the activity table."""
-    table = _table(spark, args)
-    register_views(table.scan() if isinstance(table, ParquetTable) else table.read())
+    register_views(_activity(spark, args))
     _deliver(spark.sql(args.statement), args)
 
 
@@ -185,19 +205,22 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     ingest: (*_PAGES, *_LOG, *_STREAM, "--horizon"),
+    publish: ("--events", *_LOG, *_STREAM, "--horizon"),
     count: (*_LOG, *_TABLE, *_STREAM, *_WINDOWS, "--watermark", "--quarantine", "--start"),
     run: (*_PAGES, *_LOG, *_TABLE, *_STREAM, *_WINDOWS, "--watermark", "--quarantine", "--output", "--horizon"),
     reports: ("--updates", *_TABLE, *_STREAM, "--output", "--types", "--search", "--horizon"),
     live: ("kind", *_LOG, *_STREAM, "--output"),
     close: (*_LOG, *_STREAM, *_WINDOWS, "--watermark", "--output"),
-    dashboard: (*_TABLE, "--output", "--types", "--search", "--top"),
+    dashboard: ("--table", "--output", "--types", "--search", "--lookback", "--top"),
     load: ("--rows", *_TABLE),
     upsert: ("--updates", *_TABLE, "--quarantine"),
     backfill: ("--archive", *_TABLE, *_WINDOWS, "--quarantine"),
-    retain: (*_TABLE, *_WINDOWS, "--hourly-table", "--detailed-days"),
+    retain: ("--table", *_WINDOWS, "--hourly-table", "--detailed-days"),
     summarize: ("--archive", "--output"),
     replay: ("--archive", *_LOG),
-    sql: ("statement", *_TABLE, "--save"),
+    merge: ("--archive", *_LOG, "--output"),
+    split: (*_LOG, "--output"),
+    sql: ("statement", "--table", "--save"),
     query: ("name", "--data", "--save"),
 }
 
@@ -233,11 +256,18 @@ def _log(spark: SparkSession, args: Namespace) -> MessageLog:
 
 def _table(spark: SparkSession, args: Namespace) -> Table:
     if not args.table.startswith("jdbc:"):
-        return ParquetTable(spark, args.table, _PARTITIONINGS[args.partition_by])
+        partitioning = getattr(args, "partition_by", None) or ("hour" if "checkpoint" in args else "day")
+        return open_activity_table(spark, args.table, _PARTITIONINGS[partitioning])
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
     return DatabaseTable(spark, args.table, properties=credentials)
 
 
+def _activity(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The table's rows, with the partition column if there is one, so that filters on time can skip partitions."""
+    table = _table(spark, args)
+    return table.scan() if isinstance(table, ParquetTable) else table.read()
+
+
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(ARCHIVED_EVENT).parquet(args.archive)
 

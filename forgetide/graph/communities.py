@@ -8,16 +8,12 @@ repository from pulling the whole ecosystem together.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.graph.links import ACTOR, REPO, along_links, degrees
-from forgetide.operators.skew import salted_join
-from forgetide.session import materialize, materialize_as_table
-
-Send = Callable[[DataFrame], DataFrame]
+from forgetide.graph.links import ACTOR, REPO, degrees
+from forgetide.operators.skew import HotKeys, salted_join
+from forgetide.session import Store, materialize, scratch_tables
 
 
 def repository_communities(links: DataFrame, sweeps: int = 3) -> DataFrame:
@@ -29,18 +25,19 @@ def repository_communities(links: DataFrame, sweeps: int = 3) -> DataFrame:
     Communities start out small. Each sweep merges neighbouring ones where that raises the modularity, then
     lets every actor, and then every repository, move to the community that suits it best.
     """
-    links = materialize(links)
-    total = links.count()
-    actors = materialize(
-        links.groupBy(ACTOR).agg(F.count("*").alias("links"), F.max_by(REPO, F.xxhash64(REPO)).alias("community"))
-    )
-    with along_links(links, ACTOR) as from_actors, along_links(links, REPO) as from_repositories:
-        repositories = _move(degrees(links, REPO, "links"), REPO, actors, from_actors, total)
+    with scratch_tables(links.sparkSession) as store:
+        links = store(links)
+        graph = _Graph(links, store)
+        any_repository = F.max_by(REPO, F.xxhash64(REPO)).alias("community")
+        actors = store(links.groupBy(ACTOR).agg(F.count("*").alias("links"), any_repository))
+        votes = store(graph.votes(actors, ACTOR, REPO))
+        repositories = graph.move(degrees(links, REPO, "links"), REPO, votes)
         for _ in range(sweeps):
-            ties = _ties(from_actors(actors.select(ACTOR, F.col("community").alias("other"))), repositories)
-            repositories = _merge(repositories, ties, total)
-            actors = _move(actors, ACTOR, repositories, from_repositories, total)
-            repositories = _move(repositories, REPO, actors, from_actors, total)
+            repositories = graph.merge(repositories, votes)
+            actors = graph.move(actors, ACTOR, graph.votes(repositories, REPO, ACTOR))
+            votes = store(graph.votes(actors, ACTOR, REPO))
+            repositories = graph.move(repositories, REPO, votes)
+        repositories = materialize(repositories)
 
     sizes = repositories.groupBy("community").agg(F.min(REPO).alias("community_id"), F.count("*").alias("repositories"))
     return salted_join(repositories, sizes, "community").select(
@@ -48,53 +45,70 @@ def repository_communities(links: DataFrame, sweeps: int = 3) -> DataFrame:
     )
 
 
-def _move(nodes: DataFrame, end: str, other_side: DataFrame, send: Send, total: int) -> DataFrame:
-    """Put each node at ``end`` in its best community. Nodes of one side do not affect each other's choice."""
-    shares = other_side.groupBy("community").agg((F.sum("links") / total).alias("share"))
-    gain = F.col("inside") - F.col("links") * F.col("share")
-    return materialize(
-        send(salted_join(other_side.drop("links", "inside"), shares, "community"))
-        .groupBy(end, "community")
-        .agg(F.count("*").alias("inside"), F.max("share").alias("share"))
-        .join(nodes.select(end, "links"), end)
-        .groupBy(end, "links")
-        .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
-        .select(end, "links", "best.community", "best.inside")
-    )
+class _Graph:
+    """The steps of a sweep. Nodes are rows with their number of ``links`` and their ``community``."""
+
+    def __init__(self, links: DataFrame, store: Store) -> None:
+        self._links = links
+        self._store = store
+        self._total = links.count()
+        self._hubs = {end: HotKeys.of(links, end) for end in (ACTOR, REPO)}
 
+    def votes(self, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
+        """For each node at ``other_end``, how many of its neighbours among ``nodes`` are ``inside`` each community.
 
-def _ties(links: DataFrame, repositories: DataFrame) -> DataFrame:
-    """The number of links from the actors of community ``other`` to the repositories of ``community``."""
-    return materialize(links.join(repositories, REPO).groupBy("community", "other").agg(F.count("*").alias("links")))
+        ``share`` is the part of all links that the community's members at ``end`` have.
+        """
+        shares = nodes.groupBy("community").agg((F.sum("links") / self._total).alias("share"))
+        voters = salted_join(nodes.select(end, "community"), shares, "community")
+        return (
+            self._hubs[end]
+            .join(self._links, voters)
+            .groupBy(other_end, "community")
+            .agg(F.count("*").alias("inside"), F.max("share").alias("share"))
+        )
 
+    def move(self, nodes: DataFrame, end: str, votes: DataFrame) -> DataFrame:
+        """Put each node at ``end`` in its best community. Nodes of one side do not affect each other's choice."""
+        gain = F.col("inside") - F.col("links") * F.col("share")
+        return self._store(
+            self._hubs[end]
+            .join(votes, nodes.select(end, "links"))
+            .groupBy(end, "links")
+            .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
+            .select(end, "links", "best.community", "best.inside")
+        )
 
-def _merge(repositories: DataFrame, ties: DataFrame, total: int) -> DataFrame:
-    """Move each community's repositories to the neighbour with which it gains most, if that one is larger."""
-    ends = F.inline(
-        F.array(
-            F.struct("community", "other", F.col("links").alias("received"), F.lit(0).alias("sent")),
-            F.struct(
-                F.col("other").alias("community"),
-                F.col("community").alias("other"),
-                F.lit(0).alias("received"),
-                F.col("links").alias("sent"),
-            ),
+    def merge(self, repositories: DataFrame, votes: DataFrame) -> DataFrame:
+        """Move each community's repositories to the neighbour with which it gains most, if that one is larger."""
+        ties = self._ties(repositories, votes)
+        size = F.struct(F.sum("received").alias("received"), F.sum("sent").alias("sent"), "community")
+        sizes = ties.groupBy("community").agg(size.alias("own"))
+        crowds = HotKeys.of(ties, "community")
+        between = crowds.join(ties.where(F.col("community") != F.col("other")), sizes)
+
+        own, their = F.col("own"), F.col("their")
+        expected = own["sent"] / self._total * their["received"] + their["sent"] / self._total * own["received"]
+        gain = F.col("received") + F.col("sent") - expected
+        moves = (
+            crowds.under("other")
+            .join(between, sizes.toDF("other", "their"))
+            .groupBy("community", own)
+            .agg(F.max(F.struct(gain.alias("gain"), their)).alias("best"))
+            .where((F.col("best.gain") > 0) & (F.col("best.their") > own))
+            .select("community", F.col("best.their.community").alias("target"))
+        )
+        moved = salted_join(repositories, moves, "community", how="left")
+        return self._store(moved.select(REPO, "links", F.coalesce("target", "community").alias("community")))
+
+    def _ties(self, repositories: DataFrame, votes: DataFrame) -> DataFrame:
+        """The links that each community ``received`` from the actors of an ``other`` one, and ``sent`` to it."""
+        zero = F.lit(0).cast("long")
+        receiving, sending = ("community", "other", "inside", zero), ("other", "community", zero, "inside")
+        return self._store(
+            self._hubs[REPO]
+            .join(votes.withColumnRenamed("community", "other"), repositories.select(REPO, "community"))
+            .select(F.stack(F.lit(2), *receiving, *sending).alias("community", "other", "received", "sent"))
+            .groupBy("community", "other")
+            .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
         )
-    )
-    both_ways = ties.select(ends)
-    size = F.struct(F.sum("received").alias("received"), F.sum("sent").alias("sent"), "community")
-    sizes = materialize(both_ways.groupBy("community").agg(size.alias("own")))
-    expected = F.col("own.sent") / total * F.col("their.received") + F.col("their.sent") / total * F.col("own.received")
-    moves = (
-        both_ways.where(F.col("community") != F.col("other"))
-        .groupBy("community", "other")
-        .agg(F.sum(F.col("received") + F.col("sent")).alias("links"))
-        .join(sizes, "community")
-        .join(sizes.toDF("other", "their"), "other")
-        .groupBy("community", "own")
-        .agg(F.max(F.struct((F.col("links") - expected).alias("gain"), "their")).alias("best"))
-        .where((F.col("best.gain") > 0) & (F.col("best.their") > F.col("own")))
-        .select("community", F.col("best.their.community").alias("target"))
-    )
-    moved = salted_join(repositories, moves, "community", how="left")
-    return materialize_as_table(moved.select(REPO, "links", F.coalesce("target", "community").alias("community")))

@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.graph.links import ACTOR, REPO
 from forgetide.operators.skew import HotKeys, salted_join
-from forgetide.session import materialize, materialize_as_table
+from forgetide.session import Store, materialize, scratch_tables
+
+# While the order stays, a large group keeps its early place in it and takes in nearly all of its neighbours.
+_PASSES_PER_ORDER = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked repository with its component's smallest id and its numbers of repositories and actors.
 
     Actors drop out first: each one ties its repositories to the smallest of them. The remaining graph is
-    contracted until no edge is left. A pass removes a constant part of the nodes even from a long chain, so
-    the number of passes grows with the logarithm of the graph's size and not with its diameter (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    contracted until no edge is left. Each new random order of the nodes removes a constant part of them even from
+    a long chain, so the number of passes grows with the logarithm of the graph's size and not with its diameter
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = materialize(links)
-    anchors = links.groupBy(ACTOR).agg(F.min(REPO).alias("other"))
-    ties = materialize(salted_join(links, anchors, ACTOR).groupBy(F.col(REPO).alias("node"), "other").count())
+    with scratch_tables(links.sparkSession) as store:
+        links = store(links)
+        anchors = links.groupBy(ACTOR).agg(F.min(REPO).alias("other"))
+        ties = store(salted_join(links, anchors, ACTOR).groupBy(F.col(REPO).alias("node"), "other").count())
+        # An actor is counted at the repository that is its own anchor.
+        anchored = F.sum(F.when(F.col("node") == F.col("other"), F.col("count")).otherwise(0))
+        members = ties.groupBy("node").agg(anchored.alias("anchored")).withColumn("leader", F.col("node"))
+        labelled = materialize(reduce(_follow, reversed([members, *_contractions(ties, store)])))
 
-    contractions = []
-    edges = _both_ways(ties)
-    while not edges.isEmpty():
-        contractions.append(materialize(_choose_leaders(edges, seed=len(contractions))))
-        edges = _contract(edges, contractions[-1])
-
-    # An actor is counted at the repository that is its own anchor.
-    members = ties.groupBy("node").agg(
-        F.sum(F.when(F.col("node") == F.col("other"), F.col("count")).otherwise(0)).alias("anchored")
-    )
-    members = members.withColumn("leader", F.col("node"))
-    final = None
-    for earlier in reversed([members, *contractions]):
-        final = earlier if final is None else _follow(earlier, final)
-
-    labelled = materialize(final)
     components = labelled.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("repositories"), F.sum("anchored").alias("actors")
     )
@@ -46,14 +40,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def _contractions(ties: DataFrame, store: Store) -> list[DataFrame]:
+    """For each pass, the ``leader`` that takes the place of each ``node`` that still has an edge."""
+    passes: list[DataFrame] = []
+    edges = store(_both_ways(ties))
+    while not edges.isEmpty():
+        passes.append(store(_choose_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER)))
+        edges = store(_contract(edges, passes[-1]))
+    return passes
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     proper = edges.where(F.col("node") != F.col("other"))
-    return materialize_as_table(proper.select(F.inline(F.array(F.struct("node", "other"), reverse))).distinct())
+    return proper.select(F.inline(F.array(F.struct("node", "other"), reverse))).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node joins the first among itself and its neighbours, in an order that is shuffled for each pass."""
+    """Every node joins the first among itself and its neighbours, in the random order that ``seed`` gives."""
     itself, neighbour = (
         F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("id")) for name in ("node", "other")
     )
@@ -70,8 +74,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _both_ways(edges)
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Move each ``leader`` on to where later passes took it."""
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Move each ``leader`` of the earlier pass on to where the later ones took it."""
     onward = later.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
     joined = salted_join(earlier, onward, "leader", how="left")
     return joined.withColumn("leader", F.coalesce("onward", "leader")).drop("onward")

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.graph.links import ACTOR, REPO, degrees
 from forgetide.operators.skew import HotKeys
-from forgetide.session import materialize, materialize_as_table
+from forgetide.session import materialize, scratch_tables
 
 
 def dense_core(links: DataFrame, min_links: int = 3) -> DataFrame:
     """The repositories of the largest subgraph in which every node has ``min_links`` links.
 
-    ``core_actors`` counts a repository's links within it and ``actors`` all of them. Weak actors and weak
-    repositories are peeled off in turn until none is left.
+    ``core_actors`` counts a repository's links within it and ``actors`` all of them.
+
+    Weak actors and weak repositories are peeled off in turn until none is left. The links are never rewritten.
+    A pass only looks up those of the nodes that go, and takes them off their neighbours' counts.
     """
-    links = materialize_as_table(links)
-    hubs = {end: HotKeys.of(links, end) for end in (ACTOR, REPO)}
-
-    def peel(graph: DataFrame, end: str) -> DataFrame:
-        weak = degrees(graph, end, "links").where(F.col("links") < min_links).select(end)
-        return hubs[end].join(graph, weak, "left_anti")
-
-    core, size, size_before = links, links.count(), None
-    while size not in (0, size_before):
-        core = materialize_as_table(peel(materialize(peel(core, ACTOR)), REPO))
-        size, size_before = core.count(), size
-    return degrees(core, REPO, "core_actors").join(degrees(links, REPO, "actors"), REPO)
+    is_weak = F.col("left") < min_links
+    with scratch_tables(links.sparkSession) as store:
+        links = store(links)
+        hubs = {end: HotKeys.of(links, end) for end in (ACTOR, REPO)}
+        nodes = {end: store(degrees(links, end, "links")).withColumn("left", F.col("links")) for end in (ACTOR, REPO)}
+        for turn, (end, other_end) in enumerate(cycle([(ACTOR, REPO), (REPO, ACTOR)])):
+            weak = nodes[end].where(is_weak).select(end)
+            if turn > 0 and weak.isEmpty():
+                break
+            lost = degrees(hubs[end].join(links, store(weak), "left_semi"), other_end, "lost")
+            left = F.col("left") - F.zeroifnull("lost")
+            nodes[end] = nodes[end].where(~is_weak)
+            nodes[other_end] = store(
+                nodes[other_end].join(lost, other_end, "left").select(other_end, "links", left.alias("left"))
+            )
+        return materialize(nodes[REPO].select(REPO, F.col("left").alias("core_actors"), F.col("links").alias("actors")))

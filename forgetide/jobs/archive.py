@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from forgetide.operators.events import first_per_id, oldest_first, with_event_time
 from forgetide.operators.messages import decode_messages, encode_messages
 from forgetide.schemas import EVENT, EVENT_FIELDS, MESSAGE, TEXT, TIME, record
-from forgetide.session import materialize_as_table
 from forgetide.sources.layout import Layout
 from forgetide.sources.message_log import MessageLog
 from forgetide.sources.parquet_table import ParquetTable
@@ -21,6 +20,7 @@ CLEAN_ARCHIVE = Layout(
     partition_by="origin",
     partition_type=TEXT,
     sort_by=("id",),
+    rebalance=False,
 )
 
 _SPLIT_MESSAGE = StructType(MESSAGE.fields + EVENT.fields + record(created_time=TIME, reason=TEXT, status=TEXT).fields)
@@ -37,11 +37,12 @@ def merge_topic(messages: DataFrame, table: ParquetTable) -> None:
     _add_new_ids(first_per_id(decode_messages(messages), order, *EVENT_FIELDS), table, "topic")
 
 
-def replay_archive(arrivals: DataFrame, log: MessageLog) -> None:
-    """Publish each id's first arrival, oldest event first, so that a consumer's watermark drops none of them."""
+def replay_archive(arrivals: DataFrame, log: MessageLog) -> int:
+    """Publish each id's first arrival as one segment, oldest event first, and return the segment's number."""
     events = with_event_time(first_per_id(arrivals, "arrival_id", *EVENT_FIELDS))
-    sortable = materialize_as_table(events.withColumn("age", F.struct(*oldest_first())))
-    log.publish(encode_messages(sortable), ["age"], log.next_segment())
+    segment = log.next_segment()
+    log.publish(encode_messages(oldest_first(events)), segment)
+    return segment
 
 
 def split_messages(messages: DataFrame, output: str) -> None:

@@ -56,17 +56,15 @@ def first_per_id(events: DataFrame, order: Column | str, *columns: str) -> DataF
 
 def dedup_events(archive: DataFrame) -> DataFrame:
     """Each id's first arrival, with its number of ``copies`` and whether any of them is ``conflicting``."""
-    content = [name for name in EVENT_FIELDS if name != "id"]
-    # A hash skips nulls, so the flags say which fields they were.
-    fingerprint = F.xxhash64(*content, *[F.col(name).isNull() for name in content])
+    content = F.struct(*[name for name in EVENT_FIELDS if name != "id"])
     return (
         require_id(archive)
         .groupBy("id")
         .agg(
             F.min("arrival_id").alias("arrival_id"),
-            F.min_by(F.struct(*content), "arrival_id").alias("first"),
+            F.min_by(content, "arrival_id").alias("first"),
             F.count("*").alias("copies"),
-            (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
+            (F.min(content) != F.max(content)).alias("conflicting"),
         )
         .select("arrival_id", "id", "first.*", "copies", "conflicting")
     )
@@ -91,6 +89,6 @@ def countable_events(archive: DataFrame, *columns: str, where: Column | None = N
     )
 
 
-def oldest_first() -> list[Column]:
-    """Sorts events by their time, then id. Those without a usable time come last."""
-    return [F.col("created_time").isNull(), F.col("created_time"), F.col("id")]
+def oldest_first(events: DataFrame) -> DataFrame:
+    """Sort events by their time, then id. Those without a usable time come last."""
+    return events.orderBy(F.asc_nulls_last("created_time"), "id")

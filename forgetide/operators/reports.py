@@ -65,9 +65,14 @@ def search_totals(activity: DataFrame, searches: Sequence[Search]) -> DataFrame:
 def recent_activity(activity: DataFrame, lookback: str = LOOKBACK, now: datetime | None = None) -> DataFrame:
     """Keep the windows that start at or after ``now`` minus ``lookback``. ``now`` defaults to the clock."""
     cutoff = add_seconds(utc_now() if now is None else time_literal(now), -duration_seconds(lookback))
-    if "window_date" in activity.columns:
-        activity = activity.where(F.col("window_date") >= F.to_date(cutoff))
-    return activity.where(F.col("window_start") >= cutoff)
+    return activity.where((window_date(activity) >= F.to_date(cutoff)) & (F.col("window_start") >= cutoff))
+
+
+def window_date(activity: DataFrame) -> Column:
+    """The date of ``window_start``, taken from the partition column if there is one so that a filter on it prunes."""
+    if "window_hour" in activity.columns:
+        return F.substring_index("window_hour", "T", 1).cast("date")
+    return F.col("window_date") if "window_date" in activity.columns else F.to_date("window_start")
 
 
 def has_activity(activity: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Measurements on the archive that tell how much state the streaming jobs need."""
+"""Measurements on stored history that tell how much state the streaming jobs need."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.config import DEFAULT_WINDOWS, MINUTE, WindowSpec
-from forgetide.functions.time import epoch_seconds, parse_event_time, seconds_between
+from forgetide.config import DEFAULT_WINDOWS, MINUTE, WindowSpec, duration_seconds
+from forgetide.functions.time import add_seconds, epoch_seconds, floor_time, parse_event_time, seconds_between
 from forgetide.operators.events import require_id
+from forgetide.operators.messages import valid_events
 from forgetide.operators.ordering import earlier_max, earlier_sum, with_earlier
-from forgetide.operators.skew import HotKeys
+from forgetide.operators.skew import HotKeys, salted_join
 from forgetide.session import materialize
 
 CANDIDATE_DELAYS_MINUTES = (1, 5, 10, 30, 60)
@@ -22,18 +23,11 @@ def watermark_losses(
     archive: DataFrame, delays_minutes: Sequence[int] = CANDIDATE_DELAYS_MINUTES, spec: WindowSpec = DEFAULT_WINDOWS
 ) -> DataFrame:
     """For each watermark delay, how many rows would lose some or all of their windows, read in order of arrival."""
-    length, slide = spec.duration_seconds, spec.slide_seconds
     timed = archive.select("arrival_id", epoch_seconds(parse_event_time("created_at")).alias("second"))
     rows = with_earlier(timed, ["arrival_id"], newest=earlier_max(F.col("second"))).dropna(subset=["second"])
 
-    def ended_by(second: Column) -> Column:
-        return F.floor((second - length) / slide)
-
-    windows = F.floor(F.col("second") / slide) - ended_by(F.col("second"))
-
     def losses(minutes: int) -> Column:
-        closed = ended_by(F.col("newest") - minutes * MINUTE) - ended_by(F.col("second"))
-        lost = F.least(F.greatest(closed, F.lit(0)), windows)
+        lost, windows = _lost_windows(F.col("second"), F.col("newest") - minutes * MINUTE, spec)
         return F.struct(
             F.lit(minutes).alias("delay_minutes"),
             F.count("*").alias("events"),
@@ -45,6 +39,20 @@ def watermark_losses(
     return rows.agg(F.array(*map(losses, delays_minutes)).alias("losses")).select(F.inline("losses"))
 
 
+def late_messages(messages: DataFrame, interval: str = "1 minute", spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """The messages that the counting job turns away, in part or whole, when it runs a batch every ``interval``.
+
+    Each comes with the ``watermark`` that earlier batches left and the number of ``lost_windows`` that it had closed.
+    """
+    batch = floor_time("appended_at", duration_seconds(interval)).alias("batch")
+    events = materialize(valid_events(messages).select(batch, "topic_partition", "message_offset", "created_time"))
+    batches = materialize(events.groupBy("batch").agg(F.max("created_time").alias("newest")))
+    reached = add_seconds("newest", -duration_seconds(spec.watermark))
+    watermarks = with_earlier(batches, ["batch"], watermark=earlier_max(reached)).drop("newest")
+    lost, _ = _lost_windows(epoch_seconds("created_time"), epoch_seconds("watermark"), spec)
+    return salted_join(events, watermarks, "batch").drop("batch").withColumn("lost_windows", lost).where(lost > 0)
+
+
 def repeat_distances(archive: DataFrame, remembered_ids: int = REMEMBERED_IDS) -> DataFrame:
     """How far each repeat lies from its id's first arrival, in seconds and in other new ids.
 
@@ -84,3 +92,13 @@ def repeat_distances(archive: DataFrame, remembered_ids: int = REMEMBERED_IDS) -
         ids_between.alias("ids_between"),
         (ids_between >= remembered_ids).alias("beyond_horizon"),
     )
+
+
+def _lost_windows(second: Column, watermark: Column, spec: WindowSpec) -> tuple[Column, Column]:
+    """How many windows of an event end at or before the watermark, and how many it has. Times are epoch seconds."""
+
+    def last_ended_by(time: Column) -> Column:
+        return F.floor((time - spec.duration_seconds) / spec.slide_seconds)
+
+    windows = F.floor(second / spec.slide_seconds) - last_ended_by(second)
+    return F.least(F.greatest(last_ended_by(watermark) - last_ended_by(second), F.lit(0)), windows), windows

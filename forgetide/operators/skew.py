@@ -58,6 +58,10 @@ class HotKeys:
             hashes_by_salts[min(MAX_SALTS, _MIN_SALTS * 2 ** int(math.log2(size / limit)))].append(key_hash)
         return cls(key, dict(hashes_by_salts))
 
+    def under(self, *key: str) -> HotKeys:
+        """The same hot values in columns of other names."""
+        return HotKeys(key, self.hashes_by_salts)
+
     @property
     def join_key(self) -> list[str]:
         return [*self.key, _SALT] if self.hashes_by_salts else list(self.key)

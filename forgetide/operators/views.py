@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgetide.config import duration_seconds
-from forgetide.operators.reports import LOOKBACK
+from forgetide.operators.reports import LOOKBACK, window_date
+from forgetide.schemas import ACTIVITY
 
 ACTIVITY_VIEW = "repository_activity"
 
@@ -30,9 +30,7 @@ _KEY_FIGURES = f"""
 
 def register_views(activity: DataFrame) -> None:
     """Expose activity rows to ``spark.sql`` as ``repository_activity``, with their ``window_date``."""
-    if "window_date" not in activity.columns:
-        activity = activity.withColumn("window_date", F.to_date("window_start"))
-    activity.createOrReplaceTempView(ACTIVITY_VIEW)
+    activity.select(*ACTIVITY.names, window_date(activity).alias("window_date")).createOrReplaceTempView(ACTIVITY_VIEW)
 
 
 def sql_recent_activity(spark: SparkSession, lookback: str = LOOKBACK, now: datetime | None = None) -> DataFrame:

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.config import DEFAULT_WINDOWS, HOUR, WindowSpec
-from forgetide.functions.time import add_seconds, floor_time, from_instant, to_instant
-from forgetide.schemas import TIME
-from forgetide.session import materialize
+from forgetide.functions.time import (
+    add_seconds,
+    epoch_seconds,
+    floor_time,
+    from_epoch_seconds,
+    from_instant,
+    to_instant,
+)
+from forgetide.schemas import ACTIVITY
+
+_WINDOWS_PER_BLOCK = 8
 
 
 def with_lateness(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
@@ -21,40 +27,61 @@ def with_lateness(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> Data
 
 
 def split_window(grouped: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct with the UTC times ``window_start`` and ``window_end``."""
-    start, end = F.col("window.start"), F.col("window.end")
-    if grouped.schema["window"].dataType["start"].dataType != TIME:
-        start, end = from_instant(start), from_instant(end)
-    return grouped.select(start.alias("window_start"), end.alias("window_end"), "*").drop("window")
-
+    """Replace a stream's ``window`` struct with the UTC times ``window_start`` and ``window_end``."""
+    bounds = [from_instant(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    return grouped.select(*bounds, "*").drop("window")
+
+
+def running_activity(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, *measures: Column) -> DataFrame:
+    """:func:`window_activity` for a stream. A late event still counts in those of its windows that are open."""
+    return split_window(
+        with_lateness(events, spec)
+        .withColumnsRenamed({"repo_name": "repository_name", "type": "event_type"})
+        .groupBy(spec.column("created_time"), "repository_name", "event_type")
+        .agg(F.count("*").alias("event_count"), *measures)
+    )
 
-def window_activity(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, *measures: Column) -> DataFrame:
-    """Activity rows: the number of events per window, repository and type. Empty windows give no row.
 
-    On a stream, a late event still counts in those of its windows that the watermark has not closed.
-    """
-    return _per_window(events, spec, F.count("*").alias("event_count"), *measures)
+def window_activity(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Activity rows: the number of events per window, repository and type. Empty windows give no row."""
+    return activity_under_settings(events, [spec]).select(*ACTIVITY.names)
 
 
 def activity_under_settings(events: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
-    """Activity rows under several settings, told apart by ``window_seconds`` and ``slide_seconds``.
+    """Activity rows under several settings, told apart by ``window_seconds`` and ``slide_seconds``, in one pass.
 
-    Events are read once and counted in the longest period of which every window is made up.
+    Grouping by window would shuffle a row for each window of an event. Here consecutive windows form a block with
+    one count for each, and only the result is spread into rows. Under the default settings that shuffles a third
+    of the rows.
     """
-    period = math.gcd(*(seconds for spec in specs for seconds in (spec.duration_seconds, spec.slide_seconds)))
-    periods = materialize(
-        events.groupBy(floor_time("created_time", period).alias("created_time"), "repo_name", "type").count()
+    shapes = sorted({(spec.duration_seconds, spec.slide_seconds) for spec in specs})
+    settings = F.inline(F.array(*[F.struct(*map(F.lit, shape)) for shape in shapes]))
+    length, slide, second = F.col("window_seconds"), F.col("slide_seconds"), F.col("second")
+
+    # Window number n starts n slides after the epoch. An event is in those from ``first`` to ``last``.
+    first, last, block_start = F.col("first"), F.col("last"), F.col("block") * _WINDOWS_PER_BLOCK
+    counts = [F.count_if((block_start + place).between(first, last)) for place in range(_WINDOWS_PER_BLOCK)]
+    blocks = (
+        events.withColumn("second", epoch_seconds("created_time"))
+        .select("repo_name", "type", second, settings.alias("window_seconds", "slide_seconds"))
+        .withColumns({"first": F.floor((second - length) / slide) + 1, "last": F.floor(second / slide)})
+        .withColumn("block", F.explode(F.sequence(*[F.floor(end / _WINDOWS_PER_BLOCK) for end in (first, last)])))
+        .groupBy(length, slide, "block", "repo_name", "type")
+        .agg(F.array(*counts).alias("counts"))
     )
-    return reduce(
-        DataFrame.unionByName,
-        (
-            _per_window(periods, spec, F.sum("count").alias("event_count")).select(
-                F.lit(spec.duration_seconds).alias("window_seconds"),
-                F.lit(spec.slide_seconds).alias("slide_seconds"),
-                "*",
-            )
-            for spec in specs
-        ),
+    start = (block_start + F.col("place")) * slide
+    return (
+        blocks.select("*", F.posexplode("counts").alias("place", "event_count"))
+        .where(F.col("event_count") > 0)
+        .select(
+            length,
+            slide,
+            from_epoch_seconds(start).alias("window_start"),
+            from_epoch_seconds(start + length).alias("window_end"),
+            F.col("repo_name").alias("repository_name"),
+            F.col("type").alias("event_type"),
+            "event_count",
+        )
     )
 
 
@@ -76,8 +103,3 @@ def hourly_activity(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) ->
         .agg(F.sum("event_count").alias("event_count"))
         .withColumn("window_end", add_seconds("window_start", HOUR))
     )
-
-
-def _per_window(events: DataFrame, spec: WindowSpec, *measures: Column) -> DataFrame:
-    keys = F.col("repo_name").alias("repository_name"), F.col("type").alias("event_type")
-    return split_window(events.groupBy(spec.column("created_time"), *keys).agg(*measures))

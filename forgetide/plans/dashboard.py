@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ from forgetide.sources.dataset import read_table
 
 _SEARCH = "api|core"
 _MATCHES_SEARCH = f"regexp_matches(repository_name, '{_SEARCH}', 'i')"
+_LAST_HOUR = f"""
+    SELECT {KEY_COLUMNS}, event_count FROM repository_activity
+    QUALIFY window_start >= max(window_end) OVER () - INTERVAL 1 HOUR
+"""
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 DASHBOARD_REFRESH_SQL = stacked_panels("repository_activity")
 
 
+def recent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same panels for the table's last hour, which is what a BI report draws."""
+    activity, output = _activity(spark, data_dir), work_folder(spark, "recent-dashboard")
+    refresh_dashboard(reports.recent_activity(activity, now=_latest_update(activity)), output)
+    return read_dashboard(spark, output)
+
+
+RECENT_DASHBOARD_SQL = f"WITH recent AS ({_LAST_HOUR}) {stacked_panels('recent')}"
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of the main event types, with the labels that their cards show."""
     return reports.with_kpi_labels(reports.kpis(reports.filter_event_types(_activity(spark, data_dir), MAIN_TYPES)))
@@ -245,14 +261,15 @@ def sql_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BI dataset of the table's last hour, through SQL on the ``repository_activity`` view."""
     activity = _activity(spark, data_dir)
     views.register_views(activity)
-    return views.sql_recent_activity(spark, now=activity.agg(F.max("window_end")).first()[0])
+    return views.sql_recent_activity(spark, now=_latest_update(activity))
 
 
-SQL_RECENT_ACTIVITY_SQL = f"""
-    SELECT {KEY_COLUMNS}, event_count FROM repository_activity
-    QUALIFY window_start >= max(window_end) OVER () - INTERVAL 1 HOUR
-"""
+SQL_RECENT_ACTIVITY_SQL = _LAST_HOUR
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repository_activity")
+
+
+def _latest_update(activity: DataFrame) -> datetime | None:
+    return activity.agg(F.max("window_end")).first()[0]

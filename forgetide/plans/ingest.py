@@ -13,7 +13,7 @@ from forgetide.session import work_folder
 from forgetide.sources.dataset import read_table, stream_table
 from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
-from forgetide.streaming.ingest import start_ingest
+from forgetide.streaming.ingest import start_event_ingest, start_ingest
 from forgetide.streaming.job import BACKLOG
 
 
@@ -66,6 +66,19 @@ DEDUP_EVENTS_SQL = f"""
 """
 
 
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nested event that has an id as the key and the JSON value of its message, both shown as text."""
+    return messages.encode_messages(flatten_events(spark, data_dir)).select(
+        "arrival_id", *[F.col(part).cast("string").alias(f"message_{part}") for part in ("key", "value")]
+    )
+
+
+ENCODE_MESSAGES_SQL = f"""
+    SELECT arrival_id, id AS message_key, to_json(struct_pack({EVENT_COLUMNS}))::VARCHAR AS message_value
+    FROM ({FLATTEN_EVENTS_SQL})
+"""
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed event with its time; what cannot be read is null."""
     decoded = messages.decode_messages(read_table(spark, data_dir, "event_messages"))
@@ -99,8 +112,8 @@ REJECTED_MESSAGES_SQL = f"""
 def publish_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into a new message log in order of event time, and read the log back."""
     log = FileLog(spark, work_folder(spark, "replayed-log"))
-    archive.replay_archive(read_table(spark, data_dir, "flat_events"), log)
-    return _published(log).select((F.col("message_offset") + 1).alias("position"), "message_key", *EVENT_FIELDS)
+    segment = archive.replay_archive(read_table(spark, data_dir, "flat_events"), log)
+    return _decoded(log.read_segment(segment)).select("position", "message_key", *EVENT_FIELDS)
 
 
 PUBLISH_OLDEST_FIRST_SQL = f"""
@@ -132,11 +145,22 @@ def ingest_pages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     log = FileLog(spark, f"{folder}/log")
     start_ingest(stream_table(spark, data_dir, "api_polls"), log, f"{folder}/checkpoint", BACKLOG).wait()
-    return _published(log).select("message_key", *EVENT_FIELDS)
+    return _decoded(log.read()).select("message_key", *EVENT_FIELDS)
 
 
 INGEST_PAGES_TO_TOPIC_SQL = f"WITH {FIRST_SIGHTINGS} SELECT id AS message_key, {EVENT_COLUMNS} FROM first_sightings"
 
 
-def _published(log: FileLog) -> DataFrame:
-    return messages.decode_messages(log.read()).withColumn("message_key", F.col("key").cast("string"))
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the nested events into a new log with a memory of two days' ids, and list the ids that it then holds."""
+    folder = work_folder(spark, "bounded-ingest")
+    log, raw = FileLog(spark, f"{folder}/log"), stream_table(spark, data_dir, "raw_events")
+    start_event_ingest(raw, log, f"{folder}/checkpoint", BACKLOG, horizon="2 days").wait()
+    return log.read().select(F.col("key").cast("string").alias("id"))
+
+
+STREAM_DEDUP_SQL = "SELECT DISTINCT id FROM raw_events WHERE id <> ''"
+
+
+def _decoded(published: DataFrame) -> DataFrame:
+    return messages.decode_messages(published).withColumn("message_key", F.col("key").cast("string"))

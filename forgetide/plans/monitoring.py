@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgetide.operators import audits, polls, sizing, sketches
 from forgetide.operators.events import flatten_events
-from forgetide.plans.common_sql import COUNTABLE, EVENT_TIME, KEY_COLUMNS, LISTED, in_windows, window_counts
+from forgetide.plans.common_sql import COUNTABLE, EVENT_TIME, KEY_COLUMNS, LISTED, in_batches, in_windows, window_counts
 from forgetide.sources.dataset import read_table
 
 
@@ -166,6 +166,18 @@ WATERMARK_SIZING_SQL = f"""
 """
 
 
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that lose windows to the watermark when the counting job runs a batch every minute."""
+    return sizing.late_messages(read_table(spark, data_dir, "event_messages"))
+
+
+LATE_MESSAGES_SQL = f"""
+    WITH {in_batches("date_trunc('minute', appended_at)")}
+    SELECT topic_partition, message_offset, created_time, watermark, count(*) AS lost_windows
+    FROM {in_windows("batched")} WHERE window_end <= watermark GROUP BY ALL
+"""
+
+
 def dedup_horizon_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each repeat lies from its first arrival, and whether a memory of 1,000 ids would catch it."""
     return sizing.repeat_distances(read_table(spark, data_dir, "flat_events"))

@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgetide.sources.files import Location, Staging
+
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
@@ -65,15 +69,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops: the result has the size of its files, not an inherited estimate.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize`, for loops. Its tables are removed when the block ends.
 
-    A checkpoint keeps the size estimate of its plan, and joins multiply estimates, so that after a dozen
-    passes the optimizer would spend its time on arithmetic with enormous numbers.
+    A checkpoint keeps the size estimate of its plan, which every join inflates. A table has the size of its files,
+    so Spark sees when one side of a join has become small, and then leaves the other side unshuffled.
     """
-    folder = work_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    scratch = Staging(Location(spark, shared_folder(spark)))
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder = f"{scratch.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    try:
+        yield store
+    finally:
+        scratch.discard()
 
 
 @contextmanager

@@ -29,6 +29,12 @@ _INDEXES = {"by_time": "window_start DESC", "by_repository": "repository_name"}
 _ROWS_PER_STATEMENT = 10_000
 _READING = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_STATEMENT)}
 
+# No log file in the working folder, and room in memory for the upper levels of three indexes.
+_EMBEDDED_DEFAULTS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "4000",
+}
+
 
 class DatabaseError(RuntimeError):
     """The database refused a statement. ``state`` is its SQLSTATE."""
@@ -95,7 +101,8 @@ def database_url(spark: SparkSession, embedded_in: str) -> str:
     folder = urlparse(Location(spark, embedded_in).uri)
     if not runs_in_one_process(spark) or folder.scheme != "file":
         raise RuntimeError(f"set {DATABASE_SETTING} to the JDBC URL of a database that all executors can reach")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _EMBEDDED_DEFAULTS.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     return f"jdbc:derby:{folder.path};create=true"
 
 
@@ -146,8 +153,10 @@ class DatabaseTable:
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
         self.execute(self.dialect.create_table(staging, keyed=False))
         try:
-            options = self._options(dbtable=staging, numPartitions=self._connections, batchsize=_ROWS_PER_STATEMENT)
-            self._to_stored(rows).write.format("jdbc").options(**options).mode("append").save()
+            # Without a shuffle of its own, the limit on connections would also throttle the stage that makes the rows.
+            shares = self._to_stored(rows).repartition(self._connections, *ACTIVITY_KEY)
+            options = self._options(dbtable=staging, batchsize=_ROWS_PER_STATEMENT)
+            shares.sortWithinPartitions(*ACTIVITY_KEY).write.format("jdbc").options(**options).mode("append").save()
             self.execute(self.dialect.merge(self.name, staging))
             return {str(day) for (day,) in self._ask(f"SELECT DISTINCT CAST(window_start AS DATE) d FROM {staging}")}
         finally:

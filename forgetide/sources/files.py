@@ -16,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -56,19 +56,21 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def is_claimed(self) -> bool:
-        return (self / _CONTENT_NOTE).exists()
+    def content(self) -> str | None:
+        """What this folder was claimed for, if anything."""
+        note = self / _CONTENT_NOTE
+        return note.read_text() if note.exists() else None
 
     def claim(self, content: str) -> None:
         """Reserve this folder for ``content``, so that a mistyped path never gets other data overwritten."""
-        note = self / _CONTENT_NOTE
-        if note.exists():
-            if (held := note.read_text()) != content:
-                raise ValueError(f"{self.path} holds {held}, not {content}")
-        elif self.exists() and (self._system.getFileStatus(self._path).isFile() or self.children("[^_.]*")):
+        held = self.content()
+        if held == content:
+            return
+        if held is not None:
+            raise ValueError(f"{self.path} holds {held}, not {content}")
+        if self.exists() and (self._system.getFileStatus(self._path).isFile() or self.children("[^_.]*")):
             raise ValueError(f"{self.path} is already in use for something other than {content}")
-        else:
-            note.create_text(content)
+        (self / _CONTENT_NOTE).create_text(content)
 
     def move_to(self, target: Location) -> None:
         """Give this a name that is not yet taken."""

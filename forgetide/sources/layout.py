@@ -16,7 +16,8 @@ from forgetide.schemas import ACTIVITY, ACTIVITY_KEY, DATE, TEXT
 class Layout:
     """A table's columns, its key, its partitions and the order of rows within them.
 
-    ``partition_by`` is the SQL expression that gives a row its value of the ``partition`` column.
+    ``partition_by`` is the SQL expression that gives a row its value of the ``partition`` column. Rows are
+    shuffled into files of even size unless ``rebalance`` is off, which suits rows that were just grouped by the key.
     """
 
     schema: StructType
@@ -25,6 +26,7 @@ class Layout:
     partition_by: str
     sort_by: tuple[str, ...]
     partition_type: DataType = DATE
+    rebalance: bool = True
 
 
 ACTIVITY_TABLE = Layout(

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgetide.functions.time import from_instant, utc_now
-from forgetide.operators.ordering import with_position
 from forgetide.schemas import MESSAGE
 from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.files import Location, Staging, stream_parquet
 
 START_POSITIONS = ("earliest", "latest")
+PARTITIONS_PER_SEGMENT = 1_000_000
 
 # Every replica confirms a message, and a failed send is tried 5 more times, 500 ms apart.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.retry.backoff.ms": "500"}
@@ -32,8 +32,8 @@ class MessageLog(Protocol):
     def next_segment(self) -> int:
         """The first number that :meth:`publish` has not been given yet."""
 
-    def publish(self, messages: DataFrame, order: Sequence[Column | str], segment: int) -> None:
-        """Append ``key`` and ``value`` of ``messages`` in a unique ``order``. Reads ``messages`` more than once."""
+    def publish(self, messages: DataFrame, segment: int) -> None:
+        """Append ``key`` and ``value`` of ``messages``, which are sorted into the order that they should have."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -45,8 +45,9 @@ class MessageLog(Protocol):
 class FileLog:
     """A log in Parquet files, for one publisher at a time.
 
-    Each published segment is a partition of its own, with offsets from 0. It appears through a single rename
-    and is never written again, so a replayed batch publishes nothing twice.
+    Each task that writes part of a segment fills a new partition, with offsets from 0, so the log's order is that
+    of partition and offset. A segment appears through a single rename and is never written again, so a replayed
+    batch publishes nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, stream_options: Mapping[str, str] | None = None) -> None:
@@ -62,23 +63,37 @@ class FileLog:
     def next_segment(self) -> int:
         return max((int(name.removeprefix("segment-")) + 1 for name in self._folder.children("segment-*")), default=0)
 
-    def publish(self, messages: DataFrame, order: Sequence[Column | str], segment: int) -> None:
-        target = self._folder / f"segment-{segment:010d}"
-        if target.exists():
+    def publish(self, messages: DataFrame, segment: int) -> None:
+        if self._segment(segment).exists():
             return
+        task = F.spark_partition_id().cast("long")
+        part = F.when(task < PARTITIONS_PER_SEGMENT, task).otherwise(F.raise_error("too many tasks for one segment"))
         staging = Staging(self._folder / "_staging")
-        with_position(messages, order).select(
-            F.lit(segment).cast("long").alias("topic_partition"),
-            (F.col("position") - 1).alias("message_offset"),
-            utc_now().alias("appended_at"),
-            "key",
-            "value",
-        ).write.parquet(staging.path)
-        staging.move_to(target)
+        try:
+            messages.select(
+                (part + segment * PARTITIONS_PER_SEGMENT).alias("topic_partition"),
+                # The lower 33 bits of this id number the rows of a task.
+                (F.monotonically_increasing_id() % 2**33).alias("message_offset"),
+                utc_now().alias("appended_at"),
+                "key",
+                "value",
+            ).write.parquet(staging.path)
+            staging.move_to(self._segment(segment))
+        finally:
+            staging.discard()
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self._folder.path)
 
+    def read_segment(self, segment: int) -> DataFrame:
+        """The messages of one segment, with their ``position`` in it from 1."""
+        messages = self.spark.read.schema(MESSAGE).parquet(self._segment(segment).path)
+        # There is one row per partition here, so at most PARTITIONS_PER_SEGMENT are windowed and broadcast.
+        before = F.sum("count").over(Window.orderBy("topic_partition")) - F.col("count")
+        starts = messages.groupBy("topic_partition").count().select("topic_partition", (before + 1).alias("position"))
+        numbered = messages.join(F.broadcast(starts), "topic_partition")
+        return numbered.withColumn("position", F.col("position") + F.col("message_offset"))
+
     def stream(self, checkpoint: Checkpoint, start: str = "earliest") -> DataFrame:
         _check_start(start)
         messages = stream_parquet(self.spark, self._folder.path, MESSAGE, **self._stream_options)
@@ -87,6 +102,9 @@ class FileLog:
             return messages
         return messages.where(F.col("appended_at") > F.lit(skip_until).cast("timestamp_ntz"))
 
+    def _segment(self, number: int) -> Location:
+        return self._folder / f"segment-{number:010d}"
+
     def _last_append(self) -> str | None:
         return self.read().agg(F.max("appended_at").cast("string")).first()[0]
 
@@ -117,8 +135,8 @@ class KafkaTopic:
     def next_segment(self) -> int:
         return 0
 
-    def publish(self, messages: DataFrame, order: Sequence[Column | str], segment: int) -> None:
-        messages.orderBy(*order).select("key", "value").write.format("kafka").options(**self.write_options()).save()
+    def publish(self, messages: DataFrame, segment: int) -> None:
+        messages.select("key", "value").write.format("kafka").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options()).load())

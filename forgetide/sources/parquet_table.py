@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from forgetide.session import empty_frame
 from forgetide.sources.files import Location, Staging
-from forgetide.sources.layout import ACTIVITY_TABLE, Layout
+from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Layout
 
 _DROPPED = "_DROPPED"
 _STAGING = "_staging"
@@ -37,17 +37,22 @@ class ParquetTable:
         self.address = self._folder.uri
         in_files = [field for field in layout.schema if field.name != layout.partition]
         self._schema = StructType([*in_files, StructField(layout.partition, layout.partition_type)])
+        self._content = f"a table of {self._schema.simpleString()}"
+
+    def exists(self) -> bool:
+        """Whether the folder holds a table with this layout."""
+        return self._folder.content() == self._content
 
     def ensure(self) -> None:
         """Create the table if it is missing. An existing one must have the same columns, and is made whole."""
-        self._folder.claim(f"a table of {self._schema.simpleString()}")
+        self._folder.claim(self._content)
         self._prepare_write()
         self._update_catalog()
 
     def partitions(self) -> set[str]:
         """The values of the partition column, as text. No data is read."""
-        if not self._folder.is_claimed():
-            raise FileNotFoundError(f"there is no table at {self.address}")
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table of {self._schema.simpleString()} at {self.address}")
         return self._partitions_in(self._folder) - self._partitions_in(self._folder, f"/{_DROPPED}")
 
     def read(self, since: date | None = None) -> DataFrame:
@@ -151,9 +156,10 @@ class ParquetTable:
         Spark packs small clusters into one file and splits those that are too large, a hot key's included.
         """
         partition, sort_by = self.layout.partition, self.layout.sort_by
-        clustered = rows.withColumn("_cluster", F.pmod(F.hash(sort_by[0]), F.lit(_CLUSTERS_PER_PARTITION)))
-        arranged = clustered.hint("rebalance", partition, "_cluster").select(*self._schema.names)
-        return arranged.sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
+        if self.layout.rebalance:
+            cluster = F.pmod(F.hash(sort_by[0]), F.lit(_CLUSTERS_PER_PARTITION))
+            rows = rows.withColumn("_cluster", cluster).hint("rebalance", partition, "_cluster")
+        return rows.select(*self._schema.names).sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
 
     def _update_catalog(self) -> None:
         if self.catalog_name is None:
@@ -188,3 +194,9 @@ class ParquetTable:
 
     def _partitions_in(self, folder: Location, holding: str = "") -> set[str]:
         return {name.partition("=")[2] for name in folder.children(f"{self.layout.partition}=*{holding}")}
+
+
+def open_activity_table(spark: SparkSession, path: str, new_layout: Layout = ACTIVITY_TABLE) -> ParquetTable:
+    """The activity table in a folder, however it is partitioned. If there is none yet, it will have ``new_layout``."""
+    candidates = (ParquetTable(spark, path, layout) for layout in (ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR))
+    return next((table for table in candidates if table.exists()), ParquetTable(spark, path, new_layout))

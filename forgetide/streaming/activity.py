@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
 from forgetide.operators.messages import rejected_messages, valid_events
-from forgetide.operators.windows import window_activity, with_lateness
+from forgetide.operators.windows import running_activity
 from forgetide.schemas import ACTIVITY_KEY, ACTIVITY_UPDATE, LONG, TIME, record
 from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.layout import Layout, Table
@@ -53,8 +53,7 @@ def start_activity(
         if after_batch is not None:
             after_batch(touched)
 
-    counts = window_activity(with_lateness(valid_events(messages), spec), spec)
-    job = start_updates("activity", counts, upsert, progress, trigger)
+    job = start_updates("activity", running_activity(valid_events(messages), spec), upsert, progress, trigger)
     if quarantine is None:
         return job
     rejected = rejected_messages(messages)
@@ -80,8 +79,7 @@ def start_update_log(
     def append(changed: DataFrame, batch_id: int) -> None:
         updates.replace_partitions(changed.withColumn("batch_id", F.lit(first_batch + batch_id)))
 
-    events = with_lateness(valid_events(log.stream(progress)), spec)
-    counts = window_activity(events, spec, F.max("appended_at").alias("last_appended_at"))
+    counts = running_activity(valid_events(log.stream(progress)), spec, F.max("appended_at").alias("last_appended_at"))
     return start_updates("update_log", counts, append, progress, trigger)
 
 
@@ -90,5 +88,5 @@ def start_closed_windows(
 ) -> Job:
     """Append each window's final counts to ``output`` when the watermark closes it. Nothing is ever rewritten."""
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=output, windows=spec.shape)
-    counts = window_activity(with_lateness(valid_events(log.stream(progress)), spec), spec)
+    counts = running_activity(valid_events(log.stream(progress)), spec)
     return start_appends("closed_windows", counts, output, progress, trigger)

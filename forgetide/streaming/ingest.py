@@ -85,6 +85,6 @@ def _start_publishing(
         with cached(messages):
             # Counting runs every partition, so the seen ids are committed even if there is nothing to publish.
             if messages.count():
-                log.publish(messages, ["sighting"], first_segment + batch_id)
+                log.publish(messages.orderBy("sighting"), first_segment + batch_id)
 
     return start_updates("ingest", encode_messages(first_sightings(events, order, horizon)), publish, progress, trigger)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     assert session.work_folder(spark, "job").startswith(f"{shared}/job-")
     assert session.work_folder(spark, "job") != session.work_folder(spark, "job")
-    assert all(shared in path for path in session.materialize_as_table(spark.range(3)).inputFiles())
+
+
+def test_scratch_tables_lie_on_shared_storage_until_their_block_ends(spark):
+    shared = Path(session.shared_folder(spark))
+    before = set(shared.iterdir())
+    with session.scratch_tables(spark) as store:
+        stored = store(spark.range(3))
+        assert stored.count() == 3 and all(str(shared) in path for path in stored.inputFiles())
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

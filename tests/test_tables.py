@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgetide.operators import views
 from forgetide.sources.database import DIALECTS, DatabaseError, DatabaseTable, database_url
 from forgetide.sources.layout import ACTIVITY_TABLE_BY_HOUR, partition_date
-from forgetide.sources.parquet_table import ParquetTable
+from forgetide.sources.parquet_table import ParquetTable, open_activity_table
 from tests.support import activity, at, plan_of, rows_of, window
 
 NEXT_DAY = "2024-01-02"
@@ -106,6 +106,17 @@ def test_a_missing_table_cannot_be_read(by_day):
         by_day.read()
 
 
+def test_a_table_is_only_read_under_its_own_layout(spark, by_day, by_hour, tmp_path, capsys):
+    by_hour.ensure()
+    by_hour.upsert(activity(spark, [window("12:00", 1), window("12:00", 2, day=NEXT_DAY)]))
+    with pytest.raises(FileNotFoundError):
+        by_day.read()
+    views.register_views(open_activity_table(spark, str(tmp_path / "table")).scan())
+    recent = views.sql_recent_activity(spark, now=at("12:30", NEXT_DAY))
+    assert rows_of(recent) == [window("12:00", 2, day=NEXT_DAY)]
+    assert ">= 2024-01-02)" in plan_of(recent, capsys).partition("PartitionFilters")[2].splitlines()[0]
+
+
 def test_a_table_does_not_take_over_other_data(spark, by_day, by_hour, tmp_path):
     by_day.ensure()
     with pytest.raises(ValueError, match="holds a table of"):
