@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from forgetide.jobs import summaries
 from forgetide.jobs.dashboard import refresh_dashboard
 from forgetide.operators.reports import TOP_REPOSITORIES, recent_activity
 from forgetide.operators.views import register_views
-from forgetide.plans.catalog import QUERIES
+from forgetide.plans.catalog import QUERIES, describe_queries
 from forgetide.schemas import ACTIVITY, ACTIVITY_UPDATE, ARCHIVED_EVENT, RAW_EVENT
 from forgetide.session import build_session
 from forgetide.sources.database import DatabaseTable
@@ -77,7 +77,7 @@ _OPTIONS = {
     "--top": dict(type=int, default=TOP_REPOSITORIES, help="length of the ranking (%(default)s)"),
     "kind": dict(choices=list(_LIVE_TABLES)),
     "statement": dict(help="SQL over the view repository_activity"),
-    "name": dict(choices=list(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+    "name": dict(choices=list(QUERIES), metavar="NAME", help="one of the queries below"),
 }
 
 _PAGES = ("--pages", "--page-format")
@@ -230,7 +230,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="forgetide", description="Analytics for the activity feed of a code host.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        subparser = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=describe_queries() if command is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])

@@ -24,3 +24,8 @@ QUERIES: dict[str, Query] = {
 def specification(name: str) -> str | None:
     """The DuckDB SQL that states the query's result; None for estimates, models and iterative graph queries."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
+def describe_queries() -> str:
+    """Every query's name and purpose, for a help text."""
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
