@@ -66,12 +66,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of each edge with their leaders, one end at a time."""
+    """Replace both ends of each edge with their leaders."""
     hubs = HotKeys.of(edges, "node")
-    edges = edges.where(F.col("node") < F.col("other"))
-    for _ in range(2):
-        edges = hubs.join(edges, leaders).select(F.col("other").alias("node"), F.col("leader").alias("other"))
-    return _both_ways(edges)
+    one_end = hubs.join(edges.where(F.col("node") < F.col("other")), leaders)
+    both_ends = hubs.under("other").join(one_end, leaders.toDF("other", "other_leader"))
+    return _both_ways(both_ends.select(F.col("leader").alias("node"), F.col("other_leader").alias("other")))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

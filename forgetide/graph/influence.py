@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.graph.links import ACTOR, REPO, along_links, degrees
-from forgetide.session import materialize
+from forgetide.graph.links import ACTOR, REPO, degrees
+from forgetide.operators.skew import HotKeys
+from forgetide.session import cached, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_LINKS_PER_PARTITION = 2_000_000
 
 
 def repository_influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -18,11 +23,12 @@ def repository_influence(links: DataFrame, iterations: int = 20, damping: float
     earlier, those on the repositories' before that, and so on. Only that side of each iteration is computed.
     """
     links = materialize(links)
-    nodes = links.select(F.count_distinct(ACTOR) + F.count_distinct(REPO)).first()[0]
+    nodes, size = links.select(F.count_distinct(ACTOR) + F.count_distinct(REPO), F.count("*")).first()
+    partitions = max(links.sparkSession.sparkContext.defaultParallelism, size // _LINKS_PER_PARTITION)
     sender, receiver = (ACTOR, REPO) if iterations % 2 else (REPO, ACTOR)
     scores = degrees(links, sender, "links").withColumn("score", F.lit(1.0))
 
-    with along_links(links, ACTOR) as from_actors, along_links(links, REPO) as from_repositories:
+    with _along(links, ACTOR, partitions) as from_actors, _along(links, REPO, partitions) as from_repositories:
         send = {ACTOR: from_actors, REPO: from_repositories}
         for steps_left in reversed(range(iterations)):
             shares = scores.select(sender, (F.col("score") / F.col("links")).alias("share"))
@@ -32,3 +38,15 @@ def repository_influence(links: DataFrame, iterations: int = 20, damping: float
             if steps_left % _STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
     return scores.select(REPO, F.col("links").alias("actors"), (F.col("score") / nodes).alias("score"))
+
+
+@contextmanager
+def _along(links: DataFrame, end: str, partitions: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that attaches one row per node at ``end`` to each of the node's links.
+
+    The links are salted, partitioned and sorted once and stay in place. Each call moves only the nodes' rows.
+    """
+    hubs = HotKeys.of(links, end)
+    arranged = hubs.spread(links).repartition(partitions, *hubs.join_key).sortWithinPartitions(*hubs.join_key)
+    with cached(arranged):
+        yield lambda nodes: hubs.join_spread(arranged, nodes.hint("merge"))

@@ -34,8 +34,9 @@ def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_reposito
         .select(ACTOR, "partner", "repo_name")
         .distinct()
     )
-    to_check = salted_join(proposed.select(ACTOR, "partner").distinct(), watches.where(~is_quiet), ACTOR)
-    confirmed = _coinciding(to_check, watches, HotKeys(("partner", "repo_name", "slot")), seconds)
+    pairs = proposed.select(ACTOR, "partner").distinct()
+    to_check = materialize(HotKeys.of(proposed, ACTOR).join(pairs, watches.where(~is_quiet).drop("popularity")))
+    confirmed = _coinciding(to_check, watches, HotKeys.of(to_check, "partner", "repo_name", "slot"), seconds)
     return (
         proposed.unionByName(confirmed.select(*proposed.columns))
         .groupBy(F.least(ACTOR, "partner").alias("actor_a"), F.greatest(ACTOR, "partner").alias("actor_b"))

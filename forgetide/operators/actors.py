@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetide.functions.text import has_text
-from forgetide.operators.skew import salted_join
+from forgetide.operators.skew import HotKeys
 from forgetide.schemas import FORK, PULL_REQUEST, PUSH, WATCH
 from forgetide.session import materialize
 
@@ -19,7 +19,7 @@ FUNNEL_TYPES = (WATCH, FORK, PULL_REQUEST)
 def cohort_retention(events: DataFrame) -> DataFrame:
     """How many of the actors first seen on ``cohort_date`` are active ``days_since`` days later.
 
-    An actor is reduced to a set of dates before the shuffle, so even the busiest one has one entry per day.
+    Events are reduced to distinct dates first, so even the busiest actor brings one row per day to the window.
     """
     active = (
         events.where(has_text("actor_login"))
@@ -56,8 +56,10 @@ def contribution_funnel(events: DataFrame) -> DataFrame:
     )
     # A pull request follows the first fork after the watch exactly if any fork lies between the two.
     candidates = watchers.where(F.col("forked") & (F.col("last_pull_request") >= F.col("first_watch")))
+    forks = steps.where(F.col("type") == FORK).select(*pair, "created_time")
     contributors = (
-        salted_join(steps.where(F.col("type") == FORK), candidates, *pair)
+        HotKeys.of(forks, *pair)
+        .join(forks.distinct(), candidates)
         .where(F.col("created_time").between(F.col("first_watch"), F.col("last_pull_request")))
         .groupBy("repo_name")
         .agg(F.count_distinct("actor_login").alias("contributors"))

@@ -67,7 +67,7 @@ class HotKeys:
         return [*self.key, _SALT] if self.hashes_by_salts else list(self.key)
 
     def spread(self, many: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the key's salts, by a hash of its content."""
+        """Give each row of a hot key one of the key's salts, by a hash of its content. Equal rows stay together."""
         if not self.hashes_by_salts:
             return many
         return many.withColumn(_SALT, F.pmod(F.hash(*many.columns), self._salts()))

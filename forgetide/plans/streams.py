@@ -71,8 +71,11 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table when the log arrives a day at a time, so that the watermark turns late messages away."""
     folder = work_folder(spark, "daily-counting")
     table = ParquetTable(spark, f"{folder}/activity")
-    messages = read_table(spark, data_dir, "event_messages")
-    replay_by_day(messages, folder, lambda log: activity.start_activity(log, table, f"{folder}/checkpoint"))
+    replay_by_day(
+        read_table(spark, data_dir, "event_messages"),
+        folder,
+        lambda log, next_day: activity.start_activity(log, table, f"{folder}/checkpoint", after_batch=next_day),
+    )
     return table.read()
 
 
@@ -83,8 +86,11 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed keys of each batch, with their running totals, when the log arrives a day at a time."""
     folder = work_folder(spark, "update-log")
     updates = ParquetTable(spark, f"{folder}/updates", activity.UPDATE_LOG)
-    messages = read_table(spark, data_dir, "event_messages")
-    replay_by_day(messages, folder, lambda log: activity.start_update_log(log, updates, f"{folder}/checkpoint"))
+    replay_by_day(
+        read_table(spark, data_dir, "event_messages"),
+        folder,
+        lambda log, next_day: activity.start_update_log(log, updates, f"{folder}/checkpoint", after_batch=next_day),
+    )
     return updates.read().select(F.to_date("last_appended_at").alias("batch_date"), *ACTIVITY.names)
 
 

@@ -92,7 +92,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise Spark would keep a small result in as many partitions as any shuffle has.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -18,7 +18,7 @@ class Checkpoint:
     windows, and another table would lack everything that was written before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **settings: str | int) -> None:
+    def __init__(self, spark: SparkSession, path: str, **settings: str | int | None) -> None:
         self._folder = Location(spark, path)
         first = self.remember("settings", lambda: settings)
         if first != settings:

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+SEAL = "_SEALED"
+
 _CONTENT_NOTE = "_CONTENT"
 
 
@@ -84,7 +86,16 @@ class Staging(Location):
     def __init__(self, parent: Location) -> None:
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
 
+    def seal(self) -> None:
+        """Mark the content as complete, for whoever finds it after a crash."""
+        (self / SEAL).create_text()
+
+    def is_sealed(self) -> bool:
+        return (self / SEAL).exists()
+
     def discard(self) -> None:
+        """The seal goes first, so that a half-removed folder never looks complete."""
+        self._system.delete((self / SEAL)._path, False)
         self._system.delete(self._path, True)
 
 

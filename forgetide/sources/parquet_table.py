@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forgetide.session import empty_frame
-from forgetide.sources.files import Location, Staging
+from forgetide.sources.files import SEAL, Location, Staging
 from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Layout
 
 _DROPPED = "_DROPPED"
 _STAGING = "_staging"
-_READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _CLUSTERS_PER_PARTITION = 64
 
@@ -103,7 +102,7 @@ class ParquetTable:
             if touched - new:
                 self._rewrite(touched & stored, staging, retract)
         except Exception:
-            if not (staging / _READY).exists():
+            if not staging.is_sealed():
                 staging.discard()
             raise
         staging.discard()
@@ -133,7 +132,7 @@ class ParquetTable:
             replaced = replaced.unionByName(retract.select(key))
         kept = self.scan(partitions).join(replaced, key, "left_anti")
         kept.write.mode("append").partitionBy(self.layout.partition).parquet(staging.path)
-        (staging / _READY).create_text()
+        staging.seal()
         self._publish(self._read_staged(staging))
         if emptied := partitions - self._partitions_in(staging):
             self.drop_partitions(emptied)
@@ -141,7 +140,7 @@ class ParquetTable:
     def _prepare_write(self) -> set[str]:
         """Publish what an interrupted write had staged, and return the table's partitions."""
         area = self._folder / _STAGING
-        for name in area.children(f"*/{_READY}"):
+        for name in area.children(f"*/{SEAL}"):
             if not (area / name / _PUBLISHED).exists():
                 self._publish(self._read_staged(area / name))
                 (area / name / _PUBLISHED).create_text()

@@ -18,6 +18,9 @@ from forgetide.sources.message_log import MessageLog
 from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_appends, start_updates
 
+# Runs as the last step of each batch, with the partitions that the batch wrote to.
+AfterBatch = Callable[[set[str]], None]
+
 UPDATE_LOG = Layout(
     StructType(ACTIVITY_UPDATE.fields + record(last_appended_at=TIME).fields),
     key=("batch_id", *ACTIVITY_KEY),
@@ -36,13 +39,12 @@ def start_activity(
     trigger: Trigger = CONTINUOUSLY,
     quarantine: str | None = None,
     start: str = "earliest",
-    after_batch: Callable[[set[str]], None] | None = None,
+    after_batch: AfterBatch | None = None,
 ) -> Job:
     """Count messages per window, repository and type, and upsert each batch's changed counts into ``table``.
 
     Counts are running totals that replace the stored ones, so a replayed batch does no harm. Messages that
     cannot be counted are left out, and a second query copies them to ``quarantine`` if one is given.
-    ``after_batch`` is told which partitions each upsert touched.
     """
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=table.address, windows=spec.shape)
     table.ensure()
@@ -66,6 +68,7 @@ def start_update_log(
     checkpoint: str,
     spec: WindowSpec = DEFAULT_WINDOWS,
     trigger: Trigger = CONTINUOUSLY,
+    after_batch: AfterBatch | None = None,
 ) -> Job:
     """Log each batch's changed keys with their running totals, in a table with the ``UPDATE_LOG`` layout.
 
@@ -78,6 +81,8 @@ def start_update_log(
 
     def append(changed: DataFrame, batch_id: int) -> None:
         updates.replace_partitions(changed.withColumn("batch_id", F.lit(first_batch + batch_id)))
+        if after_batch is not None:
+            after_batch({str(first_batch + batch_id)})
 
     counts = running_activity(valid_events(log.stream(progress)), spec, F.max("appended_at").alias("last_appended_at"))
     return start_updates("update_log", counts, append, progress, trigger)

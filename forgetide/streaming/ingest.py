@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.config import duration_seconds
+from forgetide.config import WindowSpec, duration_seconds
 from forgetide.operators.events import flatten_events, require_id
 from forgetide.operators.messages import encode_messages
 from forgetide.operators.pages import page_events, sighting_order
@@ -51,25 +51,30 @@ def start_event_ingest(
 def first_sightings(events: DataFrame, order: Column, horizon: str | None = None) -> DataFrame:
     """Let each id of a stream through once, with its ``order`` as ``sighting``. For the update output mode.
 
-    Without a ``horizon``, ids are remembered for good, and of several copies in one batch the first in
-    ``order`` wins. With one, an id is forgotten after that much processing time, which bounds the state, and
-    any of the copies in its first batch may win. Processing time is used so that no event is ever too late.
+    This is an aggregate and not ``dropDuplicates``, so that copies merge before the shuffle and the first in
+    ``order`` wins. Without a ``horizon``, ids are remembered for good. With one, an id is forgotten between one
+    and two horizons after it was last seen. That is measured in processing time, so no event is ever too late.
     """
+    content = F.struct(*[name for name in EVENT_FIELDS if name != "id"])
     sightings = require_id(events).select(
-        *EVENT_FIELDS, order.alias("sighting"), F.current_timestamp().alias("batch_time")
+        "id", order.alias("sighting"), content.alias("content"), F.current_timestamp().alias("batch_time")
     )
-    if horizon is not None:
-        remembered = sightings.withWatermark("batch_time", f"{duration_seconds(horizon)} seconds")
-        return remembered.dropDuplicatesWithinWatermark(["id"]).drop("batch_time")
     # The batch time is recorded in the checkpoint. An id is new for as long as it has seen only one of them.
-    content = F.struct(*[name for name in EVENT_FIELDS if name != "id"])
+    keys, is_new = [F.col("id")], F.col("first_batch") == F.col("this_batch")
+    if horizon is not None:
+        seconds = duration_seconds(horizon)
+        sightings = sightings.withColumn("clock", F.col("batch_time")).withWatermark("clock", "0 seconds")
+        keys.append(WindowSpec(f"{2 * seconds} seconds", horizon).column("clock"))
+        # A batch lies in two windows. The older one decides, since it reaches back a whole horizon or more.
+        is_new &= F.unix_seconds("this_batch") - F.unix_seconds("window.start") >= seconds
     return (
-        sightings.groupBy("id")
+        sightings.groupBy(*keys)
         .agg(
-            F.min(F.struct("sighting", content.alias("content"))).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.struct("sighting", "content")).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("this_batch"),
         )
-        .where("is_new")
+        .where(is_new)
         .select("id", "first.content.*", "first.sighting")
     )
 
@@ -77,7 +82,7 @@ def first_sightings(events: DataFrame, order: Column, horizon: str | None = None
 def _start_publishing(
     events: DataFrame, order: Column, log: MessageLog, checkpoint: str, trigger: Trigger, horizon: str | None
 ) -> Job:
-    progress = Checkpoint(log.spark, checkpoint, output=log.address, forgets_ids=horizon is not None)
+    progress = Checkpoint(log.spark, checkpoint, output=log.address, horizon=horizon and duration_seconds(horizon))
     log.ensure()
     first_segment = progress.remember("first_segment", log.next_segment)
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from forgetide.sources.files import Location
 from forgetide.sources.message_log import FileLog
+from forgetide.streaming.activity import AfterBatch
 from forgetide.streaming.job import Job
 
 
 class Replay:
     """A copy of stored rows that is released to a stream in installments, under the new folder ``folder``.
 
-    An installment may have any number of files. They appear in ``source`` at once, so they form one batch.
+    An installment may have any number of files. Released while no stream is looking for input, it forms one batch.
     """
 
     def __init__(self, rows: DataFrame, installment: Column, folder: str) -> None:
@@ -25,16 +26,25 @@ class Replay:
         self.source.make_folder()
         self.installments = [name.partition("=")[2] for name in self._held.children("installment=*")]
 
-    def release(self, installment: str) -> None:
+    def release(self, installment: str | None) -> None:
+        """Move an installment's files, if it has any, into ``source``."""
         if installment in self.installments:
             (self._held / f"installment={installment}").move_to(self.source / installment)
 
 
-def replay_by_day(messages: DataFrame, folder: str, start_job: Callable[[FileLog], Job]) -> Job:
-    """Feed a job the messages of each date of ``appended_at`` as one batch, in order, and then stop it."""
+def replay_by_day(messages: DataFrame, folder: str, start_job: Callable[[FileLog, AfterBatch], Job]) -> Job:
+    """Feed a job the messages of each date of ``appended_at`` as one batch, in order, and then stop it.
+
+    Each date is released as the last step of the batch before. So the job never sees half of one, even on an
+    object store, where a folder moves file by file.
+    """
     replay = Replay(messages, F.to_date("appended_at"), folder)
-    with start_job(FileLog(messages.sparkSession, replay.source.path)) as job:
-        for day in replay.installments:
-            replay.release(day)
-            job.catch_up()
+    days = iter(replay.installments)
+
+    def release_next(_touched: object = None) -> None:
+        replay.release(next(days, None))
+
+    release_next()
+    with start_job(FileLog(messages.sparkSession, replay.source.path), release_next) as job:
+        job.catch_up()
     return job

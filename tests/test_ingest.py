@@ -41,10 +41,11 @@ def published(log, column="id"):
     return [row[column] for row in decode_messages(log.read()).orderBy("topic_partition", "message_offset").collect()]
 
 
-def test_each_id_is_published_once_and_each_page_oldest_first(landed, polls, log, checkpoint):
+@pytest.mark.parametrize("horizon", [None, "1 hour"])
+def test_each_id_is_published_once_and_each_page_oldest_first(landed, polls, log, checkpoint, horizon):
     # The third body is deliberately cut off.
     first = [poll(2, page("a", "c", "")), poll(1, page("c", None, "b")), poll(3, '[{"id"'), poll(4, None, status=403)]
-    with start_ingest(polls, log, checkpoint, CONTINUOUSLY) as job:
+    with start_ingest(polls, log, checkpoint, CONTINUOUSLY, horizon) as job:
         for batch in (first, [poll(5, page("d", "a"))], [poll(6, page("d"))]):
             land(landed, batch, POLL)
             job.catch_up()
@@ -74,13 +75,14 @@ def test_seen_ids_survive_a_restart_and_a_replay_publishes_nothing_twice(spark,
     assert published(log, "actor_login") == ["first", "new"]
 
 
-def test_a_horizon_forgets_old_ids(landed, polls, log, checkpoint):
+def test_ids_are_forgotten_two_horizons_after_they_were_last_seen(landed, polls, log, checkpoint):
     with start_ingest(polls, log, checkpoint, CONTINUOUSLY, horizon="1 second") as job:
-        for number, ids in enumerate(["aa", "ab", "c", "a"]):
+        for number, ids in enumerate(["aa", "a", "b"]):
             land(landed, [poll(number, page(*ids))], POLL)
             job.catch_up()
-            time.sleep(1.1 if number == 0 else 0)
-    assert published(log) == ["a", "b", "c", "a"]
+            time.sleep(2 if number == 0 else 0)
+    assert published(log) == ["a", "a", "b"]
+    assert job.reports("ingest")[-1].evicted_rows == 2
 
 
 def test_pages_flow_through_to_the_dashboard(spark, landed, polls, log, checkpoint, tmp_path):

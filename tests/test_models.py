@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -82,7 +82,7 @@ def test_clusters_are_tight_and_each_profile_is_in_the_nearest(spark, large_feed
     shares = ", ".join(f"avg((type = '{name}')::INTEGER)" for name in MAIN_TYPES)
     mixes = ask(
         large_feed,
-        f"WITH {COUNTABLE} SELECT repo_name, [{shares}] AS main FROM countable GROUP BY repo_name HAVING count(*) >= 20",
+        f"WITH {COUNTABLE} SELECT repo_name, [{shares}] AS main FROM countable GROUP BY ALL HAVING count(*) >= 20",
     )
     profile = {row["repo_name"]: [*row["main"], 1 - sum(row["main"])] for row in mixes}
     assert sorted(row.repository_name for row in rows) == sorted(profile)
