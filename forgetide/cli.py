@@ -25,7 +25,7 @@ from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Tab
 from forgetide.sources.message_log import START_POSITIONS, MessageLog, open_log
 from forgetide.sources.pages import PAGE_FORMATS, read_polls
 from forgetide.sources.parquet_table import ParquetTable, open_activity_table
-from forgetide.streaming import activity, conversions, episodes, live_tables
+from forgetide.streaming import activity, bursts, conversions, live_tables, sessions
 from forgetide.streaming.ingest import POLL_INTERVAL, start_event_ingest, start_ingest
 from forgetide.streaming.job import BACKLOG, Trigger, every
 from forgetide.streaming.reports import REFRESH_INTERVAL, start_reports
@@ -41,8 +41,8 @@ _LIVE_TABLES = {
     "repository-state": (live_tables.start_repository_state, live_tables.REPOSITORY_STATE),
     "hourly-leaders": (live_tables.start_hourly_leaders, live_tables.HOURLY_LEADERS),
     "window-audience": (live_tables.start_window_audience, live_tables.WINDOW_AUDIENCE),
-    "burst-alerts": (episodes.start_burst_alerts, episodes.BURST_ALERTS),
-    "actor-sessions": (episodes.start_actor_sessions, episodes.ACTOR_SESSIONS),
+    "burst-alerts": (bursts.start_burst_alerts, bursts.BURST_ALERTS),
+    "actor-sessions": (sessions.start_actor_sessions, sessions.ACTOR_SESSIONS),
     "watch-to-fork": (conversions.start_watch_to_fork, conversions.CONVERSIONS),
 }
 

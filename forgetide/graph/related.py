@@ -5,9 +5,9 @@ that and keep the result exact.
 
 * A pair needs two shared actors, so every repository can leave its widest-reaching actor out of the pairing.
   Whether the two also share that actor is looked up afterwards.
-* Repositories with the same hubs, the actors with more than ``HUB_LINKS`` links, form a class. Through hubs
-  alone, the members of a class differ only in their number of actors, and fewer is more similar. So only the
-  first few members of each class can make anyone's list that way.
+* Repositories with the same hubs, the actors with more than ``HUB_LINKS`` links, form a class, and hubs pair
+  classes instead of repositories. Among those that share equally many hubs with a class, fewer actors means more
+  similar. So only the few smallest of them can make a list through hubs alone.
 """
 
 from __future__ import annotations
@@ -38,15 +38,9 @@ def related_repositories(links: DataFrame, k: int = 10) -> DataFrame:
         .select(ACTOR, "repo", is_hub.alias("is_hub"))
     )
     # No actor here has more than HUB_LINKS links, so the pairs grow in proportion to the links.
-    ordinary = paired.where(~F.col("is_hub"))
-    pairs = (
-        ordinary.select(ACTOR, F.col("repo").alias("a"))
-        .join(ordinary.select(ACTOR, F.col("repo").alias("b")), ACTOR)
-        .where(F.col("a.id") < F.col("b.id"))
-        .select("a", "b", F.lit(1).alias("shared"))
-    )
+    pairs = _meetings(paired.where(~F.col("is_hub")), HotKeys((ACTOR,))).where(F.col("a.id") < F.col("b.id"))
     hub_links = paired.where("is_hub")
-    pairs = _total(pairs) if hub_links.isEmpty() else _with_hubs(pairs, hub_links, k)
+    pairs = _total(pairs) if hub_links.isEmpty() else _with_hubs(pairs, hub_links, links, k)
 
     shared = F.col("shared")
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
@@ -78,35 +72,44 @@ def _describe(reaching: DataFrame, is_hub: Column) -> DataFrame:
     return reaching.groupBy(REPO).agg(description.alias("repo")).where(F.col("repo.actors") >= MIN_SHARED_ACTORS)
 
 
+def _meetings(links: DataFrame, actors: HotKeys) -> DataFrame:
+    """Repositories ``a`` and ``b`` once for each actor that links both."""
+    a, b = (links.select(ACTOR, F.col("repo").alias(side)) for side in "ab")
+    return actors.join(a, b).select("a", "b", F.lit(1).alias("shared"))
+
+
 def _total(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _with_hubs(pairs: DataFrame, hub_links: DataFrame, k: int) -> DataFrame:
+def _with_hubs(pairs: DataFrame, hub_links: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """Add the pairs that hubs alone can put on a list, and count shared hubs once per pair of classes."""
-    classes = materialize(hub_links.select(ACTOR, F.col("repo.hubs").alias("hubs_a")).distinct())
-    class_pairs = materialize(
-        HotKeys.crowded(classes, ACTOR)
-        .join(classes, classes.toDF(ACTOR, "hubs_b"))
-        .groupBy("hubs_a", "hubs_b")
-        .agg(F.count("*").alias("shared_hubs"))
-    )
     members = materialize(hub_links.select(F.col("repo.hubs").alias("hubs"), "repo").distinct())
-    # One more than k, since a repository may be among the first of its own class.
-    first = top_rows_per_group(members, ["hubs"], ["repo.actors", "repo.id"], k + 1).select("hubs", "repo")
-    offers = class_pairs.join(first.toDF("hubs_b", "b"), "hubs_b")
+    # One more than k, since a repository may be among the smallest itself.
+    smallest = materialize(top_rows_per_group(members, ["hubs"], ["repo.actors", "repo.id"], k + 1))
+    delegates = materialize(salted_join(hub_links, smallest.where("position = 1"), "repo", how="left_semi"))
+    class_pairs = materialize(_total(_meetings(delegates, HotKeys.crowded(delegates, ACTOR))))
+
+    close_classes = _by_class(_with_widest_actor(class_pairs, links)).where(F.col("shared") >= MIN_SHARED_ACTORS)
+    within_reach = close_classes.drop("a", "b").join(smallest.drop("position").toDF("hubs_b", "b"), "hubs_b")
+    offers = top_rows_per_group(within_reach, ["hubs_a", "shared"], ["b.actors", "b.id"], k + 1)
     through_hubs = (
-        salted_join(members.toDF("hubs_a", "a"), offers, "hubs_a")
+        salted_join(members.toDF("hubs_a", "a"), offers.select("hubs_a", "b"), "hubs_a")
         .where(F.col("a.id") != F.col("b.id"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(0).alias("shared"))
     )
-    all_pairs = materialize(_total(pairs.unionByName(through_hubs)))
-    by_class = all_pairs.withColumns({"hubs_a": F.col("a.hubs"), "hubs_b": F.col("b.hubs")})
-    return salted_join(by_class, class_pairs, "hubs_a", "hubs_b", how="left").select(
+
+    all_pairs = _by_class(materialize(_total(pairs.unionByName(through_hubs))))
+    shared_hubs = _by_class(class_pairs).select("hubs_a", "hubs_b", F.col("shared").alias("shared_hubs"))
+    return salted_join(all_pairs, shared_hubs, "hubs_a", "hubs_b", how="left").select(
         "a", "b", (F.col("shared") + F.zeroifnull("shared_hubs")).alias("shared")
     )
 
 
+def _by_class(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"hubs_a": F.col("a.hubs"), "hubs_b": F.col("b.hubs")})
+
+
 def _with_widest_actor(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Count the actor that was left out. Of the two widest actors, only the lesser can be shared."""
     lesser = F.least("a.widest", "b.widest")[ACTOR]

@@ -26,7 +26,7 @@ from forgetide.sources.dataset import read_table, stream_table, table_path
 from forgetide.sources.layout import Layout
 from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
-from forgetide.streaming import activity, conversions, episodes, live_tables
+from forgetide.streaming import activity, bursts, conversions, live_tables, sessions
 from forgetide.streaming.job import BACKLOG, Job
 from forgetide.streaming.replay import replay_by_day
 from forgetide.streaming.reports import start_reports
@@ -179,7 +179,7 @@ EXACT_WINDOW_AUDIENCE_SQL = f"""
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per stretch of time in which a repository had ten or more events in every sliding window."""
-    return _live_table(spark, data_dir, episodes.start_burst_alerts, episodes.BURST_ALERTS)
+    return _live_table(spark, data_dir, bursts.start_burst_alerts, bursts.BURST_ALERTS)
 
 
 STREAM_BURST_ALERTS_SQL = f"""
@@ -196,7 +196,7 @@ STREAM_BURST_ALERTS_SQL = f"""
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's sessions, open ones included. A pause of more than half an hour ends a session."""
-    return _live_table(spark, data_dir, episodes.start_actor_sessions, episodes.ACTOR_SESSIONS)
+    return _live_table(spark, data_dir, sessions.start_actor_sessions, sessions.ACTOR_SESSIONS)
 
 
 STREAM_ACTOR_SESSIONS_SQL = f"""

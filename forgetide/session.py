@@ -25,6 +25,9 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression would triple the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch and every pass of a loop runs the same plans. These let all of them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,7 +10,7 @@ from forgetide.plans import streams
 from forgetide.schemas import ACTIVITY_UPDATE, FORK, PUSH, WATCH
 from forgetide.sources.files import stream_parquet
 from forgetide.sources.parquet_table import ParquetTable
-from forgetide.streaming import conversions, episodes, live_tables
+from forgetide.streaming import bursts, conversions, live_tables, sessions
 from forgetide.streaming.job import BACKLOG
 from forgetide.streaming.reports import start_reports
 from tests.feeds import write_feed
@@ -72,8 +72,8 @@ def test_the_audience_of_a_window_grows_across_batches(follow):
 
 def test_a_burst_that_closes_a_gap_merges_two_alerts(follow):
     alerts = follow(
-        episodes.start_burst_alerts,
-        episodes.BURST_ALERTS,
+        bursts.start_burst_alerts,
+        bursts.BURST_ALERTS,
         [event("12:00:00"), event("12:07:00"), event("12:00:00", repo="beta/ui")] * 2,
         [event("12:03:00")] * 2,
         threshold=2,
@@ -83,20 +83,29 @@ def test_a_burst_that_closes_a_gap_merges_two_alerts(follow):
 
 def test_a_message_between_two_sessions_merges_them_across_midnight(follow):
     after_midnight = at("00:20", "2024-01-02")
-    sessions = follow(
-        episodes.start_actor_sessions,
-        episodes.ACTOR_SESSIONS,
+    found = follow(
+        sessions.start_actor_sessions,
+        sessions.ACTOR_SESSIONS,
         [event("23:20:00"), event(after_midnight), event("23:20:00", actor="bo"), event("23:20:00", actor="")],
         [event("23:50:00", repo="beta/ui"), event("23:50:01", actor="bo")],
         watermark="1 hour",
     )
-    assert rows_of(sessions) == [
+    assert rows_of(found) == [
         ("ana", at("23:20"), after_midnight, 3, 2),
         ("bo", at("23:20"), at("23:20"), 1, 1),
         ("bo", at("23:50:01"), at("23:50:01"), 1, 1),
     ]
 
 
+def test_an_endless_session_carries_one_row_per_repository_and_ended_ones_none(spark, follow, checkpoint):
+    bot = [event(at("00:00") + timedelta(minutes=20 * n), repo=f"r{n % 2}", actor="ci[bot]") for n in range(63)]
+    found = follow(sessions.start_actor_sessions, sessions.ACTOR_SESSIONS, [*bot[:30], event("09:30:00")], bot[30:])
+    assert rows_of(found) == [("ana", at("09:30"), at("09:30"), 1, 1), ("ci[bot]", at("00:00"), at("20:40"), 63, 2)]
+    carried = ParquetTable(spark, f"{checkpoint}/open_visits", sessions.OPEN_VISITS).scan(["1"])
+    expected = [(at("00:00"), "r0", 31), (at("00:00"), "r1", 31), (at("20:30"), "r0", 1)]
+    assert rows_of(carried, "window_start", "repo_name", "event_count") == expected
+
+
 def test_a_watch_finds_its_forks_whichever_comes_first(follow):
     matches = follow(
         conversions.start_watch_to_fork,
@@ -112,8 +121,8 @@ def test_a_watch_finds_its_forks_whichever_comes_first(follow):
 @pytest.mark.parametrize(
     "start, layout, specification",
     [
-        (episodes.start_burst_alerts, episodes.BURST_ALERTS, streams.STREAM_BURST_ALERTS_SQL),
-        (episodes.start_actor_sessions, episodes.ACTOR_SESSIONS, streams.STREAM_ACTOR_SESSIONS_SQL),
+        (bursts.start_burst_alerts, bursts.BURST_ALERTS, streams.STREAM_BURST_ALERTS_SQL),
+        (sessions.start_actor_sessions, sessions.ACTOR_SESSIONS, streams.STREAM_ACTOR_SESSIONS_SQL),
         (live_tables.start_hourly_leaders, live_tables.HOURLY_LEADERS, streams.STREAM_WINDOW_LEADERS_SQL),
     ],
     ids=["bursts", "sessions", "leaders"],
