@@ -1,4 +1,13 @@
-"""Accounts that keep watching the same repositories at the same time, which distorts the rankings."""
+"""Accounts that keep watching the same repositories at the same time, which distorts the rankings.
+
+On a popular repository everybody coincides with somebody, and pairing them all would be quadratic. So few pairs
+are proposed, and only those are checked on the popular repositories. Two facts make sure that none is missed.
+
+* A pair that coincides on three repositories does so on one that is not among either actor's two most popular. So
+  only an actor's other, *quiet* repositories propose pairs.
+* The least popular of the three is not the only one. So a *crowded* repository proposes only the actors who also
+  coincide on a more popular one, by a join on both repositories at once.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +17,34 @@ from pyspark.sql import functions as F
 from forgetide.config import duration_seconds
 from forgetide.functions.text import has_text
 from forgetide.functions.time import epoch_seconds
-from forgetide.graph.links import ACTOR, with_degree
+from forgetide.graph.links import ACTOR, degrees
 from forgetide.operators.ordering import top_rows_per_group
 from forgetide.operators.skew import HotKeys, salted_join
 from forgetide.schemas import WATCH
 from forgetide.session import materialize
 
+# A repository is crowded if more actors than this ever watch it in one slot.
+CROWD_ACTORS = 32
+# An actor with more slots than this has too many combinations of two, and is joined on single repositories.
+RESTLESS_SLOTS = 512
 
-def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_repositories: int = 3) -> DataFrame:
-    """The pairs of actors who watched at least ``min_repositories`` repositories ``within`` a time of each other.
+_WATCH = ("repo_name", "slot", "first", "last")
+_SECOND_WATCH = tuple(f"second_{name}" for name in _WATCH)
 
-    On a popular repository everybody coincides with somebody, and pairing them all would be quadratic. But a
-    pair that coincides on three repositories does so on one that is not among either actor's two most popular.
-    So only an actor's quieter repositories propose pairs, and the popular ones are checked for those pairs alone.
-    """
+
+def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_repositories: int = 3) -> DataFrame:
+    """The pairs of actors who watched at least ``min_repositories`` repositories ``within`` a time of each other."""
+    if min_repositories < 2:
+        raise ValueError("moving in lockstep takes at least two repositories")
     seconds = duration_seconds(within)
     watches = _watches(events, seconds, min_repositories)
-    is_quiet = F.col("popularity") <= F.col("cutoff")
-    quiet = watches.where(is_quiet).drop("popularity")
-
-    # A pair is led by the actor with the lower cutoff: what is quiet for that one is quiet for the partner too.
-    proposed = materialize(
-        _coinciding(quiet, quiet, HotKeys.crowded(quiet, "repo_name", "slot"), seconds)
-        .where(F.struct("cutoff", ACTOR) < F.struct("partner_cutoff", "partner"))
-        .select(ACTOR, "partner", "repo_name")
-        .distinct()
-    )
-    pairs = proposed.select(ACTOR, "partner").distinct()
-    to_check = materialize(HotKeys.of(proposed, ACTOR).join(pairs, watches.where(~is_quiet).drop("popularity")))
-    confirmed = _coinciding(to_check, watches, HotKeys.of(to_check, "partner", "repo_name", "slot"), seconds)
+    is_quiet = F.col("popularity") <= F.col("actor.cutoff")
+    proposed = materialize(_propose(watches.where(is_quiet), watches, seconds))
+
+    unchecked = watches.where(~is_quiet | F.col("crowded")).select(ACTOR, *_WATCH)
+    to_check = materialize(HotKeys.of(proposed, ACTOR).join(proposed.select(ACTOR, "partner").distinct(), unchecked))
+    partners = watches.withColumnRenamed(ACTOR, "partner")
+    confirmed = _coinciding(to_check, partners, HotKeys.of(to_check, "partner", "repo_name", "slot"), seconds)
     return (
         proposed.unionByName(confirmed.select(*proposed.columns))
         .groupBy(F.least(ACTOR, "partner").alias("actor_a"), F.greatest(ACTOR, "partner").alias("actor_b"))
@@ -48,35 +56,61 @@ def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_reposito
 def _watches(events: DataFrame, seconds: int, min_repositories: int) -> DataFrame:
     """The first and last watch per actor, repository and time slot, for actors with enough repositories.
 
-    ``cutoff`` is the ``popularity`` of the actor's most popular repository that still has to propose pairs.
+    ``actor.cutoff`` is the ``popularity`` of the actor's most popular repository that is still quiet.
     """
     slots = materialize(
         events.where((F.col("type") == WATCH) & has_text(ACTOR))
-        .withColumn("second", epoch_seconds("created_time"))
-        .groupBy(ACTOR, "repo_name", F.floor(F.col("second") / max(seconds, 1)).alias("slot"))
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        .withColumn("time", epoch_seconds("created_time"))
+        .groupBy(ACTOR, "repo_name", F.floor(F.col("time") / max(seconds, 1)).alias("slot"))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
     )
-    ranked = materialize(
-        with_degree(slots, "repo_name", "popularity").withColumn("popularity", F.struct("popularity", "repo_name"))
+    popularity, crowded = F.struct(F.sum("count").alias("slots"), "repo_name"), F.max("count") > CROWD_ACTORS
+    repositories = (
+        slots.groupBy("repo_name", "slot")
+        .count()
+        .groupBy("repo_name")
+        .agg(popularity.alias("popularity"), crowded.alias("crowded"))
     )
-    cutoffs = (
-        top_rows_per_group(
-            ranked.select(ACTOR, "popularity").distinct(), [ACTOR], [F.desc("popularity")], min_repositories
-        )
+    ranked = materialize(salted_join(slots, repositories, "repo_name"))
+    watched = ranked.select(ACTOR, "popularity").distinct()
+    actors = (
+        top_rows_per_group(watched, [ACTOR], [F.desc("popularity")], min_repositories)
         .where(F.col("position") == min_repositories)
-        .select(ACTOR, F.col("popularity").alias("cutoff"))
+        .join(degrees(slots, ACTOR, "slots"), ACTOR)
+        .select(ACTOR, F.struct(F.col("popularity").alias("cutoff"), "slots", ACTOR).alias("actor"))
     )
-    return materialize(salted_join(ranked, cutoffs, ACTOR))
+    return materialize(salted_join(ranked, actors, ACTOR))
+
 
+def _propose(quiet: DataFrame, watches: DataFrame, seconds: int) -> DataFrame:
+    """Coincidences on quiet repositories: all of those outside crowds, and at least one of each pair in lockstep.
+
+    A pair is led by the actor with the lower cutoff. What is quiet for that one is quiet for the ``partner`` too.
+    """
+    needs_second = F.col("crowded") & (F.col("actor.slots") <= RESTLESS_SLOTS)
+    single = _coinciding(quiet, quiet.where(~needs_second), HotKeys.crowded(quiet, "slot", "repo_name"), seconds)
 
-def _coinciding(watches: DataFrame, partners: DataFrame, on: HotKeys, seconds: int) -> DataFrame:
-    """Join watches to the partners' that are near in time. Those are in the same slot or a neighbouring one."""
-    slot = F.col("slot")
-    near = partners.select(
-        "repo_name",
-        F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"),
-        F.col(ACTOR).alias("partner"),
-        *[F.col(name).alias(f"partner_{name}") for name in ("cutoff", "first", "last")],
+    others = watches.where(F.col("actor.slots") <= RESTLESS_SLOTS).select(ACTOR, "popularity", *_WATCH)
+    twos = materialize(
+        quiet.where(needs_second)
+        .join(others.toDF(ACTOR, "second_popularity", *_SECOND_WATCH), ACTOR)
+        .where(F.col("second_popularity") > F.col("popularity"))
+        .select("actor", *_WATCH, *_SECOND_WATCH)
     )
-    apart = F.greatest(F.col("partner_first") - F.col("last"), F.col("first") - F.col("partner_last"))
-    return on.join(watches, near).where(apart <= seconds)
+    both_slots = HotKeys.crowded(twos, "slot", "second_slot", "repo_name", "second_repo_name")
+    double = _coinciding(twos, twos, both_slots, seconds)
+
+    leader, partner = F.least("actor", "their.actor"), F.greatest("actor", "their.actor")
+    pair = (leader[ACTOR].alias(ACTOR), partner[ACTOR].alias("partner"), "repo_name")
+    return single.select(*pair).union(double.select(*pair)).where(F.col(ACTOR) != F.col("partner")).distinct()
+
+
+def _coinciding(watches: DataFrame, others: DataFrame, on: HotKeys, seconds: int) -> DataFrame:
+    """Join watches to the ``others`` that are near in time, as ``their``. Those are at most one slot away."""
+    near, is_near = others.select(*on.key, F.struct("*").alias("their")), F.lit(True)
+    for _, slot, first, last in (_WATCH, _SECOND_WATCH):
+        if slot in on.key:
+            near = near.withColumn(slot, F.explode(F.array(F.col(slot) - 1, slot, F.col(slot) + 1)))
+            apart = F.greatest(F.col(f"their.{first}") - F.col(last), F.col(first) - F.col(f"their.{last}"))
+            is_near &= apart <= seconds
+    return on.join(watches, near).where(is_near)

@@ -127,6 +127,7 @@ def _with_slice(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
     boundaries = _boundaries(keyed.select(_SORT_KEY), count, slices)
     pivots_type = ArrayType(keyed.schema[_SORT_KEY].dataType)
 
+    # A binary search among the boundaries: each step appends one bit to the slice number.
     sliced = keyed.withColumn(_SLICE, F.lit(0))
     step = slices
     while step > 1:

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("forgetide tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,7 +34,7 @@ def sample_feed():
 
 @pytest.fixture(scope="session")
 def large_feed():
-    """Ten times as much, which is enough to judge estimates and models."""
+    """Ten times as much, which is enough to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

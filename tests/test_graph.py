@@ -115,7 +115,10 @@ def test_no_pair_of_similar_actors_is_missed(spark, threshold):
     assert expected and rows_of(similar.similar_actors(frame(spark, links, LINK), threshold)) == expected
 
 
-def test_lockstep_pairs_are_found_on_popular_and_quiet_repositories_alike(spark):
+@pytest.mark.parametrize("crowd, restless", [(1_000, 1_000), (0, 1_000), (2, 7)])
+def test_lockstep_pairs_are_found_on_popular_and_quiet_repositories_alike(spark, monkeypatch, crowd, restless):
+    monkeypatch.setattr(lockstep, "CROWD_ACTORS", crowd)
+    monkeypatch.setattr(lockstep, "RESTLESS_SLOTS", restless)
     rng = random.Random(6)
     rows = [
         (

@@ -43,6 +43,15 @@ def test_overlap_multiplies_the_sum_but_not_the_count_of_events(spark, seconds,
     assert (figures.total_events, figures.events_once) == (overlap * len(seconds), len(seconds))
 
 
+@pytest.mark.parametrize("duration, slide", [("5 minutes", "2 minutes"), ("3 minutes", "7 seconds")])
+def test_counting_in_blocks_gives_the_windows_that_streams_use(spark, duration, slide):
+    spec = WindowSpec(duration, slide)
+    around_the_epoch = [datetime(1970, 1, 1) + timedelta(seconds=n * abs(n)) for n in range(-40, 40)]
+    events = valid_events(messages(spark, [event(time) for time in around_the_epoch]))
+    expected = rows_of(events.groupBy(spec.column("created_time")).count(), "window.*", "count")
+    assert rows_of(window_activity(events, spec), "window_start", "window_end", "event_count") == expected
+
+
 def test_windows_that_do_not_tile_time_cannot_count_once(spark):
     with pytest.raises(ValueError, match="tile"):
         counts_once(WindowSpec(slide="2 minutes"))
