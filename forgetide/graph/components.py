@@ -29,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ties = store(salted_join(links, anchors, ACTOR).groupBy(F.col(REPO).alias("node"), "other").count())
         # An actor is counted at the repository that is its own anchor.
         anchored = F.sum(F.when(F.col("node") == F.col("other"), F.col("count")).otherwise(0))
-        members = ties.groupBy("node").agg(anchored.alias("anchored")).withColumn("leader", F.col("node"))
-        labelled = materialize(reduce(_follow, reversed([members, *_contractions(ties, store)])))
+        labelled = materialize(with_leaders(ties.groupBy("node").agg(anchored.alias("anchored")), ties, store))
 
     components = labelled.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("repositories"), F.sum("anchored").alias("actors")
@@ -40,6 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def with_leaders(nodes: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
+    """Give each ``node`` a ``leader``, which it shares with just the nodes that ``edges`` (node, other) lead to."""
+    return reduce(_follow, reversed([nodes.withColumn("leader", F.col("node")), *_contractions(edges, store)]))
+
+
 def _contractions(ties: DataFrame, store: Store) -> list[DataFrame]:
     """For each pass, the ``leader`` that takes the place of each ``node`` that still has an edge."""
     passes: list[DataFrame] = []

@@ -66,11 +66,11 @@ class HotKeys:
     def join_key(self) -> list[str]:
         return [*self.key, _SALT] if self.hashes_by_salts else list(self.key)
 
-    def spread(self, many: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the key's salts, by a hash of its content. Equal rows stay together."""
+    def spread(self, many: DataFrame, *by: str) -> DataFrame:
+        """Give each row of a hot key one of the key's salts, by a hash of the columns ``by``, or else of all."""
         if not self.hashes_by_salts:
             return many
-        return many.withColumn(_SALT, F.pmod(F.hash(*many.columns), self._salts()))
+        return many.withColumn(_SALT, F.pmod(F.hash(*(by or many.columns)), self._salts()))
 
     def copy(self, few: DataFrame) -> DataFrame:
         """Repeat each row of a hot key for all of the key's salts."""

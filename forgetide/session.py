@@ -80,18 +80,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     so Spark sees when one side of a join has become small, and then leaves the other side unshuffled.
     """
     scratch = Staging(Location(spark, shared_folder(spark)))
-
-    def store(rows: DataFrame) -> DataFrame:
-        folder = f"{scratch.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
-
     try:
-        yield store
+        yield lambda rows: _write_and_read(rows, f"{scratch.path}/{uuid.uuid4().hex}")
     finally:
         scratch.discard()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, as a compressed table of which later steps read only the columns they need."""
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    # Nothing reads the shuffles behind a finished table again, so they need not wait for a garbage collection.
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""

@@ -49,11 +49,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str = "") -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
