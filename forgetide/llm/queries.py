@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetide.llm import decontamination, language, packing, sharding
+from forgetide.llm import (
+    context_mixing,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    ngrams,
+    packing,
+    perplexity,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
 from forgetide.llm.columns import whole_text
+from forgetide.llm.license_templates import CORE_NAMES
+from forgetide.llm.randomness import RandomnessModel, bootstrap_samples
+from forgetide.session import stored
 from forgetide.sources.dataset import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -45,12 +61,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes. The base columns cover just the four core names."""
+    scanned = licenses.scan_licenses(read_corpus(spark, data_dir), licenses.template_table(spark))
+    core = F.filter("licenses", lambda span: span["name"].isin([template.name for template in CORE_NAMES]))
+    return scanned.withColumn("core", core).select(
+        "doc_id",
+        "n_words",
+        F.size("core").cast("long").alias("n_base"),
+        F.array_min("core.first_word").cast("long").alias("first_word"),
+        F.array_max("core.first_word").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("core.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.label")), ",").alias("labels"),
+        F.zeroifnull(F.array_max("licenses.score")).alias("score"),
+        _listed(F.col("licenses"), "label", "first_word", "end_word").alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     packed = packing.pack_pieces(document_pieces(read_corpus(spark, data_dir)).drop("token_ids"))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials. The base columns cover what the patterns find without the model."""
+    docs = read_corpus(spark, data_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    by_pattern = (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)
+    return secret_scan.find_secrets(docs, RandomnessModel.fit(bootstrap_samples(docs))).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_pattern],
+        F.sha2(_listed(of_kind(*by_pattern), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a fifth of them."""
     docs = read_corpus(spark, data_dir)
@@ -58,6 +107,54 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by context mixing, beside a unigram baseline. Neither has seen a tenth of them."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    training = docs.where(~held_out(10))
+    unigrams = ngrams.fit_unigrams(training)
+    mixed = context_mixing.score_texts(docs, context_mixing.fit_context_mixing(training))
+    return perplexity.score_ngrams(mixed, unigrams).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        F.col("log10_probability").alias("base_score"),
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of trusted text, and whether that is low for its language."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "text")
+    model = ngrams.fit_kneser_ney(perplexity.trusted_text(docs, read_corpus(spark, data_dir, "labels")))
+    classified = perplexity.classify_by_perplexity(perplexity.score_ngrams(docs, model))
+    return classified.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "bucket", "kept")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 85% of their four-word shingles, directly or through others."""
+    return jaccard.jaccard_join(read_corpus(spark, data_dir), width=4, percent=85)
+
+
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from rules alone. Very short or repetitive texts go in any case."""
+    signals = quality_rules.with_signals(read_corpus(spark, data_dir).select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    return quality_rules.with_quality(stored(signals.drop("text"), "quality-signals")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"),
+        "quality",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal size, with equal texts in one shard."""
     sized = sharding.with_sizes(read_corpus(spark, data_dir))

@@ -12,18 +12,17 @@ MAX_CLASSES = 1_000
 _DRAWS = 1 << 53
 
 
-def sample_per_class(docs: DataFrame, label: Column, size: int) -> DataFrame:
-    """At most ``size`` distinct texts for each label, null included, as ``label``, ``text`` and ``position``.
+def sample_per_class(docs: DataFrame, label: Column, size: int, value: str = "text") -> DataFrame:
+    """At most ``size`` distinct values of a column for each label, null included, with ``label`` and ``position``.
 
     A hash decides which, so the sample does not depend on how the rows are partitioned. The scan lets only about
     twice the sample through to the shuffle.
     """
-    labelled = docs.select(label.alias("label"), "doc_id", "text")
-    classes = labelled.groupBy("label").count().limit(MAX_CLASSES + 1).toArrow()
+    labelled = docs.select(label.alias("label"), value, F.xxhash64("doc_id", value).alias("draw"))
+    classes = labelled.groupBy(F.xxhash64("label")).count().take(MAX_CLASSES + 1)
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"the documents have more than {MAX_CLASSES} different labels")
-    counts = docs.sparkSession.createDataFrame(classes).toDF("counted", "rows")
-    drawn = labelled.join(F.broadcast(counts), F.col("label").eqNullSafe(F.col("counted"))).where(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS * F.col("rows") < 2 * size + 20
-    )
-    return top_rows_per_group(drawn.select("label", "text").distinct(), ["label"], [F.xxhash64("text"), "text"], size)
+    sizes = F.create_map(*[F.lit(value).cast("long") for row in classes for value in row]).cast("map<long, long>")
+    draw = F.pmod("draw", F.lit(_DRAWS)) / _DRAWS
+    drawn = labelled.where(draw * sizes[F.xxhash64("label")] < 2 * size + 20)
+    return top_rows_per_group(drawn.select("label", value).distinct(), ["label"], [F.xxhash64(value), value], size)

@@ -18,7 +18,7 @@ PLAIN = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else SPACE for byte
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         eights, lengths = eight_bytes(self.data), self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
+        hashes = mix(eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         owner, part = expand((lengths[long] - 1) // 8)
         word, skipped = long[owner], 8 * part + 8
-        rest = eights[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        rest = eights[self.starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(rest) + skipped.view(np.uint64)))
         return hashes
 
