@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Each process draws its own, so no stored text can hold it.
+_END_MARK = uuid.uuid4().hex[:12]
 
 
 def utf8_text(raw: str) -> Column:
@@ -27,12 +31,17 @@ def may_mention(raw: str, *words: str) -> Column:
 def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: StructType | ArrayType) -> DataFrame:
     """Add ``text`` parsed as column ``name``: null unless it is exactly one JSON value of the schema's shape.
 
-    A field of the wrong type becomes null and leaves its neighbours intact.
+    A field of the wrong type becomes null and leaves its neighbours intact. The schema needs a text field.
 
     On its own, ``from_json`` ignores whatever follows the first value, takes an object for an array of one,
-    and cannot tell ``{}`` from junk. As the first element of a two-element array, the text gets none of that
-    leniency. The one-row ``explode`` keeps later filters from being pushed into copies of the parse.
+    and cannot tell ``{}`` from junk. As the first element of an array whose second must be an end mark, the text gets
+    none of that leniency. The one-row ``explode`` keeps later filters from being pushed into copies of the parse.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
-    complete = (F.size(name) == 2) & F.get(name, 1).isNull()
+    is_list = isinstance(schema, ArrayType)
+    carrier = next(f.name for f in (schema.elementType if is_list else schema) if f.dataType == StringType())
+    mark, last = f'{{"{carrier}":"{_END_MARK}"}}', F.get(name, 1)
+    if is_list:
+        mark, last = f"[{mark}]", F.get(last, 0)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), ArrayType(schema), _STANDARD_JSON)
+    complete = last[carrier] == _END_MARK
     return rows.withColumn(name, F.explode(F.array(pair))).withColumn(name, F.when(complete, F.get(name, 0)))

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from forgetide.functions.codec import with_parsed_json
 from forgetide.operators.events import flatten_events
-from forgetide.schemas import NESTED_EVENT
+from forgetide.schemas import NESTED_EVENT, subset
 
 SERVED = 200
 QUOTA_USED_UP = 403
@@ -58,7 +58,7 @@ def unreadable_pages(polls: DataFrame) -> DataFrame:
         .otherwise("malformed_body")
     )
     return (
-        parse_pages(polls, StructType())
+        parse_pages(polls, subset(NESTED_EVENT, "id"))
         .where(F.col("events").isNull())
         .select("poll_id", "poller_id", "polled_at", "status_code", problem.alias("problem"))
     )
