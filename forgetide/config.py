@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forgetide.functions.time import STREAM_SHIFT_SECONDS
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -55,9 +57,10 @@ class WindowSpec:
         """The same text for all settings that give the same windows."""
         return f"{self.duration_seconds} s every {self.slide_seconds} s"
 
-    def column(self, time: Column | str) -> Column:
+    def column(self, stream_time: Column | str) -> Column:
         """A ``window`` struct of ``start`` and ``end``; grouping by it puts a row in each window that holds it."""
-        return F.window(time, f"{self.duration_seconds} seconds", f"{self.slide_seconds} seconds")
+        seconds = (self.duration_seconds, self.slide_seconds, STREAM_SHIFT_SECONDS % self.slide_seconds)
+        return F.window(stream_time, *[f"{amount} seconds" for amount in seconds])
 
 
 DEFAULT_WINDOWS = WindowSpec()

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Event times are whole seconds in UTC, written YYYY-MM-DDTHH:MM:SSZ. The calendar has no year 0.
 _EVENT_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# A watermark starts at 1970 and turns away all that is older. So streams see every time 2,000 years later.
+STREAM_SHIFT_SECONDS = 730_485 * 24 * 60 * 60
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
@@ -68,9 +71,13 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return from_epoch_seconds(period_number(time, seconds) * seconds)
 
 
-def to_instant(time: Column | str) -> Column:
-    """A whole-second UTC time as the zoned timestamp type that watermarks need."""
-    return F.timestamp_seconds(epoch_seconds(time))
+def to_stream_time(time: Column | str) -> Column:
+    """A UTC time, to the second, as a zoned timestamp on which a stream can keep a watermark."""
+    return F.timestamp_seconds(epoch_seconds(time) + STREAM_SHIFT_SECONDS)
+
+
+def from_stream_time(instant: Column | str) -> Column:
+    return from_epoch_seconds(F.unix_seconds(instant) - STREAM_SHIFT_SECONDS)
 
 
 def from_instant(instant: Column | str) -> Column:

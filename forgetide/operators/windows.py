@@ -13,8 +13,8 @@ from forgetide.functions.time import (
     epoch_seconds,
     floor_time,
     from_epoch_seconds,
-    from_instant,
-    to_instant,
+    from_stream_time,
+    to_stream_time,
 )
 from forgetide.schemas import ACTIVITY
 
@@ -23,12 +23,13 @@ _WINDOWS_PER_BLOCK = 8
 
 def with_lateness(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Put a stream under the watermark of ``spec``, which closes old windows and so bounds their state."""
-    return events.withColumn("created_time", to_instant("created_time")).withWatermark("created_time", spec.watermark)
+    timed = events.withColumn("created_time", to_stream_time("created_time"))
+    return timed.withWatermark("created_time", spec.watermark)
 
 
 def split_window(grouped: DataFrame) -> DataFrame:
     """Replace a stream's ``window`` struct with the UTC times ``window_start`` and ``window_end``."""
-    bounds = [from_instant(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    bounds = [from_stream_time(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
     return grouped.select(*bounds, "*").drop("window")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from forgetide.sources.files import Location
 
+# Raised whenever stored state changes its meaning, so that a job does not resume from state that it would misread.
+_STATE_VERSION = 2
+
 
 class Checkpoint:
     """Holds Spark's offsets and state for each query of a job, and the decisions made at the job's first start.
@@ -20,6 +23,7 @@ class Checkpoint:
 
     def __init__(self, spark: SparkSession, path: str, **settings: str | int | None) -> None:
         self._folder = Location(spark, path)
+        settings["state_version"] = _STATE_VERSION
         first = self.remember("settings", lambda: settings)
         if first != settings:
             raise ValueError(f"the checkpoint {path} belongs to a job with {first}, not {settings}")

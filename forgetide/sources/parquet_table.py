@@ -54,9 +54,9 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table of {self._schema.simpleString()} at {self.address}")
         return self._partitions_in(self._folder) - self._partitions_in(self._folder, f"/{_DROPPED}")
 
-    def read(self, since: date | None = None) -> DataFrame:
+    def read(self, since: date | str | None = None) -> DataFrame:
         """The table's rows. ``since`` skips the partitions of earlier dates without listing their files."""
-        wanted = [value for value in self.partitions() if since is None or value >= since.isoformat()]
+        wanted = [value for value in self.partitions() if since is None or value >= str(since)]
         return self.scan(wanted).select(*self.layout.schema.names)
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ class ParquetTable:
         folders = [self._partition_path(value) for value in sorted(values)]
         return self.spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*folders)
 
-    def insert_missing(self, rows: DataFrame, since: date | None = None) -> None:
+    def insert_missing(self, rows: DataFrame, since: date | str | None = None) -> None:
         """Append those of ``rows`` whose keys the table lacks. Only stored keys are read, and nothing is rewritten.
 
         ``since`` is a date before which none of the rows falls, if one is known.

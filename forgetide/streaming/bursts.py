@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
-from forgetide.functions.time import add_seconds, time_literal
+from forgetide.functions.time import add_seconds
 from forgetide.operators.episodes import with_episode
 from forgetide.operators.messages import valid_events
 from forgetide.operators.windows import split_window, with_lateness
@@ -64,10 +64,10 @@ def _extend_alerts(alerts: ParquetTable, busy_windows: DataFrame, spec: WindowSp
     """Chain the windows onto the stored alerts within their reach. Doing it twice changes nothing."""
     # Consecutive windows overlap, so the gap between them is negative.
     gap_seconds = spec.slide_seconds - spec.duration_seconds
-    reach = busy_windows.agg(add_seconds(F.min("burst_start"), -gap_seconds)).first()[0]
+    reach = busy_windows.agg(add_seconds(F.min("burst_start"), -gap_seconds).cast("string")).first()[0]
     if reach is None:
         return
-    stored = alerts.read(since=reach.date()).where(F.col("burst_end") >= time_literal(reach))
+    stored = alerts.read(since=reach.split()[0]).where(F.col("burst_end") >= F.lit(reach).cast(TIME))
     merged = (
         with_episode(busy_windows.unionByName(stored), "repository_name", "burst_start", "burst_end", gap_seconds)
         .groupBy("repository_name", "episode_start", "episode_end")

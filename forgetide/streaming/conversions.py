@@ -66,7 +66,7 @@ def start_watch_to_fork(
 
     def append_matches(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
-            first_date = changed.agg(F.to_date(F.min("window_start"))).first()[0]
+            first_date = changed.agg(F.to_date(F.min("window_start")).cast("string")).first()[0]
             if first_date is not None:
                 matches.insert_missing(_matches(changed, seconds), since=first_date)
 

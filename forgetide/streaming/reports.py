@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forgetide.config import duration_seconds
-from forgetide.functions.time import from_instant, to_instant
+from forgetide.functions.time import from_stream_time, to_stream_time
 from forgetide.jobs.dashboard import LiveDashboard
 from forgetide.operators.updates import latest_counts
 from forgetide.sources.checkpoint import Checkpoint
@@ -37,9 +37,9 @@ def start_reports(
     if horizon is None:
         counts = latest_counts(updates)
     else:
-        timed = updates.withColumn("window_end", to_instant("window_end"))
+        timed = updates.withColumn("window_end", to_stream_time("window_end"))
         counts = latest_counts(timed.withWatermark("window_end", f"{duration_seconds(horizon)} seconds"))
-        counts = counts.withColumn("window_end", from_instant("window_end"))
+        counts = counts.withColumn("window_end", from_stream_time("window_end"))
 
     dashboard = LiveDashboard(table, output, types, search)
     return start_updates("reports", counts, lambda rows, _: dashboard.refresh(table.upsert(rows)), progress, trigger)

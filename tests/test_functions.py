@@ -69,7 +69,7 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
     assert of(time.floor_time("x", HOUR)) == datetime(2024, 3, 10, 2)
     assert of(time.add_seconds("x", -HOUR)) == datetime(2024, 3, 10, 1, 30, 15)
     assert of(time.epoch_seconds("x")) == skipped.replace(tzinfo=timezone.utc).timestamp()
-    assert of(time.from_instant(time.to_instant("x"))) == skipped
+    assert of(time.from_stream_time(time.to_stream_time("x"))) == skipped
     assert of(time.seconds_between("x", time.time_literal(skipped - timedelta(seconds=1.25)))) == -1.25
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from forgetide import WindowSpec
 from forgetide.operators import reports, saved_filters, views
 from forgetide.operators.messages import valid_events
-from forgetide.operators.windows import counts_once, window_activity
+from forgetide.operators.windows import counts_once, split_window, window_activity, with_lateness
 from forgetide.schemas import DASHBOARD_FILTER, PUSH, WATCH
 from tests.support import activity, at, event, frame, messages, rows_of, window
 
@@ -48,7 +48,7 @@ def test_counting_in_blocks_gives_the_windows_that_streams_use(spark, duration,
     spec = WindowSpec(duration, slide)
     around_the_epoch = [datetime(1970, 1, 1) + timedelta(seconds=n * abs(n)) for n in range(-40, 40)]
     events = valid_events(messages(spark, [event(time) for time in around_the_epoch]))
-    expected = rows_of(events.groupBy(spec.column("created_time")).count(), "window.*", "count")
+    expected = rows_of(split_window(with_lateness(events, spec).groupBy(spec.column("created_time")).count()))
     assert rows_of(window_activity(events, spec), "window_start", "window_end", "event_count") == expected
 
 
