@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,12 +39,12 @@ def merge_topic(messages: DataFrame, table: ParquetTable) -> None:
     _add_new_ids(first_per_id(decode_messages(messages), order, *EVENT_FIELDS), table, "topic")
 
 
-def replay_archive(arrivals: DataFrame, log: MessageLog) -> int:
-    """Publish each id's first arrival as one segment, oldest event first, and return the segment's number."""
+def replay_archive(arrivals: DataFrame, log: MessageLog) -> str:
+    """Publish each id's first arrival as one batch, oldest event first, and return the batch's name."""
     events = with_event_time(first_per_id(arrivals, "arrival_id", *EVENT_FIELDS))
-    segment = log.next_segment()
-    log.publish(encode_messages(oldest_first(events)), segment)
-    return segment
+    batch_name = f"replay-{uuid.uuid4().hex}"
+    log.publish(encode_messages(oldest_first(events)), batch_name)
+    return batch_name
 
 
 def split_messages(messages: DataFrame, output: str) -> None:

@@ -112,8 +112,8 @@ REJECTED_MESSAGES_SQL = f"""
 def publish_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into a new message log in order of event time, and read the log back."""
     log = FileLog(spark, work_folder(spark, "replayed-log"))
-    segment = archive.replay_archive(read_table(spark, data_dir, "flat_events"), log)
-    return _decoded(log.read_segment(segment)).select("position", "message_key", *EVENT_FIELDS)
+    batch_name = archive.replay_archive(read_table(spark, data_dir, "flat_events"), log)
+    return _decoded(log.read_segment(batch_name)).select("position", "message_key", *EVENT_FIELDS)
 
 
 PUBLISH_OLDEST_FIRST_SQL = f"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,14 @@ class Checkpoint:
     def of_query(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
+    def batch_name(self, batch_id: int) -> str:
+        """A name that a batch has again when it is replayed, and that no batch of another job has."""
+        return f"{self._job}-{batch_id}"
+
+    @cached_property
+    def _job(self) -> str:
+        return self.remember("job", lambda: uuid.uuid4().hex)
+
     def remember(self, name: str, decide: Callable[[], Any]) -> Any:
         """The value that ``decide`` gave the first time this checkpoint was asked for ``name``."""
         note = self._folder / f"{name}.json"
@@ -39,3 +49,10 @@ class Checkpoint:
         value = decide()
         note.create_text(json.dumps(value))
         return value
+
+
+def numbered(batch_name: str, entries: Collection[str]) -> tuple[int, str]:
+    """A batch's number and entry in a sequence that several jobs add to: those that it has, or else the next."""
+    numbers = {name: int(number) for number, _, name in (entry.partition("-") for entry in sorted(entries))}
+    number = numbers.get(batch_name, max(numbers.values(), default=-1) + 1)
+    return number, f"{number:010d}-{batch_name}"

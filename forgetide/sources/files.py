@@ -35,11 +35,23 @@ class Location:
         if not self._system.mkdirs(self._path):
             raise OSError(f"cannot create the folder {self.path}")
 
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob."""
+        jvm, matches = self.spark._jvm, self._system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # One string for all, since every call into the JVM is a round trip.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listed.split("\n"))
+
     def children(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob. ``a*/b`` gives the names ``a*`` that hold a ``b``."""
-        matches = self._system.globStatus((self / pattern)._path) or []
-        depth = pattern.count("/") + 1
-        return sorted({match.getPath().toString().split("/")[-depth] for match in matches})
+        return sorted({path.partition("/")[0] for path in self.find(pattern)})
+
+    def size(self) -> int:
+        """The bytes in all files here; 0 if there is nothing."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

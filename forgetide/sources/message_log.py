@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgetide.functions.time import from_instant, utc_now
 from forgetide.schemas import MESSAGE
-from forgetide.sources.checkpoint import Checkpoint
+from forgetide.sources.checkpoint import Checkpoint, numbered
 from forgetide.sources.files import Location, Staging, stream_parquet
 
 START_POSITIONS = ("earliest", "latest")
@@ -29,11 +29,11 @@ class MessageLog(Protocol):
     def ensure(self) -> None:
         """Make sure that the log can be followed before anything is published."""
 
-    def next_segment(self) -> int:
-        """The first number that :meth:`publish` has not been given yet."""
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Append ``key`` and ``value`` of ``messages``, which are sorted into the order that they should have.
 
-    def publish(self, messages: DataFrame, segment: int) -> None:
-        """Append ``key`` and ``value`` of ``messages``, which are sorted into the order that they should have."""
+        ``batch_name`` must be the same for a repeat of this call, and for no other call by any publisher.
+        """
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -46,8 +46,8 @@ class FileLog:
     """A log in Parquet files, for one publisher at a time.
 
     Each task that writes part of a segment fills a new partition, with offsets from 0, so the log's order is that
-    of partition and offset. A segment appears through a single rename and is never written again, so a replayed
-    batch publishes nothing twice.
+    of partition and offset. A segment appears through a single rename and carries the name of its batch. So a
+    replayed batch publishes nothing twice, and publishers can take turns.
     """
 
     def __init__(self, spark: SparkSession, path: str, stream_options: Mapping[str, str] | None = None) -> None:
@@ -60,11 +60,9 @@ class FileLog:
         if not self._folder.exists():
             self._folder.make_folder()
 
-    def next_segment(self) -> int:
-        return max((int(name.removeprefix("segment-")) + 1 for name in self._folder.children("segment-*")), default=0)
-
-    def publish(self, messages: DataFrame, segment: int) -> None:
-        if self._segment(segment).exists():
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        segment, target = self._segment(batch_name)
+        if target.exists():
             return
         task = F.spark_partition_id().cast("long")
         part = F.when(task < PARTITIONS_PER_SEGMENT, task).otherwise(F.raise_error("too many tasks for one segment"))
@@ -78,16 +76,16 @@ class FileLog:
                 "key",
                 "value",
             ).write.parquet(staging.path)
-            staging.move_to(self._segment(segment))
+            staging.move_to(target)
         finally:
             staging.discard()
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self._folder.path)
 
-    def read_segment(self, segment: int) -> DataFrame:
-        """The messages of one segment, with their ``position`` in it from 1."""
-        messages = self.spark.read.schema(MESSAGE).parquet(self._segment(segment).path)
+    def read_segment(self, batch_name: str) -> DataFrame:
+        """The messages of one published batch, with their ``position`` in it from 1."""
+        messages = self.spark.read.schema(MESSAGE).parquet(self._segment(batch_name)[1].path)
         # There is one row per partition here, so at most PARTITIONS_PER_SEGMENT are windowed and broadcast.
         before = F.sum("count").over(Window.orderBy("topic_partition")) - F.col("count")
         starts = messages.groupBy("topic_partition").count().select("topic_partition", (before + 1).alias("position"))
@@ -102,8 +100,10 @@ class FileLog:
             return messages
         return messages.where(F.col("appended_at") > F.lit(skip_until).cast("timestamp_ntz"))
 
-    def _segment(self, number: int) -> Location:
-        return self._folder / f"segment-{number:010d}"
+    def _segment(self, batch_name: str) -> tuple[int, Location]:
+        entries = [name.removeprefix("segment-") for name in self._folder.children("segment-*")]
+        number, entry = numbered(batch_name, entries)
+        return number, self._folder / f"segment-{entry}"
 
     def _last_append(self) -> str | None:
         return self.read().agg(F.max("appended_at").cast("string")).first()[0]

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
 from forgetide.operators.messages import rejected_messages, valid_events
 from forgetide.operators.windows import running_activity
-from forgetide.schemas import ACTIVITY_KEY, ACTIVITY_UPDATE, LONG, TIME, record
-from forgetide.sources.checkpoint import Checkpoint
+from forgetide.schemas import ACTIVITY_KEY, ACTIVITY_UPDATE, TEXT, TIME, record
+from forgetide.sources.checkpoint import Checkpoint, numbered
 from forgetide.sources.layout import Layout, Table
 from forgetide.sources.message_log import MessageLog
 from forgetide.sources.parquet_table import ParquetTable
@@ -22,11 +22,11 @@ from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_appends, s
 AfterBatch = Callable[[set[str]], None]
 
 UPDATE_LOG = Layout(
-    StructType(ACTIVITY_UPDATE.fields + record(last_appended_at=TIME).fields),
+    StructType(ACTIVITY_UPDATE.fields + record(last_appended_at=TIME, entry=TEXT).fields),
     key=("batch_id", *ACTIVITY_KEY),
-    partition="batch_id",
-    partition_by="batch_id",
-    partition_type=LONG,
+    partition="entry",
+    partition_by="entry",
+    partition_type=TEXT,
     sort_by=("repository_name", "window_start"),
 )
 
@@ -77,12 +77,12 @@ def start_update_log(
     """
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=updates.address, windows=spec.shape)
     updates.ensure()
-    first_batch = progress.remember("first_batch", lambda: max(map(int, updates.partitions()), default=-1) + 1)
 
     def append(changed: DataFrame, batch_id: int) -> None:
-        updates.replace_partitions(changed.withColumn("batch_id", F.lit(first_batch + batch_id)))
+        number, entry = numbered(progress.batch_name(batch_id), updates.partitions())
+        updates.replace_partitions(changed.withColumns({"batch_id": F.lit(number), "entry": F.lit(entry)}))
         if after_batch is not None:
-            after_batch({str(first_batch + batch_id)})
+            after_batch({entry})
 
     counts = running_activity(valid_events(log.stream(progress)), spec, F.max("appended_at").alias("last_appended_at"))
     return start_updates("update_log", counts, append, progress, trigger)

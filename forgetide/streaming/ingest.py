@@ -84,12 +84,11 @@ def _start_publishing(
 ) -> Job:
     progress = Checkpoint(log.spark, checkpoint, output=log.address, horizon=horizon and duration_seconds(horizon))
     log.ensure()
-    first_segment = progress.remember("first_segment", log.next_segment)
 
     def publish(messages: DataFrame, batch_id: int) -> None:
         with cached(messages):
             # Counting runs every partition, so the seen ids are committed even if there is nothing to publish.
             if messages.count():
-                log.publish(messages.orderBy("sighting"), first_segment + batch_id)
+                log.publish(messages.orderBy("sighting"), progress.batch_name(batch_id))
 
     return start_updates("ingest", encode_messages(first_sightings(events, order, horizon)), publish, progress, trigger)

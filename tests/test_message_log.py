@@ -10,19 +10,19 @@ from tests.support import at, frame, rows_of
 def test_a_segment_is_published_in_order_and_only_once(spark, tmp_path):
     log = FileLog(spark, str(tmp_path))
     batch = frame(spark, [(2, b"b", b"2"), (3, b"c", b"3"), (1, b"a", b"1")], record(n=LONG, key=BYTES, value=BYTES))
-    log.publish(batch.orderBy("n"), log.next_segment())
-    log.publish(batch.orderBy("n"), 0)
-    assert log.next_segment() == 1
+    for _ in range(2):
+        log.publish(batch.orderBy("n"), "first")
+    assert len(list(tmp_path.glob("segment-*"))) == 1
     assert rows_of(log.read(), "message_offset", "key") == [(0, b"a"), (1, b"b"), (2, b"c")]
 
 
 def test_a_segment_of_many_tasks_keeps_its_order_and_has_no_gaps(spark, tmp_path):
     log = FileLog(spark, str(tmp_path))
     numbers = spark.range(40, numPartitions=4).where("id NOT BETWEEN 8 AND 21")
-    for segment in (0, 1):
+    for segment in ("first", "second"):
         log.publish(numbers.selectExpr("binary(string(id)) AS key", "binary('') AS value"), segment)
     expected = [str(number).encode() for number in (*range(8), *range(22, 40))]
-    assert rows_of(log.read_segment(1), "position", "key") == list(enumerate(expected, 1))
+    assert rows_of(log.read_segment("second"), "position", "key") == list(enumerate(expected, 1))
     assert [key for *_, key in rows_of(log.read(), "topic_partition", "message_offset", "key")] == 2 * expected
     assert offset_gaps(log.read()).isEmpty()
 
