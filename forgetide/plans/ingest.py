@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetide.jobs import archive
 from forgetide.operators import events, messages, pages
 from forgetide.plans.common_sql import DECODED, EVENT_COLUMNS, FIRST_ARRIVALS, FIRST_SIGHTINGS, LISTED
-from forgetide.schemas import EVENT_FIELDS
+from forgetide.schemas import EVENT_FIELDS, RAW_EVENT
 from forgetide.session import work_folder
 from forgetide.sources.dataset import read_table, stream_table
+from forgetide.sources.files import stream_parquet
 from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming.ingest import start_event_ingest, start_ingest
-from forgetide.streaming.job import BACKLOG
+from forgetide.streaming.job import BACKLOG, CONTINUOUSLY, Job
+from forgetide.streaming.replay import replay_by_day
 
 
 def raw_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +156,25 @@ INGEST_PAGES_TO_TOPIC_SQL = f"WITH {FIRST_SIGHTINGS} SELECT id AS message_key, {
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the nested events into a new log with a memory of two days' ids, and list the ids that it then holds."""
+    """Stream the nested events into a new log a day at a time, forgetting an id after a day without it."""
     folder = work_folder(spark, "bounded-ingest")
-    log, raw = FileLog(spark, f"{folder}/log"), stream_table(spark, data_dir, "raw_events")
-    start_event_ingest(raw, log, f"{folder}/checkpoint", BACKLOG, horizon="2 days").wait()
-    return log.read().select(F.col("key").cast("string").alias("id"))
+    log = FileLog(spark, f"{folder}/log")
+
+    def start_job(source: str, next_day: Callable[[], None]) -> Job:
+        raw = stream_parquet(spark, source, RAW_EVENT)
+        return start_event_ingest(raw, log, f"{folder}/checkpoint", CONTINUOUSLY, "1 day", next_day)
+
+    replay_by_day(read_table(spark, data_dir, "raw_events").select(*RAW_EVENT.names), "received_at", folder, start_job)
+    return _decoded(log.read()).select(*EVENT_FIELDS)
 
 
-STREAM_DEDUP_SQL = "SELECT DISTINCT id FROM raw_events WHERE id <> ''"
+STREAM_DEDUP_SQL = """
+    SELECT id, type, repo.id AS repo_id, repo.name AS repo_name, actor.login AS actor_login, created_at
+    FROM raw_events WHERE id <> ''
+    QUALIFY coalesce(
+        received_at::DATE - lag(received_at::DATE) OVER (PARTITION BY id ORDER BY received_at, arrival_id) > 1, true
+    )
+"""
 
 
 def _decoded(published: DataFrame) -> DataFrame:

@@ -71,11 +71,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table when the log arrives a day at a time, so that the watermark turns late messages away."""
     folder = work_folder(spark, "daily-counting")
     table = ParquetTable(spark, f"{folder}/activity")
-    replay_by_day(
-        read_table(spark, data_dir, "event_messages"),
-        folder,
-        lambda log, next_day: activity.start_activity(log, table, f"{folder}/checkpoint", after_batch=next_day),
-    )
+    _day_by_day(data_dir, activity.start_activity, table, folder)
     return table.read()
 
 
@@ -86,11 +82,7 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed keys of each batch, with their running totals, when the log arrives a day at a time."""
     folder = work_folder(spark, "update-log")
     updates = ParquetTable(spark, f"{folder}/updates", activity.UPDATE_LOG)
-    replay_by_day(
-        read_table(spark, data_dir, "event_messages"),
-        folder,
-        lambda log, next_day: activity.start_update_log(log, updates, f"{folder}/checkpoint", after_batch=next_day),
-    )
+    _day_by_day(data_dir, activity.start_update_log, updates, folder)
     return updates.read().select(F.to_date("last_appended_at").alias("batch_date"), *ACTIVITY.names)
 
 
@@ -233,6 +225,13 @@ def _log(spark: SparkSession, data_dir: str) -> FileLog:
     return FileLog(spark, table_path(data_dir, "event_messages"))
 
 
+def _day_by_day(data_dir: str, start: Callable[..., Job], table: ParquetTable, folder: str) -> None:
+    def start_job(source: str, next_day: activity.AfterBatch) -> Job:
+        return start(FileLog(table.spark, source), table, f"{folder}/checkpoint", after_batch=next_day)
+
+    replay_by_day(read_table(table.spark, data_dir, "event_messages"), "appended_at", folder, start_job)
+
+
 def _live_table(spark: SparkSession, data_dir: str, start: Callable[..., Job], layout: Layout) -> DataFrame:
     folder = work_folder(spark, "live-table")
     table = ParquetTable(spark, f"{folder}/table", layout)

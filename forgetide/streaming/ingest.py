@@ -6,10 +6,13 @@ would discard a late event whole, although some of the event's windows may still
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.config import WindowSpec, duration_seconds
+from forgetide.functions.time import from_stream_time, period_number, to_stream_time
 from forgetide.operators.events import flatten_events, require_id
 from forgetide.operators.messages import encode_messages
 from forgetide.operators.pages import page_events, sighting_order
@@ -33,7 +36,8 @@ def start_ingest(
 
     Failed polls and unreadable pages are skipped and counted in the batch reports.
     """
-    return _start_publishing(page_events(polls), sighting_order(), log, checkpoint, trigger, horizon)
+    new = first_sightings(page_events(polls), sighting_order(), "polled_at", horizon)
+    return _start_publishing(new, log, checkpoint, trigger, horizon)
 
 
 def start_event_ingest(
@@ -42,45 +46,52 @@ def start_event_ingest(
     checkpoint: str,
     trigger: Trigger = every(POLL_INTERVAL),
     horizon: str | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> Job:
     """Publish a stream of nested events that are already parsed, in the order in which they were received."""
-    order = F.struct("received_at", "arrival_id")
-    return _start_publishing(flatten_events(raw_events), order, log, checkpoint, trigger, horizon)
+    new = first_sightings(flatten_events(raw_events), F.struct("received_at", "arrival_id"), "received_at", horizon)
+    return _start_publishing(new, log, checkpoint, trigger, horizon, after_batch)
 
 
-def first_sightings(events: DataFrame, order: Column, horizon: str | None = None) -> DataFrame:
+def first_sightings(events: DataFrame, order: Column, arrival: str, horizon: str | None = None) -> DataFrame:
     """Let each id of a stream through once, with its ``order`` as ``sighting``. For the update output mode.
 
     This is an aggregate and not ``dropDuplicates``, so that copies merge before the shuffle and the first in
-    ``order`` wins. Without a ``horizon``, ids are remembered for good. With one, an id is forgotten between one
-    and two horizons after it was last seen. That is measured in processing time, so no event is ever too late.
+    ``order`` wins. Without a ``horizon``, ids are remembered for good.
+
+    With one, the time of ``arrival`` is cut into periods of that length, and an id is forgotten after a whole period
+    without a sighting. The clock plays no part, so a backlog gives what a live run would have given. Nor does the
+    event's own time, so no event is too old. But input must reach the job less than a horizon out of order; what
+    does not is reported as late.
     """
+    sightings, keys = require_id(events), ["id"]
     content = F.struct(*[name for name in EVENT_FIELDS if name != "id"])
-    sightings = require_id(events).select(
-        "id", order.alias("sighting"), content.alias("content"), F.current_timestamp().alias("batch_time")
-    )
-    # The batch time is recorded in the checkpoint. An id is new for as long as it has seen only one of them.
-    keys, is_new = [F.col("id")], F.col("first_batch") == F.col("this_batch")
     if horizon is not None:
         seconds = duration_seconds(horizon)
-        sightings = sightings.withColumn("clock", F.col("batch_time")).withWatermark("clock", "0 seconds")
-        keys.append(WindowSpec(f"{2 * seconds} seconds", horizon).column("clock"))
-        # A batch lies in two windows. The older one decides, since it reaches back a whole horizon or more.
-        is_new &= F.unix_seconds("this_batch") - F.unix_seconds("window.start") >= seconds
+        timed = sightings.withColumn("clock", to_stream_time(arrival)).withWatermark("clock", "0 seconds")
+        sightings = timed.withColumn("window", WindowSpec(f"{3 * seconds} seconds", horizon).column("clock"))
+        keys.append("window")
+        # The window that has a sighting's period in its middle decides. Its two neighbours only note the id.
+        first_period = period_number(from_stream_time("window.start"), seconds)
+        content = F.when(period_number(arrival, seconds) == first_period + 1, content)
+    seen = F.struct(order.alias("sighting"), content.alias("content"))
+    # The batch time is recorded in the checkpoint. An id is new for as long as it has seen only one of them.
     return (
-        sightings.groupBy(*keys)
-        .agg(
-            F.min(F.struct("sighting", "content")).alias("first"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("this_batch"),
-        )
-        .where(is_new)
+        sightings.select(*keys, seen.alias("seen"), F.current_timestamp().alias("batch"))
+        .groupBy(*keys)
+        .agg(F.min("seen").alias("first"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .where(F.col("is_new") & F.col("first.content").isNotNull())
         .select("id", "first.content.*", "first.sighting")
     )
 
 
 def _start_publishing(
-    events: DataFrame, order: Column, log: MessageLog, checkpoint: str, trigger: Trigger, horizon: str | None
+    new_events: DataFrame,
+    log: MessageLog,
+    checkpoint: str,
+    trigger: Trigger,
+    horizon: str | None,
+    after_batch: Callable[[], None] | None = None,
 ) -> Job:
     progress = Checkpoint(log.spark, checkpoint, output=log.address, horizon=horizon and duration_seconds(horizon))
     log.ensure()
@@ -90,5 +101,7 @@ def _start_publishing(
             # Counting runs every partition, so the seen ids are committed even if there is nothing to publish.
             if messages.count():
                 log.publish(messages.orderBy("sighting"), progress.batch_name(batch_id))
+        if after_batch is not None:
+            after_batch()
 
-    return start_updates("ingest", encode_messages(first_sightings(events, order, horizon)), publish, progress, trigger)
+    return start_updates("ingest", encode_messages(new_events), publish, progress, trigger)

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.sources.files import Location
-from forgetide.sources.message_log import FileLog
-from forgetide.streaming.activity import AfterBatch
 from forgetide.streaming.job import Job
 
 
@@ -32,19 +30,21 @@ class Replay:
             (self._held / f"installment={installment}").move_to(self.source / installment)
 
 
-def replay_by_day(messages: DataFrame, folder: str, start_job: Callable[[FileLog, AfterBatch], Job]) -> Job:
-    """Feed a job the messages of each date of ``appended_at`` as one batch, in order, and then stop it.
+def replay_by_day(rows: DataFrame, arrival: str, folder: str, start_job: Callable[[str, Callable], Job]) -> Job:
+    """Feed a job the rows of each date of ``arrival`` as one batch, in order, and then stop it.
+
+    ``start_job`` gets the folder to follow, and a function that it must call after each batch.
 
     Each date is released as the last step of the batch before. So the job never sees half of one, even on an
     object store, where a folder moves file by file.
     """
-    replay = Replay(messages, F.to_date("appended_at"), folder)
+    replay = Replay(rows, F.to_date(arrival), folder)
     days = iter(replay.installments)
 
     def release_next(_touched: object = None) -> None:
         replay.release(next(days, None))
 
     release_next()
-    with start_job(FileLog(messages.sparkSession, replay.source.path), release_next) as job:
+    with start_job(replay.source.path, release_next) as job:
         job.catch_up()
     return job

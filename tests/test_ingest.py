@@ -1,9 +1,8 @@
 """Ingest on its own, and as the first stage of the whole system."""
 
-import time
-
 import pytest
 
+from forgetide.jobs.archive import replay_archive
 from forgetide.jobs.dashboard import read_panel
 from forgetide.operators.messages import decode_messages
 from forgetide.schemas import POLL, RAW_EVENT
@@ -14,7 +13,7 @@ from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming.ingest import start_event_ingest, start_ingest
 from forgetide.streaming.job import BACKLOG, CONTINUOUSLY
 from forgetide.streaming.system import start_system
-from tests.support import at, event, land, nested, poll, rows_of
+from tests.support import archive, at, event, land, nested, poll, rows_of
 
 
 @pytest.fixture
@@ -75,14 +74,29 @@ def test_seen_ids_survive_a_restart_and_a_replay_publishes_nothing_twice(spark,
     assert published(log, "actor_login") == ["first", "new"]
 
 
-def test_ids_are_forgotten_two_horizons_after_they_were_last_seen(landed, polls, log, checkpoint):
-    with start_ingest(polls, log, checkpoint, CONTINUOUSLY, horizon="1 second") as job:
-        for number, ids in enumerate(["aa", "a", "b"]):
-            land(landed, [poll(number, page(*ids))], POLL)
+def test_an_id_is_forgotten_after_a_whole_period_without_it(landed, polls, log, checkpoint):
+    sightings = [("10:59", "aa"), ("11:30", "a"), ("13:00", "ab"), ("12:59", "b"), ("13:01", "c")]
+    with start_ingest(polls, log, checkpoint, CONTINUOUSLY, horizon="1 hour") as job:
+        for number, (clock, ids) in enumerate(sightings):
+            land(landed, [poll(number, page(*ids), polled_at=at(clock))], POLL)
             job.catch_up()
-            time.sleep(2 if number == 0 else 0)
-    assert published(log) == ["a", "a", "b"]
-    assert job.reports("ingest")[-1].evicted_rows == 2
+    assert published(log) == ["a", "b", "a", "c"]
+    assert [batch.evicted_rows for batch in job.reports("ingest")] == [0, 0, 1, 2, 0]
+
+
+def test_a_backlog_is_judged_by_the_same_horizon(landed, polls, log, checkpoint):
+    land(landed, [poll(n, page("a"), polled_at=at(clock)) for n, clock in enumerate(["10:59", "11:30", "13:00"])], POLL)
+    start_ingest(polls, log, checkpoint, BACKLOG, horizon="1 hour").wait()
+    assert published(log) == ["a", "a"]
+
+
+def test_ingest_loses_nothing_when_another_publisher_takes_a_turn(spark, landed, polls, log, checkpoint):
+    land(landed, [poll(1, page("a"))], POLL)
+    start_ingest(polls, log, checkpoint, BACKLOG).wait()
+    replay_archive(archive(spark, [event("11:00", id="old")]), log)
+    land(landed, [poll(2, page("c", "b"))], POLL)
+    start_ingest(polls, log, checkpoint, BACKLOG).wait()
+    assert published(log) == ["a", "old", "b", "c"]
 
 
 def test_pages_flow_through_to_the_dashboard(spark, landed, polls, log, checkpoint, tmp_path):
