@@ -25,6 +25,7 @@ from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Tab
 from forgetide.sources.message_log import START_POSITIONS, MessageLog, open_log
 from forgetide.sources.pages import PAGE_FORMATS, read_polls
 from forgetide.sources.parquet_table import ParquetTable, open_activity_table
+from forgetide.sources.state_table import open_table
 from forgetide.streaming import activity, bursts, conversions, live_tables, sessions
 from forgetide.streaming.ingest import POLL_INTERVAL, start_event_ingest, start_ingest
 from forgetide.streaming.job import BACKLOG, Trigger, every
@@ -130,7 +131,7 @@ def reports(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the smaller tables that follow the message log, under its standard settings."""
     start, layout = _LIVE_TABLES[args.kind]
-    start(_log(spark, args), ParquetTable(spark, args.output, layout), args.checkpoint, trigger=_trigger(args)).wait()
+    start(_log(spark, args), open_table(spark, args.output, layout), args.checkpoint, trigger=_trigger(args)).wait()
 
 
 def close(spark: SparkSession, args: Namespace) -> None:

@@ -23,9 +23,10 @@ from forgetide.plans.table import copy_activity
 from forgetide.schemas import ACTIVITY
 from forgetide.session import work_folder
 from forgetide.sources.dataset import read_table, stream_table, table_path
-from forgetide.sources.layout import Layout
+from forgetide.sources.layout import ACTIVITY_TABLE_BY_HOUR, Layout
 from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
+from forgetide.sources.state_table import open_table
 from forgetide.streaming import activity, bursts, conversions, live_tables, sessions
 from forgetide.streaming.job import BACKLOG, Job
 from forgetide.streaming.replay import replay_by_day
@@ -36,7 +37,7 @@ from forgetide.streaming.system import start_system
 def stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting job over the whole log into a new activity table, and read it back."""
     folder = work_folder(spark, "counting")
-    table = ParquetTable(spark, f"{folder}/activity")
+    table = ParquetTable(spark, f"{folder}/activity", ACTIVITY_TABLE_BY_HOUR)
     activity.start_activity(
         _log(spark, data_dir), table, f"{folder}/checkpoint", trigger=BACKLOG, quarantine=f"{folder}/quarantine"
     ).wait()
@@ -49,7 +50,7 @@ STREAM_ACTIVITY_SQL = f"WITH {VALID_MESSAGES} {window_counts('valid_messages')}"
 def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, counting and reports over the polled pages, and read the activity table back."""
     folder = work_folder(spark, "system")
-    table = ParquetTable(spark, f"{folder}/activity")
+    table = ParquetTable(spark, f"{folder}/activity", ACTIVITY_TABLE_BY_HOUR)
     start_system(
         stream_table(spark, data_dir, "api_polls"),
         FileLog(spark, f"{folder}/log"),
@@ -70,7 +71,7 @@ STREAM_END_TO_END_SQL = f"""
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table when the log arrives a day at a time, so that the watermark turns late messages away."""
     folder = work_folder(spark, "daily-counting")
-    table = ParquetTable(spark, f"{folder}/activity")
+    table = ParquetTable(spark, f"{folder}/activity", ACTIVITY_TABLE_BY_HOUR)
     _day_by_day(data_dir, activity.start_activity, table, folder)
     return table.read()
 
@@ -116,7 +117,8 @@ STREAM_CLOSED_WINDOWS_SQL = f"""
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logged updates into a copy of the activity table, and read the refreshed panels back stacked."""
     folder = work_folder(spark, "live-reports")
-    updates, table = stream_table(spark, data_dir, "activity_updates"), copy_activity(spark, data_dir, folder)
+    updates = stream_table(spark, data_dir, "activity_updates")
+    table = copy_activity(spark, data_dir, folder, ACTIVITY_TABLE_BY_HOUR)
     start_reports(updates, table, f"{folder}/reports", f"{folder}/checkpoint", BACKLOG).wait()
     return read_dashboard(spark, f"{folder}/reports")
 
@@ -234,6 +236,6 @@ def _day_by_day(data_dir: str, start: Callable[..., Job], table: ParquetTable, f
 
 def _live_table(spark: SparkSession, data_dir: str, start: Callable[..., Job], layout: Layout) -> DataFrame:
     folder = work_folder(spark, "live-table")
-    table = ParquetTable(spark, f"{folder}/table", layout)
+    table = open_table(spark, f"{folder}/table", layout)
     start(_log(spark, data_dir), table, f"{folder}/checkpoint", trigger=BACKLOG).wait()
     return table.read()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -21,7 +22,11 @@ from forgetide.sources.files import Location
 from forgetide.sources.layout import ACTIVITY_TABLE
 
 DATABASE_SETTING = "spark.forgetide.database.url"
+TABLE_SETTING = "spark.forgetide.database.table"
+ROWS_PER_TRANSACTION = 1_000_000
 
+_ALL = "1 = 1"
+_DATE = "CAST(window_start AS DATE)"
 _COLUMNS = ", ".join(ACTIVITY.names)
 _KEY = ", ".join(ACTIVITY_KEY)
 _TEXT_COLUMNS = [field.name for field in ACTIVITY if field.dataType == TEXT]
@@ -59,8 +64,9 @@ class Dialect:
         parts = [f"{field.name} {types[field.dataType]} NOT NULL" for field in ACTIVITY]
         return f"CREATE TABLE {name} ({', '.join([*parts, f'PRIMARY KEY ({_KEY})'] if keyed else parts)})"
 
-    def merge(self, name: str, staging: str) -> str:
-        return self.merge_template.format(target=name, staging=staging)
+    def merge(self, name: str, staging: str, part: str = _ALL) -> str:
+        """``part`` is a condition on the staged rows, which are called ``s``."""
+        return self.merge_template.format(target=name, staging=staging, part=part)
 
 
 DIALECTS = {
@@ -71,7 +77,7 @@ DIALECTS = {
         pads_text=False,
         already_exists_state="42P07",
         merge_template=(
-            f"INSERT INTO {{target}} AS t ({_COLUMNS}) SELECT DISTINCT {_COLUMNS} FROM {{staging}} "
+            f"INSERT INTO {{target}} AS t ({_COLUMNS}) SELECT DISTINCT {_COLUMNS} FROM {{staging}} s WHERE {{part}} "
             f"ON CONFLICT ({_KEY}) DO UPDATE SET event_count = excluded.event_count "
             "WHERE t.event_count <> excluded.event_count"
         ),
@@ -83,8 +89,9 @@ DIALECTS = {
         already_exists_state="X0Y32",
         merge_template=(
             f"MERGE INTO {{target}} t USING {{staging}} s ON {' AND '.join(f't.{c} = s.{c}' for c in ACTIVITY_KEY)} "
-            "WHEN MATCHED THEN UPDATE SET event_count = s.event_count "
-            f"WHEN NOT MATCHED THEN INSERT ({_COLUMNS}) VALUES ({', '.join(f's.{c}' for c in ACTIVITY.names)})"
+            "WHEN MATCHED AND {part} THEN UPDATE SET event_count = s.event_count "
+            "WHEN NOT MATCHED AND {part} THEN "
+            f"INSERT ({_COLUMNS}) VALUES ({', '.join(f's.{c}' for c in ACTIVITY.names)})"
         ),
     ),
 }
@@ -110,7 +117,8 @@ class DatabaseTable:
     """The activity table behind a JDBC URL. ``properties`` carry the user, the password and other settings.
 
     Executors fill a staging table in parallel, over at most ``connections`` connections. One set-based
-    statement then merges it in one transaction, so readers see all of a batch or none of it.
+    statement then merges it in one transaction, so readers see all of a batch or none of it. A load of more than
+    ``ROWS_PER_TRANSACTION`` rows is merged in ranges of time instead, with one transaction each.
     """
 
     layout = ACTIVITY_TABLE
@@ -157,26 +165,31 @@ class DatabaseTable:
             shares = self._to_stored(rows).repartition(self._connections, *ACTIVITY_KEY)
             options = self._options(dbtable=staging, batchsize=_ROWS_PER_STATEMENT)
             shares.sortWithinPartitions(*ACTIVITY_KEY).write.format("jdbc").options(**options).mode("append").save()
-            self.execute(self.dialect.merge(self.name, staging))
-            return {str(day) for (day,) in self._ask(f"SELECT DISTINCT CAST(window_start AS DATE) d FROM {staging}")}
+            days = self._ask(f"SELECT {_DATE} d, COUNT(*) n FROM {staging} GROUP BY {_DATE}")
+            for part in self._time_ranges(staging, _ALL, math.ceil(sum(n for _, n in days) / ROWS_PER_TRANSACTION)):
+                self.execute(self.dialect.merge(self.name, staging, part))
+            return {str(day) for day, _ in days}
         finally:
             self.execute(f"DROP TABLE {staging}")
 
     def read(self, since: date | None = None) -> DataFrame:
         """The rows of all dates or of those from ``since`` on, fetched in parallel by ranges of ``window_start``."""
-        wanted = "1 = 1" if since is None else f"window_start >= CAST('{since} 00:00:00' AS TIMESTAMP)"
-        [(earliest, latest)] = self._ask(
-            f"SELECT MIN(window_start) earliest, MAX(window_start) latest FROM {self.name} WHERE {wanted}"
-        )
-        cuts = []
-        if earliest != latest:
-            step = (latest - earliest) / self._connections
-            cuts = [f"CAST('{earliest + n * step}' AS TIMESTAMP)" for n in range(1, self._connections)]
-        lower = [wanted, *[f"window_start >= {cut}" for cut in cuts]]
-        upper = [*[f"window_start < {cut}" for cut in cuts], "1 = 1"]
-        ranges = [" AND ".join(bounds) for bounds in zip(lower, upper)]
-        stored = self.spark.read.jdbc(self._url, self.name, predicates=ranges, properties=self._options(**_READING))
-        return self._from_stored(stored)
+        return self._fetch(_ALL if since is None else f"s.window_start >= {_midnight(since)}")
+
+    def versions(self) -> dict[str, str]:
+        """Each date's rows, and sums that move when a count does. The database works them out."""
+        sums = "COUNT(*) n, SUM(event_count) total, SUM(event_count * (event_count + LENGTH(repository_name))) spread"
+        days = self._ask(f"SELECT {_DATE} d, {sums} FROM {self.name} GROUP BY {_DATE}")
+        return {str(day): " ".join(map(str, figures)) for day, *figures in days}
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all dates, with ``window_date``."""
+        days = [
+            f"s.window_start >= {_midnight(day)} AND s.window_start < {_midnight(day + timedelta(days=1))}"
+            for day in map(date.fromisoformat, partitions or ())
+        ]
+        rows = self._fetch(_ALL if partitions is None else f"({' OR '.join(days or ['1 = 0'])})")
+        return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_by))
 
     def execute(self, statement: str) -> None:
         """Run a statement in a transaction of its own, which is rolled back if it fails."""
@@ -190,6 +203,25 @@ class DatabaseTable:
                 cause = error.java_exception
                 raise DatabaseError(f"{self.address}: {cause.getMessage()}", cause.getSQLState()) from error
 
+    def _fetch(self, wanted: str) -> DataFrame:
+        ranges, options = self._time_ranges(self.name, wanted, self._connections), self._options(**_READING)
+        stored = self.spark.read.jdbc(self._url, f"{self.name} s", predicates=ranges, properties=options)
+        return self._from_stored(stored)
+
+    def _time_ranges(self, table: str, wanted: str, count: int) -> list[str]:
+        """Conditions that cut the ``wanted`` rows of a table called ``s`` into ``count`` equal stretches of time."""
+        if count <= 1:
+            return [wanted]
+        [(earliest, latest)] = self._ask(
+            f"SELECT MIN(window_start) earliest, MAX(window_start) latest FROM {table} s WHERE {wanted}"
+        )
+        if earliest == latest:
+            return [wanted]
+        cuts = [f"CAST('{earliest + (latest - earliest) / count * n}' AS TIMESTAMP)" for n in range(1, count)]
+        lower = [_ALL, *[f"s.window_start >= {cut}" for cut in cuts]]
+        upper = [*[f"s.window_start < {cut}" for cut in cuts], _ALL]
+        return [" AND ".join([wanted, *bounds]) for bounds in zip(lower, upper, strict=True)]
+
     def _ask(self, query: str) -> list[Row]:
         """The few rows of a query that the database answers itself."""
         return self.spark.read.format("jdbc").options(**self._options(query=query, **_READING)).load().collect()
@@ -222,3 +254,7 @@ class DatabaseTable:
         if not self.dialect.pads_text:
             return rows
         return rows.withColumns({name: F.regexp_replace(name, r"\|\z", "") for name in _TEXT_COLUMNS})
+
+
+def _midnight(day: date) -> str:
+    return f"CAST('{day} 00:00:00' AS TIMESTAMP)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
@@ -18,6 +19,8 @@ class Layout:
 
     ``partition_by`` is the SQL expression that gives a row its value of the ``partition`` column. Rows are
     shuffled into files of even size unless ``rebalance`` is off, which suits rows that were just grouped by the key.
+    That shuffle deals a partition's rows into so many ``clusters`` by their first sort column. ``version`` names
+    columns that rise with every change of a row, if there are any.
     """
 
     schema: StructType
@@ -27,6 +30,8 @@ class Layout:
     sort_by: tuple[str, ...]
     partition_type: DataType = DATE
     rebalance: bool = True
+    clusters: int = 64
+    version: tuple[str, ...] = ()
 
 
 ACTIVITY_TABLE = Layout(
@@ -37,12 +42,13 @@ ACTIVITY_TABLE = Layout(
     sort_by=("repository_name", "window_start"),
 )
 
-# For a busy live table: each batch then rewrites the current hour instead of the whole day so far.
+# For a table that a stream writes: each batch then rewrites the current hour instead of the whole day so far.
 ACTIVITY_TABLE_BY_HOUR = replace(
     ACTIVITY_TABLE,
     partition="window_hour",
     partition_by="concat(to_date(window_start), 'T', lpad(hour(window_start), 2, '0'))",
     partition_type=TEXT,
+    clusters=1,
 )
 
 
@@ -64,6 +70,12 @@ class Table(Protocol):
     def read(self, since: date | None = None) -> DataFrame:
         """The rows of all dates, or of those from ``since`` on. Raises if the table cannot be read."""
 
+    def versions(self) -> dict[str, str]:
+        """For each partition, a text that changes when its rows do."""
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions, with the partition column."""
+
     def upsert(self, rows: DataFrame) -> set[str]:
         """Insert ``rows``, whose keys are unique, or replace the stored rows that have their keys.
 

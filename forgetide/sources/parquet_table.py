@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,19 @@ from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Lay
 _DROPPED = "_DROPPED"
 _STAGING = "_staging"
 _PUBLISHED = "_PUBLISHED"
-_CLUSTERS_PER_PARTITION = 64
+_KEPT = "_kept"
+_CLOSED = "closed"
+
+
+class UnfinishedWrite(OSError):
+    """The table is being changed, or a change was interrupted. The next write or ``ensure`` completes it."""
 
 
 class ParquetTable:
     """A table that is changed by overwriting whole partitions, and only those that a change touches.
 
-    It takes one writer at a time, and a reader that overlaps a write may have to retry. With a ``catalog_name``
-    it is also kept registered as an external table, where SQL users find it.
+    It takes one writer at a time. A reader gets the whole table or an error, and may then retry. With a
+    ``catalog_name`` it is also kept registered as an external table, where SQL users find it.
     """
 
     def __init__(
@@ -52,30 +59,44 @@ class ParquetTable:
         """The values of the partition column, as text. No data is read."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table of {self._schema.simpleString()} at {self.address}")
+        if self._unfinished_writes():
+            raise UnfinishedWrite(f"a write to {self.address} has not finished")
         return self._partitions_in(self._folder) - self._partitions_in(self._folder, f"/{_DROPPED}")
 
+    def versions(self) -> dict[str, str]:
+        """For each partition, a digest of the names of its files, which no write uses twice."""
+        files = groupby(self._folder.find(f"{self._partition_name('*')}/part-*"), lambda path: path.partition("/")[0])
+        digests = {name: hashlib.sha256(str(list(paths)).encode()).hexdigest()[:16] for name, paths in files}
+        return {value: digests.get(self._partition_name(value), "") for value in self.partitions()}
+
+    def folder_of(self, partition: str) -> Location:
+        return self._folder / self._partition_name(partition)
+
     def read(self, since: date | str | None = None) -> DataFrame:
-        """The table's rows. ``since`` skips the partitions of earlier dates without listing their files."""
-        wanted = [value for value in self.partitions() if since is None or value >= str(since)]
-        return self.scan(wanted).select(*self.layout.schema.names)
+        """The table's rows. ``since`` skips the partitions of earlier dates."""
+        return self._snapshot(str(since or "")).select(*self.layout.schema.names)
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions with the partition column, on which filters prune."""
-        values = self.partitions() if partitions is None else partitions
-        if not values:
+        if partitions is None:
+            return self._snapshot()
+        if not partitions:
             return empty_frame(self.spark, self._schema)
-        folders = [self._partition_path(value) for value in sorted(values)]
+        folders = [self._partition_path(value) for value in sorted(partitions)]
         return self.spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*folders)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored keys. None may fall into a partition that was dropped."""
+        self._writer(self._with_partition(rows)).mode("append").parquet(self._folder.path)
+        self._update_catalog()
+
     def insert_missing(self, rows: DataFrame, since: date | str | None = None) -> None:
         """Append those of ``rows`` whose keys the table lacks. Only stored keys are read, and nothing is rewritten.
 
         ``since`` is a date before which none of the rows falls, if one is known.
         """
         key = list(self.layout.key)
-        missing = rows.join(self.read(since).select(key), key, "left_anti")
-        self._writer(self._with_partition(missing)).mode("append").parquet(self._folder.path)
-        self._update_catalog()
+        self.append(rows.join(self.read(since).select(key), key, "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into."""
@@ -83,11 +104,12 @@ class ParquetTable:
         self._publish(self._with_partition(rows))
         self._update_catalog()
 
-    def upsert(self, rows: DataFrame, retract: DataFrame | None = None) -> set[str]:
+    def upsert(self, rows: DataFrame, retract: DataFrame | None = None, reopen: bool = False) -> set[str]:
         """Insert ``rows``, whose keys are unique, or replace the rows with their keys. Returns the touched partitions.
 
         ``retract`` holds stored rows that the new ones supersede under another key or in another partition.
         ``rows`` is computed once, into a staging folder. Partitions that are new move into the table from there.
+        A row for a closed partition is refused before anything changes, unless the caller asks to ``reopen`` it.
         """
         stored = self._prepare_write()
         staging = Staging(self._folder / _STAGING)
@@ -97,6 +119,8 @@ class ParquetTable:
             if retract is not None and stored:
                 touched |= self._partitions_of(retract)
             new = touched - self._partitions_in(self._folder)
+            if not reopen:
+                self._refuse_closed(touched - new - stored)
             for name in map(self._partition_name, new):
                 (staging / name).move_to(self._folder / name)
             if touched - new:
@@ -109,41 +133,68 @@ class ParquetTable:
         self._update_catalog()
         return touched
 
-    def drop_partitions(self, values: Collection[str]) -> list[str]:
-        """Take partitions out of the table, and return the folders that may now be reclaimed.
+    def drop_partitions(self, values: Collection[str], close: bool = False) -> list[str]:
+        """Take partitions out of the table, and return their folders, in which the data may now be reclaimed.
 
-        As with any external table, the files stay. A ``_DROPPED`` file marks each folder for housekeeping.
+        As with any external table, the files stay. A ``_DROPPED`` file marks each folder for housekeeping. With
+        ``close``, the partitions take no more rows for as long as that file is there.
         """
         folders = [self._partition_path(value) for value in sorted(self.partitions() & set(values))]
         for folder in folders:
-            Location(self.spark, f"{folder}/{_DROPPED}").create_text()
+            Location(self.spark, f"{folder}/{_DROPPED}").create_text(_CLOSED if close else "")
         self._update_catalog()
         return folders
 
+    def _snapshot(self, since: str = "") -> DataFrame:
+        """Spark lists the files now. They belong together if no write was under way before or came in between."""
+        before = self.versions()
+        rows = self.scan([value for value in before if value >= since])
+        if self.versions() != before:
+            raise UnfinishedWrite(f"{self.address} changed while its files were listed")
+        return rows
+
+    def _refuse_closed(self, dropped: set[str]) -> None:
+        if closed := sorted(value for value in dropped if (self.folder_of(value) / _DROPPED).read_text() == _CLOSED):
+            raise ValueError(f"{self.address} has closed {closed}; only all of a partition's rows may bring it back")
+
     def _rewrite(self, partitions: set[str], staging: Staging, retract: DataFrame | None) -> None:
-        """Add the rows that ``partitions`` keep to the staged ones, and publish the result.
+        """Stage the rows that ``partitions`` keep beside the new ones, and publish both.
 
         Overwriting a partition is not atomic. But by then the staging folder holds all that belongs there, and
-        if the job dies halfway, the next write publishes it again.
+        if the job dies halfway, the next write finishes from it.
         """
         key = list(self.layout.key)
         replaced = self._read_staged(staging).select(key)
         if retract is not None:
             replaced = replaced.unionByName(retract.select(key))
-        kept = self.scan(partitions).join(replaced, key, "left_anti")
-        kept.write.mode("append").partitionBy(self.layout.partition).parquet(staging.path)
+        staged = self._partitions_in(staging)
+        # A partition that only loses rows has nothing to be overwritten with but those that it keeps.
+        for values, folder in ((partitions & staged, staging / _KEPT), (partitions - staged, staging)):
+            if values:
+                self._writer(self.scan(values).join(replaced, key, "left_anti")).mode("append").parquet(folder.path)
         staging.seal()
-        self._publish(self._read_staged(staging))
+        self._finish(staging)
         if emptied := partitions - self._partitions_in(staging):
             self.drop_partitions(emptied)
 
-    def _prepare_write(self) -> set[str]:
-        """Publish what an interrupted write had staged, and return the table's partitions."""
+    def _finish(self, staging: Location) -> None:
+        """Overwrite the partitions with the new rows, then move the kept rows in, which so are written only once."""
+        if not (staging / _PUBLISHED).exists():
+            self._publish(self._read_staged(staging))
+            (staging / _PUBLISHED).create_text()
+        kept = staging / _KEPT
+        for path in kept.find("*/part-*"):
+            (kept / path).move_to(self._folder / path)
+
+    def _unfinished_writes(self) -> list[Location]:
         area = self._folder / _STAGING
-        for name in area.children(f"*/{SEAL}"):
-            if not (area / name / _PUBLISHED).exists():
-                self._publish(self._read_staged(area / name))
-                (area / name / _PUBLISHED).create_text()
+        sealed = [area / name for name in area.children(f"*/{SEAL}")]
+        return [write for write in sealed if not (write / _PUBLISHED).exists() or write.find(f"{_KEPT}/*/part-*")]
+
+    def _prepare_write(self) -> set[str]:
+        """Finish what an interrupted write had staged, and return the table's partitions."""
+        for staging in self._unfinished_writes():
+            self._finish(staging)
         return self.partitions()
 
     def _publish(self, rows: DataFrame) -> None:
@@ -156,7 +207,7 @@ class ParquetTable:
         """
         partition, sort_by = self.layout.partition, self.layout.sort_by
         if self.layout.rebalance:
-            cluster = F.pmod(F.hash(sort_by[0]), F.lit(_CLUSTERS_PER_PARTITION))
+            cluster = F.pmod(F.hash(sort_by[0]), F.lit(self.layout.clusters))
             rows = rows.withColumn("_cluster", cluster).hint("rebalance", partition, "_cluster")
         return rows.select(*self._schema.names).sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
 

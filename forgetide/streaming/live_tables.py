@@ -17,15 +17,17 @@ from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.layout import Layout
 from forgetide.sources.message_log import MessageLog
 from forgetide.sources.parquet_table import ParquetTable
+from forgetide.sources.state_table import StateTable
 from forgetide.streaming.job import CONTINUOUSLY, Job, Trigger, start_updates
 
 REPOSITORY_STATE = Layout(
     record(repo_id=LONG, current_name=TEXT, last_type=TEXT, first_event=TIME, last_event=TIME, event_count=LONG),
     key=("repo_id",),
-    partition="bucket",
-    partition_by="pmod(xxhash64(repo_id), 16)",
-    partition_type=LONG,
+    partition="tier",
+    partition_by="tier",
+    partition_type=TEXT,
     sort_by=("repo_id",),
+    version=("last_event", "event_count"),
 )
 
 HOURLY_LEADERS = Layout(
@@ -46,7 +48,7 @@ WINDOW_AUDIENCE = Layout(
 
 
 def start_repository_state(
-    log: MessageLog, table: ParquetTable, checkpoint: str, trigger: Trigger = CONTINUOUSLY
+    log: MessageLog, table: StateTable, checkpoint: str, trigger: Trigger = CONTINUOUSLY
 ) -> Job:
     """Keep a ``REPOSITORY_STATE`` table: each repository's current name, last activity and event total.
 

@@ -10,6 +10,7 @@ from forgetide.plans import streams
 from forgetide.schemas import ACTIVITY_UPDATE, FORK, PUSH, WATCH
 from forgetide.sources.files import stream_parquet
 from forgetide.sources.parquet_table import ParquetTable
+from forgetide.sources.state_table import open_table
 from forgetide.streaming import bursts, conversions, live_tables, sessions
 from forgetide.streaming.job import BACKLOG
 from forgetide.streaming.reports import start_reports
@@ -22,7 +23,7 @@ def follow(spark, topic, checkpoint, tmp_path, crash):
     """Feed a job batch by batch. It crashes once after writing the last one, and replays it after a restart."""
 
     def feed(start, layout, *batches, writes_with="upsert", **settings):
-        table = ParquetTable(spark, str(tmp_path / "table"), layout)
+        table = open_table(spark, str(tmp_path / "table"), layout)
         with start(topic, table, checkpoint, **settings) as job:
             for batch in batches[:-1]:
                 topic.send(*batch)
