@@ -6,6 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from forgetide.config import DEFAULT_WINDOWS, WindowSpec
 from forgetide.jobs import activity as activity_jobs
 from forgetide.jobs import archive as archive_jobs
 from forgetide.jobs import summaries
-from forgetide.jobs.dashboard import refresh_dashboard
-from forgetide.operators.reports import TOP_REPOSITORIES, recent_activity
+from forgetide.jobs.dashboard import View, refresh_dashboard
+from forgetide.operators.reports import TOP_REPOSITORIES
 from forgetide.operators.views import register_views
 from forgetide.plans.catalog import QUERIES, describe_queries
 from forgetide.schemas import ACTIVITY, ACTIVITY_UPDATE, ARCHIVED_EVENT, RAW_EVENT
@@ -53,9 +54,11 @@ _OPTIONS = {
     "--events": dict(required=True, help="folder in which parsed, nested events land as Parquet"),
     "--log": dict(required=True, help="the message log: a folder, or kafka://host:port/topic"),
     "--log-option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark source option"),
-    "--start": dict(choices=START_POSITIONS, default="earliest", help="where a new checkpoint begins in the log"),
+    "--start": dict(choices=START_POSITIONS, help="where a new checkpoint begins in the log (%(default)s)"),
     "--table": dict(required=True, help="the activity table: a folder, or a JDBC URL"),
     "--partition-by": dict(choices=list(_PARTITIONINGS), help="for a new folder: hour in streaming jobs, else day"),
+    "--catalog-name": dict(help="keep a table in a folder registered under this name, for readers that use SQL"),
+    "--whole-dates": dict(action="store_true", help="the archive has all events of its dates, even of rolled-up ones"),
     "--hourly-table": dict(required=True, help="folder of the table of hourly totals"),
     "--detailed-days": dict(type=int, default=activity_jobs.DETAILED_DAYS, help="dates kept before the latest one"),
     "--archive": dict(required=True, help="Parquet archive of flat events"),
@@ -75,6 +78,8 @@ _OPTIONS = {
     "--types": dict(nargs="*", help="event types to show; without it, all"),
     "--search": dict(default="", help="regular expression for repository names, ignoring case"),
     "--lookback": dict(help="show only the windows that started this recently, such as '1 hour'"),
+    "--now": dict(type=datetime.fromisoformat, help="the UTC time from which to look back; without it, the clock"),
+    "--panels-only": dict(action="store_true", help="leave out the filter options and the listing of the shown rows"),
     "--top": dict(type=int, default=TOP_REPOSITORIES, help="length of the ranking (%(default)s)"),
     "kind": dict(choices=list(_LIVE_TABLES)),
     "statement": dict(help="SQL over the view repository_activity"),
@@ -83,9 +88,11 @@ _OPTIONS = {
 
 _PAGES = ("--pages", "--page-format")
 _LOG = ("--log", "--log-option")
-_TABLE = ("--table", "--partition-by")
+_TABLE = ("--table", "--partition-by", "--catalog-name")
+_VIEW = ("--output", "--types", "--search", "--lookback", "--now", "--top", "--panels-only")
 _WINDOWS = ("--window", "--slide")
 _STREAM = ("--checkpoint", "--interval", "--once")
+_COUNTING = (*_LOG, "--start", *_TABLE, *_STREAM, *_WINDOWS, "--watermark", "--quarantine")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +125,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
         spec=args.spec,
         trigger=_trigger(args, POLL_INTERVAL),
         horizon=args.horizon,
+        view=_view(args),
+        start=args.start,
     ).wait()
 
 
@@ -125,25 +134,25 @@ def reports(spark: SparkSession, args: Namespace) -> None:
     """Upsert a stream of running counts and refresh the dashboard after each batch."""
     updates, table = stream_parquet(spark, args.updates, ACTIVITY_UPDATE), _table(spark, args)
     trigger = _trigger(args, REFRESH_INTERVAL)
-    start_reports(updates, table, args.output, args.checkpoint, trigger, args.types, args.search, args.horizon).wait()
+    start_reports(updates, table, args.output, args.checkpoint, trigger, _view(args), args.horizon).wait()
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the smaller tables that follow the message log, under its standard settings."""
     start, layout = _LIVE_TABLES[args.kind]
-    start(_log(spark, args), open_table(spark, args.output, layout), args.checkpoint, trigger=_trigger(args)).wait()
+    table = open_table(spark, args.output, layout)
+    start(_log(spark, args), table, args.checkpoint, trigger=_trigger(args), start=args.start).wait()
 
 
 def close(spark: SparkSession, args: Namespace) -> None:
     """Append each window's final counts once the watermark has closed it."""
-    activity.start_closed_windows(_log(spark, args), args.output, args.checkpoint, args.spec, _trigger(args)).wait()
+    log = _log(spark, args)
+    activity.start_closed_windows(log, args.output, args.checkpoint, args.spec, _trigger(args), args.start).wait()
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's four panels from one snapshot of the activity table."""
-    rows = _activity(spark, args)
-    shown = recent_activity(rows, args.lookback) if args.lookback else rows
-    refresh_dashboard(shown, args.output, args.types, args.search, args.top)
+    """Write the dashboard from one snapshot of the activity table."""
+    refresh_dashboard(_table(spark, args).scan(), args.output, _view(args))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -159,12 +168,14 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recount the archive into the activity table, which repairs lost and late counts."""
-    activity_jobs.backfill_activity(_archive(spark, args), _table(spark, args), args.quarantine, args.spec)
+    events, table = _archive(spark, args), _table(spark, args)
+    activity_jobs.backfill_activity(events, table, args.quarantine, args.spec, args.whole_dates)
 
 
 def retain(spark: SparkSession, args: Namespace) -> None:
     """Replace the old windows of a table in a folder with hourly totals, and print the folders that are now free."""
-    table, hourly = open_activity_table(spark, args.table), ParquetTable(spark, args.hourly_table)
+    table = open_activity_table(spark, args.table, catalog_name=args.catalog_name)
+    hourly = ParquetTable(spark, args.hourly_table)
     for folder in activity_jobs.roll_up_old_windows(table, hourly, args.detailed_days, args.spec):
         print(folder)
 
@@ -195,7 +206,7 @@ def split(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the activity table."""
-    register_views(_activity(spark, args))
+    register_views(_table(spark, args).scan())
     _deliver(spark.sql(args.statement), args)
 
 
@@ -207,16 +218,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     ingest: (*_PAGES, *_LOG, *_STREAM, "--horizon"),
     publish: ("--events", *_LOG, *_STREAM, "--horizon"),
-    count: (*_LOG, *_TABLE, *_STREAM, *_WINDOWS, "--watermark", "--quarantine", "--start"),
-    run: (*_PAGES, *_LOG, *_TABLE, *_STREAM, *_WINDOWS, "--watermark", "--quarantine", "--output", "--horizon"),
-    reports: ("--updates", *_TABLE, *_STREAM, "--output", "--types", "--search", "--horizon"),
-    live: ("kind", *_LOG, *_STREAM, "--output"),
-    close: (*_LOG, *_STREAM, *_WINDOWS, "--watermark", "--output"),
-    dashboard: ("--table", "--output", "--types", "--search", "--lookback", "--top"),
+    count: _COUNTING,
+    run: (*_PAGES, *_COUNTING, *_VIEW, "--horizon"),
+    reports: ("--updates", *_TABLE, *_STREAM, *_VIEW, "--horizon"),
+    live: ("kind", *_LOG, "--start", *_STREAM, "--output"),
+    close: (*_LOG, "--start", *_STREAM, *_WINDOWS, "--watermark", "--output"),
+    dashboard: ("--table", *_VIEW),
     load: ("--rows", *_TABLE),
     upsert: ("--updates", *_TABLE, "--quarantine"),
-    backfill: ("--archive", *_TABLE, *_WINDOWS, "--quarantine"),
-    retain: ("--table", *_WINDOWS, "--hourly-table", "--detailed-days"),
+    backfill: ("--archive", *_TABLE, *_WINDOWS, "--quarantine", "--whole-dates"),
+    retain: ("--table", "--catalog-name", *_WINDOWS, "--hourly-table", "--detailed-days"),
     summarize: ("--archive", "--output"),
     replay: ("--archive", *_LOG),
     merge: ("--archive", *_LOG, "--output"),
@@ -238,7 +249,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
             epilog=describe_queries() if command is query else None,
             formatter_class=RawDescriptionHelpFormatter,
         )
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, start="latest" if command is run else "earliest")
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
@@ -264,15 +275,13 @@ def _log(spark: SparkSession, args: Namespace) -> MessageLog:
 def _table(spark: SparkSession, args: Namespace) -> Table:
     if not args.table.startswith("jdbc:"):
         partitioning = getattr(args, "partition_by", None) or ("hour" if "checkpoint" in args else "day")
-        return open_activity_table(spark, args.table, _PARTITIONINGS[partitioning])
+        return open_activity_table(spark, args.table, _PARTITIONINGS[partitioning], getattr(args, "catalog_name", None))
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
     return DatabaseTable(spark, args.table, properties=credentials)
 
 
-def _activity(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The table's rows, with the partition column if there is one, so that filters on time can skip partitions."""
-    table = _table(spark, args)
-    return table.scan() if isinstance(table, ParquetTable) else table.read()
+def _view(args: Namespace) -> View:
+    return View(args.types, args.search, args.lookback, args.now, args.top, whole_page=not args.panels_only)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,126 +1,156 @@
-"""The dashboard's result tables: one small Parquet table per panel, which any front end can draw."""
+"""Refreshing the dashboard, once or after every batch of a stream."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetide.operators import reports
-from forgetide.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
-from forgetide.session import cached, work_folder
-from forgetide.sources.files import Location
-from forgetide.sources.layout import Layout, Table, partition_date
+from forgetide.schemas import ACTIVITY, LONG, TEXT, TIME, record
+from forgetide.session import cached, materialize
+from forgetide.sources.layout import Layout, Table
+from forgetide.sources.panels import read_panels, write_panels
 from forgetide.sources.parquet_table import ParquetTable
 
 logger = logging.getLogger(__name__)
 
-PANELS = {
-    "kpi": record(total_events=LONG, total_repositories=LONG, latest_update=TIME),
-    "top": record(position=INT, repository_name=TEXT, event_count=LONG),
-    "types": record(event_type=TEXT, event_count=LONG, share=DOUBLE),
-    "timeline": record(window_end=TIME, event_type=TEXT, event_count=LONG),
-}
-
-_DAILY_TOTALS = Layout(
-    record(window_date=DATE, repository_name=TEXT, window_end=TIME, event_type=TEXT, event_count=LONG),
-    key=("window_date", *reports.PANEL_KEYS),
-    partition="window_date",
-    partition_by="window_date",
+_PARTITION_TOTALS = Layout(
+    record(part=TEXT, version=TEXT, repository_name=TEXT, window_end=TIME, event_type=TEXT, event_count=LONG),
+    key=("part", *reports.PANEL_KEYS),
+    partition="part",
+    partition_by="part",
+    partition_type=TEXT,
     sort_by=reports.PANEL_KEYS,
+    clusters=1,
 )
 
-_STACKED_NAMES = {
-    "total_events": "event_count",
-    "total_repositories": "repositories",
-    "latest_update": "window_end",
-    "repository_name": "item",
-    "event_type": "item",
-}
-
-
-def refresh_dashboard(
-    activity: DataFrame,
-    output: str,
-    types: Sequence[str] | None = None,
-    search: str = "",
-    k: int = reports.TOP_REPOSITORIES,
-) -> bool:
-    """Replace the panels under ``output`` from a single read of ``activity``, so that they agree with each other.
+_KPI_NAMES = {"total_events": "event_count", "total_repositories": "repositories", "latest_update": "window_end"}
+
+
+@dataclass(frozen=True)
+class View:
+    """What a viewer has chosen. ``lookback`` counts back from ``now``, which defaults to the clock.
+
+    A view has four panels. The ``whole_page`` also has the options of both filters, and a listing of the shown rows.
+    """
+
+    types: Sequence[str] | None = None
+    search: str = ""
+    lookback: str | None = None
+    now: datetime | None = None
+    top: int = reports.TOP_REPOSITORIES
+    whole_page: bool = False
+
+    def shown(self, activity: DataFrame) -> DataFrame:
+        found = reports.search_repositories(reports.filter_event_types(activity, self.types), self.search)
+        return reports.recent_activity(found, self.lookback, self.now) if self.lookback else found
+
+
+def refresh_dashboard(activity: DataFrame, output: str, view: View = View()) -> bool:
+    """Replace the panels under ``output`` with ones that agree with each other.
 
     Returns False, and leaves all panels empty, if there is no data yet.
     """
-    return _write_panels(reports.panel_totals(_shown(activity, types, search)), activity, output, k)
+    return _write_page(activity, output, view, options=activity)
 
 
 class LiveDashboard:
     """Refreshes the panels after every batch of a stream without reading the whole table each time.
 
-    The first refresh stores the panels' totals date by date. Later ones recount only the dates that changed.
+    The totals of each partition of the table are kept in the folder ``memory``, with the version that they were counted
+    from. A refresh recounts just the partitions that have another version by now, whichever job changed them, and that
+    holds after a restart too. Totals that have stopped changing are folded into one. Under a look-back, the shown rows
+    come from its few partitions instead.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        output: str,
-        types: Sequence[str] | None = None,
-        search: str = "",
-        k: int = reports.TOP_REPOSITORIES,
-    ) -> None:
-        self._table, self._output, self._types, self._search, self._k = table, output, types, search, k
-        self._totals = ParquetTable(table.spark, work_folder(table.spark, "panel-totals"), _DAILY_TOTALS)
-        self._has_all_dates = False
-
-    def refresh(self, touched: Collection[str]) -> None:
-        """Follow an upsert that ``touched`` these partitions of the table."""
-        if self._has_all_dates and not touched:
-            return
-        activity = self._table.read(since=partition_date(min(touched)) if self._has_all_dates else None)
-        shown = _shown(activity, self._types, self._search).withColumn("window_date", F.to_date("window_start"))
+    # How many unchanged partitions may gather before they are folded.
+    _LOOSE_PARTITIONS = 4
+
+    def __init__(self, table: Table, output: str, memory: str, view: View = View()) -> None:
+        self._table, self._output, self._view = table, output, view
+        self._totals = ParquetTable(table.spark, memory, _PARTITION_TOTALS)
         self._totals.ensure()
-        self._totals.replace_partitions(reports.panel_totals(shown, "window_date"))
-        self._has_all_dates = True
-        _write_panels(reports.merge_totals(self._totals.read()), activity, self._output, self._k)
+        self._counted = dict(self._totals.read().select("part", "version").distinct().collect())
+        self._folded: dict[str, str] = {}
+        self._fold = self._stored_totals([])
+
+    def refresh(self, touched: Collection[str] = ()) -> None:
+        """Follow an upsert that ``touched`` these partitions of the table, and all other changes to it."""
+        view, filters = self._view, json.dumps([self._view.types, self._view.search])
+        versions = {part: f"{version} {filters}" for part, version in self._table.versions().items()}
+        changed = {part: v for part, v in versions.items() if part in touched or self._counted.get(part) != v}
+        with cached(self._recount(changed)) as recounted:
+            if changed:
+                self._totals.replace_partitions(recounted)
+            self._counted = versions
+            unchanged = self._totals_of({part: v for part, v in versions.items() if part not in changed})
+            with cached(reports.merge_totals(unchanged.unionByName(recounted.drop("part", "version")))) as totals:
+                activity = self._table.scan(versions if view.lookback or view.whole_page else ())
+                shown = None if view.lookback else totals.where(F.col("event_count").isNotNull())
+                _write_page(activity, self._output, view, options=totals, totals=shown)
+
+    def _recount(self, versions: Mapping[str, str]) -> DataFrame:
+        """Keys that the filters hide get a null total, so that they still appear among the options."""
+        part = F.col(self._table.layout.partition).cast("string")
+        count = F.when(reports.is_chosen(self._table.spark, self._view.types, self._view.search), F.col("event_count"))
+        rows = self._table.scan(versions).withColumns({"part": part, "event_count": count})
+        version = F.from_json(F.lit(json.dumps(versions)), "map<string, string>")[F.col("part")]
+        return reports.panel_totals(rows, "part").withColumn("version", version)
+
+    def _totals_of(self, unchanged: dict[str, str]) -> DataFrame:
+        is_valid = self._folded.items() <= unchanged.items()
+        if not is_valid or len(unchanged) - len(self._folded) > self._LOOSE_PARTITIONS:
+            self._fold, self._folded = materialize(reports.merge_totals(self._stored_totals(unchanged))), unchanged
+        return self._fold.unionByName(self._stored_totals(unchanged.keys() - self._folded.keys()))
+
+    def _stored_totals(self, parts: Collection[str]) -> DataFrame:
+        return self._totals.scan(parts).drop("part", "version")
 
 
 def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:
-    return spark.read.schema(PANELS[name]).parquet(f"{output}/{name}")
+    return read_panels(spark, output)[name]
 
 
-def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
-    """All panels stacked in one frame. A column that a ``panel`` does not have is null."""
+def read_page(spark: SparkSession, output: str) -> DataFrame:
+    """All panels of one refresh stacked in one frame. A column that a ``panel`` does not have is null."""
     panels = [
-        read_panel(spark, output, name).withColumnsRenamed(_STACKED_NAMES).withColumn("panel", F.lit(name))
-        for name in PANELS
+        panel.withColumnsRenamed(_KPI_NAMES).withColumn("panel", F.lit(name))
+        for name, panel in read_panels(spark, output).items()
     ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), panels)
-    return stacked.fillna("all", ["item"]).select(
-        "panel", "item", "window_end", "event_count", "repositories", "position", "share"
-    )
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), panels)
 
 
-def _shown(activity: DataFrame, types: Sequence[str] | None, search: str) -> DataFrame:
-    return reports.search_repositories(reports.filter_event_types(activity, types), search)
+def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
+    """:func:`read_page` with one ``item`` for what a row is about: a repository, a type or ``all``."""
+    item = F.coalesce("repository_name", "event_type", F.lit("all")).alias("item")
+    page = read_page(spark, output)
+    return page.select("panel", item, "window_end", "event_count", "repositories", "position", "share")
 
 
-def _write_panels(totals: DataFrame, activity: DataFrame, output: str, k: int) -> bool:
-    Location(totals.sparkSession, output).claim("dashboard panels")
-    with cached(totals):
-        has_data = totals.count() > 0 or reports.has_activity(activity)
+def _write_page(
+    activity: DataFrame, output: str, view: View, options: DataFrame, totals: DataFrame | None = None
+) -> bool:
+    """``options`` has every name and type of the table. ``totals`` are those of the shown rows, if they are known."""
+    with ExitStack() as held:
+        shown = view.shown(activity).select(*ACTIVITY.names)
+        if view.whole_page:
+            shown = held.enter_context(cached(shown))
+        if totals is None:
+            totals = held.enter_context(cached(reports.panel_totals(shown)))
+        panels = reports.panels(totals, view.top)
+        if view.whole_page:
+            panels |= reports.page_lists(options, shown)
+        has_data = totals.count() > 0 or reports.has_activity(options)
         if not has_data:
             logger.warning("no data yet: the activity table is empty")
-
-        def write(name: str, panel: DataFrame) -> None:
-            (panel if has_data else panel.limit(0)).write.mode("overwrite").parquet(f"{output}/{name}")
-
-        in_same_job_group = inheritable_thread_target(totals.sparkSession)
-        with ThreadPoolExecutor(len(PANELS)) as pool:
-            writes = [pool.submit(in_same_job_group(write), *named) for named in reports.panels(totals, k).items()]
-        for finished in writes:
-            finished.result()
+            panels = {name: panel.limit(0) for name, panel in panels.items()}
+        write_panels(activity.sparkSession, output, panels)
     return has_data

@@ -51,6 +51,12 @@ def search_repositories(activity: DataFrame, pattern: str | None, literal: bool
     return activity.where(Search(pattern, literal).condition(activity.sparkSession)) if pattern else activity
 
 
+def is_chosen(spark: SparkSession, types: Sequence[str] | None, pattern: str | None) -> Column:
+    """Both filters as one condition."""
+    of_type = F.lit(True) if types is None else F.col("event_type").isin(*types)
+    return of_type & Search(pattern).condition(spark) if pattern else of_type
+
+
 def search_totals(activity: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """The total of each repository under each search that finds it, numbered from 1. A name is tested once."""
     found_by = [F.when(search.condition(activity.sparkSession), number) for number, search in enumerate(searches, 1)]
@@ -152,7 +158,7 @@ def ordered_timeline(activity: DataFrame) -> DataFrame:
 def latest_first(activity: DataFrame) -> DataFrame:
     """The rows as the dashboard lists them: newest window first, with a ``position`` and a ``count_label``."""
     order = [newest_first("window_start"), "repository_name", "event_type", "window_end"]
-    return with_position(activity, order).select(
+    return with_position(materialize(activity), order).select(
         "position", *ACTIVITY.names, count_label("event_count").alias("count_label")
     )
 
@@ -189,6 +195,15 @@ def panels(totals: DataFrame, k: int = TOP_REPOSITORIES) -> dict[str, DataFrame]
     }
 
 
+def page_lists(options: DataFrame, shown: DataFrame) -> dict[str, DataFrame]:
+    """The rest of the page by name: the sorted types and names in ``options``, and the ``shown`` rows, newest first."""
+    return {
+        "type_options": event_types(options).dropna().orderBy("event_type"),
+        "repository_options": repositories(options).dropna().orderBy("repository_name"),
+        "listing": shown.orderBy(F.desc("window_start"), "repository_name", "event_type", "window_end"),
+    }
+
+
 def _total() -> Column:
     return F.sum("event_count").alias("event_count")
 

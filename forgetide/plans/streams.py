@@ -59,6 +59,7 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=f"{folder}/quarantine",
         checkpoint=f"{folder}/checkpoint",
         trigger=BACKLOG,
+        start="earliest",
     ).wait()
     return table.read()
 

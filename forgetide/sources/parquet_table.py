@@ -246,7 +246,10 @@ class ParquetTable:
         return {name.partition("=")[2] for name in folder.children(f"{self.layout.partition}=*{holding}")}
 
 
-def open_activity_table(spark: SparkSession, path: str, new_layout: Layout = ACTIVITY_TABLE) -> ParquetTable:
+def open_activity_table(
+    spark: SparkSession, path: str, new_layout: Layout = ACTIVITY_TABLE_BY_HOUR, catalog_name: str | None = None
+) -> ParquetTable:
     """The activity table in a folder, however it is partitioned. If there is none yet, it will have ``new_layout``."""
-    candidates = (ParquetTable(spark, path, layout) for layout in (ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR))
-    return next((table for table in candidates if table.exists()), ParquetTable(spark, path, new_layout))
+    known = (ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR)
+    layout = next((layout for layout in known if ParquetTable(spark, path, layout).exists()), new_layout)
+    return ParquetTable(spark, path, layout, catalog_name)

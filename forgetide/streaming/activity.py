@@ -68,6 +68,7 @@ def start_update_log(
     checkpoint: str,
     spec: WindowSpec = DEFAULT_WINDOWS,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
     after_batch: AfterBatch | None = None,
 ) -> Job:
     """Log each batch's changed keys with their running totals, in a table with the ``UPDATE_LOG`` layout.
@@ -84,14 +85,20 @@ def start_update_log(
         if after_batch is not None:
             after_batch({entry})
 
-    counts = running_activity(valid_events(log.stream(progress)), spec, F.max("appended_at").alias("last_appended_at"))
+    events = valid_events(log.stream(progress, start))
+    counts = running_activity(events, spec, F.max("appended_at").alias("last_appended_at"))
     return start_updates("update_log", counts, append, progress, trigger)
 
 
 def start_closed_windows(
-    log: MessageLog, output: str, checkpoint: str, spec: WindowSpec = DEFAULT_WINDOWS, trigger: Trigger = CONTINUOUSLY
+    log: MessageLog,
+    output: str,
+    checkpoint: str,
+    spec: WindowSpec = DEFAULT_WINDOWS,
+    trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Append each window's final counts to ``output`` when the watermark closes it. Nothing is ever rewritten."""
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=output, windows=spec.shape)
-    counts = running_activity(valid_events(log.stream(progress)), spec)
+    counts = running_activity(valid_events(log.stream(progress, start)), spec)
     return start_appends("closed_windows", counts, output, progress, trigger)

@@ -37,6 +37,7 @@ def start_burst_alerts(
     threshold: int = BUSY_WINDOW_EVENTS,
     spec: WindowSpec = DEFAULT_WINDOWS,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Keep a ``BURST_ALERTS`` table: one row per unbroken run of windows with at least ``threshold`` events.
 
@@ -47,7 +48,7 @@ def start_burst_alerts(
     )
     alerts.ensure()
     busy_windows = split_window(
-        with_lateness(valid_events(log.stream(progress)), spec)
+        with_lateness(valid_events(log.stream(progress, start)), spec)
         .groupBy(spec.column("created_time"), F.col("repo_name").alias("repository_name"))
         .agg(F.count("*").alias("peak_count"))
         .where(F.col("peak_count") >= threshold)

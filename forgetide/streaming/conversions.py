@@ -35,6 +35,7 @@ def start_watch_to_fork(
     within: str = "1 hour",
     watermark: str = DEFAULT_WINDOWS.watermark,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Keep a ``CONVERSIONS`` table: each watch with the actor's forks of that repository at most ``within`` later.
 
@@ -50,7 +51,7 @@ def start_watch_to_fork(
     matches.ensure()
 
     events = (
-        valid_events(log.stream(progress).where(may_mention("value", WATCH, FORK)), "actor_login")
+        valid_events(log.stream(progress, start).where(may_mention("value", WATCH, FORK)), "actor_login")
         .where(F.col("type").isin(WATCH, FORK) & has_text("actor_login"))
         .withColumn("second", epoch_seconds("created_time"))
     )

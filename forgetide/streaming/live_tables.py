@@ -48,7 +48,7 @@ WINDOW_AUDIENCE = Layout(
 
 
 def start_repository_state(
-    log: MessageLog, table: StateTable, checkpoint: str, trigger: Trigger = CONTINUOUSLY
+    log: MessageLog, table: StateTable, checkpoint: str, trigger: Trigger = CONTINUOUSLY, start: str = "earliest"
 ) -> Job:
     """Keep a ``REPOSITORY_STATE`` table: each repository's current name, last activity and event total.
 
@@ -57,7 +57,7 @@ def start_repository_state(
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=table.address)
     table.ensure()
     state = (
-        valid_events(log.stream(progress), "repo_id")
+        valid_events(log.stream(progress, start), "repo_id")
         .where(F.col("repo_id").isNotNull())
         .groupBy("repo_id")
         .agg(
@@ -83,6 +83,7 @@ def start_hourly_leaders(
     k: int = TOP_REPOSITORIES,
     watermark: str = DEFAULT_WINDOWS.watermark,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Keep a ``HOURLY_LEADERS`` table: the ``k`` most active repositories of every hour.
 
@@ -93,7 +94,7 @@ def start_hourly_leaders(
     table.ensure()
     hours = WindowSpec("1 hour", "1 hour", watermark)
     counts = split_window(
-        with_lateness(valid_events(log.stream(progress)), hours)
+        with_lateness(valid_events(log.stream(progress, start)), hours)
         .groupBy(hours.column("created_time"), F.col("repo_name").alias("repository_name"))
         .agg(F.count("*").alias("event_count"))
     ).select(F.col("window_start").alias("hour_start"), "repository_name", "event_count")
@@ -122,6 +123,7 @@ def start_window_audience(
     checkpoint: str,
     spec: WindowSpec = DEFAULT_WINDOWS,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Keep a ``WINDOW_AUDIENCE`` table: each window's events, and its distinct actors and repositories.
 
@@ -130,7 +132,7 @@ def start_window_audience(
     progress = Checkpoint(log.spark, checkpoint, log=log.address, output=table.address, windows=spec.shape)
     table.ensure()
     audience = split_window(
-        with_lateness(valid_events(log.stream(progress), "actor_login"), spec)
+        with_lateness(valid_events(log.stream(progress, start), "actor_login"), spec)
         .groupBy(spec.column("created_time"))
         .agg(
             F.count("*").alias("event_count"),

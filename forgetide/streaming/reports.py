@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from forgetide.config import duration_seconds
 from forgetide.functions.time import from_stream_time, to_stream_time
-from forgetide.jobs.dashboard import LiveDashboard
+from forgetide.jobs.dashboard import LiveDashboard, View
 from forgetide.operators.updates import latest_counts
 from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.layout import Table
@@ -23,8 +21,7 @@ def start_reports(
     output: str,
     checkpoint: str,
     trigger: Trigger = every(REFRESH_INTERVAL),
-    types: Sequence[str] | None = None,
-    search: str = "",
+    view: View = View(),
     horizon: str | None = None,
 ) -> Job:
     """Upsert a stream of activity updates into ``table``, and rewrite the panels under ``output`` after each batch.
@@ -41,5 +38,5 @@ def start_reports(
         counts = latest_counts(timed.withWatermark("window_end", f"{duration_seconds(horizon)} seconds"))
         counts = counts.withColumn("window_end", from_stream_time("window_end"))
 
-    dashboard = LiveDashboard(table, output, types, search)
+    dashboard = LiveDashboard(table, output, f"{checkpoint}/panel_totals", view)
     return start_updates("reports", counts, lambda rows, _: dashboard.refresh(table.upsert(rows)), progress, trigger)

@@ -69,6 +69,7 @@ def start_actor_sessions(
     gap: str = SESSION_GAP,
     watermark: str = DEFAULT_WINDOWS.watermark,
     trigger: Trigger = CONTINUOUSLY,
+    start: str = "earliest",
 ) -> Job:
     """Keep an ``ACTOR_SESSIONS`` table, open sessions included. A pause of more than ``gap`` ends a session."""
     slots = WindowSpec(gap, gap, watermark)
@@ -77,7 +78,7 @@ def start_actor_sessions(
     open_visits = ParquetTable(log.spark, f"{checkpoint}/open_visits", OPEN_VISITS)
     open_visits.ensure()
     sessions.ensure()
-    events = valid_events(log.stream(progress), "actor_login").where(has_text("actor_login"))
+    events = valid_events(log.stream(progress, start), "actor_login").where(has_text("actor_login"))
     running_visits = split_window(
         with_lateness(events.withColumn("event_time", F.col("created_time")), slots)
         .groupBy(slots.column("created_time"), "actor_login", "repo_name")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
-from forgetide.jobs.dashboard import LiveDashboard
+from forgetide.jobs.dashboard import LiveDashboard, View
+from forgetide.sources.checkpoint import Checkpoint
 from forgetide.sources.layout import Table
 from forgetide.sources.message_log import MessageLog
 from forgetide.streaming.activity import start_activity
@@ -23,23 +24,25 @@ def start_system(
     spec: WindowSpec = DEFAULT_WINDOWS,
     trigger: Trigger = every(POLL_INTERVAL),
     horizon: str | None = None,
+    view: View = View(),
+    start: str = "latest",
 ) -> Job:
-    """Start ingest and counting, and refresh the panels under ``reports`` after every counted batch.
+    """Start ingest and counting, and refresh the ``view`` under ``reports`` after every counted batch.
 
-    The two share nothing but the log, and each resumes from its own folder under ``checkpoint``. On a backlog,
+    The two share nothing but the log, and each resumes from its own folder under ``checkpoint``. With ``start`` at
+    ``latest``, the first start skips what the log holds at that moment, and no later one skips anything. On a backlog,
     counting starts when ingest has finished, since it would otherwise stop at what the log held at that moment.
     """
+    log.ensure()
+    dashboard = LiveDashboard(table, reports, f"{checkpoint}/panel_totals", view)
+
+    def start_counting(when: Trigger) -> Job:
+        return start_activity(log, table, f"{checkpoint}/counting", spec, when, quarantine, start, dashboard.refresh)
+
+    if start == "latest":
+        # The end of the log must be on record before ingest moves it.
+        Checkpoint(log.spark, checkpoint).remember("has_position", lambda: bool(start_counting(BACKLOG).wait()))
     ingest = start_ingest(polls, log, f"{checkpoint}/ingest", trigger, horizon)
     if trigger == BACKLOG:
         ingest.wait()
-    return ingest.along_with(
-        lambda: start_activity(
-            log,
-            table,
-            f"{checkpoint}/counting",
-            spec,
-            trigger,
-            quarantine,
-            after_batch=LiveDashboard(table, reports).refresh,
-        )
-    )
+    return ingest.along_with(lambda: start_counting(trigger))

@@ -5,7 +5,7 @@ import pytest
 from forgetide.jobs import activity as jobs
 from forgetide.jobs import archive as archive_jobs
 from forgetide.jobs import summaries
-from forgetide.jobs.dashboard import LiveDashboard, read_dashboard, read_panel, refresh_dashboard
+from forgetide.jobs.dashboard import LiveDashboard, View, read_dashboard, read_panel, refresh_dashboard
 from forgetide.operators.sketches import total_reach
 from forgetide.schemas import ACTIVITY_UPDATE, PUSH, WATCH
 from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR
@@ -62,14 +62,14 @@ def test_old_windows_become_hourly_totals_that_count_each_event_once(spark, tmp_
 
 def test_a_refresh_replaces_every_panel(spark, tmp_path):
     rows, output = activity(spark, [window("12:00", 3), window("12:01", 1, "beta/ui", WATCH)]), str(tmp_path)
-    assert refresh_dashboard(rows, output, types=[PUSH, WATCH], search="API")
+    assert refresh_dashboard(rows, output, View(types=[PUSH, WATCH], search="API"))
     assert rows_of(read_dashboard(spark, output)) == [
         ("kpi", "all", at("12:05"), 3, 1, None, None),
         ("timeline", PUSH, at("12:05"), 3, None, None, None),
         ("top", "acme/api", None, 3, None, 1, None),
         ("types", PUSH, None, 3, None, None, 1.0),
     ]
-    assert refresh_dashboard(rows, output, search="nothing")
+    assert refresh_dashboard(rows, output, View(search="nothing"))
     assert rows_of(read_dashboard(spark, output)) == [("kpi", "all", None, 0, 0, None, None)]
 
 
@@ -87,7 +87,7 @@ def test_panels_are_not_written_over_other_data(spark, tmp_path):
 def test_a_live_dashboard_does_not_read_unchanged_dates_again(spark, table, tmp_path):
     output = str(tmp_path / "panels")
     jobs.load_activity(activity(spark, [window("12:00", 5)]), table)
-    dashboard = LiveDashboard(table, output)
+    dashboard = LiveDashboard(table, output, str(tmp_path / "totals"))
     dashboard.refresh(table.upsert(activity(spark, [window("12:00", 9, day="2024-01-02")])))
     for path in (tmp_path / "table" / "window_date=2024-01-01").glob("*.parquet"):
         path.write_text("spoiled for the test, so that reading it would fail")
