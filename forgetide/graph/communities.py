@@ -8,6 +8,8 @@ repository from pulling the whole ecosystem together.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,28 +18,22 @@ from forgetide.operators.skew import HotKeys, salted_join
 from forgetide.session import Store, materialize, scratch_tables
 
 
-def repository_communities(links: DataFrame, sweeps: int = 3) -> DataFrame:
+def repository_communities(links: DataFrame) -> DataFrame:
     """Each linked repository with its community.
 
     ``community_id`` is the community's smallest repository id and ``repositories`` its size. ``actors`` counts
     the repository's own actors and ``inside_actors`` those of them who belong to the same community.
 
-    Communities start out small. Each sweep merges neighbouring ones where that raises the modularity, then
-    lets every actor, and then every repository, move to the community that suits it best.
+    Communities start out small. Each sweep contracts them into a graph of their own and merges neighbours there,
+    then lets every actor, and then every repository, move to the community that suits it best. Sweeps go on until one
+    no longer raises the modularity.
     """
     with scratch_tables(links.sparkSession) as store:
-        links = store(links)
-        graph = _Graph(links, store)
-        any_repository = F.max_by(REPO, F.xxhash64(REPO)).alias("community")
-        actors = store(links.groupBy(ACTOR).agg(F.count("*").alias("links"), any_repository))
-        votes = store(graph.votes(actors, ACTOR, REPO))
-        repositories = graph.move(degrees(links, REPO, "links"), REPO, votes)
-        for _ in range(sweeps):
-            repositories = graph.merge(repositories, votes)
-            actors = graph.move(actors, ACTOR, graph.votes(repositories, REPO, ACTOR))
-            votes = store(graph.votes(actors, ACTOR, REPO))
-            repositories = graph.move(repositories, REPO, votes)
-        repositories = materialize(repositories)
+        graph = _Graph(store(links), store)
+        best = graph.start()
+        while (swept := graph.sweep(best)).modularity > best.modularity:
+            best = swept
+        repositories = materialize(best.repositories)
 
     sizes = repositories.groupBy("community").agg(F.min(REPO).alias("community_id"), F.count("*").alias("repositories"))
     return salted_join(repositories, sizes, "community").select(
@@ -45,6 +41,16 @@ def repository_communities(links: DataFrame, sweeps: int = 3) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Partition:
+    """Everybody's community, and the actors' ``votes`` from which the repositories chose theirs."""
+
+    actors: DataFrame
+    repositories: DataFrame
+    votes: DataFrame
+    modularity: float
+
+
 class _Graph:
     """The steps of a sweep. Nodes are rows with their number of ``links`` and their ``community``."""
 
@@ -54,6 +60,23 @@ class _Graph:
         self._total = links.count()
         self._hubs = {end: HotKeys.of(links, end) for end in (ACTOR, REPO)}
 
+    def start(self) -> _Partition:
+        """Each actor founds or joins the community of one of their repositories."""
+        any_repository = F.max_by(REPO, F.xxhash64(REPO)).alias("community")
+        actors = self._store(self._links.groupBy(ACTOR).agg(F.count("*").alias("links"), any_repository))
+        return self._around(actors, degrees(self._links, REPO, "links"))
+
+    def sweep(self, before: _Partition) -> _Partition:
+        repositories = self.merge(before.repositories, before.votes)
+        return self._around(self.move(before.actors, ACTOR, self.votes(repositories, REPO, ACTOR)), repositories)
+
+    def _around(self, actors: DataFrame, repositories: DataFrame) -> _Partition:
+        votes = self._store(self.votes(actors, ACTOR, REPO))
+        repositories = self.move(repositories, REPO, votes)
+        # Rounding keeps the order in which gains are added from counting as a rise.
+        modularity = repositories.agg(F.round(F.sum("gain") / self._total, 12)).first()[0] or 0.0
+        return _Partition(actors, repositories, votes, modularity)
+
     def votes(self, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
         """For each node at ``other_end``, how many of its neighbours among ``nodes`` are ``inside`` each community.
 
@@ -75,8 +98,8 @@ class _Graph:
             self._hubs[end]
             .join(votes, nodes.select(end, "links"))
             .groupBy(end, "links")
-            .agg(F.max(F.struct(gain, "community", "inside")).alias("best"))
-            .select(end, "links", "best.community", "best.inside")
+            .agg(F.max(F.struct(gain.alias("gain"), "community", "inside")).alias("best"))
+            .select(end, "links", "best.*")
         )
 
     def merge(self, repositories: DataFrame, votes: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.graph.links import ACTOR, REPO, degrees
 from forgetide.operators.skew import HotKeys
-from forgetide.session import materialize, scratch_tables
+from forgetide.session import Store, materialize, scratch_tables
+
+_DEGREE = {ACTOR: "actor_links", REPO: "repo_links"}
+# The stored links are shrunk when this share of them has been peeled off.
+_SHRINK_SHARE = 0.125
 
 
 def dense_core(links: DataFrame, min_links: int = 3) -> DataFrame:
@@ -17,22 +19,33 @@ def dense_core(links: DataFrame, min_links: int = 3) -> DataFrame:
 
     ``core_actors`` counts a repository's links within it and ``actors`` all of them.
 
-    Weak actors and weak repositories are peeled off in turn until none is left. The links are never rewritten.
-    A pass only looks up those of the nodes that go, and takes them off their neighbours' counts.
+    Weak actors and weak repositories are peeled off together, layer by layer, until none is left. A layer writes only
+    the links that have gone, and looks for weak nodes only at their ends. The graph itself is written anew each time
+    it has lost a fixed share, so all that writing adds up to a few times its first size.
     """
-    is_weak = F.col("left") < min_links
     with scratch_tables(links.sparkSession) as store:
-        links = store(links)
-        hubs = {end: HotKeys.of(links, end) for end in (ACTOR, REPO)}
-        nodes = {end: store(degrees(links, end, "links")).withColumn("left", F.col("links")) for end in (ACTOR, REPO)}
-        for turn, (end, other_end) in enumerate(cycle([(ACTOR, REPO), (REPO, ACTOR)])):
-            weak = nodes[end].where(is_weak).select(end)
-            if turn > 0 and weak.isEmpty():
-                break
-            lost = degrees(hubs[end].join(links, store(weak), "left_semi"), other_end, "lost")
-            left = F.col("left") - F.zeroifnull("lost")
-            nodes[end] = nodes[end].where(~is_weak)
-            nodes[other_end] = store(
-                nodes[other_end].join(lost, other_end, "left").select(other_end, "links", left.alias("left"))
-            )
-        return materialize(nodes[REPO].select(REPO, F.col("left").alias("core_actors"), F.col("links").alias("actors")))
+        core = links = store(links)
+        hubs = {end: HotKeys.of(links, end) for end in _DEGREE}
+        is_stable = False
+        while not is_stable:
+            core, is_stable = _peel(core, min_links, hubs, store)
+        return materialize(degrees(core, REPO, "core_actors").join(degrees(links, REPO, "actors"), REPO))
+
+
+def _peel(links: DataFrame, min_links: int, hubs: dict[str, HotKeys], store: Store) -> tuple[DataFrame, bool]:
+    """The links that are left when no node is weak or enough have gone, and whether it is the former."""
+    graph = links
+    for end, degree in _DEGREE.items():
+        graph = hubs[end].join(graph, degrees(links, end, degree))
+    graph = store(graph)
+    gone = graph.where(F.least(*_DEGREE.values()) < min_links)
+    before, count, enough = 0, gone.count(), graph.count() * _SHRINK_SHARE
+    while before < count < enough:
+        layer = gone
+        for end, degree in _DEGREE.items():
+            frontier = gone.groupBy(end).agg((F.max(degree) - F.count("*")).alias("left"))
+            weak = frontier.where(F.col("left").between(1, min_links - 1))
+            layer = layer.unionByName(hubs[end].join(graph, weak, "left_semi"))
+        gone = store(layer.distinct())
+        before, count = count, gone.count()
+    return store(links.join(gone, list(_DEGREE), "left_anti")) if count else links, before == count

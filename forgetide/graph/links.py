@@ -18,8 +18,8 @@ def actor_links(archive: DataFrame, with_bots: bool = False) -> DataFrame:
 
 
 def dated_links(archive: DataFrame) -> DataFrame:
-    """:func:`actor_links` with the ``first_date`` on which each was received."""
-    return _linking_rows(archive).groupBy(ACTOR, REPO).agg(F.to_date(F.min("received_at")).alias("first_date"))
+    """:func:`actor_links` with the time at which each was ``first_seen``."""
+    return _linking_rows(archive).groupBy(ACTOR, REPO).agg(F.min("received_at").alias("first_seen"))
 
 
 def degrees(links: DataFrame, end: str, name: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Accounts that keep watching the same repositories at the same time, which distorts the rankings.
 
 On a popular repository everybody coincides with somebody, and pairing them all would be quadratic. So few pairs
-are proposed, and only those are checked on the popular repositories. Two facts make sure that none is missed.
+are proposed, and only those are checked on the popular repositories. Three facts make sure that none is missed.
 
+* A watch with no other actor near it in time is in no pair, and does not count towards an actor's three.
 * A pair that coincides on three repositories does so on one that is not among either actor's two most popular. So
   only an actor's other, *quiet* repositories propose pairs.
 * The least popular of the three is not the only one. So a *crowded* repository proposes only the actors who also
-  coincide on a more popular one, by a join on both repositories at once.
+  coincide on two more popular ones, by a join on all three at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +28,12 @@ from forgetide.session import materialize
 
 # A repository is crowded if more actors than this ever watch it in one slot.
 CROWD_ACTORS = 32
-# An actor with more slots than this has too many combinations of two, and is joined on single repositories.
+# Actors with more slots than these have too many combinations of three, or of two, and are joined on fewer at once.
+BUSY_SLOTS = 16
 RESTLESS_SLOTS = 512
 
 _WATCH = ("repo_name", "slot", "first", "last")
-_SECOND_WATCH = tuple(f"second_{name}" for name in _WATCH)
+_WATCHES = [tuple(f"{prefix}{name}" for name in _WATCH) for prefix in ("", "second_", "third_")]
 
 
 def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_repositories: int = 3) -> DataFrame:
@@ -39,7 +43,7 @@ def lockstep_watchers(events: DataFrame, within: str = "5 minutes", min_reposito
     seconds = duration_seconds(within)
     watches = _watches(events, seconds, min_repositories)
     is_quiet = F.col("popularity") <= F.col("actor.cutoff")
-    proposed = materialize(_propose(watches.where(is_quiet), watches, seconds))
+    proposed = materialize(_propose(watches.where(is_quiet), watches, seconds, min_repositories))
 
     unchecked = watches.where(~is_quiet | F.col("crowded")).select(ACTOR, *_WATCH)
     to_check = materialize(HotKeys.of(proposed, ACTOR).join(proposed.select(ACTOR, "partner").distinct(), unchecked))
@@ -64,6 +68,7 @@ def _watches(events: DataFrame, seconds: int, min_repositories: int) -> DataFram
         .groupBy(ACTOR, "repo_name", F.floor(F.col("time") / max(seconds, 1)).alias("slot"))
         .agg(F.min("time").alias("first"), F.max("time").alias("last"))
     )
+    slots = materialize(_in_company(slots))
     popularity, crowded = F.struct(F.sum("count").alias("slots"), "repo_name"), F.max("count") > CROWD_ACTORS
     repositories = (
         slots.groupBy("repo_name", "slot")
@@ -82,33 +87,53 @@ def _watches(events: DataFrame, seconds: int, min_repositories: int) -> DataFram
     return materialize(salted_join(ranked, actors, ACTOR))
 
 
-def _propose(quiet: DataFrame, watches: DataFrame, seconds: int) -> DataFrame:
+def _in_company(slots: DataFrame) -> DataFrame:
+    """Keep the watches that have one of another actor in their slot or in a neighbouring one."""
+    slot = F.col("slot")
+    shared = (
+        slots.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+        .groupBy("repo_name", slot)
+        .agg((F.min(ACTOR) != F.max(ACTOR)).alias("shared"))
+        .where("shared")
+    )
+    return salted_join(slots, shared, "repo_name", "slot", how="left_semi")
+
+
+def _propose(quiet: DataFrame, watches: DataFrame, seconds: int, min_repositories: int) -> DataFrame:
     """Coincidences on quiet repositories: all of those outside crowds, and at least one of each pair in lockstep.
 
     A pair is led by the actor with the lower cutoff. What is quiet for that one is quiet for the ``partner`` too.
+    Two watches are joined on as many repositories at once as the lower of their ``depth`` values says.
     """
-    needs_second = F.col("crowded") & (F.col("actor.slots") <= RESTLESS_SLOTS)
-    single = _coinciding(quiet, quiet.where(~needs_second), HotKeys.crowded(quiet, "slot", "repo_name"), seconds)
-
-    others = watches.where(F.col("actor.slots") <= RESTLESS_SLOTS).select(ACTOR, "popularity", *_WATCH)
-    twos = materialize(
-        quiet.where(needs_second)
-        .join(others.toDF(ACTOR, "second_popularity", *_SECOND_WATCH), ACTOR)
-        .where(F.col("second_popularity") > F.col("popularity"))
-        .select("actor", *_WATCH, *_SECOND_WATCH)
-    )
-    both_slots = HotKeys.crowded(twos, "slot", "second_slot", "repo_name", "second_repo_name")
-    double = _coinciding(twos, twos, both_slots, seconds)
-
+    slots = F.col("actor.slots")
+    depth = F.when(~F.col("crowded") | (slots > RESTLESS_SLOTS), 1).when(slots > BUSY_SLOTS, 2)
+    chains = quiet.withColumn("depth", depth.otherwise(min(min_repositories, len(_WATCHES))))
     leader, partner = F.least("actor", "their.actor"), F.greatest("actor", "their.actor")
     pair = (leader[ACTOR].alias(ACTOR), partner[ACTOR].alias("partner"), "repo_name")
-    return single.select(*pair).union(double.select(*pair)).where(F.col(ACTOR) != F.col("partner")).distinct()
+
+    key, found = [], []
+    for length, names in enumerate(_WATCHES, 1):
+        if length > 1:
+            others = watches.where(slots <= RESTLESS_SLOTS).select(ACTOR, "popularity", *_WATCH)
+            chains = materialize(
+                chains.where(F.col("depth") >= length)
+                .join(others.toDF(ACTOR, "next_popularity", *names), ACTOR)
+                .where(F.col("next_popularity") > F.col("popularity"))
+                .drop("popularity")
+                .withColumnRenamed("next_popularity", "popularity")
+            )
+            if chains.isEmpty():
+                break
+        key += names[:2]
+        ending = chains.where(F.col("depth") == length)
+        found.append(_coinciding(chains, ending, HotKeys.crowded(chains, *key), seconds).select(*pair))
+    return reduce(DataFrame.union, found).where(F.col(ACTOR) != F.col("partner")).distinct()
 
 
 def _coinciding(watches: DataFrame, others: DataFrame, on: HotKeys, seconds: int) -> DataFrame:
     """Join watches to the ``others`` that are near in time, as ``their``. Those are at most one slot away."""
     near, is_near = others.select(*on.key, F.struct("*").alias("their")), F.lit(True)
-    for _, slot, first, last in (_WATCH, _SECOND_WATCH):
+    for _, slot, first, last in _WATCHES:
         if slot in on.key:
             near = near.withColumn(slot, F.explode(F.array(F.col(slot) - 1, slot, F.col(slot) + 1)))
             apart = F.greatest(F.col(f"their.{first}") - F.col(last), F.col(first) - F.col(f"their.{last}"))

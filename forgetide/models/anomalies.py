@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetide.config import DEFAULT_WINDOWS, WindowSpec
+from forgetide.functions.time import seconds_between
 from forgetide.operators.skew import salted_join
 from forgetide.operators.windows import counts_once
 from forgetide.session import materialize
@@ -15,38 +16,40 @@ _PRIOR_WEIGHT = 5.0
 
 
 def anomaly_scores(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
-    """Score each repository's active windows, of those that tile time, against the repository's other windows.
+    """Score every stored window of every repository against that repository's habits.
 
     The three parts are log-likelihood ratios and never negative, and ``score`` is their sum:
 
-    * ``volume_score``: the window holds more events than ``expected_count``, the mean of an active window;
+    * ``volume_score``: the window holds more events than ``expected_count``, the mean of an active window that long;
     * ``rhythm_score``: the repository is seldom active at this hour of the day;
     * ``mix_score``: the types are not the repository's usual ones.
 
-    A window is left out of the habits by which it is judged, so a single outburst cannot excuse itself.
+    Habits are learned from the windows that tile time, which count each event once. A window's own events are left out
+    of the habits by which it is judged, so a single outburst cannot excuse itself. A window without events scores 0.
     """
     name, count = "repository_name", F.col("event_count")
-    cells = materialize(activity.where(counts_once(spec) & (count > 0)))
-    windows = materialize(_windows_with_mix(cells))
+    windows = materialize(_windows_with_mix(activity.withColumn("teaches", counts_once(spec) & (count > 0))))
 
-    hours = materialize(windows.groupBy(name, "hour").agg(F.count("*").alias("at_hour"), F.sum(count).alias("events")))
+    learned = [F.count_if("teaches").alias("at_hour"), _taught().alias("events")]
+    hours = materialize(windows.groupBy(name, "hour").agg(*learned))
     feed = hours.groupBy("hour").agg(F.sum("at_hour"), F.sum("events")).collect()
     all_windows = max(sum(row[1] for row in feed), 1)
-    usual_count = sum(row[2] for row in feed) / all_windows
-    hour_shares = {hour: at_hour / all_windows for hour, at_hour, _ in feed}
+    usual_count = max(sum(row[2] for row in feed), 1) / all_windows
+    hour_shares = {hour: max(at_hour, 1) / all_windows for hour, at_hour, _ in feed}
     usual_share = F.get(F.lit([hour_shares.get(hour, 0.0) for hour in range(24)]), "hour")
 
     # A repository has at most 24 rows here.
     all_day = Window.partitionBy(name)
     habits = hours.withColumns({"windows": F.sum("at_hour").over(all_day), "events": F.sum("events").over(all_day)})
 
-    other_windows = F.col("windows") - 1 + _PRIOR_WEIGHT
-    expected = (F.col("events") - count + _PRIOR_WEIGHT * usual_count) / other_windows
-    hour_share = (F.col("at_hour") - 1 + _PRIOR_WEIGHT * usual_share) / other_windows
+    tiles = F.greatest(seconds_between("window_start", "window_end"), F.lit(1)) / spec.duration_seconds
+    other_windows, other_events = _without("windows", tiles) + _PRIOR_WEIGHT, _without("events", count)
+    expected = tiles * (other_events + _PRIOR_WEIGHT * usual_count) / other_windows
+    hour_share = (_without("at_hour", tiles) + _PRIOR_WEIGHT * usual_share) / other_windows
     parts = {
         "volume_score": F.when(count > expected, count * F.log(count / expected) - count + expected),
-        "rhythm_score": -F.log(24 * hour_share),
-        "mix_score": F.col("type_surprise") - count * F.log(count / (F.col("events") - count + _PRIOR_WEIGHT)),
+        "rhythm_score": F.when(count > 0, -F.log(24 * hour_share)),
+        "mix_score": F.col("type_surprise") - count * F.log(count / (other_events + _PRIOR_WEIGHT)),
     }
     return (
         salted_join(windows, habits, name, "hour")
@@ -65,13 +68,26 @@ def anomaly_scores(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> D
 def _windows_with_mix(cells: DataFrame) -> DataFrame:
     """One row per repository and window. ``type_surprise`` is the part of the mix score that depends on types."""
     name, count = "repository_name", F.col("event_count")
-    types = materialize(cells.groupBy(name, "event_type").agg(F.sum(count).alias("of_type")))
-    feed_share = F.sum("of_type") / types.agg(F.sum("of_type")).scalar()
-    feed = types.groupBy("event_type").agg(feed_share.alias("feed_share"))
-    elsewhere = F.col("of_type") - count + _PRIOR_WEIGHT * F.col("feed_share")
+    types = materialize(cells.groupBy(name, "event_type").agg(_taught().alias("of_type")))
+    at_least_one = F.greatest(F.sum("of_type"), F.lit(1))
+    feed = types.groupBy("event_type").agg((at_least_one / types.agg(at_least_one).scalar()).alias("feed_share"))
+    elsewhere = _without("of_type", count) + _PRIOR_WEIGHT * F.col("feed_share")
     return (
         salted_join(cells, salted_join(types, feed, "event_type"), name, "event_type")
         .groupBy(name, "window_start", "window_end")
-        .agg(F.sum(count).alias("event_count"), F.sum(count * F.log(count / elsewhere)).alias("type_surprise"))
+        .agg(
+            F.sum(count).alias("event_count"),
+            F.bool_or("teaches").alias("teaches"),
+            F.sum(count * F.log(count / elsewhere)).alias("type_surprise"),
+        )
         .withColumn("hour", F.hour("window_start"))
     )
+
+
+def _taught() -> Column:
+    return F.sum(F.when(F.col("teaches"), F.col("event_count")).otherwise(0))
+
+
+def _without(total: str, own: Column) -> Column:
+    """The rest of a learned total. Where writes were lost, the tiles may hold less than the window does."""
+    return F.greatest(F.col(total) - own, F.lit(0))

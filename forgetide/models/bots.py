@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.functions.text import has_text, is_bot
+from forgetide.models.fitting import fit_to_tolerance
 from forgetide.schemas import MAIN_TYPES, PULL_REQUEST
 from forgetide.session import materialize
 
@@ -46,6 +47,6 @@ def bot_scores(events: DataFrame, scored_days: int = 7, min_events: int = 5) ->
     if share_of_bots in (None, 0.0, 1.0):
         scored = scored.withColumn("score", F.lit(0.5 if share_of_bots is None else share_of_bots))
     else:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+        model = fit_to_tolerance(LogisticRegression(regParam=0.01, tol=1e-4), training)
         scored = model.transform(scored).withColumn("score", vector_to_array("probability")[1])
     return scored.select("actor_login", "event_count", is_bot().alias("is_bot"), "score")

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgetide.models.fitting import fit_to_tolerance
 from forgetide.schemas import MAIN_TYPES
 from forgetide.session import materialize
 
@@ -34,7 +35,7 @@ def repository_clusters(events: DataFrame, clusters: int = 4, min_events: int =
         return profiles.drop("profile").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
     vectors = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    model = fit_to_tolerance(KMeans(k=clusters, seed=seed, tol=1e-3), vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     means = _means(profiles, centres)
     while len(means) < clusters:

@@ -6,59 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.graph.links import ACTOR, REPO, dated_links, degrees
-from forgetide.graph.related import related_repositories
 from forgetide.operators.ordering import top_rows_per_group, with_position
-from forgetide.operators.skew import salted_join
+from forgetide.operators.skew import HotKeys, salted_join
 from forgetide.session import materialize
 
 # Damps the evidence of small audiences: two of three actors say less than two hundred of three hundred.
 _UNSEEN_ACTORS = 5
+_MIN_WITNESSES = 2
 _PLACES_PER_ROW = 10_000
 
 
 def split_links(archive: DataFrame, held_out_days: int = 3) -> tuple[DataFrame, DataFrame]:
     """The links to learn from, and those that first appeared on the archive's last ``held_out_days`` dates."""
     links = dated_links(archive)
-    age = F.datediff(archive.agg(F.to_date(F.max("received_at"))).scalar(), "first_date")
-    return links.where(age >= held_out_days).select(ACTOR, REPO), links.where(age < held_out_days).select(ACTOR, REPO)
+    age = F.datediff(archive.agg(F.to_date(F.max("received_at"))).scalar(), F.to_date("first_seen"))
+    return links.where(age >= held_out_days), links.where(age < held_out_days)
 
 
-def recommend(links: DataFrame, k: int = 10, min_links: int = 3, neighbours: int = 20) -> DataFrame:
+def recommend(links: DataFrame, k: int = 10, min_links: int = 3, context: int = 10) -> DataFrame:
     """The ``k`` best repositories that are new to each actor with at least ``min_links`` links, by ``position``.
 
-    The model is item-based: a repository predicts its nearest ``neighbours``, each with the share of its actors
-    that went there too. A candidate scores the sum of those shares over the actor's repositories, plus the share
-    of all actors that it has. So popularity decides where there is no better evidence, and fills every list.
+    The model reads each actor's links as a sequence, by ``first_seen``, as a skip-gram model reads a sentence. A
+    repository predicts another with the share of its actors who came to that one within ``context`` steps. So every
+    link teaches, at a cost that does not depend on how many its actor has.
+
+    A candidate scores the strongest prediction from any of the actor's repositories, plus the share of all actors that
+    it has. So popularity decides where there is no better evidence, and fills every list. The lists are the exact best
+    under that score, of all repositories.
     """
     links = materialize(links)
-    actors = materialize(degrees(links, ACTOR, "links"))
-    served = actors.where(F.col("links") >= min_links)
-    own = materialize(salted_join(links, served, ACTOR, how="left_semi"))
+    actors, audiences = materialize(degrees(links, ACTOR, "links")), materialize(degrees(links, REPO, "audience"))
+    # Of the first n + k entries of any ranking, at least k are new to an actor with n links.
+    served = actors.where(F.col("links") >= min_links).select(ACTOR, (F.col("links") + k).alias("depth"))
+    own = materialize(salted_join(links, served, ACTOR))
 
-    model = related_repositories(links, neighbours)
-    predicted = salted_join(own, model, REPO).select(
-        ACTOR,
-        F.col("related_repo_id").alias(REPO),
-        F.col("related_actors").alias("audience"),
-        (F.col("shared_actors") / (F.col("actors") + _UNSEEN_ACTORS)).alias("evidence"),
-    )
-    score = F.zeroifnull(F.sum("evidence")) + F.max("audience") / max(actors.count(), 1)
+    popularity = audiences.select(REPO, (F.col("audience") / max(actors.count(), 1)).alias("score"))
+    predictions = materialize(_predictions(links, audiences, popularity, context))
+    sources = salted_join(own.withColumnRenamed(REPO, "source"), degrees(predictions, "source", "length"), "source")
     candidates = (
-        predicted.unionByName(_popular_candidates(links, served, k), allowMissingColumns=True)
-        .unionByName(own.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+        _leading(predictions, sources.withColumn("depth", F.least("depth", "length")), "source")
+        .unionByName(_leading(popularity, served))
+        .unionByName(own.select(ACTOR, REPO, F.lit(True).alias("is_own")), allowMissingColumns=True)
         .groupBy(ACTOR, REPO)
-        .agg(score.cast("float").alias("score"), F.count("is_own").alias("own"))
+        .agg(F.max("score").alias("score"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
     return top_rows_per_group(candidates, [ACTOR], [F.desc("score"), REPO], k).select(ACTOR, "position", REPO)
 
 
-def _popular_candidates(links: DataFrame, served: DataFrame, k: int) -> DataFrame:
-    """An actor with n links gets the n + k most popular repositories, of which at least ``k`` are new."""
-    charts = with_position(materialize(degrees(links, REPO, "audience")), [-F.col("audience"), REPO], name="place")
-    last, first = F.col("links") + k, F.col("first")
-    ranges = served.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-    places = ranges.repartition(ACTOR, "first").select(
-        ACTOR, F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))).alias("place")
+def _predictions(links: DataFrame, audiences: DataFrame, popularity: DataFrame, context: int) -> DataFrame:
+    """The ``score`` of each repository for the actors of a ``source``. It takes two actors to make a prediction."""
+    history = materialize(with_position(links, ["first_seen", REPO], [ACTOR], name="step"))
+    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + context)).alias("step")
+    witnessed = materialize(
+        history.select(ACTOR, F.col(REPO).alias("source"), following)
+        .join(history, [ACTOR, "step"])
+        .select(F.stack(F.lit(2), "source", REPO, REPO, "source").alias("source", REPO))
+        .groupBy("source", REPO)
+        .count()
+        .where(F.col("count") >= _MIN_WITNESSES)
+    )
+    popular = HotKeys.of(witnessed, REPO)
+    sized = popular.under("source").join(popular.join(witnessed, popularity), audiences.toDF("source", "audience"))
+    score = F.col("score") + F.col("count") / (F.col("audience") + _UNSEEN_ACTORS)
+    return sized.select("source", REPO, score.alias("score"))
+
+
+def _leading(scored: DataFrame, readers: DataFrame, *ranking: str) -> DataFrame:
+    """For each row of ``readers``, the ``depth`` best repositories of the ranking that it names."""
+    ranked = with_position(scored, [-F.col("score"), REPO], ranking, name="place")
+    last, first = F.col("depth"), F.col("first")
+    ranges = readers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+    places = materialize(ranges.repartition(ACTOR, *ranking, "first")).select(
+        ACTOR, *ranking, F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))).alias("place")
     )
-    return salted_join(places, charts, "place").drop("place")
+    return salted_join(places, ranked, *ranking, "place").select(ACTOR, REPO, "score")

@@ -14,6 +14,7 @@ from forgetide.schemas import FORK, LONG, TEXT, TIME, WATCH, record
 from tests.support import archive, at, event, frame, rows_of
 
 LINK = record(actor_login=TEXT, repo_id=LONG)
+EVENT = record(actor_login=TEXT, repo_name=TEXT, type=TEXT, created_time=TIME)
 
 
 @pytest.fixture(autouse=True)
@@ -115,8 +116,9 @@ def test_no_pair_of_similar_actors_is_missed(spark, threshold):
     assert expected and rows_of(similar.similar_actors(frame(spark, links, LINK), threshold)) == expected
 
 
-@pytest.mark.parametrize("crowd, restless", [(1_000, 1_000), (0, 1_000), (2, 7)])
-def test_lockstep_pairs_are_found_on_popular_and_quiet_repositories_alike(spark, monkeypatch, crowd, restless):
+@pytest.mark.parametrize("crowd, busy, restless", [(1_000, 16, 1_000), (0, 0, 1_000), (0, 9, 1_000), (2, 6, 7)])
+def test_lockstep_pairs_are_found_on_popular_and_quiet_repositories_alike(spark, monkeypatch, crowd, busy, restless):
+    monkeypatch.setattr(lockstep, "BUSY_SLOTS", busy)
     monkeypatch.setattr(lockstep, "CROWD_ACTORS", crowd)
     monkeypatch.setattr(lockstep, "RESTLESS_SLOTS", restless)
     rng = random.Random(6)
@@ -136,8 +138,29 @@ def test_lockstep_pairs_are_found_on_popular_and_quiet_repositories_alike(spark,
         if a[0] != b[0] and a[1] == b[1] and abs(a[3] - b[3]) <= timedelta(minutes=5)
     )
     expected = sorted((*pair, len(names)) for pair, names in together.items() if len(names) >= 3)
-    events = frame(spark, rows, record(actor_login=TEXT, repo_name=TEXT, type=TEXT, created_time=TIME))
-    assert expected and rows_of(lockstep.lockstep_watchers(events)) == expected
+    assert expected and rows_of(lockstep.lockstep_watchers(frame(spark, rows, EVENT))) == expected
+
+
+def test_a_crowd_that_shares_only_two_repositories_is_not_paired(spark, monkeypatch):
+    propose, candidates = lockstep._propose, []
+
+    def counted(*arguments):
+        pairs = propose(*arguments)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(lockstep, "_propose", counted)
+    for size in (100, 200):
+        rows = [(f"a{n}", repo, WATCH, at("12:00")) for n in range(size) for repo in ("first", "second")]
+        # On two more popular repositories, each actor meets just one other.
+        rows += [
+            (f"a{n}", repo, WATCH, at("13:00") + timedelta(hours=(n + shift) % size // 2, days=visit * 30))
+            for n in range(size)
+            for shift, repo in enumerate(("third", "fourth"))
+            for visit in range(2)
+        ]
+        assert lockstep.lockstep_watchers(frame(spark, rows, EVENT)).count() == size
+    assert candidates[1] == 2 * candidates[0]
 
 
 def test_communities_stay_apart_although_everybody_shares_one_repository(spark):
@@ -152,3 +175,16 @@ def test_communities_stay_apart_although_everybody_shares_one_repository(spark):
     for row in found:
         assert (row.community_id, row.repositories) == (min(members[row.community_id]), len(members[row.community_id]))
         assert 0 < row.inside_actors <= row.actors == len(audiences(links)[row.repo_id])
+
+
+def test_communities_are_swept_until_the_modularity_stops_rising(spark, monkeypatch):
+    sweep, steps = communities._Graph.sweep, []
+
+    def recorded(graph, before):
+        after = sweep(graph, before)
+        steps.append(after.modularity - before.modularity)
+        return after
+
+    monkeypatch.setattr(communities._Graph, "sweep", recorded)
+    communities.repository_communities(frame(spark, tangle(8), LINK))
+    assert min(steps[:-1]) > 0 >= steps[-1]

@@ -4,18 +4,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
 from forgetide.models import anomalies, bots, clusters, forecast, recommendations
+from forgetide.operators.messages import valid_events
+from forgetide.operators.windows import window_activity
 from forgetide.plans import predictions
 from forgetide.plans.common_sql import COUNTABLE
 from forgetide.schemas import CREATE, FORK, LONG, MAIN_TYPES, PUSH, TEXT, TIME, WATCH, record
-from tests.support import activity, ask, at, frame, rows_of, window
+from tests.support import activity, ask, at, event, frame, messages, rows_of, window
 
 EVENT = record(actor_login=TEXT, repo_name=TEXT, type=TEXT, created_time=TIME)
+LINK = record(actor_login=TEXT, repo_id=LONG, first_seen=TIME)
 
 
 def area_under_curve(rows):
@@ -130,11 +133,40 @@ def test_recommendations_beat_the_charts(spark, large_feed):
 
 def test_a_list_is_short_only_when_nothing_new_is_left(spark):
     visited = {"all": range(1, 7), "ana": [1, 2, 3], "bo": [1, 2, 3, 6], "cy": [1, 6], "dee": [5]}
-    rows = [(actor, repo) for actor, repositories in visited.items() for repo in repositories]
-    offered = rows_of(recommendations.recommend(frame(spark, rows, record(actor_login=TEXT, repo_id=LONG))))
+    rows = [(actor, repo, at("12:00")) for actor, repositories in visited.items() for repo in repositories]
+    offered = rows_of(recommendations.recommend(frame(spark, rows, LINK)))
     assert offered == [("ana", 1, 6), ("ana", 2, 5), ("ana", 3, 4), ("bo", 1, 5), ("bo", 2, 4)]
 
 
+def test_recommendations_are_the_exact_best_under_the_model(spark):
+    rng = random.Random(3)
+    histories = {f"a{n}": rng.sample(range(60), rng.choice([2, 5, 12, 55])) for n in range(40)}
+    audience = Counter(repo for history in histories.values() for repo in history)
+    steps = [pair for history in histories.values() for pair in permutations(enumerate(history), 2)]
+    near = Counter((a, b) for (i, a), (j, b) in steps if abs(i - j) <= 4)
+
+    def best(history):
+        def score(repo):
+            evidence = max(near[own, repo] / (audience[own] + 5) * (near[own, repo] >= 2) for own in history)
+            return audience[repo] / len(histories) + evidence
+
+        return sorted(audience.keys() - history, key=lambda repo: (-score(repo), repo))[:3]
+
+    served = {actor: history for actor, history in histories.items() if len(history) >= 3}
+    expected = [(actor, *offer) for actor, history in served.items() for offer in enumerate(best(history), 1)]
+    rows = [(actor, repo, at(f"12:{n:02}")) for actor, history in histories.items() for n, repo in enumerate(history)]
+    assert rows_of(recommendations.recommend(frame(spark, rows, LINK), k=3, context=4)) == sorted(expected)
+
+
+def test_a_burst_across_the_border_of_two_tiles_ranks_first(spark):
+    quiet = [event(f"{hour}:{minute:02}") for hour in (10, 11, 12) for minute in range(0, 60, 4)]
+    within_a_tile, across_tiles = [event("10:31")] * 30, [event("11:58")] * 20 + [event("12:02")] * 20
+    windows = window_activity(valid_events(messages(spark, quiet + within_a_tile + across_tiles)))
+    scores = anomalies.anomaly_scores(windows).collect()
+    assert len(scores) == windows.count()
+    assert max(scores, key=lambda row: row.score).window_start == at("11:58")
+
+
 def test_planted_anomalies_get_the_highest_scores(spark):
     rng = random.Random(8)
     usual = [
@@ -149,9 +181,10 @@ def test_planted_anomalies_get_the_highest_scores(spark):
         "rhythm_score": window("03:00", 3),
         "mix_score": window("11:55", 3, kind=FORK),
     }
-    overlapping = window("10:01", 999)
-    scores = anomalies.anomaly_scores(activity(spark, [*usual, *planted.values(), overlapping])).collect()
-    assert len(scores) == len(usual) + 3 and all(math.isfinite(row.score) and row.score >= 0 for row in scores)
+    unremarkable = [window("10:01", 3), window("11:00", 6, minutes=10), window("10:02", 1, "never/tiled")]
+    scores = anomalies.anomaly_scores(activity(spark, [*usual, *planted.values(), *unremarkable])).collect()
+    assert len(scores) == len(usual) + 6 and all(math.isfinite(row.score) and row.score >= 0 for row in scores)
+    assert [row.volume_score for row in scores if row.event_count == 6] == [0]
     for part, (start, *_) in planted.items():
         assert max((row[part], row.window_start) for row in scores)[1] == start
     highest = sorted(scores, key=lambda row: row.score)[-3:]
