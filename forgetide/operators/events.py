@@ -56,15 +56,17 @@ def first_per_id(events: DataFrame, order: Column | str, *columns: str) -> DataF
 
 def dedup_events(archive: DataFrame) -> DataFrame:
     """Each id's first arrival, with its number of ``copies`` and whether any of them is ``conflicting``."""
-    content = F.struct(*[name for name in EVENT_FIELDS if name != "id"])
+    fields = [name for name in EVENT_FIELDS if name != "id"]
+    # Copies are compared by a 64-bit hash, so that only one of them is shuffled. A hash skips nulls, hence the flags.
     return (
         require_id(archive)
+        .withColumn("digest", F.xxhash64(*fields, *map(F.isnull, fields)))
         .groupBy("id")
         .agg(
             F.min("arrival_id").alias("arrival_id"),
-            F.min_by(content, "arrival_id").alias("first"),
+            F.min_by(F.struct(*fields), "arrival_id").alias("first"),
             F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
+            (F.min("digest") != F.max("digest")).alias("conflicting"),
         )
         .select("arrival_id", "id", "first.*", "copies", "conflicting")
     )

@@ -32,16 +32,17 @@ def poll_health(polls: DataFrame, low_quota: int = LOW_QUOTA) -> DataFrame:
     )
 
 
-def quota_pauses(polls: DataFrame) -> DataFrame:
-    """For each refused poll, when the quota returns and how long the poller should pause before it asks again."""
+def quota_pauses(polls: DataFrame, longest_pause: int = LONGEST_PAUSE_SECONDS) -> DataFrame:
+    """For each refused poll, when the quota returns, the whole wait until then, and the pause before the next try."""
     until_reset = F.greatest(F.col("rate_reset") - epoch_seconds("polled_at"), F.lit(0))
-    pause = F.least(until_reset + RESET_MARGIN_SECONDS, F.lit(LONGEST_PAUSE_SECONDS))
+    wait = F.when(F.col("rate_reset").isNull(), 0).otherwise(until_reset + RESET_MARGIN_SECONDS)
     return polls.where(F.col("status_code") == QUOTA_USED_UP).select(
         "poll_id",
         "poller_id",
         "polled_at",
         from_epoch_seconds("rate_reset").alias("resets_at"),
-        F.when(F.col("rate_reset").isNull(), 0).otherwise(pause).alias("pause_seconds"),
+        wait.alias("wait_seconds"),
+        F.least(wait, F.lit(longest_pause)).alias("pause_seconds"),
     )
 
 

@@ -86,6 +86,13 @@ def activity_under_settings(events: DataFrame, specs: Sequence[WindowSpec]) -> D
     )
 
 
+def summed_activity(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """A row per event whose count is its number of windows. Sums over time equal those of :func:`window_activity`."""
+    second, slide = epoch_seconds("created_time"), spec.slide_seconds
+    windows = F.floor(second / slide) - F.floor((second - spec.duration_seconds) / slide)
+    return events.select("repo_name", "type", windows).toDF("repository_name", "event_type", "event_count")
+
+
 def counts_once(spec: WindowSpec = DEFAULT_WINDOWS) -> Column:
     """True for the activity rows whose windows tile time. Their sum counts each event exactly once."""
     if spec.duration_seconds % spec.slide_seconds:

@@ -12,7 +12,7 @@ from forgetide.operators import reports, trends, views
 from forgetide.operators.messages import valid_events
 from forgetide.operators.reports import Search
 from forgetide.operators.saved_filters import saved_filter_kpis
-from forgetide.operators.windows import window_activity
+from forgetide.operators.windows import summed_activity
 from forgetide.plans.common_sql import (
     IS_MAIN_TYPE,
     IS_TILE,
@@ -140,7 +140,7 @@ TOP_REPOSITORIES_SQL = """
 
 def top_repositories_in_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's top ten straight from the message log: decode, count in windows, rank."""
-    return reports.top_repositories(window_activity(valid_events(read_table(spark, data_dir, "event_messages"))))
+    return reports.top_repositories(summed_activity(valid_events(read_table(spark, data_dir, "event_messages"))))
 
 
 TOP_REPOSITORIES_IN_LOG_SQL = f"""

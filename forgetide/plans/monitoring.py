@@ -33,7 +33,8 @@ def poll_quota_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
 POLL_QUOTA_PAUSES_SQL = """
     SELECT poll_id, poller_id, polled_at, make_timestamp(rate_reset * 1000000) AS resets_at,
         CASE WHEN rate_reset IS NULL THEN 0
-            ELSE least(greatest(rate_reset - epoch_us(polled_at) // 1000000, 0) + 2, 120) END AS pause_seconds
+            ELSE greatest(rate_reset - epoch_us(polled_at) // 1000000, 0) + 2 END AS wait_seconds,
+        least(wait_seconds, 120) AS pause_seconds
     FROM api_polls WHERE status_code = 403
 """
 

@@ -40,6 +40,7 @@ def test_a_refused_poller_pauses_until_the_reset_but_not_for_long(spark):
     rows = [poll(number, None, status=403, rate_reset=reset) for number, reset in enumerate(resets)]
     pauses = polls.quota_pauses(frame(spark, [*rows, poll(9, [])], POLL))
     assert rows_of(pauses, "poll_id", "pause_seconds") == [(0, 2), (1, 32), (2, 120), (3, 0)]
+    assert rows_of(pauses, "poll_id", "wait_seconds") == [(0, 2), (1, 32), (2, 3_582), (3, 0)]
 
 
 @pytest.mark.parametrize("block", [1, 4, 1_000])
