@@ -45,3 +45,11 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: StructTyp
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), ArrayType(schema), _STANDARD_JSON)
     complete = last[carrier] == _END_MARK
     return rows.withColumn(name, F.explode(F.array(pair))).withColumn(name, F.when(complete, F.get(name, 0)))
+
+
+def with_json_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Like :func:`with_parsed_json`, for a value of any shape, as a variant."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, F.explode(F.array(pair))).withColumn(name, value)

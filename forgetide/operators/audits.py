@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgetide.config import DEFAULT_WINDOWS, WindowSpec
+from forgetide.config import DAY, DEFAULT_WINDOWS, WindowSpec
 from forgetide.functions.text import has_text
-from forgetide.functions.time import add_seconds, parse_event_time, time_literal
+from forgetide.functions.time import add_seconds, floor_time, parse_event_time, period_number, time_literal
+from forgetide.operators.episodes import with_episode
 from forgetide.operators.events import countable_events, require_id
 from forgetide.operators.windows import window_activity
 from forgetide.schemas import ACTIVITY_KEY
@@ -119,3 +120,40 @@ def activity_audit(archive: DataFrame, activity: DataFrame, spec: WindowSpec = D
         .when(stored_count > recount, "over")
     )
     return stored.join(recounted, list(ACTIVITY_KEY), "full").withColumn("status", status).dropna(subset=["status"])
+
+
+def damaged_stretches(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """The unbroken runs of a repository's and type's windows in which counts are missing, from the table alone.
+
+    Sliding windows are several tilings of time laid over each other, and each counts every event once. So within a run
+    of overlapping windows all tilings must have the same sum, and what they lack of the largest is ``missing_at_least``.
+    Runs are found day by day and then joined up, so a key that is never quiet does not send its history to one task.
+    """
+    length, slide, count = spec.duration_seconds, spec.slide_seconds, F.col("event_count")
+    if length % slide:
+        raise ValueError(f"windows of {spec.duration} that slide by {spec.slide} do not tile time")
+    key, tilings = ("repository_name", "event_type"), [f"tiling_{n}" for n in range(length // slide)]
+    tiling = F.pmod(period_number("window_start", slide), F.lit(len(tilings)))
+
+    def chain(spans: DataFrame, *owner: str) -> DataFrame:
+        owned = spans.withColumn("owner", F.struct(*owner))
+        return (
+            with_episode(owned, "owner", "window_start", "window_end", gap_seconds=-1)
+            .groupBy("owner", F.col("episode_start").alias("window_start"))
+            .agg(F.max("window_end").alias("window_end"), *[F.sum(name).alias(name) for name in tilings])
+            .select("owner.*", "window_start", "window_end", *tilings)
+        )
+
+    regular = activity.where(
+        (F.col("window_start") == floor_time("window_start", slide))
+        & (F.col("window_end") == add_seconds("window_start", length))
+    ).withColumns({name: F.when(tiling == n, count).otherwise(0) for n, name in enumerate(tilings)})
+    stretches = chain(chain(regular.withColumn("day", period_number("window_start", DAY)), *key, "day"), *key)
+    total = sum(map(F.col, tilings))
+    return stretches.select(
+        *key,
+        F.col("window_start").alias("stretch_start"),
+        F.col("window_end").alias("stretch_end"),
+        total.alias("stored_total"),
+        (len(tilings) * F.array_max(F.array(*tilings)) - total).alias("missing_at_least"),
+    ).where(F.col("missing_at_least") > 0)

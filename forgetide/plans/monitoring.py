@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgetide.operators import audits, polls, sizing, sketches
+from forgetide.operators import audits, drift, polls, sizing, sketches
 from forgetide.operators.events import flatten_events
-from forgetide.plans.common_sql import COUNTABLE, EVENT_TIME, KEY_COLUMNS, LISTED, in_batches, in_windows, window_counts
+from forgetide.plans.common_sql import (
+    COUNTABLE,
+    DECODED,
+    EVENT_TIME,
+    KEY_COLUMNS,
+    LISTED,
+    in_batches,
+    in_windows,
+    window_counts,
+)
 from forgetide.sources.dataset import read_table
 
 
@@ -147,6 +156,59 @@ ACTIVITY_AUDIT_SQL = f"""
 """
 
 
+def activity_damaged_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the activity table has lost counts, judged by its overlapping windows alone."""
+    return audits.damaged_stretches(read_table(spark, data_dir, "repository_activity"))
+
+
+ACTIVITY_DAMAGED_STRETCHES_SQL = """
+    WITH regular AS (
+        SELECT *, lag(window_end) OVER (PARTITION BY repository_name, event_type ORDER BY window_start) AS reached
+        FROM repository_activity
+        WHERE window_end = window_start + INTERVAL 5 MINUTE AND epoch_us(window_start) % 60000000 = 0
+    ), numbered AS (
+        SELECT *, sum((reached IS NULL OR window_start >= reached)::INTEGER)
+            OVER (PARTITION BY repository_name, event_type ORDER BY window_start) AS stretch
+        FROM regular
+    ), tilings AS (
+        SELECT repository_name, event_type, stretch, min(window_start) AS earliest, max(window_end) AS latest,
+            sum(event_count) AS events
+        FROM numbered GROUP BY repository_name, event_type, stretch, minute(window_start) % 5
+    )
+    SELECT repository_name, event_type, min(earliest) AS stretch_start, max(latest) AS stretch_end,
+        sum(events)::BIGINT AS stored_total, (5 * max(events) - sum(events))::BIGINT AS missing_at_least
+    FROM tilings GROUP BY repository_name, event_type, stretch HAVING missing_at_least > 0
+"""
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each day's messages carry, and which of them decoding drops or misreads."""
+    return drift.schema_drift(read_table(spark, data_dir, "event_messages"))
+
+
+MESSAGE_SCHEMA_DRIFT_SQL = f"""
+    WITH {DECODED}, declared(field_name, expected) AS (
+        VALUES ('id', 'string'), ('type', 'string'), ('repo_id', 'integer'), ('repo_name', 'string'),
+            ('actor_login', 'string'), ('created_at', 'string')
+    ), fields AS (
+        SELECT appended_at, field.key AS field_name,
+            CASE WHEN field.type = 'VARCHAR' THEN 'string'
+                WHEN field.type IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(field.type)
+                WHEN field.type <> 'DOUBLE' AND try_cast(field.value AS BIGINT) IS NOT NULL THEN 'integer'
+                ELSE 'number' END AS kind
+        FROM message_objects, json_each(object) AS field
+        QUALIFY row_number() OVER (PARTITION BY topic_partition, message_offset, field.key ORDER BY field.id DESC) = 1
+        UNION ALL
+        SELECT appended_at, field_name, 'missing'
+        FROM message_objects JOIN declared ON NOT list_contains(json_keys(object), field_name)
+    )
+    SELECT appended_at::DATE AS appended_date, field_name, kind, count(*) AS messages,
+        CASE WHEN expected IS NULL THEN 'undeclared' WHEN kind IN ('null', 'missing') THEN 'absent'
+            WHEN kind = expected THEN 'as_declared' ELSE 'wrong_kind' END AS status
+    FROM fields LEFT JOIN declared USING (field_name) GROUP BY ALL
+"""
+
+
 def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the archive each candidate watermark delay would have turned away."""
     return sizing.watermark_losses(read_table(spark, data_dir, "flat_events"))

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetide.jobs.dashboard import read_dashboard
+from forgetide.jobs.dashboard import View, read_dashboard, read_page
 from forgetide.plans.common_sql import (
     FIRST_SIGHTINGS,
+    IS_MAIN_TYPE,
     IS_OPEN,
     KEY_COLUMNS,
     UPSERTED,
@@ -20,7 +21,7 @@ from forgetide.plans.common_sql import (
     window_counts,
 )
 from forgetide.plans.table import copy_activity
-from forgetide.schemas import ACTIVITY
+from forgetide.schemas import ACTIVITY, MAIN_TYPES
 from forgetide.session import work_folder
 from forgetide.sources.dataset import read_table, stream_table, table_path
 from forgetide.sources.layout import ACTIVITY_TABLE_BY_HOUR, Layout
@@ -127,6 +128,42 @@ def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_REPORTS_SQL = f"WITH {UPSERTED} {stacked_panels('upserted')}"
 
 
+def live_dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the updates likewise, and read back a viewer's whole page: the last hour of ``api|core``, main types."""
+    folder = work_folder(spark, "live-page")
+    table = copy_activity(spark, data_dir, folder, ACTIVITY_TABLE_BY_HOUR)
+    sources = [read_table(spark, data_dir, name).dropna() for name in ("repository_activity", "activity_updates")]
+    now = sources[0].unionByName(sources[1].drop("batch_id")).agg(F.max("window_end")).first()[0]
+    view = View(MAIN_TYPES, "api|core", lookback="1 hour", now=now, whole_page=True)
+    updates = stream_table(spark, data_dir, "activity_updates")
+    start_reports(updates, table, f"{folder}/page", f"{folder}/checkpoint", BACKLOG, view).wait()
+    return read_page(spark, f"{folder}/page").select("panel", *ACTIVITY.names, "repositories", "position")
+
+
+LIVE_DASHBOARD_PAGE_SQL = f"""
+    WITH {UPSERTED}, shown AS (
+        SELECT * FROM upserted
+        WHERE {IS_MAIN_TYPE} AND regexp_matches(repository_name, 'api|core', 'i')
+            AND window_start >= (SELECT max(window_end) FROM upserted) - INTERVAL 1 HOUR
+    )
+    SELECT 'listing' AS panel, * FROM shown
+    UNION ALL BY NAME SELECT DISTINCT 'type_options' AS panel, event_type FROM upserted
+    UNION ALL BY NAME SELECT DISTINCT 'repository_options' AS panel, repository_name FROM upserted
+    UNION ALL BY NAME
+    SELECT 'kpi' AS panel, max(window_end) AS window_end, coalesce(sum(event_count), 0)::BIGINT AS event_count,
+        count(DISTINCT repository_name) AS repositories
+    FROM shown HAVING EXISTS (FROM upserted)
+    UNION ALL BY NAME
+    SELECT 'top' AS panel, repository_name, sum(event_count)::BIGINT AS event_count,
+        row_number() OVER (ORDER BY sum(event_count) DESC, repository_name)::INTEGER AS position
+    FROM shown GROUP BY repository_name QUALIFY position <= 10
+    UNION ALL BY NAME
+    SELECT 'types' AS panel, event_type, sum(event_count)::BIGINT AS event_count FROM shown GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'timeline' AS panel, window_end, event_type, sum(event_count)::BIGINT AS event_count FROM shown GROUP BY ALL
+"""
+
+
 def stream_repository_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's current name, last activity and event total at the end of the log."""
     return _live_table(spark, data_dir, live_tables.start_repository_state, live_tables.REPOSITORY_STATE)

@@ -18,6 +18,8 @@ _TYPES = [*MAIN_TYPES, WATCH, WATCH, PULL_REQUEST, "pushevent", "PushEvent ", ""
 _BAD_TIMES = [None, "", "soon", "2024-02-30T12:00:00Z", "2024-03-09T24:00:00Z", "2024-03-09T12:00:00.5Z"]
 _BAD_VALUES = [None, b"", b"{}", b"[]", b"null", b"7", b'{"id": "1"', b'{"type": "\xff"}', b"{} {}", b'{"Type": "x"}']
 _BAD_BODIES = [None, "", "[]", "{}", '[{"id": "1"}', '[{"id": "1"}, 7]', "[null]", '[{"id": "1"}] x', "<html>"]
+_BAD_VALUES += [b'{"type": "x", "repo_name": "a/b", "created_at": "2024-03-09T12:00:00Z"},null] junk']
+_BAD_BODIES += ['[{"id": "closed early"}],null]']
 
 
 def write_feed(folder, tables):
