@@ -42,7 +42,7 @@ class Location:
             return []
         # One string for all, since every call into the JVM is a round trip.
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listed = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listed.split("\n"))
 
     def children(self, pattern: str) -> list[str]:

@@ -7,6 +7,7 @@ import pytest
 from forgetide.cli import parse_arguments
 from forgetide.jobs.dashboard import read_panel
 from forgetide.schemas import ACTIVITY, ACTIVITY_UPDATE, ARCHIVED_EVENT, FORK, POLL, PUSH, RAW_EVENT
+from forgetide.sources.panels import read_panels
 from forgetide.sources.parquet_table import open_activity_table
 from tests.support import arrivals, at, event, land, nested, poll, rows_of, window
 
@@ -39,6 +40,18 @@ def test_the_whole_system_and_sql_on_its_table(spark, command, tmp_path, capsys)
     assert "|2024-01-01 |5  |" in capsys.readouterr().out
 
 
+def test_the_whole_system_starts_at_the_end_of_the_log_and_serves_a_filtered_page(spark, command, tmp_path):
+    land(tmp_path / "old", arrivals([event("12:10", "skipped/api")]), ARCHIVED_EVENT)
+    command("replay", archive="old", log="log")
+    events = [event("12:10"), event("12:10", kind=FORK), event("12:10", "beta/ui"), event("09:00")]
+    land(tmp_path / "pages", [poll(1, [nested({**row, "id": str(n)}) for n, row in enumerate(events)])], POLL)
+    view = ("--types", PUSH, "--search=API", "--lookback=1 hour", "--now=2024-01-01T12:30", "--slide=5 minutes")
+    command("run", "--once", *view, pages="pages", log="log", table="t", output="out", quarantine="q", checkpoint="c")
+    page = read_panels(spark, str(tmp_path / "out"))
+    assert rows_of(page["listing"]) == [window("12:10", 1)] and rows_of(page["top"]) == [(1, "acme/api", 1)]
+    assert rows_of(page["repository_options"]) == [("acme/api",), ("beta/ui",)]
+
+
 def test_stages_can_run_as_jobs_of_their_own(spark, command, tmp_path):
     land(tmp_path / "pages", [poll(1, [nested(event("12:00:30", id="1"))])], POLL)
     raw = {"arrival_id": 1, "received_at": at("12:30"), **nested(event("12:30:00", id="2"))}
@@ -65,7 +78,8 @@ def test_table_maintenance(spark, command, tmp_path):
     command("load", rows="rows", table="table")
     command("upsert", updates="updates", table="table", quarantine="bad-updates")
     command("backfill", "--slide=5 minutes", archive="archive", table="table", quarantine="bad-events")
-    command("retain", table="table", hourly_table="hourly")
+    command("retain", "--catalog-name=detailed_activity", table="table", hourly_table="hourly")
+    assert spark.table("detailed_activity").count() == 1
     assert rows_of(open_activity_table(spark, str(tmp_path / "table")).read()) == [window("08:00", 1, day=later)]
     assert rows_of(open_activity_table(spark, str(tmp_path / "hourly")).read()) == [window("12:00", 5, minutes=60)]
 

@@ -130,6 +130,14 @@ def test_the_update_log_holds_changed_keys_with_totals_and_a_replay_once(spark,
     assert logged == [(0, "acme/api", 1), (0, "beta/ui", 1), (1, "acme/api", 2)]
 
 
+def test_two_jobs_can_take_turns_on_one_update_log(spark, topic, tmp_path):
+    updates = ParquetTable(spark, str(tmp_path / "updates"), UPDATE_LOG)
+    for job in ("first", "second", "first"):
+        topic.send(event("12:00:30"))
+        start_update_log(topic, updates, str(tmp_path / job), WindowSpec("5 minutes", "5 minutes"), BACKLOG).wait()
+    assert rows_of(updates.read(), "batch_id", "event_count") == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_later_run_completes_the_windows_that_were_open(spark, topic, checkpoint, tmp_path):
     output = tmp_path / "closed"
 

@@ -60,6 +60,23 @@ def test_old_windows_become_hourly_totals_that_count_each_event_once(spark, tmp_
         assert rows_of(jobs.full_history(table, hourly)) == expected
 
 
+def test_a_late_backfill_cannot_replace_a_rolled_up_total_with_a_part_of_it(spark, table, tmp_path):
+    hourly, quarantine = ParquetTable(spark, str(tmp_path / "hourly")), str(tmp_path / "quarantine")
+    jobs.load_activity(activity(spark, [window("12:10", 100), window("12:00", 1, day="2024-01-09")]), table)
+
+    def total_after_a_roll_up():
+        jobs.roll_up_old_windows(table, hourly)
+        return hourly.read().first().event_count
+
+    assert total_after_a_roll_up() == 100
+    with pytest.raises(ValueError, match="has closed"):
+        jobs.backfill_activity(archive(spark, [event("12:30")]), table, quarantine)
+    assert total_after_a_roll_up() == 100
+    whole_date = archive(spark, [event("12:10")] * 100 + [event("12:30")])
+    jobs.backfill_activity(whole_date, table, quarantine, whole_dates=True)
+    assert total_after_a_roll_up() == 101
+
+
 def test_a_refresh_replaces_every_panel(spark, tmp_path):
     rows, output = activity(spark, [window("12:00", 3), window("12:01", 1, "beta/ui", WATCH)]), str(tmp_path)
     assert refresh_dashboard(rows, output, View(types=[PUSH, WATCH], search="API"))

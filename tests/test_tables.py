@@ -8,10 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forgetide.operators import views
+from forgetide.schemas import PUSH
+from forgetide.sources import database, state_table
 from forgetide.sources.database import DIALECTS, DatabaseError, DatabaseTable, database_url
+from forgetide.sources.files import Location
 from forgetide.sources.layout import ACTIVITY_TABLE_BY_HOUR, partition_date
-from forgetide.sources.parquet_table import ParquetTable, open_activity_table
-from tests.support import activity, at, plan_of, rows_of, window
+from forgetide.sources.parquet_table import ParquetTable, UnfinishedWrite, open_activity_table
+from forgetide.sources.state_table import StateTable
+from forgetide.streaming.live_tables import REPOSITORY_STATE
+from tests.support import DAY, activity, at, frame, plan_of, rows_of, window
 
 NEXT_DAY = "2024-01-02"
 
@@ -42,6 +47,13 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def bytes_written(spark, work):
+    counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics().get("file")
+    before = counters.getLong("bytesWritten")
+    work()
+    return counters.getLong("bytesWritten") - before
+
+
 def test_an_upsert_replaces_counts_and_can_be_repeated(spark, table):
     assert table.read().isEmpty()
     table.upsert(activity(spark, [window("23:58", 5, "a"), window("23:58", 1, "b")]))
@@ -94,6 +106,8 @@ def test_a_crash_while_a_partition_is_swapped_loses_nothing(spark, by_day, tmp_p
         by_day.upsert(activity(spark, [window("12:00", 2, "a")]))
 
     restarted = ParquetTable(spark, str(tmp_path / "table"))
+    with pytest.raises(UnfinishedWrite):
+        restarted.read()
     restarted.ensure()
     assert rows_of(restarted.read()) == [window("12:00", 2, "a"), window("12:00", 1, "b")]
     restarted.upsert(activity(spark, [window("12:00", 3, "a")]))
@@ -101,6 +115,89 @@ def test_a_crash_while_a_partition_is_swapped_loses_nothing(spark, by_day, tmp_p
     assert rows_of(restarted.read()) == [window("12:00", 3, "a"), window("12:00", 1, "b")]
 
 
+def test_a_crash_between_two_dates_is_an_error_for_readers_until_it_is_mended(spark, by_day, monkeypatch):
+    stored = [window("12:00", 1, name, day=day) for day in (DAY, NEXT_DAY) for name in "ab"]
+    changed = [window("12:00", 2, "a", day=day) for day in (DAY, NEXT_DAY)]
+    by_day.ensure()
+    by_day.upsert(activity(spark, stored))
+    move = Location.move_to
+
+    def crash_on_the_second_date(source, target):
+        if NEXT_DAY in target.path:
+            raise OSError("crash")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Location, "move_to", crash_on_the_second_date)
+        by_day.upsert(activity(spark, changed))
+    with pytest.raises(UnfinishedWrite):
+        by_day.scan()
+    by_day.ensure()
+    assert rows_of(by_day.read()) == sorted(changed + stored[1::2])
+
+
+def test_a_one_row_batch_costs_the_same_however_full_the_rest_of_its_day_is(spark, tmp_path):
+    def cost(rows_in_other_hours):
+        table = open_activity_table(spark, str(tmp_path / str(rows_in_other_hours)))
+        table.ensure()
+        rest = [window(f"{n % 4:02}:00", n, f"repository/{n}") for n in range(rows_in_other_hours)]
+        table.upsert(activity(spark, [*rest, window("12:00", 1, "a"), window("12:00", 1, "b")]))
+        return bytes_written(spark, lambda: table.upsert(activity(spark, [window("12:00", 2, "a")])))
+
+    assert cost(50_000) < 1.2 * cost(500)
+
+
+def test_the_rows_that_a_partition_keeps_are_written_once(spark, by_day):
+    by_day.ensure()
+    by_day.upsert(activity(spark, [window("12:00", n, f"repository/{n}") for n in range(50_000)]))
+    written = bytes_written(spark, lambda: by_day.upsert(activity(spark, [window("12:00", 2)])))
+    assert written < 1.2 * by_day.folder_of(DAY).size()
+
+
+def states(spark, counts):
+    rows = [(repo, f"name/{repo}", PUSH, at("10:00"), at("12:00"), count) for repo, count in counts.items()]
+    return frame(spark, rows, REPOSITORY_STATE.schema)
+
+
+def test_a_change_of_state_costs_the_same_however_many_repositories_there_are(spark, tmp_path):
+    def cost(repositories):
+        table = StateTable(spark, str(tmp_path / str(repositories)), REPOSITORY_STATE)
+        table.ensure()
+        table.upsert(states(spark, dict.fromkeys(range(repositories), 1)))
+        return bytes_written(spark, lambda: [table.upsert(states(spark, {7: count})) for count in (2, 3)])
+
+    assert cost(50_000) < 1.2 * cost(500)
+
+
+@pytest.mark.parametrize("limit, value", [("MIN_BYTES_TO_FOLD", 0), ("MAX_CHANGE_FILES", 1)])
+def test_merging_the_changes_of_state_keeps_the_latest_rows(spark, tmp_path, monkeypatch, limit, value):
+    monkeypatch.setattr(state_table, limit, value)
+    table, expected = StateTable(spark, str(tmp_path), REPOSITORY_STATE), {}
+    table.ensure()
+    for batch in ({1: 1, 2: 1}, {2: 2}, {2: 3, 3: 1}, {3: 2}, {3: 2}):
+        table.upsert(states(spark, batch))
+        expected |= batch
+        assert rows_of(table.read(), "repo_id", "event_count") == sorted(expected.items())
+    assert (2, 2) not in rows_of(spark.read.parquet(*table.read().inputFiles()), "repo_id", "event_count")
+
+
+def test_a_large_load_is_merged_in_several_transactions(spark, relational, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_TRANSACTION", 2)
+    relational.ensure()
+    for count in (1, 2):
+        rows = [window(f"1{hour}:00", count) for hour in range(3 + 2 * count)]
+        relational.upsert(activity(spark, rows))
+        assert rows_of(relational.read()) == rows
+
+
+def test_versions_move_with_the_rows_of_their_partition(spark, table):
+    table.upsert(activity(spark, [window("12:00", 1), window("12:00", 1, day=NEXT_DAY)]))
+    before = table.versions()
+    touched = table.upsert(activity(spark, [window("12:00", 2, day=NEXT_DAY)]))
+    assert {part for part, _ in table.versions().items() - before.items()} == touched
+    assert rows_of(table.scan(touched), "event_count") == [(2,)] and table.scan([]).isEmpty()
+
+
 def test_a_missing_table_cannot_be_read(by_day):
     with pytest.raises(FileNotFoundError):
         by_day.read()
