@@ -1,9 +1,10 @@
-"""Column expressions on texts, and the two ways in which results are added to documents."""
+"""Column expressions on texts, and ways to put results back into documents."""
 
 from __future__ import annotations
 
+import codecs
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +59,14 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     Spans are sorted by ``start`` and may overlap. They count code points from 0, and ``end`` is exclusive.
     """
 
-    def uncovered(code_points: Column, reach: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), reach)
-        ends = F.concat(spans["start"], F.array(F.length(text)))
-        # A null marks spans that overlap, and is skipped when the parts are joined.
-        return F.zip_with(
-            starts, ends, lambda a, b: F.when(a <= b, F.decode(code_points.substr(4 * a + 1, 4 * (b - a)), "UTF-32"))
-        )
+    def uncovered(wide: Column, reach: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            # The decoder drops a leading byte order mark, which must not be one of the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            # Between spans that overlap there is a null, which is skipped when the parts are joined.
+            return F.when(start <= end, F.decode(marked, "UTF-32"))
+
+        return F.zip_with(F.array_prepend(reach, 0), F.array_append(spans["start"], F.length(text)), part)
 
     # With four bytes for each code point, cutting out a part does not have to walk through the text before it.
     parts = once(F.encode(text, "UTF-32"), lambda wide: uncovered(wide, running(spans["end"], F.greatest)))
@@ -73,18 +75,11 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unpack the struct ``document`` with a new text. If it has an ``n_chars``, that follows a text that changed."""
-    edited = with_fields(rows, F.struct(text.alias("edited")), ["edited"])
-    document = F.col("document").withField("text", F.col("edited"))
-    if "n_chars" in rows.schema["document"].dataType.names:
-        length = F.when(F.col("edited") != F.col("document.text"), F.length("edited"))
-        document = document.withField("n_chars", F.coalesce(length, F.col("document.n_chars")))
-    return edited.select(document.alias("document")).select("document.*")
-
-
-def with_fields(docs: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
-    """Add the fields ``names`` of a struct. It is evaluated once, also when a later filter reads them."""
-    others = [f"`{name.replace('`', '``')}`" for name in docs.drop(*names).columns]
-    return docs.select(*others, F.inline(F.array(result)))
+    edited, fields = F.col("edited"), {name: F.col("document")[name] for name in rows.schema["document"].dataType.names}
+    if "n_chars" in fields:
+        fields["n_chars"] = F.when(edited != fields["text"], F.length(edited)).otherwise(fields["n_chars"])
+    columns = [value.alias(name) for name, value in {**fields, "text": edited}.items()]
+    return rows.select("document", text.alias("edited")).select(*columns)
 
 
 def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:

@@ -54,15 +54,16 @@ class SpectrumKernel:
             yield owners[first : first + _PASSAGES_PER_PRODUCT], self._embed(data[cuts[0] : cuts[-1]], cuts - cuts[0])
 
     def _embed(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        # Zeros after each passage keep its n-grams from reaching into the next.
-        gap, count = self.max_order - 1, len(cuts) - 1
-        padded = np.pad(np.insert(data, np.repeat(cuts[1:], gap), 0), (0, gap)).astype(np.uint32) + 1
-        rows = np.repeat(np.arange(count) << self.bits, np.diff(cuts) + gap)
-        present, hashes = np.zeros(count << self.bits, bool), np.zeros(len(rows), np.uint32)
+        count, lengths = len(cuts) - 1, np.diff(cuts)
+        padded = np.pad(data, (0, self.max_order)).astype(np.uint32) + 1
+        rows = np.repeat(np.arange(count) << self.bits, lengths)
+        present, hashes = np.zeros(count + 1 << self.bits, bool), np.zeros(len(rows), np.uint32)
         for ahead in range(self.max_order):
-            hashes = (hashes + padded[ahead : ahead + len(rows)]) * _SPREAD
+            hashes = ((hashes ^ hashes >> 15) + padded[ahead : ahead + len(rows)]) * _SPREAD
             present[rows + (hashes >> 32 - self.bits)] = True
-        features = present.reshape(count, -1).astype(np.float32)
+            # Longer n-grams from here would reach into the next passage, so they go to a row that is thrown away.
+            rows[cuts[1:][lengths > ahead] - ahead - 1] = count << self.bits
+        features = present.reshape(count + 1, -1)[:count].astype(np.float32)
         features *= np.vecdot(features, features)[:, None] ** -0.5
         return features
 

@@ -7,7 +7,7 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.llm.columns import matches, once, replace_spans, running, whole_text, with_fields, with_text
+from forgetide.llm.columns import matches, once, replace_spans, running, whole_text, with_text
 from forgetide.llm.randomness import RandomnessModel
 
 KINDS = ASSIGN, ACCESS, HEX, RANDOM = ("assign", "access", "hex", "random")
@@ -42,7 +42,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
     spans = once(F.sort_array(F.concat(*map(spans_of, KINDS))), _without_contained_tokens)
     secrets = F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in ("start", "end", "kind")]))
-    return with_fields(docs, F.struct(secrets.alias("secrets")), ["secrets"])
+    return docs.withColumn("secrets", secrets)
 
 
 def mask_secrets(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from forgetide.llm.columns import whole_text, with_fields
+from forgetide.llm.columns import whole_text
 from forgetide.session import work_folder
 from forgetide.sources.files import Location
 
@@ -79,7 +80,10 @@ def annotate(
         results = [function(*[array[part] for array in columns]) for part in bounded_slices(columns[0], batch_bytes)]
         return pa.concat_arrays([pa.array([], row_type), *[_as_struct(result, row_type) for result in results]])
 
-    return with_fields(docs, F.arrow_udf(run, fields)(whole_text(), *inputs), fields.names)
+    # Were it known to be deterministic, Spark would copy the call into each filter on its result.
+    result = F.arrow_udf(run, fields).asNondeterministic()(whole_text(), *inputs)
+    name = f"result_{uuid.uuid4().hex}"
+    return docs.withColumn(name, result).drop(*fields.names).select("*", f"{name}.*").drop(name)
 
 
 def _as_struct(columns: dict, row_type: pa.StructType) -> pa.StructArray:
