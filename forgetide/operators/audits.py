@@ -126,7 +126,7 @@ def damaged_stretches(activity: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -
     """The unbroken runs of a repository's and type's windows in which counts are missing, from the table alone.
 
     Sliding windows are several tilings of time laid over each other, and each counts every event once. So within a run
-    of overlapping windows all tilings must have the same sum, and what they lack of the largest is ``missing_at_least``.
+    of overlapping windows all tilings must have one sum, and what they lack of the largest is ``missing_at_least``.
     Runs are found day by day and then joined up, so a key that is never quiet does not send its history to one task.
     """
     length, slide, count = spec.duration_seconds, spec.slide_seconds, F.col("event_count")

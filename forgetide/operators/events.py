@@ -43,8 +43,8 @@ def rejection_reason() -> Column:
 
 
 def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events that can be counted, and the others with their ``reason``."""
-    judged = events.withColumn("reason", rejection_reason())
+    """The events that can be told from their copies and counted, and the others with their ``reason``."""
+    judged = events.withColumn("reason", F.when(~has_text("id"), "no_id").otherwise(rejection_reason()))
     return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
 
 

@@ -1,4 +1,4 @@
-"""A keyed table whose changes are scattered over all keys, so that no choice of partitions would keep a rewrite small."""
+"""A keyed table whose changes are scattered over all keys, so that no partitioning would keep a rewrite small."""
 
 from __future__ import annotations
 

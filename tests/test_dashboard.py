@@ -52,7 +52,7 @@ def test_panels_follow_a_database_too(spark, output, checkpoint, tmp_path):
         assert total(spark, output) == count + 2
 
 
-def test_a_restart_rereads_no_unchanged_partition_unless_the_filters_changed(spark, table, output, checkpoint, tmp_path):
+def test_a_restart_rereads_no_unchanged_partition_under_the_same_filters(spark, table, output, checkpoint, tmp_path):
     load_activity(activity(spark, [window("11:00", 5), window("11:00", 30, kind=FORK), window("12:00", 1)]), table)
     LiveDashboard(table, output, checkpoint, View(types=[FORK])).refresh()
     LiveDashboard(table, output, checkpoint, View(types=[PUSH])).refresh()

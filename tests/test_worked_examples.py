@@ -117,7 +117,8 @@ def test_schema_drift_tells_the_kinds_of_value_apart(answer):
 def test_a_damaged_stretch_may_span_midnight(answer):
     damaged = [window("23:57", 2), window("23:58", 2), window("00:01", 1, day="2024-01-02")]
     whole = [window(f"00:{minute:02}", 3, day="2024-01-02") for minute in range(6, 11)]
-    stretches = answer("activity_damaged_stretches", repository_activity=[*damaged, *whole, window("23:59", 9, minutes=10)])
+    longer = window("23:59", 9, minutes=10)
+    stretches = answer("activity_damaged_stretches", repository_activity=[*damaged, *whole, longer])
     assert rows_of(stretches) == [("acme/api", PUSH, at("23:57"), at("00:06", "2024-01-02"), 5, 5)]
 
 
