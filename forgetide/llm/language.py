@@ -140,7 +140,7 @@ def _landmark_features(kernel: SpectrumKernel, landmarks: pa.Array) -> np.ndarra
 def _normal_equations(
     examples: DataFrame, kernel: SpectrumKernel, landmarks: pa.Array, languages: list[str]
 ) -> np.ndarray:
-    """``KᵀK`` beside ``KᵀY``, for the kernel ``K`` of all passages with the landmarks and their one-hot labels ``Y``."""
+    """``KᵀK`` beside ``KᵀY``, for the kernel ``K`` of all passages with the landmarks and one-hot labels ``Y``."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         basis = _landmark_features(kernel, landmarks)

@@ -64,7 +64,8 @@ def _words() -> Column:
 def _grams(rows: DataFrame, words: Column, widths: Sequence[int]) -> DataFrame:
     """A row for each run of so many words: where it is ``at``, its ``width``, its ``hash`` and the ``gram`` itself."""
     shifted = [F.slice("words", ahead + 1, F.size("words")).alias(f"word_{ahead}") for ahead in range(max(widths))]
-    runs = rows.withColumn("words", words).select(*rows.columns, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+    each_run = F.posexplode(F.arrays_zip(*shifted)).alias("at", "run")
+    runs = rows.withColumn("words", words).select(*rows.columns, each_run)
     run = [F.col(f"run.word_{ahead}") for ahead in range(max(widths))]
     hashes = [F.when((F.col("width") == n) & run[n - 1].isNotNull(), F.xxhash64(*run[:n])) for n in widths]
     return runs.withColumn("width", F.explode(F.lit(sorted(widths)))).withColumns(

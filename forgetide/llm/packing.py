@@ -97,10 +97,11 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int =
 def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
     """One row per sequence: its padded ``token_ids``, and the ``segments`` from which masks are made."""
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start").alias("segment")
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(segment, "token_ids"))).alias("p"))
-    ids = F.aggregate("p.token_ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
+    in_order = F.sort_array(F.collect_list(F.struct(segment, "token_ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
     padded = F.rpad(ids, limits.tokens * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", padded.alias("token_ids"), F.col("p.segment").alias("segments"))
+    return sequences.select("sequence_id", padded.alias("token_ids"), F.col("pieces.segment").alias("segments"))
 
 
 def place(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_shouts": F.regexp_count(text, F.lit(r"\p{Lu}{3,}|[!?]{2,}")),
-        "n_short_words": F.size(F.filter(words, lambda word: (F.length(word) <= _SHORT_WORD) & word.rlike(r"^\p{L}+$"))),
+        "n_short_words": F.size(F.filter(words, _is_short)),
         "n_repeat_words": _repeated_words(F.col("windows")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -92,7 +92,12 @@ def with_quality(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     ``signals`` is read twice. Store it first, so that the texts are not measured twice.
     """
     votes = [rule.vote() for rule in rules]
-    return signals.withColumns({"votes": F.array(*votes), "quality": LabelModel.fit(signals, votes).probability_good(votes)})
+    model = LabelModel.fit(signals, votes)
+    return signals.withColumns({"votes": F.array(*votes), "quality": model.probability_good(votes)})
+
+
+def _is_short(word: Column) -> Column:
+    return (F.length(word) <= _SHORT_WORD) & word.rlike(r"^\p{L}+$")
 
 
 def _ends_like_a_sentence(line: Column) -> Column:

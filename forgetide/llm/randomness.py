@@ -33,8 +33,8 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, samples: DataFrame) -> RandomnessModel:
-        """Learn from rows of ``sample`` and ``is_random``. Rows with a null teach nothing, and no rows give ratios of 0."""
-        steps = samples.dropna(subset=["is_random"]).select("is_random", F.explode(_steps(F.col("sample"))).alias("step"))
+        """Learn from rows of ``sample`` and ``is_random``. Nulls teach nothing, and no rows give ratios of 0."""
+        steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step")).dropna()
         counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
             counts[is_random][divmod(step, len(_STATES))] = count
@@ -44,8 +44,8 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio per character: above 0 if the token looks random. Null if it is empty."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        summed = once(table, lambda ratios: F.aggregate(_steps(token), F.lit(0.0), lambda total, at: total + ratios[at]))
-        return F.try_divide(summed, F.length(token))
+        ratios = once(table, lambda by_step: F.transform(_steps(token), lambda step: by_step[step]))
+        return F.try_divide(F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio), F.length(token))
 
 
 def bootstrap_samples(docs: DataFrame, sample_documents: int = 200) -> DataFrame:

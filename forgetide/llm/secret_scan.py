@@ -25,11 +25,11 @@ _MIN_ASSIGNED_LENGTH = 12
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """Add ``secrets``: spans of (start, end, kind) in code points, with exclusive ends, by start and then as in ``KINDS``.
+    """Add ``secrets``: spans of (start, end, kind) in code points, sorted by start and then as in ``KINDS``.
 
-    Each kind's matches are the leftmost that do not overlap; those of different kinds may. A token is ``random`` if the
-    model's log-likelihood ratio per character reaches ``min_log_ratio`` and no other span contains it. A null or empty
-    text has no spans.
+    Ends are exclusive. Each kind's matches are the leftmost that do not overlap; those of different kinds may. A token
+    is ``random`` if the model's log-likelihood ratio per character reaches ``min_log_ratio`` and no other span contains
+    it. A null or empty text has no spans.
     """
     confirmed = {
         ASSIGN: lambda match: F.length(F.regexp_extract(match, _PATTERNS[ASSIGN], 2)) >= _MIN_ASSIGNED_LENGTH,
@@ -48,7 +48,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 def mask_secrets(
     docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, mask: str = MASK
 ) -> DataFrame:
-    """Put ``mask`` in place of each secret, once for spans that overlap. All rows and columns stay, as do null texts."""
+    """Put ``mask`` in place of each secret, once for spans that overlap. All rows, columns and nulls stay."""
     found = find_secrets(docs.select("text", F.struct("*").alias("document")), model, min_log_ratio)
     return with_text(found, replace_spans(F.col("text"), F.col("secrets"), mask))
 

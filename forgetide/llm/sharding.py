@@ -39,7 +39,7 @@ class Plan:
 
 
 def with_sizes(docs: DataFrame, group: Column | None = None) -> DataFrame:
-    """Add ``size``, the text's UTF-8 bytes plus one for a separator, and ``group``: by default one per distinct text."""
+    """Add ``size``, the text's UTF-8 bytes plus a separator, and ``group``: by default one per distinct text."""
     size = F.octet_length(whole_text()).cast("long") + 1
     return docs.withColumns({"size": size, "group": text_key() if group is None else group})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -24,19 +25,16 @@ BATCH_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python import this package. One that runs from an archive was shipped by spark-submit."""
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = Location(spark, work_folder(spark, "code")) / _ARCHIVE
-    target.create_file(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            target = Location(spark, work_folder(spark, "code")) / _ARCHIVE
+            target.create_file(_zipped_sources())
+            spark.sparkContext.addPyFile(target.uri)
 
 
 def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
@@ -89,3 +87,11 @@ def annotate(
 def _as_struct(columns: dict, row_type: pa.StructType) -> pa.StructArray:
     arrays = [pa.array(columns[field.name], field.type) for field in row_type]
     return pa.StructArray.from_arrays(arrays, fields=list(row_type))
+
+
+def _zipped_sources() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

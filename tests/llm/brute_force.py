@@ -72,7 +72,7 @@ def tokens(text):
 
 
 def kneser_ney(training, order):
-    """The textbook recursion. Returns the probability of an n-gram's last token, and the log10 probability of a text."""
+    """The textbook recursion: the probability of an n-gram's last token, and the log10 probability of a text."""
 
     def grams(text):
         return runs([" start"] * (order - 1) + tokens(text), order)

@@ -14,7 +14,7 @@ DOCUMENT = pa.schema(
 _SYLLABLES = {"aa": "ka ki ku ta ti no mi ra shi".split(), "bb": "sch ung ber lich keit ver üt zu en".split()}
 
 # Nulls, blanks, characters that only Unicode takes for spaces or capitals, and letters beyond the basic plane.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "?!", "x", "a\x00b\x1fc\x7f", "İ K É\u00a0é\u2028 ẞ", "😀 𝒳y 😀", "12 34"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "?!", "x", "a\x00b\x1fc\x7f", "İ \u212a É\u00a0é\u2028 ẞ", "😀 𝒳y 😀", "12 34"]
 
 
 def prose(seed, words, lang="aa"):
@@ -35,7 +35,8 @@ def documents(spark, rows):
 
 def with_clashes(docs, *names):
     """Add columns that have the names of results or of intermediate columns, and two that are awkward to handle."""
-    return docs.withColumns({**dict.fromkeys([*names, "a.b`c"], F.lit("mine")), "tags": F.create_map(F.lit(1), F.lit(2))})
+    named = dict.fromkeys([*names, "a.b`c"], F.lit("mine"))
+    return docs.withColumns({**named, "tags": F.create_map(F.lit(1), F.lit(2))})
 
 
 def write_corpus(folder, rows, benchmark=(), labels=()):

@@ -51,7 +51,8 @@ def test_hits_and_spans_equal_brute_force_however_the_work_is_cut(spark, sizes):
         assert [at for span in row.spans for at in range(span.first_word, span.end_word)] == sorted(hit)
         for span in row.spans:
             assert span.end_word not in hit
-            assert plain_words(row.text[span.start : span.end]) == plain_words(row.text)[span.first_word : span.end_word]
+            cut_out = row.text[span.start : span.end]
+            assert plain_words(cut_out) == plain_words(row.text)[span.first_word : span.end_word]
 
 
 def test_no_phrase_is_found_across_two_documents(spark):

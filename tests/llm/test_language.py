@@ -11,7 +11,8 @@ TRAINING = [(n, prose(n, 40, lang), lang) for n, lang in enumerate(["aa", "bb"]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, [*TRAINING, (90, prose(1, 40), None), (91, None, "cc"), (92, "7", "dd")]))
+    useless = [(90, prose(1, 40), None), (91, None, "cc"), (92, "7", "dd")]
+    return fit_language_model(documents(spark, TRAINING + useless))
 
 
 def features(texts, kernel=SpectrumKernel()):

@@ -32,7 +32,7 @@ def test_edits_shift_the_diagonal_and_lower_the_score(spark, monkeypatch, broadc
 
 
 def test_a_name_counts_at_each_place_and_copies_do_not_add_up(spark, capsys):
-    docs = with_clashes(documents(spark, [(1, "a b, A.B a"), (1, "a b, A.B a"), (2, None)]), "licenses", "name", "_salt")
+    docs = with_clashes(documents(spark, [(1, "a b, A.B a")] * 2 + [(2, None)]), "licenses", "name", "_salt")
     scanned = licenses.scan_licenses(docs, licenses.template_table(spark, TEMPLATES))
     assert spans(scanned) == [[(0, 2, "ab", "name", 1.0), (2, 4, "ab", "name", 1.0)]] * 2 + [[]]
     assert scanned.select("name", "_salt").first() == ("mine", "mine")

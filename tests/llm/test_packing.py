@@ -13,7 +13,7 @@ from forgetide.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 
-FRAGMENTS = [" ", "\n", "\u00a0", "\x1f", "it", "'s", "A", "Σ", ".", "!", "~", "\u0301", "\u0338", "7", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n\u00a0\x1fAΣ.!~\u0301\u03387😀", "it", "'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -48,7 +48,7 @@ def test_instructions_come_back_whole_from_sequences_that_keep_all_three_limits(
     # The prompts and answers are made up for the test.
     rows = [(n, prose(n, rng.choice([1, 3, 40])), prose(-n, rng.choice([0, 1, 5, 30]))) for n in range(150)]
     rows += [(200 + n, text, text) for n, text in enumerate(ODD_TEXTS)]
-    examples = with_clashes(spark.createDataFrame(rows, "doc_id long, question string, text string"), "prompt", "length")
+    examples = with_clashes(spark.createDataFrame(rows, ["doc_id", "question", "text"]), "prompt", "length")
     packed = pack_pieces(cut_examples(examples, tokenizer_file, 2, limits, prompt="question"), limits, pool_pieces=60)
 
     pieces = []

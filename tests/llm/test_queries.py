@@ -73,7 +73,8 @@ def test_license_mentions(rows, docs):
 
 
 def test_packed_sequences(rows, docs, tokenizer_file):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for _, text in docs], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for _, text in docs], add_special_tokens=False)
     expected = Counter()
     for (doc_id, _), encoding in zip(docs, encodings, strict=True):
         ids = np.array([*encoding.ids, 2], "<u4")
@@ -114,7 +115,8 @@ def test_document_languages(rows, corpora, corpus):
 
 
 def test_text_likelihoods(rows, docs, corpus):
-    counts = Counter(token for doc_id, text in docs if not is_held_out(doc_id, 10) for token in brute_force.tokens(text))
+    training = [text for doc_id, text in docs if not is_held_out(doc_id, 10)]
+    counts = Counter(token for text in training for token in brute_force.tokens(text))
     total = counts.total()
 
     def baseline(tokens):
@@ -148,7 +150,8 @@ def test_similar_documents(rows, docs):
 
 
 def test_rule_quality(rows, docs, corpora, corpus):
-    assert Counter(row[:6] for row in rows) == Counter((doc_id, *brute_force.quality_counts(text)) for doc_id, text in docs)
+    expected = Counter((doc_id, *brute_force.quality_counts(text)) for doc_id, text in docs)
+    assert Counter(row[:6] for row in rows) == expected
     for row in rows:
         assert row.base_failed == (row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words)
         assert row.kept == (not row.base_failed and row.quality >= 0.5)
@@ -160,7 +163,8 @@ def test_rule_quality(rows, docs, corpora, corpus):
 
 def test_document_shards(rows, docs, corpus):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    assert Counter(row[:4] for row in rows) == Counter((n, len(raw) + 1, zlib.crc32(raw), "bytes") for n, raw in encoded)
+    expected = Counter((doc_id, len(raw) + 1, zlib.crc32(raw), "bytes") for doc_id, raw in encoded)
+    assert Counter(row[:4] for row in rows) == expected
     shards = [[row for row in rows if row.shard == shard] for shard in range(8)]
     assert sum(map(len, shards)) == len(rows)
     assert all(sorted(row.slot for row in shard) == list(range(len(shard))) for shard in shards)

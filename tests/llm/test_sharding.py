@@ -85,7 +85,7 @@ def test_spark_places_groups_as_the_sequential_packing_does(spark, monkeypatch,
         (shard_of[group or ""], group, n, "mine") for n, _, group in rows
     )
     counts = Counter(row[0] for row in found)
-    assert [row[:2] for row in found] == [(shard, slot) for shard in range(len(counts)) for slot in range(counts[shard])]
+    assert [row[:2] for row in found] == [(shard, n) for shard in range(len(counts)) for n in range(counts[shard])]
 
     write_shards(assigned, str(tmp_path / "shards"))
     assert rows_of(spark.read.parquet(str(tmp_path / "shards")), "shard", "slot", "lang", "doc_id", "key") == found
