@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
@@ -12,7 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forgetide.functions.time import utc_now
 from forgetide.operators import reports
 from forgetide.schemas import ACTIVITY, LONG, TEXT, TIME, record
 from forgetide.session import cached, materialize
@@ -22,14 +25,17 @@ from forgetide.sources.parquet_table import ParquetTable
 
 logger = logging.getLogger(__name__)
 
+_TOTAL = record(repository_name=TEXT, window_end=TIME, event_type=TEXT, event_count=LONG)
+
+# The partitions that were recounted together share a shelf, which the next recount of just those replaces.
 _PARTITION_TOTALS = Layout(
-    record(part=TEXT, version=TEXT, repository_name=TEXT, window_end=TIME, event_type=TEXT, event_count=LONG),
-    key=("part", *reports.PANEL_KEYS),
-    partition="part",
-    partition_by="part",
+    StructType([*record(shelf=TEXT, part=TEXT, version=TEXT, counted_at=TIME), *_TOTAL]),
+    key=("shelf", "part", *reports.PANEL_KEYS),
+    partition="shelf",
+    partition_by="shelf",
     partition_type=TEXT,
-    sort_by=reports.PANEL_KEYS,
-    clusters=1,
+    sort_by=("part",),
+    rebalance=False,
 )
 
 _KPI_NAMES = {"total_events": "event_count", "total_repositories": "repositories", "latest_update": "window_end"}
@@ -78,7 +84,9 @@ class LiveDashboard:
         self._table, self._output, self._view = table, output, view
         self._totals = ParquetTable(table.spark, memory, _PARTITION_TOTALS)
         self._totals.ensure()
-        self._counted = dict(self._totals.read().select("part", "version").distinct().collect())
+        latest = self._totals.read().groupBy("part").agg(F.max_by(F.struct("version", "shelf"), "counted_at")).collect()
+        self._counted = {part: count.version for part, count in latest}
+        self._shelves = {part: count.shelf for part, count in latest}
         self._folded: dict[str, str] = {}
         self._fold = self._stored_totals([])
 
@@ -89,10 +97,12 @@ class LiveDashboard:
         changed = {part: v for part, v in versions.items() if part in touched or self._counted.get(part) != v}
         with cached(self._recount(changed)) as recounted:
             if changed:
-                self._totals.replace_partitions(recounted)
+                shelf = hashlib.sha256(str(sorted(changed)).encode()).hexdigest()[:16]
+                self._totals.replace_partitions(recounted.withColumns({"shelf": F.lit(shelf), "counted_at": utc_now()}))
+                self._shelves |= dict.fromkeys(changed, shelf)
             self._counted = versions
             unchanged = self._totals_of({part: v for part, v in versions.items() if part not in changed})
-            with cached(reports.merge_totals(unchanged.unionByName(recounted.drop("part", "version")))) as totals:
+            with cached(reports.merge_totals(unchanged.union(recounted.select(*_TOTAL.names)))) as totals:
                 activity = self._table.scan(versions if view.lookback or view.whole_page else ())
                 shown = None if view.lookback else totals.where(F.col("event_count").isNotNull())
                 _write_page(activity, self._output, view, options=totals, totals=shown)
@@ -112,7 +122,8 @@ class LiveDashboard:
         return self._fold.unionByName(self._stored_totals(unchanged.keys() - self._folded.keys()))
 
     def _stored_totals(self, parts: Collection[str]) -> DataFrame:
-        return self._totals.scan(parts).drop("part", "version")
+        is_wanted = F.concat_ws("/", "shelf", "part").isin([f"{self._shelves[part]}/{part}" for part in parts])
+        return self._totals.scan({self._shelves[part] for part in parts}).where(is_wanted).select(*_TOTAL.names)
 
 
 def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:

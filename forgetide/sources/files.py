@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,14 +16,14 @@ _CONTENT_NOTE = "_CONTENT"
 class Location:
     """A file or folder."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
     @property
     def uri(self) -> str:

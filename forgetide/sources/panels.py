@@ -8,13 +8,13 @@ refresh that failed. What they have opened stays for two more refreshes.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forgetide.schemas import ACTIVITY, DOUBLE, INT, LONG, TEXT, TIME, record
+from forgetide.session import side_by_side
 from forgetide.sources.files import Location
 
 PANELS: Mapping[str, StructType] = {
@@ -38,14 +38,8 @@ def write_panels(spark: SparkSession, output: str, panels: Mapping[str, DataFram
     folder.claim("dashboard panels")
     number = _latest(folder) + 1
     slot = _slot(folder, number)
-
-    def write(name: str) -> None:
-        panels[name].write.mode("overwrite").parquet(f"{slot.path}/{name}")
-
-    with ThreadPoolExecutor(len(panels)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in panels]
-    for finished in writes:
-        finished.result()
+    writes = [partial(panel.write.parquet, f"{slot.path}/{name}", "overwrite") for name, panel in panels.items()]
+    side_by_side(spark, *writes)
     _note(folder, number).create_text(" ".join(panels))
 
 

@@ -7,11 +7,11 @@ from collections.abc import Collection
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forgetide.session import empty_frame
+from forgetide.session import empty_frame, runs_in_one_process, session_settings
 from forgetide.sources.files import SEAL, Location, Staging
 from forgetide.sources.layout import ACTIVITY_TABLE, ACTIVITY_TABLE_BY_HOUR, Layout
 
@@ -21,6 +21,10 @@ _PUBLISHED = "_PUBLISHED"
 _KEPT = "_kept"
 _CLOSED = "closed"
 
+# Where a partition is a single cluster, more tasks do not make more files.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 class UnfinishedWrite(OSError):
     """The table is being changed, or a change was interrupted. The next write or ``ensure`` completes it."""
@@ -82,12 +86,11 @@ class ParquetTable:
             return self._snapshot()
         if not partitions:
             return empty_frame(self.spark, self._schema)
-        folders = [self._partition_path(value) for value in sorted(partitions)]
-        return self.spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*folders)
+        return self._read(self._folder, *map(self._partition_path, sorted(partitions)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored keys. None may fall into a partition that was dropped."""
-        self._writer(self._with_partition(rows)).mode("append").parquet(self._folder.path)
+        self._write(self._with_partition(rows), self._folder)
         self._update_catalog()
 
     def insert_missing(self, rows: DataFrame, since: date | str | None = None) -> None:
@@ -114,7 +117,7 @@ class ParquetTable:
         stored = self._prepare_write()
         staging = Staging(self._folder / _STAGING)
         try:
-            self._writer(self._with_partition(rows)).parquet(staging.path)
+            self._write(self._with_partition(rows), staging)
             touched = self._partitions_in(staging)
             if retract is not None and stored:
                 touched |= self._partitions_of(retract)
@@ -164,14 +167,14 @@ class ParquetTable:
         if the job dies halfway, the next write finishes from it.
         """
         key = list(self.layout.key)
-        replaced = self._read_staged(staging).select(key)
+        replaced = self._read(staging).select(key)
         if retract is not None:
             replaced = replaced.unionByName(retract.select(key))
         staged = self._partitions_in(staging)
         # A partition that only loses rows has nothing to be overwritten with but those that it keeps.
         for values, folder in ((partitions & staged, staging / _KEPT), (partitions - staged, staging)):
             if values:
-                self._writer(self.scan(values).join(replaced, key, "left_anti")).mode("append").parquet(folder.path)
+                self._write(self.scan(values).join(replaced, key, "left_anti"), folder)
         staging.seal()
         self._finish(staging)
         if emptied := partitions - self._partitions_in(staging):
@@ -180,7 +183,7 @@ class ParquetTable:
     def _finish(self, staging: Location) -> None:
         """Overwrite the partitions with the new rows, then move the kept rows in, which so are written only once."""
         if not (staging / _PUBLISHED).exists():
-            self._publish(self._read_staged(staging))
+            self._publish(self._read(staging))
             (staging / _PUBLISHED).create_text()
         kept = staging / _KEPT
         for path in kept.find("*/part-*"):
@@ -198,9 +201,9 @@ class ParquetTable:
         return self.partitions()
 
     def _publish(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
+        self._write(rows, self._folder, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, folder: Location, mode: str = "append") -> None:
         """Cluster rows by partition and leading sort column, so that a lookup skips nearly all pages.
 
         Spark packs small clusters into one file and splits those that are too large, a hot key's included.
@@ -209,7 +212,13 @@ class ParquetTable:
         if self.layout.rebalance:
             cluster = F.pmod(F.hash(sort_by[0]), F.lit(self.layout.clusters))
             rows = rows.withColumn("_cluster", cluster).hint("rebalance", partition, "_cluster")
-        return rows.select(*self._schema.names).sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
+        writer = rows.select(*self._schema.names).sortWithinPartitions(partition, *sort_by).write.partitionBy(partition)
+        with session_settings(self.spark, _SPREAD_SMALL_WRITES if self.layout.clusters == 1 else {}):
+            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(folder.path)
+
+    def _read(self, base: Location, *folders: str) -> DataFrame:
+        with session_settings(self.spark, _LIST_WITHOUT_A_JOB if runs_in_one_process(self.spark) else {}):
+            return self.spark.read.schema(self._schema).option("basePath", base.path).parquet(*folders or [base.path])
 
     def _update_catalog(self) -> None:
         if self.catalog_name is None:
@@ -229,9 +238,6 @@ class ParquetTable:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.layout.schema])
         return typed.withColumn(self.layout.partition, F.expr(self.layout.partition_by))
 
-    def _read_staged(self, staging: Location) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(staging.path)
-
     def _partition_name(self, value: str) -> str:
         return f"{self.layout.partition}={value}"
 
