@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,22 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 64
-_TEXTS_PER_CALL = 4_096
+_WORDS_PER_CALL = 256
+
+_PUNCTUATION = b".,;:!?)\"#$%&*"
+_LETTER, _MARK = 1, 2
+_KINDS = bytes(_LETTER * bytes([byte]).isalpha() + _MARK * (byte in _PUNCTUATION) for byte in range(256))
+_SEPARATOR = "~"
+# Every place at which texts are cut into words.
+_PROBE = " to  get\ther\n\n. .\r\x0b\x0c1 2 " + "".join(f"it{mark} it{mark}{mark}s " for mark in _PUNCTUATION.decode())
 
 
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. With such a
-    tokenizer each distinct word of a batch is encoded once, and a bounded number of them is remembered.
+    A tokenizer that splits at white space and before punctuation gives a word the same ids wherever it stands. With
+    such a tokenizer each distinct word of a batch is encoded once, and a bounded number of them is remembered. Any
+    other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,35 +38,45 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        probe = " to  get\ther\n\n. .\r\x0b\x0c1 2 "
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        self._separator = self._ids(_SEPARATOR)
+        as_a_whole = [self._ids(_PROBE).tobytes()]
+        self._by_word = len(self._separator) == 1 and self._by_words(pa.array([_PROBE])) == as_a_whole
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts.to_pylist())
+        return self._by_words(texts) if self._by_word else [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts, SPACED_AS_WRITTEN)
+        kinds = np.frombuffer(words.data.tobytes().translate(_KINDS), np.uint8)
+        words = words.cut_at(np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1)
         numbered = words.strings().dictionary_encode()
-        ids = pa.array(self._encode_words(numbered.dictionary), pa.large_binary()).take(numbered.indices)
+        ids = pa.array(self._recall(numbered.dictionary), pa.large_binary()).take(numbered.indices)
         _, offsets, data = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offsets].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:], strict=False)]
+        return [data[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False)
+    def _recall(self, distinct: pa.Array) -> list[bytes]:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(new, self._encode([word.decode(errors="replace") for word in words[new]]), strict=True):
-            encoded[index] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                self._known[words[index]] = ids
+        unknown = [index for index, ids in enumerate(encoded) if ids is None]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            new = unknown[first : first + _WORDS_PER_CALL]
+            for index, ids in zip(new, self._together([words[at].decode(errors="replace") for at in new]), strict=True):
+                encoded[index] = ids
+                if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
+                    self._known[words[index]] = ids
         return encoded
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-        ]
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Encode words in one call with a separator between them, or one by one if its id also occurs in a word."""
+        ids = self._ids(f" {_SEPARATOR} ".join(words))
+        cuts, data, width = np.flatnonzero(ids == self._separator).tolist(), ids.tobytes(), ID_TYPE.itemsize
+        if len(cuts) != len(words) - 1:
+            return [self._ids(word).tobytes() for word in words]
+        return [data[(before + 1) * width : after * width] for before, after in pairwise([-1, *cuts, len(ids)])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)

@@ -45,6 +45,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def cut_at(self, positions: np.ndarray) -> Words:
+        """The same texts, with a new word from each of these positions inside a word."""
+        starts, ends = (np.sort(np.append(edges, positions), kind="stable") for edges in (self.starts, self.ends))
+        return Words(self.data, starts, ends, np.searchsorted(starts, self.text_starts), self.text_starts)
+
     def strings(self) -> pa.Array:
         buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data[self.data != SPACE])]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
