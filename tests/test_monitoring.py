@@ -6,6 +6,7 @@ from forgetide.operators import audits, polls, sizing
 from forgetide.operators.messages import valid_events
 from forgetide.schemas import MESSAGE, POLL
 from forgetide.sources.dataset import read_table
+from forgetide.sources.message_log import FileLog
 from forgetide.sources.parquet_table import ParquetTable
 from forgetide.streaming.activity import start_activity
 from forgetide.streaming.replay import replay_by_day
@@ -76,9 +77,11 @@ def test_a_longer_watermark_loses_fewer_windows(spark):
 
 def test_late_messages_account_for_all_that_the_counting_job_drops(spark, awkward_feed, checkpoint, tmp_path):
     messages, table = read_table(spark, awkward_feed, "event_messages"), ParquetTable(spark, str(tmp_path / "table"))
-    job = replay_by_day(
-        messages, str(tmp_path), lambda log, next_day: start_activity(log, table, checkpoint, after_batch=next_day)
-    )
+
+    def start_job(source, next_day):
+        return start_activity(FileLog(spark, source), table, checkpoint, after_batch=next_day)
+
+    job = replay_by_day(messages, "appended_at", str(tmp_path), start_job)
     lost = sum(row.lost_windows for row in sizing.late_messages(messages, "1 day").collect())
     counted = sum(row.event_count for row in table.read().collect())
     assert lost > 0 and counted + lost == 5 * valid_events(messages).count()
