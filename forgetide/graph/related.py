@@ -1,6 +1,6 @@
 """For each repository, the others whose audience is most like its own.
 
-Pairing all the repositories of every actor would cost the square of the busiest actor's links. Two facts avoid
+Pairing all the repositories of every actor would cost the square of the busiest actor's links. Three facts avoid
 that and keep the result exact.
 
 * A pair needs two shared actors, so every repository can leave its widest-reaching actor out of the pairing.
@@ -8,10 +8,14 @@ that and keep the result exact.
 * Repositories with the same hubs, the actors with more than ``HUB_LINKS`` links, form a class, and hubs pair
   classes instead of repositories. Among those that share equally many hubs with a class, fewer actors means more
   similar. So only the few smallest of them can make a list through hubs alone.
+* Any few partners give a floor for a list's last place. So each class first meets about the square root of all
+  classes, and then only those that a bitmap of their hubs allows to reach its floor.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ from forgetide.session import materialize
 HUB_LINKS = 256
 MIN_SHARED_ACTORS = 2
 
+_BITMAP_WORDS = 4
+
 
 def related_repositories(links: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` rows per repository, by Jaccard ``similarity`` of audiences; ties go to the smaller id.
@@ -38,7 +44,8 @@ def related_repositories(links: DataFrame, k: int = 10) -> DataFrame:
         .select(ACTOR, "repo", is_hub.alias("is_hub"))
     )
     # No actor here has more than HUB_LINKS links, so the pairs grow in proportion to the links.
-    pairs = _meetings(paired.where(~F.col("is_hub")), HotKeys((ACTOR,))).where(F.col("a.id") < F.col("b.id"))
+    ordinary = paired.where(~F.col("is_hub"))
+    pairs = _meetings(ordinary, ordinary, HotKeys((ACTOR,))).where(F.col("a.id") < F.col("b.id"))
     hub_links = paired.where("is_hub")
     pairs = _total(pairs) if hub_links.isEmpty() else _with_hubs(pairs, hub_links, links, k)
 
@@ -72,9 +79,9 @@ def _describe(reaching: DataFrame, is_hub: Column) -> DataFrame:
     return reaching.groupBy(REPO).agg(description.alias("repo")).where(F.col("repo.actors") >= MIN_SHARED_ACTORS)
 
 
-def _meetings(links: DataFrame, actors: HotKeys) -> DataFrame:
-    """Repositories ``a`` and ``b`` once for each actor that links both."""
-    a, b = (links.select(ACTOR, F.col("repo").alias(side)) for side in "ab")
+def _meetings(left: DataFrame, right: DataFrame, actors: HotKeys) -> DataFrame:
+    """Repositories ``a`` and ``b`` of two sets of links, once for each actor that links both."""
+    a, b = left.select(ACTOR, F.col("repo").alias("a")), right.select(ACTOR, F.col("repo").alias("b"))
     return actors.join(a, b).select("a", "b", F.lit(1).alias("shared"))
 
 
@@ -88,10 +95,9 @@ def _with_hubs(pairs: DataFrame, hub_links: DataFrame, links: DataFrame, k: int)
     # One more than k, since a repository may be among the smallest itself.
     smallest = materialize(top_rows_per_group(members, ["hubs"], ["repo.actors", "repo.id"], k + 1))
     delegates = materialize(salted_join(hub_links, smallest.where("position = 1"), "repo", how="left_semi"))
-    class_pairs = materialize(_total(_meetings(delegates, HotKeys.crowded(delegates, ACTOR))))
 
-    close_classes = _by_class(_with_widest_actor(class_pairs, links)).where(F.col("shared") >= MIN_SHARED_ACTORS)
-    within_reach = close_classes.drop("a", "b").join(smallest.drop("position").toDF("hubs_b", "b"), "hubs_b")
+    close_classes = materialize(_by_class(_close_classes(delegates, members, links, k)).drop("a", "b"))
+    within_reach = salted_join(close_classes, smallest.drop("position").toDF("hubs_b", "b"), "hubs_b")
     offers = top_rows_per_group(within_reach, ["hubs_a", "shared"], ["b.actors", "b.id"], k + 1)
     through_hubs = (
         salted_join(members.toDF("hubs_a", "a"), offers.select("hubs_a", "b"), "hubs_a")
@@ -100,12 +106,63 @@ def _with_hubs(pairs: DataFrame, hub_links: DataFrame, links: DataFrame, k: int)
     )
 
     all_pairs = _by_class(materialize(_total(pairs.unionByName(through_hubs))))
-    shared_hubs = _by_class(class_pairs).select("hubs_a", "hubs_b", F.col("shared").alias("shared_hubs"))
+    shared_hubs = _shared_hubs(all_pairs, delegates)
     return salted_join(all_pairs, shared_hubs, "hubs_a", "hubs_b", how="left").select(
         "a", "b", (F.col("shared") + F.zeroifnull("shared_hubs")).alias("shared")
     )
 
 
+def _close_classes(delegates: DataFrame, members: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Delegates ``a`` and ``b`` with their ``shared`` hubs, unless those are too few for any list in ``a``'s class."""
+    classes = materialize(_describe_classes(delegates, members))
+    described = salted_join(delegates.withColumn("hubs", F.col("repo.hubs")), classes, "hubs")
+    described = materialize(described.withColumn("repo", F.col("repo").withField("kind", F.col("kind"))))
+    actors, shared = HotKeys.crowded(described, ACTOR), F.col("shared")
+
+    def counted(meetings: DataFrame) -> DataFrame:
+        return _with_widest_actor(_total(meetings), links).where(shared >= MIN_SHARED_ACTORS)
+
+    drawn = F.pmod(F.xxhash64("hubs"), F.lit(math.ceil(math.sqrt(classes.count() / (k + 1))))) == 0
+    trials = counted(_meetings(described, described.where(drawn), actors)).select(
+        F.col("a.hubs").alias("hubs"), (shared / (F.col("a.kind.largest") + F.col("b.actors") - shared)).alias("floor")
+    )
+    floors = top_rows_per_group(trials, ["hubs"], [F.desc("floor")], k + 1).where(F.col("position") == k + 1)
+    demanding = salted_join(described, floors, "hubs", how="left")
+    demanding = demanding.withColumn("repo", F.col("repo").withField("floor", F.zeroifnull("floor")))
+
+    # Each bit in which the bitmaps differ stands for at least one hub that only one of the two has.
+    a, b = F.col("a.kind"), F.col("b.kind")
+    differing = sum(F.bit_count(a["bitmap"][word].bitwiseXOR(b["bitmap"][word])) for word in range(_BITMAP_WORDS))
+    at_most = F.least((a["hubs"] + b["hubs"] - differing) / 2, a["hubs"], b["hubs"])
+    may_reach = at_most / (F.col("a.actors") + F.col("b.actors") - at_most) >= F.col("a.floor")
+    return counted(_meetings(demanding, described, actors).where(may_reach))
+
+
+def _describe_classes(delegates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each class's ``kind``: its number of hubs, a bitmap in which each flips a bit, and its largest audience."""
+    bit = F.pmod(F.xxhash64(ACTOR), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    flipped = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    bitmap = [F.bit_xor(F.when(F.floor(bit / 64) == word, flipped).otherwise(0)) for word in range(_BITMAP_WORDS)]
+    return (
+        delegates.select("repo.hubs", F.explode(F.array(ACTOR, f"repo.widest.{ACTOR}")).alias(ACTOR))
+        .distinct()
+        .groupBy("hubs")
+        .agg(F.struct(F.count("*").alias("hubs"), F.array(*bitmap).alias("bitmap")).alias("kind"))
+        .join(members.groupBy("hubs").agg(F.max("repo.actors").alias("largest")), "hubs")
+        .select("hubs", F.col("kind").withField("largest", F.col("largest")).alias("kind"))
+    )
+
+
+def _shared_hubs(pairs: DataFrame, delegates: DataFrame) -> DataFrame:
+    """For the pairs of classes that ``pairs`` has, look up the hubs of the smaller side in the other."""
+    classes, smaller_first = ("hubs_a", "hubs_b"), F.min("a.actors") <= F.min("b.actors")
+    sides = F.when(smaller_first, F.array(*classes)).otherwise(F.array(*reversed(classes)))
+    wanted = materialize(pairs.groupBy(*classes).agg(sides[0].alias("hubs"), sides[1].alias("other")))
+    held = delegates.select("repo.hubs", ACTOR)
+    found = salted_join(wanted, held, "hubs").join(held.toDF("other", ACTOR), ["other", ACTOR], "left_semi")
+    return found.groupBy(*classes).agg(F.count("*").alias("shared_hubs"))
+
+
 def _by_class(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"hubs_a": F.col("a.hubs"), "hubs_b": F.col("b.hubs")})
 

@@ -94,10 +94,7 @@ def test_influence_is_pagerank(spark, iterations):
     assert rows_of(influence.repository_influence(frame(spark, links, LINK), iterations)) == expected
 
 
-@pytest.mark.parametrize("hub_links", [3, 20, 1_000])
-def test_related_repositories_are_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_links):
-    monkeypatch.setattr(related, "HUB_LINKS", hub_links)
-    links = tangle(4)
+def assert_related_are_exact(spark, links):
     actors, expected = audiences(links), []
     for repo, own in actors.items():
         others = [other for other in actors if other != repo and len(own & actors[other]) >= 2]
@@ -107,6 +104,31 @@ def test_related_repositories_are_exact_whoever_counts_as_a_hub(spark, monkeypat
     assert rows_of(result, "repo_id", "position", "related_repo_id", "shared_actors", "similarity") == sorted(expected)
 
 
+@pytest.mark.parametrize("hub_links", [3, 20, 1_000])
+def test_related_repositories_are_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(related, "HUB_LINKS", hub_links)
+    assert_related_are_exact(spark, tangle(4))
+
+
+def test_thirty_overlapping_hubs_do_not_make_all_pairs_candidates(spark, monkeypatch):
+    total, candidates = related._total, Counter()
+
+    def counted(meetings):
+        pairs = total(meetings)
+        candidates[size] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(related, "HUB_LINKS", 50)
+    monkeypatch.setattr(related, "_total", counted)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10_000)
+    monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 10_000)
+    rng = random.Random(9)
+    for size in (300, 600):
+        links = [(f"hub{hub}", repo) for hub in range(30) for repo in range(size) if rng.random() < 0.5]
+        assert_related_are_exact(spark, links)
+    assert candidates[600] < 3.2 * candidates[300] and candidates[600] < 600**2 / 3
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_pair_of_similar_actors_is_missed(spark, threshold):
     rng = random.Random(5)
