@@ -10,13 +10,18 @@ A null or wordless text has none and is linked with nothing, not even its copies
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetide.graph.components import with_leaders
 from forgetide.llm import tiles
 from forgetide.llm.candidates import probing_signatures, shared_signatures
+from forgetide.llm.cliques import clique_links
 from forgetide.llm.columns import TEXT_KEY, text_key
+from forgetide.llm.key_filter import KeyFilter
 from forgetide.llm.partenum import PartEnum, ShingleSets
 from forgetide.llm.tasks import annotate
 from forgetide.operators.skew import salted_join
@@ -28,7 +33,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, cell_sets:
 
     Each row gives ``doc_id``, ``n_shingles``, ``n_links`` (the other rows that it is linked with) and
     ``component_id``: the smallest id that its links lead to, or null if they all are. Other columns are left out.
-    Counting the links in a group of different but similar texts takes work in proportion to their number.
+    The links among close near copies are counted without comparing them. Members of a crowd that lie around the
+    threshold have to be compared with all of it.
     """
     grouped = _group(docs, width, percent, cell_sets, count_links=True)
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
@@ -67,16 +73,9 @@ def _group(docs: DataFrame, width: int, percent: int, cell_sets: int, count_link
             .withColumns({"owner": F.xxhash64(TEXT_KEY), "node": F.monotonically_increasing_id()})
         )
         probes = _probes(keyed, texts, scheme, width, store)
-        blocks = probes.groupBy("owner").agg(F.min("anchor").alias("block"))
-        nodes = store(texts.join(blocks, "owner").withColumn("settled", F.lit(False)))
-        sets = store(_shingle_sets(keyed, nodes, width))
-        cells = store(tiles.cut_cells(nodes, cell_sets))
-        known = nodes.select("node", F.col("node").alias("other")).limit(0)
-        if not count_links and not tiles.pivot_tiles(cells).isEmpty():
-            known = store(tiles.compare(tiles.pivot_tiles(cells), cells, sets, percent)).drop("links")
-            cells = store(tiles.cut_cells(store(_settle(nodes, known, cell_sets, store)), cell_sets))
-        links = store(tiles.compare(tiles.candidate_tiles(cells, probes, store), cells, sets, percent))
-        led = store(with_leaders(nodes, links.drop("links").union(known), store))
+        nodes = store(texts.join(tiles.form_blocks(probes, store), "owner").withColumn("settled", F.lit(False)))
+        links = _link(nodes, store(_shingle_sets(keyed, nodes, width)), probes, percent, cell_sets, count_links, store)
+        led = store(with_leaders(nodes, links, store))
         by_text = stored(_summarize(texts, led, links), "similar-texts")
 
     return salted_join(members, by_text, TEXT_KEY, how="left").withColumns(
@@ -92,28 +91,51 @@ def _probes(keyed: DataFrame, texts: DataFrame, scheme: PartEnum, width: int, st
     shingles = texts.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     owned = keyed.select(F.xxhash64(TEXT_KEY).alias("owner"), "text")
     with scratch_tables(keyed.sparkSession) as store_briefly:
-        return store(probing_signatures(store_briefly(shared_signatures(owned, scheme, width, shingles)), texts, scheme))
+        shared = store_briefly(shared_signatures(owned, scheme, width, shingles))
+        return store(probing_signatures(shared, texts, scheme))
 
 
 def _shingle_sets(keyed: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The sets of the candidates. Fetching a text by its first id too spreads a large group of copies over all tasks."""
+    """The sets of the candidates. A text is fetched by its first id too, which spreads a large group of copies."""
+    wanted = keyed.sparkSession.sparkContext.broadcast(KeyFilter.of(nodes, "owner"))
+    may_be_wanted = F.arrow_udf(lambda owners: pa.array(wanted.value.may_hold(owners.to_numpy())), "boolean")
     identity = F.struct(TEXT_KEY, "doc_id").alias("identity")
-    fetched = keyed.select(identity, "text").join(nodes.select(identity, "node", "copies"), "identity")
+    offered = keyed.where(may_be_wanted(F.xxhash64(TEXT_KEY))).select(identity, "text")
+    fetched = offered.join(nodes.select(identity, "node", "copies"), "identity")
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     distinct = fetched.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    shingled = annotate(distinct, lambda texts: {"shingles": ShingleSets.of(texts, width).as_bytes()}, "shingles binary")
-    return shingled.select("node", "copies", "shingles")
+    sets = annotate(distinct, lambda texts: {"shingles": ShingleSets.of(texts, width).as_bytes()}, "shingles binary")
+    return sets.select("node", "copies", "shingles")
+
 
+def _link(
+    nodes: DataFrame, sets: DataFrame, probes: DataFrame, percent: int, cell_sets: int, count_links: bool, store: Store
+) -> DataFrame:
+    """Compare the candidates, but first settle what can be settled of each crowd that is larger than a cell.
 
-def _settle(nodes: DataFrame, links: DataFrame, cell_sets: int, store: Store) -> DataFrame:
-    """Make each group that ``links`` connect, if it is larger than a cell, a settled block of its own."""
-    led = store(with_leaders(nodes, links, store))
-    large = led.groupBy("leader").count().where(F.col("count") > cell_sets)
-    settled = F.col("count").isNotNull()
+    If links are to be counted, that is a clique. Otherwise it is all that the crowd's first cell connects.
+    """
+    cells, known = store(tiles.cut_cells(nodes, cell_sets)), []
+    if not cells.where(F.col("parts") > 1).isEmpty():
+        if count_links:
+            known = [store(clique_links(cells, sets, percent, cell_sets, store))]
+            groups = known[0].select("node", F.col("other").alias("leader"))
+        else:
+            known = [store(tiles.compare(tiles.pivot_tiles(cells), cells, sets, percent))]
+            groups = store(with_leaders(nodes.select("node"), known[0], store))
+        cells = store(tiles.cut_cells(store(_settle(nodes, groups, cell_sets)), cell_sets))
+    compared = store(tiles.compare(tiles.candidate_tiles(cells, probes, store), cells, sets, percent))
+    return reduce(DataFrame.union, known, compared)
+
+
+def _settle(nodes: DataFrame, groups: DataFrame, cell_sets: int) -> DataFrame:
+    """Make each ``leader``'s nodes a settled block of their own, if they fill a cell."""
+    large = groups.groupBy("leader").count().where(F.col("count") >= cell_sets)
+    settled = F.col("leader").isNotNull()
     return (
-        salted_join(led, large, "leader", how="left")
+        nodes.join(salted_join(groups, large, "leader", how="left_semi"), "node", "left")
         .withColumns({"settled": settled, "block": F.when(settled, F.xxhash64("leader")).otherwise(F.col("block"))})
-        .select(*nodes.columns)
+        .drop("leader")
     )
 
 

@@ -48,7 +48,7 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     for back, column in enumerate(reversed(columns[:-1]), 1):
         turn = back * _ROTATION % 64
         keys.append(keys[-1] ^ (column << turn | column >> 64 - turn))
-    return tokens, np.column_stack(keys).ravel()
+    return tokens, np.column_stack(keys).ravel().view(np.int64)
 
 
 def fit_unigrams(docs: DataFrame, smoothing: float = 0.1) -> NgramModel:
@@ -147,4 +147,4 @@ def _weights(seen: DataFrame, order: int, back_off: Column) -> DataFrame:
         map(F.col, _words(order)),
     )
     gain = F.log10(1 + F.col("own") / F.col("below"))
-    return seen.select(key.alias("key"), (gain + back_off).alias("weight"), (F.col("count") + 1 / order).alias("priority"))
+    return seen.select(key, gain + back_off, F.col("count") + 1 / order).toDF("key", "weight", "priority")

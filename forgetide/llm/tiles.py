@@ -22,12 +22,28 @@ from forgetide.session import Store
 
 CELL_SETS = 512
 
+_BLOCK_RADIUS = 3
 _CELL_SHINGLES = 1 << 19
 _SHINGLES_PER_PRODUCT = 4_096
 _ROWS_AT_ONCE = 512
 _TILE = ("block", "part", "other_block", "other_part")
 
 
+def form_blocks(probes: DataFrame, store: Store) -> DataFrame:
+    """Give each ``owner`` a ``block``: the smallest anchor that a few steps over shared anchors lead to.
+
+    Any blocks give the same links. But one step alone would leave the fringe of a crowd in many small blocks, and the
+    crowd's cells would be sent to each of them.
+    """
+    ties = store(probes.select("owner", "anchor").distinct())
+    crowds = HotKeys.of(ties, "anchor")
+    blocks = ties.groupBy("owner").agg(F.min("anchor").alias("block"))
+    for _ in range(_BLOCK_RADIUS - 1):
+        reached = ties.join(blocks, "owner").groupBy("anchor").agg(F.min("block").alias("block"))
+        blocks = crowds.join(ties, reached).groupBy("owner").agg(F.min("block").alias("block"))
+    return blocks
+
+
 def cut_cells(nodes: DataFrame, cell_sets: int) -> DataFrame:
     """Add to rows of ``node``, ``block`` and ``n_shingles`` the block's number of ``parts`` and the node's ``part``."""
     needed = F.greatest(F.count("*") / cell_sets, F.sum("n_shingles") / _CELL_SHINGLES)

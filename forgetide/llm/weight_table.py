@@ -7,15 +7,14 @@ shuffled join, except for those that a Bloom filter of bounded size rules out. T
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgetide.llm.key_filter import KeyFilter
 from forgetide.llm.words import lists_by_owner
 from forgetide.operators.skew import salted_join
 from forgetide.session import stored
@@ -23,11 +22,6 @@ from forgetide.session import stored
 HEAD_KEYS = 1 << 21
 PARTIAL_SUMS = "n_found long, weight double, pending array<long>"
 
-_MAX_FILTER_WORDS = 1 << 23
-_KEYS_PER_FILTER_WORD = 3
-# A key sets four bits of one filter word. Its bits from these places say which, and those from the last, which word.
-_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12, 18), 24
-
 
 @dataclass(frozen=True)
 class Head:
@@ -35,20 +29,17 @@ class Head:
 
     keys: pd.Index
     weights: np.ndarray
-    tail_filter: np.ndarray
+    tail_filter: KeyFilter
 
     def partial_sums(self, owners: np.ndarray, keys: np.ndarray, count: int) -> dict:
-        """The columns ``PARTIAL_SUMS`` for ``count`` documents, from unsigned keys that are sorted by owner."""
-        rows = self.keys.get_indexer(keys.view(np.int64))
+        """The columns ``PARTIAL_SUMS`` for ``count`` documents, from keys that are sorted by owner."""
+        rows = self.keys.get_indexer(keys)
         found, missing = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        others = keys[missing]
-        bits = reduce(operator.or_, [np.uint64(1) << (others >> shift & 63) for shift in _BIT_SHIFTS])
-        words = self.tail_filter[(others >> _WORD_SHIFT & len(self.tail_filter) - 1).view(np.int64)]
-        pending = missing[words & bits == bits]
+        pending = missing[self.tail_filter.may_hold(keys[missing])]
         return {
             "n_found": np.bincount(owners[found], minlength=count),
             "weight": np.bincount(owners[found], self.weights[rows[found]], count),
-            "pending": lists_by_owner(owners[pending], keys[pending].view(np.int64), count),
+            "pending": lists_by_owner(owners[pending], keys[pending], count),
         }
 
 
@@ -58,12 +49,12 @@ class WeightTable:
     def __init__(self, weights: DataFrame, head_keys: int = HEAD_KEYS) -> None:
         levels = weights.groupBy("priority").count()
         beyond = levels.withColumn("keys", F.sum("count").over(Window.orderBy(F.desc("priority"))))
-        cut, tail_keys = beyond.where(F.col("keys") > head_keys).agg(F.max("priority"), F.sum("count")).first()
+        cut = beyond.where(F.col("keys") > head_keys).agg(F.max("priority")).first()[0]
         in_tail = F.lit(False) if cut is None else F.col("priority") <= cut
         self._tail = weights.where(in_tail).select("key", "weight")
         head = weights.where(~in_tail).select("key", "weight").toArrow()
         self.head = weights.sparkSession.sparkContext.broadcast(
-            Head(pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), self._tail_filter(tail_keys or 0))
+            Head(pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), KeyFilter.of(self._tail, "key"))
         )
 
     def complete(self, partial: DataFrame) -> DataFrame:
@@ -74,11 +65,3 @@ class WeightTable:
         totals = {"n_found": F.col("n_found") + F.zeroifnull("more_found")}
         totals["weight"] = F.col("weight") + F.zeroifnull("more_weight")
         return rows.join(rest, "row", "left").withColumns(totals).select(*partial.drop("pending").columns)
-
-    def _tail_filter(self, keys: int) -> np.ndarray:
-        words = np.zeros(min(_MAX_FILTER_WORDS, 1 << (keys // _KEYS_PER_FILTER_WORD).bit_length()), np.int64)
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS))
-        word = F.shiftright("key", _WORD_SHIFT).bitwiseAND(len(words) - 1).cast("int")
-        filled = self._tail.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return words.view(np.uint64)

@@ -77,6 +77,8 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
         return compare(pairs_of_cells, *arguments)
 
     monkeypatch.setattr(tiles, "compare", counted)
-    crowd = [f"{prose('crowd', 100)} visitor{n}" for n in range(1_000)]
-    assert rows_of(drop_near_duplicates(documents(spark, crowd), cell_sets=10), "doc_id") == [(0,)]
-    assert sum(compared) <= 100
+    crowd = documents(spark, [f"{prose('crowd', 100)} visitor{n % 900}" for n in range(1_000)])
+    assert rows_of(jaccard_join(crowd, cell_sets=10), "component_id", "n_links") == [(0, 999)] * 1_000
+    assert sum(compared) == 0
+    assert rows_of(drop_near_duplicates(crowd, cell_sets=10), "doc_id") == [(0,)]
+    assert sum(compared) <= 90
