@@ -23,6 +23,8 @@ from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand
 
 _END = b"\n"
 _BATCH_BYTES = 1 << 19
+# Work is done in pieces that fit the processor's cache.
+_BYTES_AT_ONCE, _STRETCHES_AT_ONCE = 1 << 13, 32
 _FLUSH_BYTES = 1 << 27
 _SHARD_SLOTS = 1 << 13
 
@@ -36,7 +38,6 @@ _GATES = np.array([0, 1, 1, 1, 2, 2, 2, 2, 2], np.uint8)
 
 _PSEUDO_COUNT = 0.4
 _LOG_ODDS_UNIT = 1 / 12
-_NIBBLE_STRIDE = 0x9E37
 _HIGH_BYTES = ~LOW_BYTES[::-1]
 
 
@@ -50,24 +51,30 @@ class Contexts:
     orders: tuple[int, ...] = (2, 4, 6)
     bucket_bits: int = 19
 
-    def slots(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The slots by predictor, half and byte, and each byte's gate. The first eight bytes are only history."""
-        symbols = np.frombuffer(data, np.uint8)
-        history, places = eight_bytes(symbols)[:-1].copy(), np.arange(len(symbols), dtype=np.int32)
-        last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
-        in_word = np.minimum(places - last_break, 8)[7:-1]
-        high, low = (symbols[8:] >> 4).astype(np.int32), symbols[8:] & 15
-        after_high = (high + 1) * _NIBBLE_STRIDE << 4 | low
-
+    def slots(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The bytes after eight of history, in pieces: where, the slots by half, predictor and byte, and the gates."""
+        for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
+            symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
+            places = np.arange(len(symbols), dtype=np.int16)
+            last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
+            in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
+            yield slice(start, start + len(in_word)), self._slots(symbols, in_word), _GATES.take(in_word)
+
+    def _slots(self, symbols: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+        history, high = eight_bytes(symbols)[:-1].copy(), (symbols[8:] >> 4).astype(np.uint64)
+        # The buckets for a byte's two halves lie close together, which spares a second page of memory.
+        after_high = (symbols[8:] + np.uint16(16)).astype(np.uint64)
         masks = [*_HIGH_BYTES[list(self.orders)], _HIGH_BYTES.take(in_word)]
-        slots = np.empty((len(masks), 2, len(history)), np.int32)
-        for number, mask in enumerate(masks):
-            context = history & mask
-            context ^= context >> 29
-            bucket = ((context + np.uint64(number + 1)) * GOLDEN >> 64 - self.bucket_bits).astype(np.int32) << 4
-            np.bitwise_or(bucket, high, out=slots[number, 0])
-            np.bitwise_and(bucket + after_high, (16 << self.bucket_bits) - 1, out=slots[number, 1])
-        return slots, _GATES.take(in_word)
+        slots = np.empty((2, len(masks), len(history)), np.uint64)
+        for number, (mask, first, second) in enumerate(zip(masks, *slots, strict=True)):
+            bucket = history & mask
+            bucket ^= bucket >> 29
+            bucket *= GOLDEN + np.uint64(number << 20)
+            bucket >>= 64 - self.bucket_bits
+            bucket <<= 4
+            np.bitwise_or(bucket, high, out=first)
+            np.bitwise_xor(bucket, after_high, out=second)
+        return slots.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -97,23 +104,30 @@ class MixingModel:
 
     def _mix(self, data: bytes, turns: np.ndarray, used: np.ndarray) -> np.ndarray:
         """The cost in nats of each step, given its turn in its stretch and how many of its bytes are text."""
-        slots, gates = self.contexts.slots(data)
-        inputs = self.log_odds.take(slots).reshape(len(slots), 2, -1, _STEP_BYTES).transpose(2, 1, 0, 3)
+        predictors = len(self.contexts.orders) + 1
+        inputs, gates = np.empty((len(turns), 2, predictors, _STEP_BYTES), np.uint32), np.empty(len(data) - 8, np.uint8)
+        for piece, slots, piece_gates in self.contexts.slots(data):
+            gates[piece] = piece_gates
+            by_step = self.log_odds.take(slots, mode="wrap").reshape(2, predictors, -1, _STEP_BYTES)
+            inputs[piece.start // _STEP_BYTES : piece.stop // _STEP_BYTES] = by_step.transpose(2, 0, 1, 3)
         # The gates of filler bytes are all shut, so they predict nothing and teach nothing.
-        gates = np.where(np.arange(_STEP_BYTES) < used[:, None], gates.reshape(-1, _STEP_BYTES), 0xFF).repeat(4, axis=1)
+        gates = np.where(np.arange(_STEP_BYTES) < used[:, None], gates.reshape(-1, _STEP_BYTES), 0xFF)
         firsts = np.flatnonzero(turns == 0)
         lengths = np.diff(firsts, append=len(turns))
         firsts = firsts[np.argsort(-lengths, kind="stable")]
 
-        mixers, nats = _Mixers(len(firsts), len(slots)), np.zeros(len(turns))
+        mixers, nats = _Mixers(len(firsts), predictors), np.zeros(len(turns))
         for turn in range(lengths.max()):
-            steps = firsts[: np.count_nonzero(lengths > turn)] + turn
-            nats[steps] = mixers.predict_and_learn(np.ascontiguousarray(inputs[steps]).view(np.int8), gates[steps])
+            running = np.count_nonzero(lengths > turn)
+            for first in range(0, running, _STRETCHES_AT_ONCE):
+                stretches = slice(first, min(first + _STRETCHES_AT_ONCE, running))
+                steps = firsts[stretches] + turn
+                nats[steps] = mixers.predict_and_learn(stretches, inputs[steps].view(np.int8), gates[steps])
         return nats - (_STEP_BYTES - used) * 8 * math.log(2)
 
 
 class _Mixers:
-    """The adaptive state of several stretches: gated weights for both halves of a byte, and a probability map.
+    """The adaptive state of several stretches: gated weights for each half of a byte, and a map for each of its bits.
 
     Inputs are log-odds in favour of the bit that really came. Mixer and map are odd functions, so this gives the same
     result as predicting a one and then looking at the bit.
@@ -121,21 +135,25 @@ class _Mixers:
 
     def __init__(self, stretches: int, predictors: int) -> None:
         self._weights = np.full((stretches, 2, _GATES.max() + 1, predictors), 1 / predictors, np.float32)
-        self._gains = np.ones((stretches, _MAP_LEVELS), np.float32)
-
-    def predict_and_learn(self, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """One step of the first stretches, from inputs by stretch, half, predictor and bit. Returns their nats."""
-        count = len(quantized)
-        weights, gains = self._weights[:count], self._gains[:count]
+        self._gate_numbers = np.unique(_GATES)[:, None]
+        self._gains = np.ones((stretches, 8, _MAP_LEVELS), np.float32)
+        maps = np.arange(_STRETCHES_AT_ONCE * 8, dtype=np.int32).reshape(-1, 2, 4)
+        self._map_starts = np.tile(maps * _MAP_LEVELS, _STEP_BYTES)
+
+    def predict_and_learn(self, stretches: slice, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """One step of some stretches, from inputs by stretch, half, predictor and bit. Returns their nats."""
+        count, weights, gains = len(quantized), self._weights[stretches], self._gains[stretches]
         inputs = quantized.astype(np.float32)
-        is_open = (gates[:, None, None, :] == np.arange(weights.shape[2], dtype=np.uint8)[:, None]).astype(np.float32)
+        gate_of_bit = (gates * np.uint32(0x01010101)).view(np.uint8)[:, None, None, :]
+        is_open = (gate_of_bit == self._gate_numbers).view(np.uint8).astype(np.float32)
 
         by_gate = weights * _LOG_ODDS_UNIT @ inputs
         by_gate *= is_open
         mixed = by_gate.sum(axis=2).clip(0.01 - _MAP_LEVELS, _MAP_LEVELS - 0.01)
-        levels = np.abs(mixed).astype(np.intp)
-        levels += np.arange(count)[:, None, None] * _MAP_LEVELS
-        odds_against = np.exp(-gains.take(levels) * mixed)
+        levels = np.abs(mixed).astype(np.int32)
+        levels += self._map_starts[:count]
+        levels = levels.astype(np.intp)
+        odds_against = np.exp((-gains).take(levels, mode="wrap") * mixed)
         surprise = 1 + odds_against
         errors = odds_against / surprise
 
@@ -143,7 +161,7 @@ class _Mixers:
         weights += _MIXER_RATE * _LOG_ODDS_UNIT * (by_gate @ inputs.swapaxes(2, 3))
         gains += _MAP_RATE * np.bincount(levels.ravel(), (errors * mixed).ravel(), gains.size).reshape(gains.shape)
         gains.clip(0.25, 2, out=gains)
-        return np.log(surprise).reshape(count, -1).sum(axis=1)
+        return np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1)
 
 
 def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
@@ -162,11 +180,13 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixi
         counts, counted = np.zeros(table_slots, np.uint32), 0
         for batch in batches:
             data = b"".join(_END * 8 + text for text in _as_read(batch["text"]))
-            for start in range(0, len(data) - 8, _BATCH_BYTES):
-                part = data[start : start + _BATCH_BYTES + 8]
-                ends = np.frombuffer(part, np.uint8) == _END[0]
-                np.add.at(counts, contexts.slots(part)[0].compress(~(ends[8:] & ends[7:-1]), 2).ravel(), np.uint32(1))
-                counted += len(part)
+            ends = np.frombuffer(data, np.uint8) == _END[0]
+            is_text = ~(ends[8:] & ends[7:-1])
+            for piece, slots, _ in contexts.slots(data):
+                ones = is_text[piece].astype(np.uint32)
+                for row in slots.reshape(-1, len(ones)):
+                    np.add.at(counts, row, ones)
+                counted += len(ones)
                 if counted >= _FLUSH_BYTES:
                     yield from shards_of(counts)
                     counts, counted = np.zeros_like(counts), 0
