@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from forgetide.llm.columns import whole_text
 from forgetide.llm.tasks import map_texts, ship_package
-from forgetide.llm.tokens import ID_TYPE, encoder_for
+from forgetide.llm.tokens import ID_TYPE, SharedTokenizer
 
 POOL_PIECES = 2_048
 
@@ -50,12 +50,13 @@ def cut_examples(
     last so many bear loss), ``doc_tokens`` and ``token_ids`` (little-endian unsigned 32-bit). Other columns are left
     out. Only the submitting machine needs the tokenizer's file.
     """
-    definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = examples.sparkSession.sparkContext.broadcast(SharedTokenizer(definition))
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            encoder, pieces = encoder_for(definition.value), []
+            encoder, pieces = tokenizer.value.encoder, []
             encoded = zip(encoder.encode(batch["prompt"]), encoder.encode(batch["text"]), strict=True)
             for row, (question, answer) in enumerate(encoded):
                 ids = question + answer + end

@@ -39,7 +39,7 @@ def form_blocks(probes: DataFrame, store: Store) -> DataFrame:
     crowds = HotKeys.of(ties, "anchor")
     blocks = ties.groupBy("owner").agg(F.min("anchor").alias("block"))
     for _ in range(_BLOCK_RADIUS - 1):
-        reached = ties.join(blocks, "owner").groupBy("anchor").agg(F.min("block").alias("block"))
+        reached = store(ties.join(blocks, "owner").groupBy("anchor").agg(F.min("block").alias("block")))
         blocks = crowds.join(ties, reached).groupBy("owner").agg(F.min("block").alias("block"))
     return blocks
 
@@ -111,13 +111,15 @@ def _links(shingles: Sequence[bytes], split: int | None, percent: int) -> np.nda
     repeated = ~(first & np.append(first[1:], True))
     rows, columns = np.repeat(np.arange(len(sizes)), sizes)[order[repeated]], np.cumsum(first[repeated]) - 1
 
-    common = np.zeros((len(sizes), len(sizes)))
+    common = np.zeros((len(sizes[left]), len(sizes[right])))
     for start in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
         chunk = slice(*np.searchsorted(columns, [start, start + _SHINGLES_PER_PRODUCT]))
         present = np.zeros((len(sizes), columns[chunk][-1] - start + 1), np.float32)
         present[rows[chunk], columns[chunk] - start] = 1
-        common[left, right] += present[left] @ present[right].T
-    linked = np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1)
+        common += present[left] @ present[right].T
+    linked = np.zeros((len(sizes), len(sizes)), bool)
+    linked[left, right] = 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
+    np.fill_diagonal(linked, False)
     return linked | linked.T
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -79,7 +79,12 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of this Python worker, which its tasks use one after another."""
-    return Encoder(definition)
+class SharedTokenizer:
+    """A tokenizer's definition, for broadcasting. A worker's encoder lasts as long as its tasks use that broadcast."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self._definition)
