@@ -13,9 +13,10 @@ from forgetide.operators.skew import HotKeys
 
 TEXT_KEY = "text_key"
 
-# A word ends at ASCII white space, or at any ASCII character other than a letter or a digit.
+# A word ends at ASCII white space, or at any ASCII character other than a letter or a digit. Those are listed one by
+# one, because Java tests such a class with a single lookup, and ranges one after another.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+PLAIN_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def whole_text(name: str = "text") -> Column:

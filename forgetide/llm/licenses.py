@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forgetide.llm.columns import PLAIN_WORD, TEXT_KEY, ascii_lower, matches, text_key, whole_text, with_text_results
 from forgetide.llm.license_templates import TEMPLATES, Template
+from forgetide.session import stored
 
 MAX_BROADCAST_WORDS = 1_000_000
 
@@ -54,7 +55,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = 3, ma
 
     found = spans.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list("span")).alias("licenses"))
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(PLAIN_WORD)).cast("long"))
-    return with_text_results(counted, found).withColumn("licenses", F.coalesce("licenses", F.array()))
+    scanned = with_text_results(counted, stored(found, "license-spans"))
+    return scanned.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
 def _words() -> Column:
