@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,25 +9,31 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgetide.session import materialize
+
 HOT_KEY_ROWS = 50_000
 CROWDED_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 1_000
+LISTED_KEYS = 1_000
 MAX_SALTS = 4_096
 
 _MIN_SALTS = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_SALT = "_salt"
+_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``key`` that have too many rows for one task, as hashes, by the number of salts they need.
 
-    The list only steers where rows go. A join gives the same result whichever keys it names.
+    The ``LISTED_KEYS`` largest become constants of the plan. If there are more, all of them are in ``table`` too, and
+    rows look their salts up there. Each key that needs this has under 0.1% of the rows, so that lookup is even.
+
+    All this only steers where rows go. A join gives the same result whichever keys are taken to be hot.
     """
 
     key: tuple[str, ...]
     hashes_by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    table: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> HotKeys:
@@ -42,25 +47,26 @@ class HotKeys:
 
     @classmethod
     def _find(cls, rows: DataFrame, key: tuple[str, ...], limit: int) -> HotKeys:
-        """Estimate key sizes from a sample. A key beyond the ``MAX_HOT_KEYS`` largest has under 0.1% of the rows."""
+        """Estimate key sizes from a sample."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        needed = _MIN_SALTS * F.pow(2, F.floor(F.log2(F.col("rows") / limit)))
         hot = (
             rows.select(*key)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*key).alias("key_hash"))
+            .groupBy(F.xxhash64(*key).alias(_HASH))
             .agg((F.count("*") / fraction).alias("rows"))
             .where(F.col("rows") >= limit)
-            .orderBy(F.desc("rows"))
-            .take(MAX_HOT_KEYS)
+            .withColumn(_SALTS, F.least(needed, F.lit(MAX_SALTS)).cast("int"))
         )
+        largest = hot.orderBy(F.desc("rows")).take(LISTED_KEYS)
         hashes_by_salts = defaultdict(list)
-        for key_hash, size in hot:
-            hashes_by_salts[min(MAX_SALTS, _MIN_SALTS * 2 ** int(math.log2(size / limit)))].append(key_hash)
-        return cls(key, dict(hashes_by_salts))
+        for key_hash, _, salts in largest:
+            hashes_by_salts[salts].append(key_hash)
+        return cls(key, dict(hashes_by_salts), materialize(hot.drop("rows")) if len(largest) == LISTED_KEYS else None)
 
     def under(self, *key: str) -> HotKeys:
         """The same hot values in columns of other names."""
-        return HotKeys(key, self.hashes_by_salts)
+        return HotKeys(key, self.hashes_by_salts, self.table)
 
     @property
     def join_key(self) -> list[str]:
@@ -70,13 +76,15 @@ class HotKeys:
         """Give each row of a hot key one of the key's salts, by a hash of the columns ``by``, or else of all."""
         if not self.hashes_by_salts:
             return many
-        return many.withColumn(_SALT, F.pmod(F.hash(*(by or many.columns)), self._salts()))
+        draw = F.hash(*(by or many.columns))
+        return self._with_salts(many, draw).withColumn(_SALT, F.pmod(draw, F.col(_SALTS))).drop(_SALTS)
 
     def copy(self, few: DataFrame) -> DataFrame:
         """Repeat each row of a hot key for all of the key's salts."""
         if not self.hashes_by_salts:
             return few
-        return few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        return self._with_salts(few, F.hash(*few.columns)).withColumn(_SALT, salt).drop(_SALTS)
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """Join the skewed ``many`` to ``few``. ``how`` is inner, left, left_semi or left_anti."""
@@ -86,10 +94,15 @@ class HotKeys:
         """Like :meth:`join`, for rows that went through :meth:`spread` already."""
         return spread.join(self.copy(few), self.join_key, how).drop(_SALT)
 
-    def _salts(self) -> Column:
+    def _with_salts(self, rows: DataFrame, draw: Column) -> DataFrame:
+        """Add each row's number of salts. Rows of listed keys need no lookup, and ``draw`` scatters them through it."""
         key_hash = F.xxhash64(*self.key)
-        tiers = [F.when(key_hash.isin(*hashes), salts) for salts, hashes in self.hashes_by_salts.items()]
-        return F.coalesce(*tiers, F.lit(1))
+        listed = F.coalesce(*[F.when(key_hash.isin(*hashes), salts) for salts, hashes in self.hashes_by_salts.items()])
+        if self.table is None:
+            return rows.withColumn(_SALTS, F.coalesce(listed, F.lit(1)))
+        asking = rows.withColumn(_HASH, F.when(listed.isNull(), key_hash).otherwise(draw))
+        answered = asking.join(self.table, _HASH, "left").drop(_HASH)
+        return answered.withColumn(_SALTS, F.coalesce(listed, _SALTS, F.lit(1)))
 
 
 def salted_join(many: DataFrame, few: DataFrame, *key: str, how: str = "inner") -> DataFrame:

@@ -27,6 +27,8 @@ CONVERSIONS = Layout(
     sort_by=("repository_name", "watched_at"),
 )
 
+PAIRS_PER_SHARE = 100_000
+
 
 def start_watch_to_fork(
     log: MessageLog,
@@ -77,9 +79,10 @@ def start_watch_to_fork(
 def _matches(times: DataFrame, seconds: int) -> DataFrame:
     """A watch is matched in the window whose first half holds it. That window also holds all of its forks."""
     watch, fork = F.col("watch"), F.col("fork")
+    own_watches = F.filter("watches", lambda second: second < epoch_seconds("window_start") + seconds)
     return (
-        times.withColumn("watch", F.explode("watches"))
-        .where(watch < epoch_seconds("window_start") + seconds)
+        _in_shares(times.withColumn("watches", own_watches).where(F.size("watches") > 0))
+        .withColumn("watch", F.explode("watches"))
         .withColumn("fork", F.explode(F.filter("forks", lambda second: second.between(watch, watch + seconds))))
         .select(
             "actor_login",
@@ -89,3 +92,13 @@ def _matches(times: DataFrame, seconds: int) -> DataFrame:
             (fork - watch).alias("seconds_between"),
         )
     )
+
+
+def _in_shares(times: DataFrame) -> DataFrame:
+    """Deal a busy window's watches out to many tasks, so many at a time that they have ``PAIRS_PER_SHARE`` to test."""
+    length = F.ceil(PAIRS_PER_SHARE / F.size("forks")).cast("int")
+    shares = times.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("watches"), length)))
+    shares = shares.withColumn("watches", F.slice(F.sort_array("watches"), F.col("first"), length))
+    # Shares are small until they are paired, so Spark would merge them into one task unless given a number.
+    tasks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shares.repartition(tasks, "actor_login", "repository_name", "window_start", "first")

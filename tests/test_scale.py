@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from forgetide.operators import ordering, skew
 from forgetide.plans.catalog import QUERIES
 from forgetide.schemas import LONG, TEXT, record
+from forgetide.session import session_settings
+from forgetide.streaming import conversions
 from tests.support import frame, plan_of, rows_of
 
 
@@ -54,8 +56,10 @@ def skewed(spark, monkeypatch):
     return spark.range(3_000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 100 END"))
 
 
+@pytest.mark.parametrize("listed", [1, 1_000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, skewed, how):
+def test_salting_does_not_change_a_join(spark, monkeypatch, skewed, how, listed):
+    monkeypatch.setattr(skew, "LISTED_KEYS", listed)
     few = frame(spark, [(7, "a"), (7, "b"), (10, "c"), (None, "d")], record(key=LONG, label=TEXT))
     assert rows_of(skew.salted_join(skewed, few, "key", how=how)) == rows_of(skewed.join(few, "key", how))
 
@@ -65,6 +69,33 @@ def test_a_hot_key_is_spread_over_several_join_keys(skewed):
     assert hot.spread(skewed).groupBy(*hot.join_key).count().agg(F.max("count")).first()[0] < 200
 
 
+def test_crowded_keys_beyond_the_listed_ones_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 50)
+    monkeypatch.setattr(skew, "LISTED_KEYS", 3)
+    rows = spark.range(1_500).withColumn("key", F.expr("CASE WHEN id < 300 THEN -1 WHEN id < 1400 THEN id % 20 END"))
+    crowded = skew.HotKeys.crowded(rows, "key")
+    assert sum(map(len, crowded.hashes_by_salts.values())) == 3
+
+    renamed = crowded.under("other")
+    spread = renamed.spread(rows.toDF("id", "other"))
+    assert spread.groupBy(*renamed.join_key).count().agg(F.max("count")).first()[0] < 25
+    pairs = crowded.join(rows, rows.toDF("partner", "key"))
+    assert pairs.columns == ["key", "id", "partner"]
+    assert pairs.count() == pairs.distinct().count() == 300**2 + 20 * 55**2
+
+
+def test_the_watches_and_forks_of_one_busy_actor_are_paired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(conversions, "PAIRS_PER_SHARE", 2_000)
+    times = spark.sql(
+        "SELECT 'al' AS actor_login, 'a/b' AS repository_name, TIMESTAMP_NTZ '1970-01-01' AS window_start,"
+        " shuffle(sequence(0L, 599L)) AS watches, sequence(0L, 599L) AS forks"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        matches = conversions._matches(times, 300)
+        assert matches.count() == matches.distinct().count() == 300 * 301
+        assert largest_task(matches) < 300 * 301 / 5
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_feed, capsys):
     plan = plan_of(QUERIES["top_repositories"](spark, sample_feed), capsys)
     assert "PushedFilters: [In(event_type" in plan
