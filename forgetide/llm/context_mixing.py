@@ -31,12 +31,12 @@ _SHARD_SLOTS = 1 << 13
 # Weights are updated after each step of so many bytes, and start afresh after so many steps. That lets the stretches of
 # all texts in a batch advance together, and keeps a text's score independent of its neighbours.
 _STEP_BYTES, _STEPS_PER_STRETCH = 128, 64
-_MIXER_RATE, _MAP_RATE = 0.001, 0.002
+_MIXER_RATE, _MAP_RATE = 0.003, 0.002
 _MAP_LEVELS = 12
 # The gate by the number of bytes that the current word already has.
 _GATES = np.array([0, 1, 1, 1, 2, 2, 2, 2, 2], np.uint8)
 
-_PSEUDO_COUNT = 0.4
+_PSEUDO_COUNT = 0.2
 _LOG_ODDS_UNIT = 1 / 12
 _HIGH_BYTES = ~LOW_BYTES[::-1]
 
@@ -46,9 +46,10 @@ class Contexts:
     """One predictor for each number of preceding bytes in ``orders`` (0 to 8), and one for the current word so far.
 
     They share a table of ``2 ** bucket_bits`` buckets. A bucket counts the 16 values of the half byte that comes next.
+    Higher orders have many more contexts, and pay off only with a larger table.
     """
 
-    orders: tuple[int, ...] = (2, 4, 6)
+    orders: tuple[int, ...] = (2, 3, 5)
     bucket_bits: int = 19
 
     def slots(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
