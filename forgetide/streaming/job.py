@@ -35,6 +35,8 @@ _STATE_DEFAULTS = {
     ),
     # Keeping count of the state's rows would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch commits just the keys that it changed. Snapshots of the state are uploaded in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # A query that emits updates has nothing to say in a batch without input, so it runs none. With one stateful
