@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forgetide.llm.tasks import annotate, map_texts
+from forgetide.llm.tasks import annotate, map_texts, small_transfers
 from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand
 
 _END = b"\n"
@@ -202,8 +202,10 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixi
             yield pa.record_batch({"first": [first], "log_odds": [_log_odds(total).tobytes()]})
 
     partial = map_texts(docs.select("text"), count, "first long, counts binary", _BATCH_BYTES)
+    with small_transfers(docs.sparkSession):
+        shards = partial.repartition("first").mapInArrow(add_up, "first long, log_odds binary").collect()
     table = np.zeros(table_slots, np.uint32)
-    for first, packed in partial.repartition("first").mapInArrow(add_up, "first long, log_odds binary").collect():
+    for first, packed in shards:
         table[first : first + _SHARD_SLOTS] = np.frombuffer(packed, np.uint32)
     return MixingModel(contexts, table)
 

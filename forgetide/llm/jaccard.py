@@ -23,12 +23,9 @@ from forgetide.llm.cliques import clique_links
 from forgetide.llm.columns import TEXT_KEY, text_key
 from forgetide.llm.key_filter import KeyFilter
 from forgetide.llm.partenum import PartEnum, ShingleSets
-from forgetide.llm.tasks import annotate
+from forgetide.llm.tasks import annotate, small_transfers
 from forgetide.operators.skew import salted_join
-from forgetide.session import Store, scratch_tables, session_settings, stored
-
-# Texts and sets are large, and both the JVM and Python hold a batch of them outside the heap.
-_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+from forgetide.session import Store, scratch_tables, stored
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, cell_sets: int = tiles.CELL_SETS) -> DataFrame:
@@ -67,7 +64,7 @@ def _group(docs: DataFrame, width: int, percent: int, cell_sets: int, count_link
     keyed = docs.select("doc_id", "text", text_key())
     sized = annotate(keyed, lambda texts: {"n_shingles": ShingleSets.of(texts, width).sizes}, "n_shingles long")
 
-    with session_settings(docs.sparkSession, _SMALL_TRANSFERS), scratch_tables(docs.sparkSession) as store:
+    with small_transfers(docs.sparkSession), scratch_tables(docs.sparkSession) as store:
         members = stored(sized.drop("text"), "shingle-counts")
         texts = store(
             members.where(F.col("n_shingles") > 0)

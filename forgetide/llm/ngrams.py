@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgetide.llm.tasks import map_texts
+from forgetide.llm.tasks import map_texts, small_transfers
 from forgetide.llm.words import SPACED, Words, mix
 from forgetide.operators.skew import HotKeys, salted_join
 from forgetide.session import scratch_tables, stored
@@ -53,7 +53,8 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_unigrams(docs: DataFrame, smoothing: float = 0.1) -> NgramModel:
     """Add ``smoothing`` to the count of every token of ``docs``, and of one more that stands for all unseen ones."""
-    counts = stored(_count(docs, 1), "token-counts")
+    with small_transfers(docs.sparkSession):
+        counts = stored(_count(docs, 1), "token-counts")
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     weight = F.log10(F.col("count") / smoothing + 1)
     weights = counts.select(F.col("word_0").alias("key"), weight.alias("weight"), F.col("count").alias("priority"))
@@ -71,7 +72,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    with scratch_tables(docs.sparkSession) as store:
+    with small_transfers(docs.sparkSession), scratch_tables(docs.sparkSession) as store:
         counts = {order: store(_count(docs, order))}
         for n in range(order - 1, 0, -1):
             counts[n] = store(counts[n + 1].groupBy(*_words(n + 1)[1:]).count().toDF(*_words(n), "count"))

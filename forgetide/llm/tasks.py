@@ -7,6 +7,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from forgetide.llm.columns import whole_text
-from forgetide.session import work_folder
+from forgetide.session import session_settings, work_folder
 from forgetide.sources.files import Location
 
 BATCH_BYTES = 4 << 20
 
+_TRANSFER_BYTES = 2 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _shipping = threading.Lock()
@@ -37,6 +39,11 @@ def ship_package(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(target.uri)
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Actions in this block pass small batches to Python. Both sides hold such a batch outside the executor's heap."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TRANSFER_BYTES)})
+
+
 def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive ranges of ``texts``, each of which holds less than ``limit`` bytes before its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetide.llm.key_filter import KeyFilter
+from forgetide.llm.tasks import small_transfers
 from forgetide.llm.words import lists_by_owner
 from forgetide.operators.skew import salted_join
 from forgetide.session import stored
@@ -59,7 +60,8 @@ class WeightTable:
 
     def complete(self, partial: DataFrame) -> DataFrame:
         """Look up the ``pending`` keys of :meth:`Head.partial_sums`, and add them to ``n_found`` and ``weight``."""
-        rows = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-sums")
+        with small_transfers(partial.sparkSession):
+            rows = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-sums")
         found = salted_join(rows.select("row", F.explode("pending").alias("key")), self._tail, "key")
         rest = found.groupBy("row").agg(F.count("*").alias("more_found"), F.sum("weight").alias("more_weight"))
         totals = {"n_found": F.col("n_found") + F.zeroifnull("more_found")}
