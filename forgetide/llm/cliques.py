@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgetide.llm.tiles import in_crowd
 from forgetide.operators.skew import salted_join
 from forgetide.session import Store
 
@@ -24,7 +25,7 @@ def clique_links(cells: DataFrame, sets: DataFrame, percent: int, min_size: int,
         union = np.array([len(member) for member in members]) + len(middle) - common
         return cell.select(["node", "block", "copies"]).filter(pa.array(200 * common >= (100 + percent) * union))
 
-    crowded = cells.where(F.col("parts") > 1).select("node", "block", "part", "parts").join(sets, "node")
+    crowded = cells.where(in_crowd()).select("node", "block", "part", "parts").join(sets, "node")
     first_cells = crowded.where(F.col("part") == 0).groupBy("block")
     centres = first_cells.applyInArrow(_centre, "crowd long, cells long, shingles binary")
     per_cell = centres.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).groupBy("crowd", "cell")

@@ -74,7 +74,8 @@ def _group(docs: DataFrame, width: int, percent: int, cell_sets: int, count_link
         )
         probes = _probes(keyed, texts, scheme, width, store)
         nodes = store(texts.join(tiles.form_blocks(probes, store), "owner").withColumn("settled", F.lit(False)))
-        links = _link(nodes, store(_shingle_sets(keyed, nodes, width)), probes, percent, cell_sets, count_links, store)
+        cells = store(tiles.cut_cells(nodes, cell_sets))
+        links = _link(cells, store(_shingle_sets(keyed, cells, width)), probes, percent, cell_sets, count_links, store)
         led = store(with_leaders(nodes, links, store))
         by_text = stored(_summarize(texts, led, links), "similar-texts")
 
@@ -95,33 +96,33 @@ def _probes(keyed: DataFrame, texts: DataFrame, scheme: PartEnum, width: int, st
         return store(probing_signatures(shared, texts, scheme))
 
 
-def _shingle_sets(keyed: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+def _shingle_sets(keyed: DataFrame, cells: DataFrame, width: int) -> DataFrame:
     """The sets of the candidates. A text is fetched by its first id too, which spreads a large group of copies."""
-    wanted = keyed.sparkSession.sparkContext.broadcast(KeyFilter.of(nodes, "owner"))
+    wanted = keyed.sparkSession.sparkContext.broadcast(KeyFilter.of(cells, "owner"))
     may_be_wanted = F.arrow_udf(lambda owners: pa.array(wanted.value.may_hold(owners.to_numpy())), "boolean")
     identity = F.struct(TEXT_KEY, "doc_id").alias("identity")
     offered = keyed.where(may_be_wanted(F.xxhash64(TEXT_KEY))).select(identity, "text")
-    fetched = offered.join(nodes.select(identity, "node", "copies"), "identity")
+    fetched = offered.join(cells.select(identity, "node", "copies", tiles.in_crowd().alias("in_crowd")), "identity")
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     distinct = fetched.withColumn("repeat", repeat).where(F.col("repeat") == 1)
     sets = annotate(distinct, lambda texts: {"shingles": ShingleSets.of(texts, width).as_bytes()}, "shingles binary")
-    return sets.select("node", "copies", "shingles")
+    return sets.select("node", "copies", "in_crowd", "shingles")
 
 
 def _link(
-    nodes: DataFrame, sets: DataFrame, probes: DataFrame, percent: int, cell_sets: int, count_links: bool, store: Store
+    cells: DataFrame, sets: DataFrame, probes: DataFrame, percent: int, cell_sets: int, count_links: bool, store: Store
 ) -> DataFrame:
     """Compare the candidates, but first settle what can be settled of each crowd that is larger than a cell.
 
     If links are to be counted, that is a clique. Otherwise it is all that the crowd's first cell connects.
     """
-    cells, known = store(tiles.cut_cells(nodes, cell_sets)), []
-    if not cells.where(F.col("parts") > 1).isEmpty():
+    nodes, crowd_sets, known = cells.drop("part", "parts"), sets.where("in_crowd"), []
+    if not cells.where(tiles.in_crowd()).isEmpty():
         if count_links:
-            known = [store(clique_links(cells, sets, percent, cell_sets, store))]
+            known = [store(clique_links(cells, crowd_sets, percent, cell_sets, store))]
             groups = known[0].select("node", F.col("other").alias("leader"))
         else:
-            known = [store(tiles.compare(tiles.pivot_tiles(cells), cells, sets, percent))]
+            known = [store(tiles.compare(tiles.pivot_tiles(cells), cells, crowd_sets, percent))]
             groups = store(with_leaders(nodes.select("node"), known[0], store))
         cells = store(tiles.cut_cells(store(_settle(nodes, groups, cell_sets)), cell_sets))
     compared = store(tiles.compare(tiles.candidate_tiles(cells, probes, store), cells, sets, percent))

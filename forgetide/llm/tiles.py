@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.llm.words import run_starts
@@ -51,15 +51,25 @@ def cut_cells(nodes: DataFrame, cell_sets: int) -> DataFrame:
     return salted_join(nodes, blocks, "block").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
 
 
+def in_crowd() -> Column:
+    """Whether a node's block has several cells."""
+    return F.col("parts") > 1
+
+
 def pivot_tiles(cells: DataFrame) -> DataFrame:
     """Each cell of a block of several with that block's first."""
-    crowded = cells.where(F.col("parts") > 1).select("block", "part").distinct()
+    crowded = cells.where(in_crowd()).select("block", "part").distinct()
     return crowded.select("block", F.lit(0).cast("long"), "block", "part").toDF(*_TILE)
 
 
 def candidate_tiles(cells: DataFrame, probes: DataFrame, store: Store) -> DataFrame:
     """The pairs of cells that share a signature, except those within a block that is ``settled``."""
-    holders = store(probes.join(cells, "owner").select("signature", "block", "part", "settled").distinct())
+    held = store(probes.join(cells, "owner").select("signature", "block", "part", "settled").distinct())
+    # Nearly all signatures stay within one cell, and call for no tile but that cell's own.
+    own = cells.where(~F.col("settled")).select("block", "part", "block", "part")
+    spanning = store(held.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
+    holders = store(salted_join(held, spanning, "signature", how="left_semi"))
+
     others = holders.select("signature", F.col("block").alias("other_block"), F.col("part").alias("other_part"))
     crowded = HotKeys.crowded(holders, "signature")
     same_block = F.col("block") == F.col("other_block")
@@ -68,7 +78,7 @@ def candidate_tiles(cells: DataFrame, probes: DataFrame, store: Store) -> DataFr
         (F.col("block") < F.col("other_block")) | (same_block & ~F.col("settled"))
     )
     with_cells = crowded.spread(with_blocks).join(crowded.copy(others), [*crowded.join_key, "other_block"])
-    return with_cells.where(~same_block | (F.col("part") <= F.col("other_part"))).select(*_TILE).distinct()
+    return with_cells.where(~same_block | (F.col("part") < F.col("other_part"))).select(*_TILE).union(own).distinct()
 
 
 def compare(tiles: DataFrame, cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
