@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetide.graph.components import with_leaders
@@ -24,6 +24,7 @@ from forgetide.llm.columns import TEXT_KEY, text_key
 from forgetide.llm.key_filter import KeyFilter
 from forgetide.llm.partenum import PartEnum, ShingleSets
 from forgetide.llm.tasks import annotate, small_transfers
+from forgetide.operators.ordering import top_rows_per_group
 from forgetide.operators.skew import salted_join
 from forgetide.session import Store, scratch_tables, stored
 
@@ -52,9 +53,12 @@ def drop_near_duplicates(
     grouped = _group(docs, width, percent, cell_sets, count_links=False)
     keepers = grouped.where(F.col("first_text") & F.col("doc_id").eqNullSafe(F.col("component_id"))).select(identity)
     rows = docs.select(F.struct("*").alias("document"), text_key(), "doc_id").select("document", identity)
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    kept = rows.join(keepers, "identity", "left_semi").withColumn("repeat", repeat)
-    return kept.where(F.col("repeat") == 1).select("document.*")
+    return _without_repeats(rows).join(keepers.distinct(), "identity", "left_semi").select("document.*")
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """One row for each ``identity``. Tasks drop their own repeats before the shuffle, which a join on it reuses."""
+    return top_rows_per_group(rows, ["identity"], ["identity"], 1).drop("position")
 
 
 def _group(docs: DataFrame, width: int, percent: int, cell_sets: int, count_links: bool) -> DataFrame:
@@ -102,10 +106,9 @@ def _shingle_sets(keyed: DataFrame, cells: DataFrame, width: int) -> DataFrame:
     may_be_wanted = F.arrow_udf(lambda owners: pa.array(wanted.value.may_hold(owners.to_numpy())), "boolean")
     identity = F.struct(TEXT_KEY, "doc_id").alias("identity")
     offered = keyed.where(may_be_wanted(F.xxhash64(TEXT_KEY))).select(identity, "text")
-    fetched = offered.join(cells.select(identity, "node", "copies", tiles.in_crowd().alias("in_crowd")), "identity")
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    distinct = fetched.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    sets = annotate(distinct, lambda texts: {"shingles": ShingleSets.of(texts, width).as_bytes()}, "shingles binary")
+    asked = cells.select(identity, "node", "copies", tiles.in_crowd().alias("in_crowd"))
+    fetched = _without_repeats(offered).join(asked, "identity")
+    sets = annotate(fetched, lambda texts: {"shingles": ShingleSets.of(texts, width).as_bytes()}, "shingles binary")
     return sets.select("node", "copies", "in_crowd", "shingles")
 
 

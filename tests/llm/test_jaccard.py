@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,10 @@ from forgetide.llm import tiles
 from forgetide.llm.jaccard import drop_near_duplicates, jaccard_join
 from forgetide.llm.partenum import PartEnum, ShingleSets
 from forgetide.operators import skew
+from forgetide.session import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def edited(text, edits, rng):
@@ -69,6 +71,15 @@ def test_the_first_row_of_each_component_stays_once(spark):
     assert Counter(rows_of(kept, "doc_id", "repeat")) == {(doc_id, "mine"): 1 for doc_id in firsts}
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_reduced_before_the_shuffle(spark, capsys):
+    rows = [*((n, prose(n, 20)) for n in range(200)), *[(None, prose("repeated", 20))] * 100]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows))
+        steps = re.findall(r"^\(\d+\) (WindowGroupLimit|Exchange)", plan_of(kept, capsys), re.MULTILINE)
+    assert steps[:2] == ["WindowGroupLimit", "Exchange"]
+    assert kept.count() == 201
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compare, compared = tiles.compare, []
 
