@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgetide.llm.columns import whole_text
-from forgetide.llm.tasks import map_texts, ship_package
+from forgetide.llm.tasks import map_texts, prepare_workers
 from forgetide.llm.tokens import ID_TYPE, SharedTokenizer
 
 POOL_PIECES = 2_048
@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int =
     Pieces arrive sorted and a tie goes to the first, so a task that is run again makes the same sequences. A piece
     that exceeds a limit on its own is an error.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

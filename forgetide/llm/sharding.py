@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forgetide.llm.columns import text_key, whole_text
 from forgetide.llm.search_tree import SearchTree
-from forgetide.llm.tasks import ship_package
+from forgetide.llm.tasks import prepare_workers
 from forgetide.operators.ordering import earlier_sum, with_earlier
 from forgetide.operators.skew import HotKeys
 from forgetide.session import scratch_tables, stored
@@ -112,7 +112,7 @@ def _histogram(groups: DataFrame) -> Histogram:
 
 
 def _follow(plan: Plan, groups: DataFrame) -> DataFrame:
-    ship_package(groups.sparkSession)
+    prepare_workers(groups.sparkSession)
     shared = groups.sparkSession.sparkContext.broadcast(plan)
 
     @F.arrow_udf("int")

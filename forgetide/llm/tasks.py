@@ -7,7 +7,6 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -19,19 +18,25 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from forgetide.llm.columns import whole_text
-from forgetide.session import session_settings, work_folder
+from forgetide.session import work_folder
 from forgetide.sources.files import Location
 
 BATCH_BYTES = 4 << 20
 
-_TRANSFER_BYTES = 2 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python import this package. One that runs from an archive was shipped by spark-submit."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python import this package. One that runs from an archive was shipped by spark-submit.
+
+    Both the JVM and Python hold an Arrow batch outside the heap, so a session without a limit of its own on their size
+    gets a small one. It stays in force, because Spark reads it only when the caller runs the result.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     with _shipping:
         if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             target = Location(spark, work_folder(spark, "code")) / _ARCHIVE
@@ -39,11 +44,6 @@ def ship_package(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(target.uri)
 
 
-def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
-    """Actions in this block pass small batches to Python. Both sides hold such a batch outside the executor's heap."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TRANSFER_BYTES)})
-
-
 def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive ranges of ``texts``, each of which holds less than ``limit`` bytes before its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
@@ -58,7 +58,7 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Give ``function`` a task's rows in bounded batches without null texts. It yields arrays by column name."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     row_type = to_arrow_type(schema)
 
@@ -77,7 +77,7 @@ def annotate(
 
     It returns arrays by column name, with one value for each text. No other column leaves the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     row_type = to_arrow_type(fields)
 
