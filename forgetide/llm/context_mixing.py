@@ -18,15 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forgetide.llm.tasks import annotate, map_texts
-from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand
+from forgetide.llm.context_table import HEAD_KEYS, LOG_ODDS_UNIT, TAIL, ContextTable, Entries, Head, count_contexts
+from forgetide.llm.tasks import annotate
+from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand, mix
 
 _END = b"\n"
 _BATCH_BYTES = 1 << 19
 # Work is done in pieces that fit the processor's cache.
 _BYTES_AT_ONCE, _STRETCHES_AT_ONCE = 1 << 13, 32
-_FLUSH_BYTES = 1 << 27
-_SHARD_SLOTS = 1 << 13
 
 # Weights are updated after each step of so many bytes, and start afresh after so many steps. That lets the stretches of
 # all texts in a batch advance together, and keeps a text's score independent of its neighbours.
@@ -36,54 +35,55 @@ _MAP_LEVELS = 12
 # The gate by the number of bytes that the current word already has.
 _GATES = np.array([0, 1, 1, 1, 2, 2, 2, 2, 2], np.uint8)
 
-_PSEUDO_COUNT = 0.2
-_LOG_ODDS_UNIT = 1 / 12
 _HIGH_BYTES = ~LOW_BYTES[::-1]
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """One predictor for each number of preceding bytes in ``orders`` (0 to 8), and one for the current word so far.
-
-    They share a table of ``2 ** bucket_bits`` buckets. A bucket counts the 16 values of the half byte that comes next.
-    Higher orders have many more contexts, and pay off only with a larger table.
-    """
+    """One predictor for each number of preceding bytes in ``orders`` (0 to 8), and one for the current word so far."""
 
     orders: tuple[int, ...] = (2, 3, 5)
-    bucket_bits: int = 19
 
-    def slots(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The bytes after eight of history, in pieces: where, the slots by half, predictor and byte, and the gates."""
+    def text_keys(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All bytes of some texts, in pieces: the text that each is from, and the keys by predictor and byte."""
+        read = _as_read(texts)
+        lengths = np.array([(len(text), 8) for text in read]).ravel()
+        parts = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+        for piece, keys, _ in self.keys(b"".join(_END * 8 + text for text in read)):
+            is_text = parts[piece] & 1 == 0
+            yield parts[piece][is_text] >> 1, keys.compress(is_text, axis=1)
+
+    def keys(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The bytes after eight of history, in pieces: where, the keys by predictor and byte, and the gates."""
         for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
             symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
             places = np.arange(len(symbols), dtype=np.int16)
             last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
             in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
-            yield slice(start, start + len(in_word)), self._slots(symbols, in_word), _GATES.take(in_word)
+            yield slice(start, start + len(in_word)), self._keys(symbols, in_word), _GATES.take(in_word)
 
-    def _slots(self, symbols: np.ndarray, in_word: np.ndarray) -> np.ndarray:
-        history, high = eight_bytes(symbols)[:-1].copy(), (symbols[8:] >> 4).astype(np.uint64)
-        # The buckets for a byte's two halves lie close together, which spares a second page of memory.
-        after_high = (symbols[8:] + np.uint16(16)).astype(np.uint64)
+    def _keys(self, symbols: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+        history, following = eight_bytes(symbols)[:-1].copy(), symbols[8:].astype(np.uint64)
         masks = [*_HIGH_BYTES[list(self.orders)], _HIGH_BYTES.take(in_word)]
-        slots = np.empty((2, len(masks), len(history)), np.uint64)
-        for number, (mask, first, second) in enumerate(zip(masks, *slots, strict=True)):
-            bucket = history & mask
-            bucket ^= bucket >> 29
-            bucket *= GOLDEN + np.uint64(number << 20)
-            bucket >>= 64 - self.bucket_bits
-            bucket <<= 4
-            np.bitwise_or(bucket, high, out=first)
-            np.bitwise_xor(bucket, after_high, out=second)
-        return slots.view(np.int64)
+        keys = np.empty((len(masks), len(history)), np.uint64)
+        for mask, salt, row in zip(masks, np.arange(len(masks), dtype=np.uint64) * GOLDEN, keys, strict=True):
+            np.bitwise_or(mix(history & mask ^ salt) << 8, following, out=row)
+        return keys.view(np.int64)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """``log_odds`` packs four bytes for each slot: how strongly the bucket favours each bit of that half byte."""
+    contexts: Contexts
+    table: ContextTable
+
+
+@dataclass(frozen=True)
+class Coder:
+    """The part of a model that one batch of texts needs: the table's head, and the entries that were joined to them."""
 
     contexts: Contexts
-    log_odds: np.ndarray
+    head: Head
+    tail: Entries
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cost in bits, and its number of bytes as the model reads it."""
@@ -107,10 +107,12 @@ class MixingModel:
         """The cost in nats of each step, given its turn in its stretch and how many of its bytes are text."""
         predictors = len(self.contexts.orders) + 1
         inputs, gates = np.empty((len(turns), 2, predictors, _STEP_BYTES), np.uint32), np.empty(len(data) - 8, np.uint8)
-        for piece, slots, piece_gates in self.contexts.slots(data):
+        for piece, keys, piece_gates in self.contexts.keys(data):
             gates[piece] = piece_gates
-            by_step = self.log_odds.take(slots, mode="wrap").reshape(2, predictors, -1, _STEP_BYTES)
-            inputs[piece.start // _STEP_BYTES : piece.stop // _STEP_BYTES] = by_step.transpose(2, 0, 1, 3)
+            log_odds, lacking = self.head.look_up(keys.ravel())
+            log_odds[lacking], _ = self.tail.search(keys.take(lacking))
+            by_step = log_odds.view(np.uint32).reshape(predictors, -1, _STEP_BYTES, 2)
+            inputs[piece.start // _STEP_BYTES : piece.stop // _STEP_BYTES] = by_step.transpose(1, 3, 0, 2)
         # The gates of filler bytes are all shut, so they predict nothing and teach nothing.
         gates = np.where(np.arange(_STEP_BYTES) < used[:, None], gates.reshape(-1, _STEP_BYTES), 0xFF)
         firsts = np.flatnonzero(turns == 0)
@@ -148,7 +150,7 @@ class _Mixers:
         gate_of_bit = (gates * np.uint32(0x01010101)).view(np.uint8)[:, None, None, :]
         is_open = (gate_of_bit == self._gate_numbers).view(np.uint8).astype(np.float32)
 
-        by_gate = weights * _LOG_ODDS_UNIT @ inputs
+        by_gate = weights * LOG_ODDS_UNIT @ inputs
         by_gate *= is_open
         mixed = by_gate.sum(axis=2).clip(0.01 - _MAP_LEVELS, _MAP_LEVELS - 0.01)
         levels = np.abs(mixed).astype(np.int32)
@@ -159,75 +161,31 @@ class _Mixers:
         errors = odds_against / surprise
 
         np.multiply(is_open, errors[:, :, None, :], out=by_gate)
-        weights += _MIXER_RATE * _LOG_ODDS_UNIT * (by_gate @ inputs.swapaxes(2, 3))
+        weights += _MIXER_RATE * LOG_ODDS_UNIT * (by_gate @ inputs.swapaxes(2, 3))
         gains += _MAP_RATE * np.bincount(levels.ravel(), (errors * mixed).ravel(), gains.size).reshape(gains.shape)
         gains.clip(0.25, 2, out=gains)
         return np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1)
 
 
-def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
+def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), head_keys: int = HEAD_KEYS) -> MixingModel:
     """Count what follows each context in all of ``docs``. Without any text, every bit costs one bit.
 
-    Each task counts into a table of fixed size, and one shuffle adds the tables up shard by shard.
+    At most ``head_keys`` rows of the model are broadcast. The rest stays sharded and is joined.
     """
-    table_slots = 16 << contexts.bucket_bits
-
-    def shards_of(counts: np.ndarray) -> Iterator[dict]:
-        for first in range(0, table_slots, _SHARD_SLOTS):
-            if (shard := counts[first : first + _SHARD_SLOTS]).any():
-                yield {"first": [first], "counts": [shard.tobytes()]}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counts, counted = np.zeros(table_slots, np.uint32), 0
-        for batch in batches:
-            data = b"".join(_END * 8 + text for text in _as_read(batch["text"]))
-            ends = np.frombuffer(data, np.uint8) == _END[0]
-            is_text = ~(ends[8:] & ends[7:-1])
-            for piece, slots, _ in contexts.slots(data):
-                ones = is_text[piece].astype(np.uint32)
-                for row in slots.reshape(-1, len(ones)):
-                    np.add.at(counts, row, ones)
-                counted += len(ones)
-                if counted >= _FLUSH_BYTES:
-                    yield from shards_of(counts)
-                    counts, counted = np.zeros_like(counts), 0
-        yield from shards_of(counts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for first, counts in zip(batch["first"].to_pylist(), batch["counts"], strict=True):
-                totals[first] = totals.get(first, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
-        for first, total in totals.items():
-            yield pa.record_batch({"first": [first], "log_odds": [_log_odds(total).tobytes()]})
-
-    partial = map_texts(docs.select("text"), count, "first long, counts binary", _BATCH_BYTES)
-    shards = partial.repartition("first").mapInArrow(add_up, "first long, log_odds binary").collect()
-    table = np.zeros(table_slots, np.uint32)
-    for first, packed in shards:
-        table[first : first + _SHARD_SLOTS] = np.frombuffer(packed, np.uint32)
-    return MixingModel(contexts, table)
+    return MixingModel(contexts, ContextTable(*count_contexts(docs, contexts.text_keys), head_keys))
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add each text's ``bits`` and ``bits_per_byte``. A null or wordless text costs what its end mark does."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    contexts, head = model.contexts, model.table.head
 
-    def score(texts: pa.Array) -> dict:
-        bits, sizes = shared.value.code_lengths(texts)
+    def score(texts: pa.Array, tails: pa.Array) -> dict:
+        bits, sizes = Coder(contexts, head.value, Entries.joined(tails)).code_lengths(texts)
         return {"bits": bits, "bits_per_byte": bits / sizes}
 
-    return annotate(docs, score, "bits double, bits_per_byte double", batch_bytes=_BATCH_BYTES)
+    rows = model.table.with_tail(docs, contexts.text_keys)
+    return annotate(rows, score, "bits double, bits_per_byte double", TAIL, batch_bytes=_BATCH_BYTES).drop(TAIL)
 
 
 def _as_read(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.lower().split()) + _END for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each value of a half byte and each of its bits: the log-odds of that bit, given the bits before it."""
-    by_bit = []
-    for width in (8, 4, 2, 1):
-        branches = np.log(counts.reshape(-1, 2, width).sum(axis=2) + _PSEUDO_COUNT)
-        by_bit.append((branches - branches[:, ::-1]).repeat(width))
-    return np.round(np.column_stack(by_bit) / _LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8)
