@@ -2,8 +2,8 @@
 
 Several predictors estimate each bit of a text from the bits that followed the same hashed context in the corpus. Their
 log-odds are summed with weights that a gate selects, and an adaptive probability map refines the sum. Weights and map
-learn while the text is read, always after the bits that they have predicted, so the result is a true probability: a
-coder could store the text in that many bits.
+start from what the training texts taught, and go on learning through the whole text, always after the bits that they
+have predicted. So the result is a true probability: a coder could store the text in that many bits.
 
 The model reads the words of a text, with A-Z lowered and single spaces between them, and then an end mark.
 """
@@ -17,19 +17,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forgetide.llm.context_table import HEAD_KEYS, LOG_ODDS_UNIT, TAIL, ContextTable, Entries, Head, count_contexts
-from forgetide.llm.tasks import annotate
+from forgetide.llm.context_table import LOG_ODDS_UNIT, TAIL, ContextTable, Entries, Head, count_contexts
+from forgetide.llm.tasks import annotate, map_texts
+from forgetide.llm.weight_table import HEAD_KEYS
 from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand, mix
+from forgetide.session import scratch_tables
 
 _END = b"\n"
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 20
 # Work is done in pieces that fit the processor's cache.
-_BYTES_AT_ONCE, _STRETCHES_AT_ONCE = 1 << 13, 32
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE = 1 << 13, 32, 1 << 14
 
-# Weights are updated after each step of so many bytes, and start afresh after so many steps. That lets the stretches of
-# all texts in a batch advance together, and keeps a text's score independent of its neighbours.
-_STEP_BYTES, _STEPS_PER_STRETCH = 128, 64
+# Weights and map are updated after each step of so many bytes, which lets all texts in a batch advance together.
+_STEP_BYTES = 128
 _MIXER_RATE, _MAP_RATE = 0.003, 0.002
 _MAP_LEVELS = 12
 # The gate by the number of bytes that the current word already has.
@@ -57,7 +59,7 @@ class Contexts:
         """The bytes after eight of history, in pieces: where, the keys by predictor and byte, and the gates."""
         for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
             symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
-            places = np.arange(len(symbols), dtype=np.int16)
+            places = np.arange(1, len(symbols) + 1, dtype=np.int16)
             last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
             in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
             yield slice(start, start + len(in_word)), self._keys(symbols, in_word), _GATES.take(in_word)
@@ -73,8 +75,11 @@ class Contexts:
 
 @dataclass(frozen=True)
 class MixingModel:
+    """``start`` is the state in which each text begins: the gated weights, and then the gains of the map."""
+
     contexts: Contexts
     table: ContextTable
+    start: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -84,9 +89,14 @@ class Coder:
     contexts: Contexts
     head: Head
     tail: Entries
+    start: np.ndarray
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cost in bits, and its number of bytes as the model reads it."""
+        return self.read(texts)[:2]
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`code_lengths`, and the state in which each text ends."""
         read = _as_read(texts)
         sizes = np.array([len(text) for text in read])
         # End marks fill each text up to whole steps, and are the history with which the next one starts.
@@ -94,19 +104,19 @@ class Coder:
         filled = [text.ljust(count * _STEP_BYTES, _END) for text, count in zip(read, steps.tolist(), strict=True)]
         owners, nth = expand(steps)
         used = np.clip(sizes[owners] - nth * _STEP_BYTES, 0, _STEP_BYTES)
-        data, firsts = b"".join([_END * 8, *filled]), np.flatnonzero(nth % _STEPS_PER_STRETCH == 0)
+        data = b"".join([_END * 8, *filled])
 
-        nats = np.zeros(len(owners))
-        cuts = firsts[np.diff(firsts * _STEP_BYTES // (2 * _BATCH_BYTES), prepend=-1) > 0].tolist()
-        for start, end in zip(cuts, [*cuts[1:], len(owners)], strict=True):
-            part = data[start * _STEP_BYTES : end * _STEP_BYTES + 8]
-            nats[start:end] = self._mix(part, nth[start:end] % _STEPS_PER_STRETCH, used[start:end])
-        return np.bincount(owners, nats) / math.log(2), sizes
+        nats, states = np.zeros(len(owners)), np.tile(self.start, (len(read), 1))
+        for first in range(0, len(owners), _STEPS_AT_ONCE):
+            part = slice(first, first + _STEPS_AT_ONCE)
+            part_data = data[part.start * _STEP_BYTES : part.stop * _STEP_BYTES + 8]
+            nats[part] = self._mix(part_data, owners[part], used[part], states)
+        return np.bincount(owners, nats) / math.log(2), sizes, states
 
-    def _mix(self, data: bytes, turns: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """The cost in nats of each step, given its turn in its stretch and how many of its bytes are text."""
+    def _mix(self, data: bytes, owners: np.ndarray, used: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The cost in nats of each step, given its text and how many of its bytes are text. Advances ``states``."""
         predictors = len(self.contexts.orders) + 1
-        inputs, gates = np.empty((len(turns), 2, predictors, _STEP_BYTES), np.uint32), np.empty(len(data) - 8, np.uint8)
+        inputs, gates = np.empty((len(used), 2, predictors, _STEP_BYTES), np.uint32), np.empty(len(data) - 8, np.uint8)
         for piece, keys, piece_gates in self.contexts.keys(data):
             gates[piece] = piece_gates
             log_odds, lacking = self.head.look_up(keys.ravel())
@@ -115,37 +125,48 @@ class Coder:
             inputs[piece.start // _STEP_BYTES : piece.stop // _STEP_BYTES] = by_step.transpose(1, 3, 0, 2)
         # The gates of filler bytes are all shut, so they predict nothing and teach nothing.
         gates = np.where(np.arange(_STEP_BYTES) < used[:, None], gates.reshape(-1, _STEP_BYTES), 0xFF)
-        firsts = np.flatnonzero(turns == 0)
-        lengths = np.diff(firsts, append=len(turns))
-        firsts = firsts[np.argsort(-lengths, kind="stable")]
+        texts, firsts, lengths = np.unique(owners, return_index=True, return_counts=True)
+        longest_first = np.argsort(-lengths, kind="stable")
+        texts, firsts = texts[longest_first], firsts[longest_first]
 
-        mixers, nats = _Mixers(len(firsts), predictors), np.zeros(len(turns))
+        mixers, nats = _Mixers(states[texts]), np.zeros(len(used))
         for turn in range(lengths.max()):
             running = np.count_nonzero(lengths > turn)
-            for first in range(0, running, _STRETCHES_AT_ONCE):
-                stretches = slice(first, min(first + _STRETCHES_AT_ONCE, running))
-                steps = firsts[stretches] + turn
-                nats[steps] = mixers.predict_and_learn(stretches, inputs[steps].view(np.int8), gates[steps])
+            for first in range(0, running, _TEXTS_AT_ONCE):
+                some = slice(first, min(first + _TEXTS_AT_ONCE, running))
+                steps = firsts[some] + turn
+                nats[steps] = mixers.predict_and_learn(some, inputs[steps].view(np.int8), gates[steps])
+        states[texts] = mixers.states()
         return nats - (_STEP_BYTES - used) * 8 * math.log(2)
 
 
 class _Mixers:
-    """The adaptive state of several stretches: gated weights for each half of a byte, and a map for each of its bits.
+    """The adaptive state of several texts: gated weights for each half of a byte, and a map for each of its bits.
 
     Inputs are log-odds in favour of the bit that really came. Mixer and map are odd functions, so this gives the same
     result as predicting a one and then looking at the bit.
     """
 
-    def __init__(self, stretches: int, predictors: int) -> None:
-        self._weights = np.full((stretches, 2, _GATES.max() + 1, predictors), 1 / predictors, np.float32)
+    def __init__(self, states: np.ndarray) -> None:
+        weights, gains = np.hsplit(states, [-8 * _MAP_LEVELS])
+        self._weights = weights.reshape(len(states), 2, _GATES.max() + 1, -1).copy()
         self._gate_numbers = np.unique(_GATES)[:, None]
-        self._gains = np.ones((stretches, 8, _MAP_LEVELS), np.float32)
-        maps = np.arange(_STRETCHES_AT_ONCE * 8, dtype=np.int32).reshape(-1, 2, 4)
+        self._gains = gains.reshape(len(states), 8, _MAP_LEVELS).copy()
+        maps = np.arange(_TEXTS_AT_ONCE * 8, dtype=np.int32).reshape(-1, 2, 4)
         self._map_starts = np.tile(maps * _MAP_LEVELS, _STEP_BYTES)
 
-    def predict_and_learn(self, stretches: slice, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """One step of some stretches, from inputs by stretch, half, predictor and bit. Returns their nats."""
-        count, weights, gains = len(quantized), self._weights[stretches], self._gains[stretches]
+    @staticmethod
+    def untrained(predictors: int) -> np.ndarray:
+        """The state that takes the plain average of the predictors."""
+        weights = np.full((2, _GATES.max() + 1, predictors), 1 / predictors)
+        return np.append(weights, np.ones(8 * _MAP_LEVELS)).astype(np.float32)
+
+    def states(self) -> np.ndarray:
+        return np.hstack([part.reshape(len(part), -1) for part in (self._weights, self._gains)])
+
+    def predict_and_learn(self, texts: slice, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """One step of some texts, from inputs by stretch, half, predictor and bit. Returns their nats."""
+        count, weights, gains = len(quantized), self._weights[texts], self._gains[texts]
         inputs = quantized.astype(np.float32)
         gate_of_bit = (gates * np.uint32(0x01010101)).view(np.uint8)[:, None, None, :]
         is_open = (gate_of_bit == self._gate_numbers).view(np.uint8).astype(np.float32)
@@ -168,24 +189,47 @@ class _Mixers:
 
 
 def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), head_keys: int = HEAD_KEYS) -> MixingModel:
-    """Count what follows each context in all of ``docs``. Without any text, every bit costs one bit.
+    """Count what follows each context in all of ``docs``, and learn from all of them how to weigh the predictors.
 
-    At most ``head_keys`` rows of the model are broadcast. The rest stays sharded and is joined.
+    At most ``head_keys`` rows of the model are broadcast. The rest stays sharded and is joined. Without any text,
+    every bit costs one bit.
     """
-    return MixingModel(contexts, ContextTable(*count_contexts(docs, contexts.text_keys), head_keys))
+    rows, shard_bits = count_contexts(docs, contexts.text_keys)
+    # A byte must not be predicted from its own count, or the rarest contexts would seem the most reliable.
+    left_out = rows.withColumn("log_odds", F.col("left_out"))
+    start = _learn_start(docs, contexts, ContextTable(left_out, shard_bits, head_keys))
+    return MixingModel(contexts, ContextTable(rows, shard_bits, head_keys), start)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add each text's ``bits`` and ``bits_per_byte``. A null or wordless text costs what its end mark does."""
-    contexts, head = model.contexts, model.table.head
+    contexts, head, start = model.contexts, model.table.head, model.start
 
     def score(texts: pa.Array, tails: pa.Array) -> dict:
-        bits, sizes = Coder(contexts, head.value, Entries.joined(tails)).code_lengths(texts)
+        bits, sizes = Coder(contexts, head.value, Entries.joined(tails), start).code_lengths(texts)
         return {"bits": bits, "bits_per_byte": bits / sizes}
 
     rows = model.table.with_tail(docs, contexts.text_keys)
     return annotate(rows, score, "bits double, bits_per_byte double", TAIL, batch_bytes=_BATCH_BYTES).drop(TAIL)
 
 
+def _learn_start(docs: DataFrame, contexts: Contexts, table: ContextTable) -> np.ndarray:
+    """The mean, by bytes, of the states in which an untrained mixer ends the texts."""
+    head, untrained = table.head, _Mixers.untrained(len(contexts.orders) + 1)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            _, sizes, states = Coder(contexts, head.value, Entries.joined(batch[TAIL]), untrained).read(batch["text"])
+            yield {"place": range(len(untrained)), "total": sizes @ states, "bytes": [sizes.sum()] * len(untrained)}
+
+    rows = table.with_tail(docs, contexts.text_keys).select("text", TAIL)
+    sums = map_texts(rows, learn, "place int, total double, bytes long", _BATCH_BYTES)
+    # Storing the result frees the shuffles behind it at once.
+    with scratch_tables(docs.sparkSession) as store:
+        means = store(sums.groupBy("place").agg((F.sum("total") / F.sum("bytes")).alias("mean"))).collect()
+    head.destroy()
+    return np.array([mean for _, mean in sorted(means)], np.float32) if means else untrained
+
+
 def _as_read(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.lower().split()) + _END for text in texts.cast(pa.large_binary()).to_pylist()]

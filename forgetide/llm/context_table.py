@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 
 from forgetide.llm.columns import whole_text
 from forgetide.llm.tasks import map_texts
+from forgetide.llm.weight_table import HEAD_KEYS
 from forgetide.llm.words import GOLDEN, run_starts
 from forgetide.session import stored
 
-HEAD_KEYS = 1 << 22
 LOG_ODDS_UNIT = 1 / 12
 TAIL = "_context_tail"
 
@@ -33,7 +32,8 @@ KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 _OWNER = "_context_owner"
 _PSEUDO_COUNT = 0.2
 _BATCH_BYTES, _UNPACKED_BYTES = 1 << 19, 1 << 22
-_FLUSH_KEYS = 1 << 22
+_FLUSH_KEYS, _KEYS_PER_BATCH = 1 << 21, 1 << 16
+_MAX_SLOT_BITS = 20
 _TEXT_BYTES_PER_SHARD, _MIN_SHARD_BITS = 1 << 22, 10
 _BLOCKS = "shard long, keys binary, values binary"
 # By the XOR of two keys: their common leading bits have equal log-odds, the next one the opposite, and the rest none.
@@ -74,15 +74,17 @@ class Head:
     def __init__(self, keys: np.ndarray, log_odds: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(keys)
         self.entries = Entries(keys[order], log_odds[order])
-        self._bits = max(len(keys) - 1, 1).bit_length()
-        self._rows = np.zeros(1 << self._bits, np.int32)
-        rarest_first = np.argsort(counts[order])
-        self._rows[self._slots(self.entries.keys[rarest_first])] = rarest_first
+        self._bits = min(max(len(keys), 1).bit_length(), _MAX_SLOT_BITS)
+        rarest_first = np.argsort(counts)
+        # A free slot holds a key that belongs in another, so nothing matches it.
+        self._by_slot = np.zeros((1 << self._bits, 2), np.int64)
+        self._by_slot[0, 0] = 1
+        slots = self._slots(keys[rarest_first])
+        for place, values in enumerate((keys, log_odds)):
+            self._by_slot[slots, place] = values[rarest_first]
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's log-odds, and the places of the keys whose context is not here."""
-        if not len(self.entries.keys):
-            return np.zeros(len(keys), np.int64), np.arange(len(keys))
         held, log_odds = self._by_slot.take(self._slots(keys), axis=0, mode="wrap").T
         missed, log_odds = np.flatnonzero(held != keys), log_odds.copy()
         log_odds[missed], known = self.entries.search(keys[missed])
@@ -91,10 +93,6 @@ class Head:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
 
-    @cached_property
-    def _by_slot(self) -> np.ndarray:
-        return np.column_stack([self.entries.keys[self._rows], self.entries.log_odds[self._rows]])
-
 
 class ContextTable:
     """The stored ``rows`` of :func:`count_contexts`, of which at most ``head_keys`` are broadcast."""
@@ -137,7 +135,7 @@ class ContextTable:
                     _, lacking = head.value.look_up(keys.ravel())
                     parts.append((keys.take(lacking), owners[numbers[lacking % len(numbers)]]))
                     held += len(lacking)
-                    if held >= _FLUSH_KEYS // 4:
+                    if held >= _FLUSH_KEYS // 8:
                         yield from blocks(parts)
                         parts, held = [], 0
             yield from blocks(parts)
@@ -188,7 +186,7 @@ def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
                 if held >= _FLUSH_KEYS:
                     totals = _added(totals, np.unique(np.concatenate(waiting), return_counts=True))
                     waiting, held = [nothing], 0
-                    if len(totals[0]) >= _FLUSH_KEYS // 2:
+                    if len(totals[0]) >= _FLUSH_KEYS:
                         yield from _blocks(*totals, shard_bits)
                         totals = nothing, nothing
         yield from _blocks(*_added(totals, np.unique(np.concatenate(waiting), return_counts=True)), shard_bits)
@@ -202,17 +200,19 @@ def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
 
     partial = map_texts(docs.select("text"), count, _BLOCKS, _BATCH_BYTES)
     by_shard = partial.repartition("shard").sortWithinPartitions("shard")
-    rows = by_shard.mapInArrow(add_up, "key long, count long, context_count long, log_odds long")
+    rows = by_shard.mapInArrow(add_up, "key long, count long, context_count long, log_odds long, left_out long")
     return stored(rows, "contexts"), shard_bits
 
 
 def _blocks(keys: np.ndarray, values: np.ndarray, shard_bits: int) -> Iterator[dict]:
     """Sorted keys and their values as one row for each shard, which is far cheaper to shuffle than one for each key."""
-    if len(keys):
-        shards = keys >> 64 - shard_bits
+    for first in range(0, len(keys), _KEYS_PER_BATCH):
+        batch = slice(first, first + _KEYS_PER_BATCH)
+        shards = keys[batch] >> 64 - shard_bits
         starts = np.flatnonzero(run_starts(shards))
-        keys, values = ([part.tobytes() for part in np.split(array, starts[1:])] for array in (keys, values))
-        yield {"shard": shards[starts], "keys": keys, "values": values}
+        bounds = list(pairwise([*starts.tolist(), len(shards)]))
+        packed = [[array[start:end].tobytes() for start, end in bounds] for array in (keys[batch], values[batch])]
+        yield {"shard": shards[starts], "keys": packed[0], "values": packed[1]}
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
@@ -242,7 +242,7 @@ def _added(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarra
 
 
 def _table_rows(keys: np.ndarray, counts: np.ndarray) -> dict:
-    """The columns of the table, from all keys of a shard in order."""
+    """The table's columns, from all keys of a shard in order. ``left_out`` is ``log_odds`` less one occurrence."""
 
     def totals_without(low_bits: int) -> np.ndarray:
         starts = np.flatnonzero(run_starts(keys >> low_bits))
@@ -250,7 +250,8 @@ def _table_rows(keys: np.ndarray, counts: np.ndarray) -> dict:
 
     by_prefix = np.column_stack([totals_without(low_bits) for low_bits in range(8, -1, -1)])
     same, other = by_prefix[:, 1:], -np.diff(by_prefix)
-    return {"key": keys, "count": counts, "context_count": by_prefix[:, 0], "log_odds": _log_odds(same, other)}
+    odds = {"log_odds": _log_odds(same, other), "left_out": _log_odds(same - 1, other)}
+    return {"key": keys, "count": counts, "context_count": by_prefix[:, 0], **odds}
 
 
 def _log_odds(same: np.ndarray, other: np.ndarray) -> np.ndarray:
