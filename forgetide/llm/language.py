@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from forgetide.llm.sampling import sample_per_class
 from forgetide.llm.tasks import annotate, map_texts
 from forgetide.llm.words import SPACED, expand, offsets_of
+from forgetide.operators.ordering import top_rows_per_group
 from forgetide.session import scratch_tables
 
 UNDETERMINED = "und"
@@ -41,14 +43,23 @@ class SpectrumKernel:
     bits: int = 15
     passage_bytes: int = 2048
 
-    def passages(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few passages at a time: the text that each is from, and unit rows whose dot products are the kernel."""
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes as the kernel reads them, the text that each passage is from, and the bounds of the passages."""
         encoded = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
         data = np.frombuffer(b"".join(encoded).translate(SPACED), np.uint8)
         sizes = np.array([len(text) for text in encoded], np.int64)
         parts = -(-sizes // self.passage_bytes)
         owners, nth = expand(parts)
-        bounds = np.append(offsets_of(sizes)[owners] + sizes[owners] * nth // parts[owners], len(data))
+        return data, owners, np.append(offsets_of(sizes)[owners] + sizes[owners] * nth // parts[owners], len(data))
+
+    def features(self, passages: Sequence[bytes]) -> np.ndarray:
+        """The unit rows of passages that :meth:`cut` has made."""
+        cuts = offsets_of(np.array([len(passage) for passage in passages]))
+        return self._embed(np.frombuffer(b"".join(passages), np.uint8), cuts)
+
+    def passages(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few passages at a time: the text that each is from, and unit rows whose dot products are the kernel."""
+        data, owners, bounds = self.cut(texts)
         for first in range(0, len(owners), _PASSAGES_PER_PRODUCT):
             cuts = bounds[first : first + _PASSAGES_PER_PRODUCT + 1]
             yield owners[first : first + _PASSAGES_PER_PRODUCT], self._embed(data[cuts[0] : cuts[-1]], cuts - cuts[0])
@@ -107,11 +118,10 @@ def fit_language_model(
         languages = sorted(row.label for row in examples.where(F.col("position") == 1).select("label").collect())
         if not languages:
             return LanguageModel(kernel, [], np.zeros((1 << kernel.bits, 0), np.float32))
-        chosen = examples.where(F.col("position") <= max(landmarks // len(languages), _MIN_LANDMARKS_PER_LANGUAGE))
-        openings = sorted(row[0] for row in chosen.select(F.left("text", F.lit(kernel.passage_bytes // 2))).collect())
-        sums = _normal_equations(examples, kernel, pa.array(openings), languages)
+        chosen = _choose_landmarks(examples, kernel, max(landmarks // len(languages), _MIN_LANDMARKS_PER_LANGUAGE))
+        sums = _normal_equations(examples, kernel, chosen, languages)
 
-    basis = _landmark_features(kernel, pa.array(openings))
+    basis = kernel.features(chosen)
     gram, targets = np.hsplit(sums, [len(basis)])
     coefficients = np.linalg.lstsq(gram + ridge * (basis @ basis.T), targets, rcond=1e-10)[0]
     return LanguageModel(kernel, languages, basis.T @ coefficients.astype(np.float32))
@@ -133,17 +143,27 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
 
 
-def _landmark_features(kernel: SpectrumKernel, landmarks: pa.Array) -> np.ndarray:
-    return np.concatenate([features for _, features in kernel.passages(landmarks)])
+def _choose_landmarks(examples: DataFrame, kernel: SpectrumKernel, per_language: int) -> list[bytes]:
+    """A hash draws among all distinct passages of each language's examples, wherever in a text they stand."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            data, owners, bounds = kernel.cut(batch["text"])
+            passages = [data[start:end].tobytes() for start, end in pairwise(bounds)]
+            yield {"label": batch["label"].take(owners), "passage": passages}
+
+    passages = map_texts(examples, cut, "label string, passage binary").distinct()
+    chosen = top_rows_per_group(passages, ["label"], [F.xxhash64("passage"), "passage"], per_language)
+    return sorted(bytes(row.passage) for row in chosen.collect())
 
 
 def _normal_equations(
-    examples: DataFrame, kernel: SpectrumKernel, landmarks: pa.Array, languages: list[str]
+    examples: DataFrame, kernel: SpectrumKernel, landmarks: list[bytes], languages: list[str]
 ) -> np.ndarray:
     """``KᵀK`` beside ``KᵀY``, for the kernel ``K`` of all passages with the landmarks and one-hot labels ``Y``."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        basis = _landmark_features(kernel, landmarks)
+        basis = kernel.features(landmarks)
         used = np.flatnonzero(basis.any(axis=0))
         basis = basis.take(used, axis=1)
         sums = np.zeros((len(basis), len(basis) + len(languages)))

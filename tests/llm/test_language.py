@@ -42,6 +42,14 @@ def test_a_few_landmarks_from_a_small_sample_are_enough(spark):
     assert identify_languages(docs, small).where("lang <> lang_pred").isEmpty()
 
 
+def test_a_header_that_all_examples_share_does_not_hide_their_languages(spark):
+    # The header is made up for the test.
+    header = " ".join(map(str, range(1_000, 1_500)))
+    rows = [(n, f"{header} {prose(n, 600, lang)}", lang) for n, lang in enumerate(["aa", "bb"] * 10)]
+    headed = fit_language_model(documents(spark, rows), landmarks=16)
+    assert identify_languages(documents(spark, TRAINING), headed).where("lang <> lang_pred OR score < 0.8").isEmpty()
+
+
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     docs = with_clashes(documents(spark, [f"{prose(1, 3_000)} {prose(2, 9_000, 'bb')}", "12 + 3", None]), "score")
     (_, language, score), *undetermined = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
