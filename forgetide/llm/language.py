@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _MIN_LANDMARKS_PER_LANGUAGE = 4
 _PASSAGES_PER_PRODUCT = 16
+# Below this size, even a clean text has too few n-grams for an output of 1. It gets about the fourth root of its share.
+_FULL_OUTPUT_BYTES = 200
 # Knuth's multiplier for hashing 32-bit integers.
 _SPREAD = np.uint32(2654435761)
 
@@ -88,15 +90,19 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> dict:
-        votes = np.zeros((len(texts), len(self.languages) + 1))
+        votes, passages = np.zeros((len(texts), len(self.languages) + 1)), np.zeros(len(texts))
         for owners, features in self.kernel.passages(texts):
             np.add.at(votes[:, :-1], owners, features @ self.weights)
+            np.add.at(passages, owners, 1)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         support = np.maximum(votes, 0) * has_letter[:, None]
         votes[:, -1] = np.where(has_letter, -np.inf, np.inf)
+        sizes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+        full_output = np.maximum(passages, 1) * np.minimum(sizes / _FULL_OUTPUT_BYTES, 1) ** 0.25
         return {
             "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(votes.argmax(axis=1)),
             "score": np.round(support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-12), 4),
+            "output": np.round(support.max(axis=1) / full_output, 4),
         }
 
 
@@ -133,14 +139,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language in alphabetical order. A text that is null or has no letter gets ``und`` and 0,
     as does every text if the model had nothing to learn from.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    return _predicted(docs, model, "lang_pred string, score double")
+
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_output: float = 0.5
+) -> DataFrame:
+    """Keep the documents whose best language has at least ``min_score`` and ``min_output``. The columns stay.
+
+    A share can be large however weak the outputs are. So the winner's mean regression output per passage counts too,
+    with an allowance for very short texts. It was fitted to be 1 for its own language and 0 for the others.
+    """
+    rows = docs.select("text", F.struct("*").alias("document"))
+    judged = _predicted(rows, model, "lang_pred string, score double, output double")
+    fits = (F.col("score") >= min_score) & (F.col("output") >= min_output)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & fits).select("document.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep the documents for which some language has at least ``min_score``. The columns stay."""
-    judged = identify_languages(docs.select("text", F.struct("*").alias("document")), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
+def _predicted(docs: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return annotate(docs, lambda texts: shared.value.predict(texts), schema)
 
 
 def _choose_landmarks(examples: DataFrame, kernel: SpectrumKernel, per_language: int) -> list[bytes]:

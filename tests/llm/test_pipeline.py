@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forgetide.llm.queries import read_corpus
 from forgetide.session import stored
-from tests.llm.corpora import prose, with_clashes, write_corpus
+from tests.llm.corpora import documents, prose, with_clashes, write_corpus
 
 
 def test_every_decision_reaches_the_packed_sequences(spark, tmp_path, tokenizer_file):
@@ -33,5 +33,16 @@ def test_a_stage_takes_awkward_rows_and_keeps_their_columns(spark, corpora, name
     assert {*range(30), 231} <= {row.doc_id for row in kept.where("document = 'mine'").select("doc_id").collect()}
 
 
+@pytest.mark.parametrize("labelled", [["aa"], ["aa", "bb"]])
+def test_junk_and_unknown_languages_go_and_short_clean_texts_stay(spark, labelled):
+    clean = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(labelled * 10)]
+    clean += [(30, prose("short", 2), None), (31, prose("long", 2_000), None)]
+    # The junk and the foreign sentences are made up for the test.
+    strange = ["z" * 500, "qx7 vv0 jjw 9fq " * 40, "qxw", "это другой язык " * 9, "le chat dort sous la table " * 900]
+    docs = documents(spark, clean + [(40 + n, text, None) for n, text in enumerate(strange)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n, *_ in clean]
+
+
 def test_no_documents_give_no_sequences(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()
