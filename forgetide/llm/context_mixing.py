@@ -37,8 +37,6 @@ _MAP_LEVELS = 12
 # The gate by the number of bytes that the current word already has.
 _GATES = np.array([0, 1, 1, 1, 2, 2, 2, 2, 2], np.uint8)
 
-_HIGH_BYTES = ~LOW_BYTES[::-1]
-
 
 @dataclass(frozen=True)
 class Contexts:
@@ -51,25 +49,24 @@ class Contexts:
         read = _as_read(texts)
         lengths = np.array([(len(text), 8) for text in read]).ravel()
         parts = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
-        for piece, keys, _ in self.keys(b"".join(_END * 8 + text for text in read)):
+        for piece, *columns in _pieces(b"".join(_END * 8 + text for text in read)):
             is_text = parts[piece] & 1 == 0
-            yield parts[piece][is_text] >> 1, keys.compress(is_text, axis=1)
+            yield parts[piece][is_text] >> 1, self._keys(*[column[is_text] for column in columns])
 
     def keys(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The bytes after eight of history, in pieces: where, the keys by predictor and byte, and the gates."""
-        for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
-            symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
-            places = np.arange(1, len(symbols) + 1, dtype=np.int16)
-            last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
-            in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
-            yield slice(start, start + len(in_word)), self._keys(symbols, in_word), _GATES.take(in_word)
-
-    def _keys(self, symbols: np.ndarray, in_word: np.ndarray) -> np.ndarray:
-        history, following = eight_bytes(symbols)[:-1].copy(), symbols[8:].astype(np.uint64)
-        masks = [*_HIGH_BYTES[list(self.orders)], _HIGH_BYTES.take(in_word)]
+        for piece, history, following, in_word in _pieces(data):
+            yield piece, self._keys(history, following, in_word), _GATES.take(in_word)
+
+    def _keys(self, history: np.ndarray, following: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+        masks = [*LOW_BYTES[list(self.orders)], LOW_BYTES.take(in_word)]
         keys = np.empty((len(masks), len(history)), np.uint64)
-        for mask, salt, row in zip(masks, np.arange(len(masks), dtype=np.uint64) * GOLDEN, keys, strict=True):
-            np.bitwise_or(mix(history & mask ^ salt) << 8, following, out=row)
+        for mask, salt, row in zip(masks, mix(np.arange(len(masks), dtype=np.uint64)), keys, strict=True):
+            np.bitwise_and(history, mask, out=row)
+            row ^= salt
+            row *= GOLDEN
+            row &= ~LOW_BYTES[1]
+            row |= following
         return keys.view(np.int64)
 
 
@@ -167,22 +164,24 @@ class _Mixers:
     def predict_and_learn(self, texts: slice, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """One step of some texts, from inputs by stretch, half, predictor and bit. Returns their nats."""
         count, weights, gains = len(quantized), self._weights[texts], self._gains[texts]
-        inputs = quantized.astype(np.float32)
+        inputs = quantized.astype(np.float32)[:, :, None]
         gate_of_bit = (gates * np.uint32(0x01010101)).view(np.uint8)[:, None, None, :]
         is_open = (gate_of_bit == self._gate_numbers).view(np.uint8).astype(np.float32)
 
-        by_gate = weights * LOG_ODDS_UNIT @ inputs
-        by_gate *= is_open
-        mixed = by_gate.sum(axis=2).clip(0.01 - _MAP_LEVELS, _MAP_LEVELS - 0.01)
+        # For matrices this small, one product with a vector for each gate is much faster than a matrix product.
+        by_gate = ((weights * LOG_ODDS_UNIT)[:, :, :, None] @ inputs)[:, :, :, 0]
+        mixed = np.einsum("thgb,tgb->thb", by_gate, is_open[:, 0])
+        mixed.clip(0.01 - _MAP_LEVELS, _MAP_LEVELS - 0.01, out=mixed)
         levels = np.abs(mixed).astype(np.int32)
         levels += self._map_starts[:count]
         levels = levels.astype(np.intp)
-        odds_against = np.exp((-gains).take(levels, mode="wrap") * mixed)
-        surprise = 1 + odds_against
-        errors = odds_against / surprise
+        odds_against = (-gains).take(levels, mode="wrap")
+        odds_against *= mixed
+        surprise = 1 + np.exp(odds_against, out=odds_against)
+        errors = np.divide(odds_against, surprise, out=odds_against)
 
         np.multiply(is_open, errors[:, :, None, :], out=by_gate)
-        weights += _MIXER_RATE * LOG_ODDS_UNIT * (by_gate @ inputs.swapaxes(2, 3))
+        weights += _MIXER_RATE * LOG_ODDS_UNIT * (inputs @ by_gate[..., None])[..., 0]
         gains += _MAP_RATE * np.bincount(levels.ravel(), (errors * mixed).ravel(), gains.size).reshape(gains.shape)
         gains.clip(0.25, 2, out=gains)
         return np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1)
@@ -231,5 +230,17 @@ def _learn_start(docs: DataFrame, contexts: Contexts, table: ContextTable) -> np
     return np.array([mean for _, mean in sorted(means)], np.float32) if means else untrained
 
 
+def _pieces(data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """The bytes after the first eight: where, the eight before each, the byte, and how many of those are its word's."""
+    for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
+        symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
+        places = np.arange(1, len(symbols) + 1, dtype=np.int16)
+        last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
+        in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
+        # With the latest byte lowest, one multiplication carries a context of any length into a key's leading bits.
+        history = eight_bytes(symbols)[:-1].view(">u8").astype(np.uint64)
+        yield slice(start, start + len(in_word)), history, symbols[8:].astype(np.uint64), in_word
+
+
 def _as_read(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.lower().split()) + _END for text in texts.cast(pa.large_binary()).to_pylist()]

@@ -1,14 +1,16 @@
 """What follows each context in a corpus, as a sharded table that has a row for everything that was seen.
 
 A key is the hash of a context, with the next byte in its lowest eight bits. Its ``log_odds`` pack eight signed bytes:
-how strongly the context favours each bit of that byte, given the bits before it. The most frequent contexts, up to a
-fixed number of keys, are broadcast, and the others are joined shard by shard. No result depends on the split.
+how strongly the context favours each bit of that byte, given the bits before it. The contexts with the most
+occurrences per key, up to a fixed number of keys, are broadcast, and the others are joined shard by shard. No result
+depends on the split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from forgetide.llm.columns import whole_text
 from forgetide.llm.tasks import map_texts
 from forgetide.llm.weight_table import HEAD_KEYS
-from forgetide.llm.words import GOLDEN, run_starts
+from forgetide.llm.words import GOLDEN, offsets_of, run_starts
 from forgetide.session import stored
 
 LOG_ODDS_UNIT = 1 / 12
@@ -31,9 +33,10 @@ KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _OWNER = "_context_owner"
 _PSEUDO_COUNT = 0.2
+_PRIORITIES_PER_DOUBLING = 64
 _BATCH_BYTES, _UNPACKED_BYTES = 1 << 19, 1 << 22
 _FLUSH_KEYS, _KEYS_PER_BATCH = 1 << 21, 1 << 16
-_MAX_SLOT_BITS = 20
+_MAX_SLOT_BITS, _ROWS_PER_BUCKET = 20, 16
 _TEXT_BYTES_PER_SHARD, _MIN_SHARD_BITS = 1 << 22, 10
 _BLOCKS = "shard long, keys binary, values binary"
 # By the XOR of two keys: their common leading bits have equal log-odds, the next one the opposite, and the rest none.
@@ -61,50 +64,95 @@ class Entries:
         """Each key's log-odds, and whether its context is here. An unseen byte's follow from the nearest seen one's."""
         if not len(self.keys):
             return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        after = np.searchsorted(self.keys, keys)
+        after = self._places(keys)
         below, above = ((self.keys.take(rows, mode="clip") ^ keys).view(np.uint64) for rows in (after - 1, after))
         difference = np.minimum(np.minimum(below, above), 256).view(np.int64)
         nearest = self.log_odds.take(after - (below < above), mode="clip")
         return (nearest.view(np.int8) * _SIGNS.take(difference, axis=0).ravel()).view(np.int64), difference < 256
 
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """The first row that is not below each key, or else the last. All keys take each step of the search together.
+
+        That lets the processor wait for many rows at once, where ``np.searchsorted`` waits for one after another.
+        """
+        shift, starts, depth = self._directory
+        keys = keys.clip(self.keys[0], self.keys[-1])
+        places = starts.take(self._buckets(keys, shift)).astype(np.intp)
+        for level in reversed(range(depth)):
+            places += (self.keys[(1 << level) - 1 :].take(places, mode="clip") < keys) * (1 << level)
+        return places
+
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray, int]:
+        """Equal ranges of keys: the bits that one spans, the first row of each, and the steps to search the fullest."""
+        span = int(self.keys[-1]) - int(self.keys[0])
+        shift = max(span.bit_length() - (len(self.keys) // _ROWS_PER_BUCKET + 1).bit_length(), 0)
+        sizes = np.bincount(self._buckets(self.keys, shift))
+        return shift, offsets_of(sizes).astype(np.uint32), int(sizes.max()).bit_length()
+
+    def _buckets(self, keys: np.ndarray, shift: int) -> np.ndarray:
+        return ((keys - self.keys[0]).view(np.uint64) >> shift).view(np.int64)
+
 
 class Head:
-    """What every task knows of the table. Frequent keys have a slot of their own, which spares them the search."""
+    """What every task knows of the table. Frequent keys and contexts have a slot, which spares them the search.
+
+    Only the row of each slot is broadcast. A free slot has the first row, which is right for any key that matches it.
+    """
 
     def __init__(self, keys: np.ndarray, log_odds: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(keys)
         self.entries = Entries(keys[order], log_odds[order])
         self._bits = min(max(len(keys), 1).bit_length(), _MAX_SLOT_BITS)
-        rarest_first = np.argsort(counts)
-        # A free slot holds a key that belongs in another, so nothing matches it.
-        self._by_slot = np.zeros((1 << self._bits, 2), np.int64)
-        self._by_slot[0, 0] = 1
-        slots = self._slots(keys[rarest_first])
-        for place, values in enumerate((keys, log_odds)):
-            self._by_slot[slots, place] = values[rarest_first]
+        rarest_first = np.argsort(counts[order])
+        self._key_rows, self._context_rows = np.zeros((2, 1 << self._bits), np.uint32)
+        self._key_rows[self._key_slots(self.entries.keys[rarest_first])] = rarest_first
+        self._context_rows[self._context_slots(self.entries.keys[rarest_first])] = rarest_first
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's log-odds, and the places of the keys whose context is not here."""
-        held, log_odds = self._by_slot.take(self._slots(keys), axis=0, mode="wrap").T
+        if not len(self.entries.keys):
+            return np.zeros(len(keys), np.int64), np.arange(len(keys))
+        held, log_odds = self._by_slot.take(self._key_slots(keys), axis=0, mode="wrap").T
         missed, log_odds = np.flatnonzero(held != keys), log_odds.copy()
         log_odds[missed], known = self.entries.search(keys[missed])
         return log_odds, missed[~known]
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
+    def lacking(self, keys: np.ndarray) -> np.ndarray:
+        """The second result of :meth:`look_up` alone, which is cheaper."""
+        if not len(self.entries.keys):
+            return np.arange(len(keys))
+        held = self._contexts_by_slot.take(self._context_slots(keys), mode="wrap")
+        held ^= keys
+        missed = np.flatnonzero(held.view(np.uint64) > 0xFF)
+        return missed[~self.entries.search(keys[missed])[1]]
+
+    @cached_property
+    def _by_slot(self) -> np.ndarray:
+        return np.column_stack([self.entries.keys[self._key_rows], self.entries.log_odds[self._key_rows]])
+
+    @cached_property
+    def _contexts_by_slot(self) -> np.ndarray:
+        return self.entries.keys[self._context_rows]
+
+    def _key_slots(self, keys: np.ndarray) -> np.ndarray:
+        return self._context_slots(keys.view(np.uint64) * GOLDEN)
+
+    def _context_slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) >> 64 - self._bits).view(np.int64)
 
 
 class ContextTable:
     """The stored ``rows`` of :func:`count_contexts`, of which at most ``head_keys`` are broadcast."""
 
     def __init__(self, rows: DataFrame, shard_bits: int, head_keys: int = HEAD_KEYS) -> None:
-        levels = rows.groupBy("context_count").count()
-        beyond = levels.withColumn("keys", F.sum("count").over(Window.orderBy(F.desc("context_count"))))
-        cut = beyond.where(F.col("keys") > head_keys).agg(F.max("context_count")).first()[0] or 0
-        head = rows.where(F.col("context_count") > cut).select("key", "log_odds", "count").toArrow()
+        levels = rows.groupBy("priority").count()
+        beyond = levels.withColumn("keys", F.sum("count").over(Window.orderBy(F.desc("priority"))))
+        cut = beyond.where(F.col("keys") > head_keys).agg(F.max("priority")).first()[0] or 0
+        head = rows.where(F.col("priority") > cut).select("key", "log_odds", "count").toArrow()
         self.head = rows.sparkSession.sparkContext.broadcast(Head(*(column.to_numpy() for column in head.columns)))
         self.rows, self._shard_bits = rows, shard_bits
-        self._tail = rows.where(F.col("context_count") <= cut).select("key", "log_odds") if cut else None
+        self._tail = rows.where(F.col("priority") <= cut).select("key", "log_odds") if cut else None
 
     def with_tail(self, docs: DataFrame, keys_of: KeysOf) -> DataFrame:
         """Add the column ``TAIL``: the entries for a text's keys that the head lacks. Reads ``docs`` twice."""
@@ -132,7 +180,7 @@ class ContextTable:
             for batch in batches:
                 owners = batch[_OWNER].to_numpy()
                 for numbers, keys in keys_of(batch["text"]):
-                    _, lacking = head.value.look_up(keys.ravel())
+                    lacking = head.value.lacking(keys.ravel())
                     parts.append((keys.take(lacking), owners[numbers[lacking % len(numbers)]]))
                     held += len(lacking)
                     if held >= _FLUSH_KEYS // 8:
@@ -178,18 +226,19 @@ def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
     nothing = np.zeros(0, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        totals, waiting, held = (nothing, nothing), [nothing], 0
+        counted, waiting, held = [], [nothing], 0
         for batch in batches:
             for _, keys in keys_of(batch["text"]):
                 waiting.append(keys.ravel())
                 held += keys.size
                 if held >= _FLUSH_KEYS:
-                    totals = _added(totals, np.unique(np.concatenate(waiting), return_counts=True))
+                    counted.append(_counted(waiting))
                     waiting, held = [nothing], 0
-                    if len(totals[0]) >= _FLUSH_KEYS:
-                        yield from _blocks(*totals, shard_bits)
-                        totals = nothing, nothing
-        yield from _blocks(*_added(totals, np.unique(np.concatenate(waiting), return_counts=True)), shard_bits)
+                    if sum(len(counts) for _, counts in counted[1:]) >= _FLUSH_KEYS // 4:
+                        counted = [_added(*counted)]
+                    if len(counted[0][0]) >= _FLUSH_KEYS:
+                        yield from _blocks(*counted.pop(0), shard_bits)
+        yield from _blocks(*_added(*counted, _counted(waiting)), shard_bits)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -200,7 +249,7 @@ def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
 
     partial = map_texts(docs.select("text"), count, _BLOCKS, _BATCH_BYTES)
     by_shard = partial.repartition("shard").sortWithinPartitions("shard")
-    rows = by_shard.mapInArrow(add_up, "key long, count long, context_count long, log_odds long, left_out long")
+    rows = by_shard.mapInArrow(add_up, "key long, count long, priority long, log_odds long, left_out long")
     return stored(rows, "contexts"), shard_bits
 
 
@@ -232,13 +281,22 @@ def _unpacked(blocks: Iterable[dict], value_type: type) -> Iterator[tuple[np.nda
     yield np.frombuffer(keys, np.int64), np.frombuffer(values, value_type)
 
 
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """From several lists of keys: the distinct keys in order, and how often each occurs."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
 def _added(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """From several lists of keys and counts: the distinct keys in order, and their totals."""
     keys, counts = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    counts = counts[order]
+    ends = np.flatnonzero(np.roll(run_starts(keys), -1))
+    return keys[ends], np.diff(counts.cumsum(out=counts)[ends], prepend=0)
 
 
 def _table_rows(keys: np.ndarray, counts: np.ndarray) -> dict:
@@ -251,7 +309,10 @@ def _table_rows(keys: np.ndarray, counts: np.ndarray) -> dict:
     by_prefix = np.column_stack([totals_without(low_bits) for low_bits in range(8, -1, -1)])
     same, other = by_prefix[:, 1:], -np.diff(by_prefix)
     odds = {"log_odds": _log_odds(same, other), "left_out": _log_odds(same - 1, other)}
-    return {"key": keys, "count": counts, "context_count": by_prefix[:, 0], **odds}
+    # A context takes a row of the head for each of its keys, and saves a question for each of its occurrences.
+    sizes = np.diff(np.flatnonzero(run_starts(keys >> 8)), append=len(keys))
+    priority = 1 + (_PRIORITIES_PER_DOUBLING * np.log2(by_prefix[:, 0] / sizes.repeat(sizes))).astype(np.int64)
+    return {"key": keys, "count": counts, "priority": priority, **odds}
 
 
 def _log_odds(same: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgetide.llm import context_mixing, context_table
 from forgetide.llm.context_mixing import Coder, fit_context_mixing, score_texts
-from forgetide.llm.context_table import NO_ENTRIES
+from forgetide.llm.context_table import NO_ENTRIES, ContextTable, Entries, Head, count_contexts
 from forgetide.llm.ngrams import fit_kneser_ney
 from forgetide.llm.perplexity import classify_by_perplexity, score_ngrams, trusted_text
 from tests.llm import brute_force
@@ -136,6 +136,31 @@ def test_mixed_scores_do_not_depend_on_how_much_is_broadcast(spark, mixer, head_
     assert rows_of(scored, "doc_id", "bits") == [(n, pytest.approx(bits(mixer, text or "")[0])) for n, text in rows]
 
 
+def test_the_head_goes_to_the_contexts_that_save_the_most_joined_keys(spark):
+    def keys_of(texts):
+        keys = np.array([[1 << 8] * 50 + [2 << 8] * 40 + [3 << 8 | byte for byte in range(60)]])
+        yield np.zeros(keys.size, np.int32), keys
+
+    table = ContextTable(*count_contexts(documents(spark, ["any"]), keys_of), head_keys=60)
+    assert table.head.value.entries.keys.tolist() == [1 << 8, 2 << 8]
+
+
+@pytest.mark.parametrize("contexts", [0, 1, 3_000])
+@pytest.mark.parametrize("bits_of_context", [12, 55])
+def test_slots_and_search_find_exactly_the_stored_contexts(contexts, bits_of_context):
+    rng = np.random.default_rng(4)
+    seen, others = (rng.integers(-(1 << bits_of_context), 1 << bits_of_context, n) << 8 for n in (contexts, 500))
+    keys = np.unique(np.concatenate([seen | 7, seen[::3] | 200, (seen[:1, None] | np.arange(256)).ravel()]))
+    log_odds = rng.integers(-127, 128, 8 * len(keys), np.int8).view(np.int64)
+    asked = np.concatenate([keys, seen, seen | 255, others, [-(1 << 63), 0, (1 << 63) - 1]])
+    absent = np.flatnonzero(~np.isin(asked >> 8, seen >> 8)).tolist()
+
+    head = Head(keys, log_odds, rng.integers(1, 9, len(keys)))
+    (found, lacking), (searched, known) = head.look_up(asked), Entries(keys, log_odds).search(asked)
+    assert lacking.tolist() == head.lacking(asked).tolist() == np.flatnonzero(~known).tolist() == absent
+    assert found.tolist() == searched.tolist() and found[: len(keys)].tolist() == log_odds.tolist()
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     docs = with_clashes(documents(spark, ["Two  words", None]), "bits")
     scored = score_texts(docs, fit_context_mixing(docs.where(F.lit(False))))
