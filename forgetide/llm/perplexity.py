@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetide.llm.ngrams import NgramModel, ngram_keys
-from forgetide.llm.sampling import sample_per_class
 from forgetide.llm.tasks import annotate
 from forgetide.llm.weight_table import HEAD_KEYS, PARTIAL_SUMS, WeightTable
 from forgetide.operators.skew import HotKeys
@@ -18,12 +17,10 @@ _BATCH_BYTES = 1 << 19
 _STEPS_PER_DECADE = 1_000
 
 
-def trusted_text(docs: DataFrame, labels: DataFrame, per_language: int = 1_000) -> DataFrame:
-    """At most ``per_language`` distinct texts of each ``lang`` whose labels all say good and none says toxic."""
+def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct texts of all documents whose labels all say good and none says toxic."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.zeroifnull(F.max("toxic")).alias("toxic"))
-    trusted = docs.select("doc_id", "lang").join(good.where("quality = 1 AND toxic = 0"), "doc_id", "left_semi")
-    chosen = sample_per_class(trusted, F.col("lang"), per_language, "doc_id")
-    return docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("text").distinct()
+    return docs.join(good.where("quality = 1 AND toxic = 0"), "doc_id", "left_semi").select("text").distinct()
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_KEYS) -> DataFrame:

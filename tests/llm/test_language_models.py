@@ -57,9 +57,16 @@ def test_each_language_has_its_own_quantiles_and_ties_stay_together(spark):
 def test_trusted_text_is_bounded_per_language_and_free_of_doubt(spark):
     docs = documents(spark, [(n, f"{lang} {n}", lang) for n, lang in enumerate(["aa"] * 4 + [None] + ["bb"] * 300)])
     labels = [(0, 0, 0), (1, 1, 1), (2, None, 0), (0, 1, 0), *((n, 1, 0) for n in range(3, 305))]
-    trusted = trusted_text(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), per_language=5)
+    trusted = trusted_text(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     texts = [text for (text,) in rows_of(trusted)]
-    assert texts[:2] == ["None 4", "aa 3"] and len(texts) == 7
+    assert texts == ["None 4", "aa 3", *sorted(f"bb {n}" for n in range(5, 305))]
+
+
+def test_the_model_of_trusted_text_knows_every_trusted_document(spark):
+    docs = documents(spark, [(n, f"word{n}", "aa") for n in range(2_500)])
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    model = fit_kneser_ney(trusted_text(docs, labels), order=1)
+    assert (model.tokens, model.weights.count()) == (5_000, 2_501)
 
 
 def test_the_mixed_probabilities_of_all_next_bytes_add_up_to_one(mixer, monkeypatch):
