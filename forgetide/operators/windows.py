@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from forgetide.functions.time import (
     to_stream_time,
 )
 from forgetide.schemas import ACTIVITY
+from forgetide.session import stored
+
+BLOCKS_PER_TASK = 250_000
 
 _WINDOWS_PER_BLOCK = 8
 
@@ -48,26 +52,41 @@ def window_activity(events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS) -> Da
     return activity_under_settings(events, [spec]).select(*ACTIVITY.names)
 
 
+def pane_counts(events: DataFrame, seconds: int) -> DataFrame:
+    """The ``count`` of events per repository, type and pane: a stretch of ``seconds`` that starts at ``second``."""
+    second = epoch_seconds("created_time")
+    return events.groupBy("repo_name", "type", (second - F.pmod(second, F.lit(seconds))).alias("second")).count()
+
+
 def activity_under_settings(events: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
     """Activity rows under several settings, told apart by ``window_seconds`` and ``slide_seconds``, in one pass.
 
     Grouping by window would shuffle a row for each window of an event. Here consecutive windows form a block with
     one count for each, and only the result is spread into rows. Under the default settings that shuffles a third
     of the rows.
+
+    A task holds all its blocks in memory, and they are many times larger than the events. So this call first stores
+    the events' counts per pane, and the number of those decides how many tasks make the blocks.
     """
     shapes = sorted({(spec.duration_seconds, spec.slide_seconds) for spec in specs})
     settings = F.inline(F.array(*[F.struct(*map(F.lit, shape)) for shape in shapes]))
     length, slide, second = F.col("window_seconds"), F.col("slide_seconds"), F.col("second")
 
+    panes = stored(pane_counts(events, math.gcd(*[seconds for shape in shapes for seconds in shape])), "panes")
+    blocks_per_pane = sum(1 + (duration / step - 1) / _WINDOWS_PER_BLOCK for duration, step in shapes)
+    tasks = math.ceil(panes.count() * blocks_per_pane / BLOCKS_PER_TASK)
+    key = [length, slide, "block", "repo_name", "type"]
+
     # Window number n starts n slides after the epoch. An event is in those from ``first`` to ``last``.
     first, last, block_start = F.col("first"), F.col("last"), F.col("block") * _WINDOWS_PER_BLOCK
-    counts = [F.count_if((block_start + place).between(first, last)) for place in range(_WINDOWS_PER_BLOCK)]
+    inside = [(block_start + place).between(first, last) for place in range(_WINDOWS_PER_BLOCK)]
+    counts = [F.zeroifnull(F.sum(F.when(in_window, F.col("count")))) for in_window in inside]
     blocks = (
-        events.withColumn("second", epoch_seconds("created_time"))
-        .select("repo_name", "type", second, settings.alias("window_seconds", "slide_seconds"))
+        panes.select("*", settings.alias("window_seconds", "slide_seconds"))
         .withColumns({"first": F.floor((second - length) / slide) + 1, "last": F.floor(second / slide)})
         .withColumn("block", F.explode(F.sequence(*[F.floor(end / _WINDOWS_PER_BLOCK) for end in (first, last)])))
-        .groupBy(length, slide, "block", "repo_name", "type")
+        .repartition(max(tasks, events.sparkSession.sparkContext.defaultParallelism), *key)
+        .groupBy(*key)
         .agg(F.array(*counts).alias("counts"))
     )
     start = (block_start + F.col("place")) * slide

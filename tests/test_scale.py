@@ -6,10 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from forgetide.operators import ordering, skew
+from forgetide import WindowSpec
+from forgetide.operators import ordering, skew, windows
 from forgetide.plans.catalog import QUERIES
 from forgetide.schemas import LONG, TEXT, record
-from forgetide.session import session_settings
+from forgetide.session import session_settings, stored
 from forgetide.streaming import conversions
 from tests.support import frame, plan_of, rows_of
 
@@ -96,6 +97,26 @@ def test_the_watches_and_forks_of_one_busy_actor_are_paired_by_many_tasks(spark,
         assert largest_task(matches) < 300 * 301 / 5
 
 
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_more_events_are_counted_by_more_tasks_instead_of_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(windows, "BLOCKS_PER_TASK", 500)
+    events = spark.range(size).selectExpr(
+        "string(id) AS repo_name", "'PushEvent' AS type", "TIMESTAMP_NTZ '2024-01-01' AS created_time"
+    )
+    specs = [WindowSpec("5 minutes", "5 minutes"), WindowSpec("1 hour", "1 hour")]
+    counted = windows.activity_under_settings(events, specs)
+    assert counted.count() == 2 * size and largest_task(counted) < 650
+
+
+def test_events_are_parsed_once_and_combined_before_their_first_shuffle(spark, sample_feed, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(windows, "stored", lambda rows, name: plans.append(plan_of(rows, capsys)) or stored(rows, name))
+    QUERIES["sliding_activity"](spark, sample_feed)
+    [plan] = plans
+    assert plan.count(") Exchange") == 1 and plan.count("from_json(") <= 1
+    assert "Python" not in plan and plan.index("partial_") < plan.index(") Exchange")
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_feed, capsys):
     plan = plan_of(QUERIES["top_repositories"](spark, sample_feed), capsys)
     assert "PushedFilters: [In(event_type" in plan
