@@ -26,7 +26,7 @@ class KeyFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeyFilter:
         """``key`` is a column of 64-bit hashes. Spark sets the bits, and only the words are collected."""
-        words = np.zeros(min(MAX_WORDS, 1 << (rows.count() // _KEYS_PER_WORD).bit_length()), np.int64)
+        words = np.zeros(word_count(rows.count()), np.int64)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in _BIT_SHIFTS))
         word = F.shiftright(key, _WORD_SHIFT).bitwiseAND(len(words) - 1).cast("int")
         filled = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
@@ -34,5 +34,18 @@ class KeyFilter:
         return cls(words)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(operator.or_, [1 << (keys >> shift & 63) for shift in _BIT_SHIFTS])
-        return self.words[keys >> _WORD_SHIFT & len(self.words) - 1] & bits == bits
+        bits = bits_of(keys)
+        return self.words[word_of(keys, len(self.words))] & bits == bits
+
+
+def word_count(keys: int) -> int:
+    """The size of a filter for so many keys, a power of two."""
+    return min(MAX_WORDS, 1 << (keys // _KEYS_PER_WORD).bit_length())
+
+
+def word_of(keys: np.ndarray, words: int) -> np.ndarray:
+    return keys >> _WORD_SHIFT & words - 1
+
+
+def bits_of(keys: np.ndarray) -> np.ndarray:
+    return reduce(operator.or_, [1 << (keys >> shift & 63) for shift in _BIT_SHIFTS])

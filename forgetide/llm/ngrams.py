@@ -2,6 +2,10 @@
 
 Tokens are the words between ASCII white space, with A-Z lowered, and one end token. So a null or empty text has one
 token. Words and n-grams are represented by 64-bit hashes.
+
+An unpruned model is several times larger than its text. But all that Kneser-Ney knows about a token beyond its unigram
+probability comes from n-grams with the same word before their last. So the model falls into slices by that word, and
+only one of them has to be on disk at a time.
 """
 
 from __future__ import annotations
@@ -9,142 +13,283 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgetide.llm import blocks
+from forgetide.llm.blocks import BLOCKS, Batches, Labelled, by_shard, floats, map_blocks, records_of, shard_of
+from forgetide.llm.columns import whole_text
 from forgetide.llm.tasks import map_texts
-from forgetide.llm.words import SPACED, Words, mix
-from forgetide.operators.skew import HotKeys, salted_join
-from forgetide.session import scratch_tables, stored
+from forgetide.llm.weight_blocks import entries
+from forgetide.llm.words import GOLDEN, SPACED, Words, mix
+from forgetide.session import scratch_tables, session_settings, stored
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 _ROTATION = 7
+_MARK_FACTOR = np.uint32(GOLDEN >> 32)
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Each slice costs a pass over the texts, so their number is bounded. That of the shards in a slice is not.
+_TEXT_BYTES_PER_SLICE, _MAX_SLICES = 1 << 24, 10
+_TEXT_BYTES_PER_SHARD, _MIN_SHARDS = 1 << 20, 256
+# Counting alone takes so much less space than weighing.
+_SLICES_PER_COUNT = 3
+_BATCH_BYTES = 1 << 19
+
+
+@dataclass(frozen=True)
+class Slice:
+    """The tokens whose preceding word hashes to ``number`` out of ``count``. Slice 0 also has each text's first."""
+
+    order: int
+    number: int
+    count: int
+    shards: int
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text that each token is from, and as rows, the ``order`` words that end in it."""
+        words = Words.of(texts, SPACED)
+        # A few of its bytes decide a word's slice, so that only the words of this slice have to be hashed.
+        marks = (words.ends - words.starts).astype(np.uint32)
+        for places in (words.starts, words.starts + words.ends - 1 >> 1, words.ends - 1):
+            marks += words.data.take(places)
+            marks *= _MARK_FACTOR
+        before = np.flatnonzero((marks >> 16) * self.count >> 16 == self.number)
+        owners = np.arange(len(texts)).repeat(np.diff(np.searchsorted(before, words.offsets)))
+        if self.number == 0:
+            before, owners = np.append(before, words.offsets[:-1] - 1), np.append(owners, np.arange(len(texts)))
+        places = before + np.arange(2 - self.order, 2)[:, None]
+        early, late = places < words.offsets[owners], places >= words.offsets[1:][owners]
+        windows, inside = np.where(early, _START, _END), ~(early | late)
+        windows[inside] = words.hashes(places[inside])
+        return owners, windows.view(np.int64)
+
+    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text that each token is from, and for each order from 2 on, rows of n-gram keys and of context keys."""
+        owners, words = self.windows(texts)
+        pairs = [(_key(words[-n:]), _context_key(words[-n:-1])) for n in range(2, self.order + 1)]
+        return owners, np.stack([keys for pair in pairs for keys in pair])
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A text's log10 probability is ``per_text``, ``per_token`` for each token, and the weights of all its n-grams.
+    """A text's log10 probability is ``per_token`` for each token, and the weights of all its n-grams and contexts.
 
-    ``weights`` has a ``key``, a ``weight`` and a ``priority`` for each n-gram of up to ``order`` tokens that was seen.
+    ``weights`` has a ``key``, a ``weight`` and a ``priority`` for each token that was seen. ``slices`` has those of
+    the longer n-grams and their contexts, as tables for :mod:`weight_blocks` that are computed when they are read.
     """
 
     order: int
     weights: DataFrame
     per_token: float
-    per_text: float
     tokens: int
+    slices: Sequence[tuple[Slice, DataFrame]] = ()
 
 
-def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of tokens, and for each token in turn the keys of the ``order`` n-grams that end in it."""
-    tokens, columns = _windows(texts, order)
-    keys = [columns[-1]]
-    for back, column in enumerate(reversed(columns[:-1]), 1):
-        turn = back * _ROTATION % 64
-        keys.append(keys[-1] ^ (column << turn | column >> 64 - turn))
-    return tokens, np.column_stack(keys).ravel().view(np.int64)
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of tokens, and the keys of all tokens in turn."""
+    words = Words.of(texts, SPACED)
+    return words.counts + 1, np.insert(words.hashes(), words.offsets[1:], _END).view(np.int64)
 
 
 def fit_unigrams(docs: DataFrame, smoothing: float = 0.1) -> NgramModel:
     """Add ``smoothing`` to the count of every token of ``docs``, and of one more that stands for all unseen ones."""
-    counts = stored(_count(docs, 1), "token-counts")
+    counts = stored(_count_tokens(docs), "token-counts")
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     weight = F.log10(F.col("count") / smoothing + 1)
-    weights = counts.select(F.col("word_0").alias("key"), weight.alias("weight"), F.col("count").alias("priority"))
-    return NgramModel(1, weights, math.log10(smoothing / (tokens + smoothing * (distinct + 1))), 0.0, tokens)
+    weights = counts.select("key", weight.alias("weight"), F.col("count").alias("priority"))
+    return NgramModel(1, weights, math.log10(smoothing / (tokens + smoothing * (distinct + 1))), tokens)
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
+def fit_kneser_ney(docs: DataFrame, order: int = 3, slices: int | None = None) -> NgramModel:
     """Interpolated modified Kneser-Ney (Chen and Goodman, 1998) on all of ``docs``, without pruning.
 
     Lower orders count the distinct words that precede an n-gram. The lowest is interpolated with a uniform choice
     among the known tokens and one unknown. Without any text, everything has probability 1.
 
     Going up one order multiplies a probability by the context's back-off mass, and by a gain if the n-gram was seen.
-    A context is itself an n-gram that ends one token earlier, so both factors can be stored as weights of n-grams.
+    These are the weights of contexts and n-grams. More ``slices`` take less disk and more passes over the texts, and
+    give the same scores; by default their number follows the size of ``docs``.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
+    if slices is not None and slices < 1:
+        raise ValueError("there must be at least one slice")
+    if order == 1:
+        counts = stored(_count_tokens(docs), "token-counts")
+        unigrams, unknown = _interpolated(counts)
+        tokens = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        return NgramModel(1, unigrams.drop("probability"), math.log10(unknown), tokens)
+
+    with session_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        texts = stored(docs.select(whole_text().alias("text")), "training-texts")
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    slices = slices or min(size // _TEXT_BYTES_PER_SLICE + 1, _MAX_SLICES)
+
+    def cut_into(count: int) -> list[Slice]:
+        shards = max(_MIN_SHARDS, size // count // _TEXT_BYTES_PER_SHARD)
+        return [Slice(order, number, count, shards) for number in range(count)]
+
     with scratch_tables(docs.sparkSession) as store:
-        counts = {order: store(_count(docs, order))}
-        for n in range(order - 1, 0, -1):
-            counts[n] = store(counts[n + 1].groupBy(*_words(n + 1)[1:]).count().toDF(*_words(n), "count"))
-        discount = _discount(counts[1])
-        total, freed, distinct = counts[1].agg(F.sum("count"), F.sum(discount), F.count("*")).first()
-        unknown = freed / total / (distinct + 1) if distinct else 1.0
-        seen = counts[1].withColumns({"below": F.lit(unknown), "own": (F.col("count") - discount) / F.lit(total)})
-
-        tables, per_text = [], 0.0
-        for n in range(2, order + 1):
-            context, suffix, discount = _words(n)[:-1], _words(n)[1:], _discount(counts[n])
-            mass = (F.sum(discount) / F.sum("count")).alias("mass")
-            contexts = store(counts[n].groupBy(*context).agg(F.sum("count").alias("total"), mass))
-            tables.append(_weights(seen.join(contexts, context, "left"), n - 1, F.zeroifnull(F.log10("mass"))))
-            opening = contexts.where(F.col(context[-1]) == int(_START.view(np.int64)))
-            per_text += opening.agg(F.zeroifnull(F.sum(F.log10("mass")))).first()[0]
-
-            lower = seen.select(*context, F.col("own") + F.col("below")).toDF(*suffix, "lower")
-            discounted = salted_join(counts[n], contexts, *context).select(
-                *_words(n), "count", "mass", ((F.col("count") - discount) / F.col("total")).alias("own")
-            )
-            blended = HotKeys.of(counts[n], *suffix).join(discounted, lower)
-            seen = blended.select(*_words(n), "count", "own", (F.col("mass") * F.col("lower")).alias("below"))
-            seen = store(seen) if n < order else seen
-        weights = stored(reduce(DataFrame.union, tables, _weights(seen, order, F.lit(0))), "ngram-weights")
-        tokens = counts[order].agg(F.zeroifnull(F.sum("count"))).first()[0]
-    return NgramModel(order, weights, math.log10(unknown), per_text, tokens)
-
-
-def _words(order: int) -> list[str]:
-    return [f"word_{place}" for place in range(order)]
-
-
-def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each text's number of tokens, and as columns, the ``order`` words that end in each token."""
-    words = Words.of(texts, SPACED)
-    columns = [np.insert(words.hashes(), words.offsets[1:], _END)]
-    firsts = words.offsets[:-1] + np.arange(len(texts))
-    for _ in range(order - 1):
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][firsts] = _START
-    return words.counts + 1, columns
+        parts = [store(_tallies(texts, part)) for part in cut_into(math.ceil(slices / _SLICES_PER_COUNT))]
+        totals = reduce(DataFrame.union, parts).groupBy("n", "key").agg(F.sum("count").alias("count"))
+        tallies = stored(totals, "ngram-tallies")
+    tally = {(n, key): count for n, key, count in tallies.where("n != 1").collect()}
+    discounts = {n: _discounts([tally.get((n, times), 0) for times in (1, 2, 3, 4)]) for n in range(2, order + 1)}
+    unigrams, unknown = _interpolated(tallies.where("n = 1"))
+    tables = [(part, _weights(texts, part, unigrams, discounts)) for part in cut_into(slices)]
+    return NgramModel(order, unigrams.drop("probability"), math.log10(unknown), tally.get((0, 0), 0), tables)
+
 
+def _key(words: Sequence[np.ndarray]) -> np.ndarray:
+    unsigned = (column.view(np.uint64) for column in words)
+    return reduce(lambda key, word: (key << _ROTATION | key >> 64 - _ROTATION) ^ word, unsigned).view(np.int64)
 
-def _count(docs: DataFrame, order: int) -> DataFrame:
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+
+def _context_key(words: Sequence[np.ndarray]) -> np.ndarray:
+    """Differs from the key of the same words as an n-gram."""
+    return ~_key(words)
+
+
+def _summed(n: int, records: np.ndarray) -> np.ndarray:
+    """Add up records of ``n`` words and some counts. The first count is the model's, the last that of occurrences."""
+    return blocks.summed(_key(records.T[:n]), records, n)
+
+
+def _suffixes(n: int, records: np.ndarray) -> np.ndarray:
+    """Distinct n-grams without their first word. Each counts once."""
+    return records_of(*records.T[1:n], np.ones(len(records), np.int64), records[:, -1])
+
+
+def _count_tokens(docs: DataFrame) -> DataFrame:
+    def count(batches: Batches) -> Iterator[dict]:
+        counted = (records_of(*np.unique(token_keys(batch["text"])[1], return_counts=True)) for batch in batches)
+        for records in blocks.combined(counted, partial(_summed, 1)):
+            yield {"key": records[:, 0], "count": records[:, 1]}
+
+    counts = map_texts(docs.select("text"), count, "key long, count long")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _count_windows(texts: DataFrame, part: Slice, together: slice) -> DataFrame:
+    """Partial counts of the longest n-grams, sharded by their words ``together``."""
+
+    def count(batches: Batches) -> Labelled:
         for batch in batches:
-            windows = pa.table([column.view(np.int64) for column in _windows(batch["text"], order)[1]], _words(order))
-            counted = windows.group_by(_words(order), use_threads=False).aggregate([([], "count_all")])
-            yield {name: counted[name].to_numpy() for name in counted.column_names}
-
-    schema = ", ".join(f"{name} long" for name in [*_words(order), "count_all"])
-    partial = map_texts(docs.select("text"), count_batches, schema)
-    return partial.groupBy(*_words(order)).agg(F.sum("count_all").alias("count"))
-
-
-def _discount(counts: DataFrame) -> Column:
-    """The discount for each row's ``count``, from the numbers of n-grams that were counted one to four times."""
-    n = counts.agg(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)]).first()
-    discounts: Sequence[float] = _FALLBACK_DISCOUNTS
-    if all(n):
-        estimated = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3)]
-        discounts = estimated if min(estimated) > 0 else discounts
-    return F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
-
-
-def _weights(seen: DataFrame, order: int, back_off: Column) -> DataFrame:
-    """Among n-grams of equal count the shorter have priority, since new text repeats them more often."""
-    key = reduce(
-        lambda earlier, word: F.shiftleft(earlier, _ROTATION)
-        .bitwiseOR(F.shiftrightunsigned(earlier, 64 - _ROTATION))
-        .bitwiseXOR(word),
-        map(F.col, _words(order)),
-    )
-    gain = F.log10(1 + F.col("own") / F.col("below"))
-    return seen.select(key, gain + back_off, F.col("count") + 1 / order).toDF("key", "weight", "priority")
+            owners, words = part.windows(batch["text"])
+            records = _summed(part.order, records_of(*words, np.ones_like(owners)))
+            yield shard_of(_key(records.T[:-1][together]), part.shards), records
+
+    texts = texts.coalesce(blocks.task_count(texts, part.shards))
+    return by_shard(part.shards, map_texts(texts, lambda batches: blocks.packed(count(batches)), BLOCKS, _BATCH_BYTES))
+
+
+def _tallies(texts: DataFrame, part: Slice) -> DataFrame:
+    """A slice's share of what all slices need, as a ``count`` by ``n`` and ``key``.
+
+    For n = 0 it counts tokens, for 1 the words before the token ``key``, and else the n-grams whose count is ``key``.
+    """
+
+    def tally(batches: Batches) -> Iterator[np.ndarray]:
+        for records in blocks.totals_in(batches, partial(_summed, part.order)):
+            yield np.array([[0, 0, records[:, -1].sum()]])
+            for n in range(part.order, 1, -1):
+                yield np.array([[n, times, np.count_nonzero(records[:, n] == times)] for times in (1, 2, 3, 4)])
+                records = _summed(n - 1, _suffixes(n, records))
+            yield records_of(np.ones(len(records), np.int64), *records.T[:2])
+
+    def by_key(batches: Batches) -> Labelled:
+        for records in blocks.combined(tally(batches), partial(_summed, 2)):
+            yield shard_of(records[:, 1], part.shards), records
+
+    def as_rows(batches: Batches) -> Batches:
+        for records in blocks.totals_in(batches, partial(_summed, 2)):
+            yield pa.record_batch(list(records.T), ["n", "key", "count"])
+
+    tallied = map_blocks(_count_windows(texts, part, slice(-2, None)), by_key)
+    return by_shard(part.shards, tallied).mapInArrow(as_rows, "n long, key long, count long")
+
+
+def _discounts(n: Sequence[int]) -> Sequence[float]:
+    """For counts of 1, 2 and more, from the numbers of n-grams that were counted one to four times."""
+    if not all(n):
+        return _FALLBACK_DISCOUNTS
+    estimated = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3)]
+    return estimated if min(estimated) > 0 else _FALLBACK_DISCOUNTS
+
+
+def _interpolated(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The weight and the ``probability`` of each token at the lowest order, and the probability of an unknown one."""
+    count = F.col("count")
+    total, distinct, *n = counts.agg(F.sum(count), F.count("*"), *[F.count_if(count == k) for k in range(1, 5)]).first()
+    once, twice, more = _discounts(n)
+    freed = once * n[0] + twice * n[1] + more * (distinct - n[0] - n[1])
+    unknown = freed / total / (distinct + 1) if distinct else 1.0
+    own = (count - F.when(count == 1, once).when(count == 2, twice).otherwise(more)) / F.lit(total)
+    columns = {"weight": F.log10(1 + own / unknown), "priority": count, "probability": own + unknown}
+    return counts.withColumns(columns).select("key", *columns), unknown
+
+
+def _weights(texts: DataFrame, part: Slice, unigrams: DataFrame, discounts: dict[int, Sequence[float]]) -> DataFrame:
+    """Each order is grouped by context for its discounts, and then joined by suffix to the order below."""
+    counted, shards = {part.order: _count_windows(texts, part, slice(-1))}, part.shards
+    for n in range(part.order, 2, -1):
+        counted[n - 1] = by_shard(shards, map_blocks(counted[n], _continuations, n, shards))
+    lower, tables = map_blocks(unigrams.select("key", "probability"), _token_probabilities, shards), []
+    for n in range(2, part.order + 1):
+        discounted = map_blocks(counted[n], _discounted, n, discounts[n], part)
+        blended = by_shard(shards, lower, discounted)
+        tables += [map_blocks(counted[n], _back_offs, n, discounts[n]), map_blocks(blended, _gains)]
+        lower = map_blocks(blended, _probabilities, shards)
+    return reduce(DataFrame.union, tables)
+
+
+def _continuations(batches: Batches, n: int, shards: int) -> Labelled:
+    suffixes = (_suffixes(n, records) for records in blocks.totals_in(batches, partial(_summed, n)))
+    for records in blocks.combined(suffixes, partial(_summed, n - 1)):
+        yield shard_of(_key(records.T[: n - 2]), shards), records
+
+
+def _contexts(batches: Batches, n: int, discounts: Sequence[float]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each shard: its n-grams, their discounts, the numbers of their contexts, and the keys of those."""
+    for records in blocks.totals_in(batches, partial(_summed, n)):
+        discount = np.take(discounts, records[:, n] - 1, mode="clip")
+        yield records, discount, *pd.factorize(_context_key(records.T[: n - 1]))
+
+
+def _back_offs(batches: Batches, n: int, discounts: Sequence[float]) -> Labelled:
+    for records, discount, contexts, keys in _contexts(batches, n, discounts):
+        mass = np.bincount(contexts, discount) / np.bincount(contexts, records[:, n])
+        yield entries(keys, np.log10(mass), np.bincount(contexts, records[:, -1]))
+
+
+def _discounted(batches: Batches, n: int, discounts: Sequence[float], part: Slice) -> Labelled:
+    """Each n-gram's suffix, key, own probability over the back-off mass and occurrences; below the top, that mass."""
+    for records, discount, contexts, _ in _contexts(batches, n, discounts):
+        freed, suffixes = np.bincount(contexts, discount)[contexts], _key(records.T[1:n])
+        columns = [suffixes, _key(records.T[:n]), (records[:, n] - discount) / freed, records[:, -1]]
+        if n < part.order:
+            columns.append(freed / np.bincount(contexts, records[:, n])[contexts])
+        yield shard_of(suffixes, part.shards), records_of(*columns)
+
+
+def _gains(batches: Batches) -> Labelled:
+    for seen, lower in blocks.matches_in(batches):
+        yield entries(seen[:, 1], np.log10(1 + floats(seen, 2) / floats(lower, 1)), seen[:, 3])
+
+
+def _probabilities(batches: Batches, shards: int) -> Labelled:
+    for seen, lower in blocks.matches_in(batches):
+        probabilities = floats(seen, 4) * (floats(seen, 2) + floats(lower, 1))
+        yield shard_of(seen[:, 1], shards), records_of(seen[:, 1], probabilities)
+
+
+def _token_probabilities(batches: Batches, shards: int) -> Labelled:
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        yield shard_of(keys, shards), records_of(keys, batch["probability"].to_numpy())

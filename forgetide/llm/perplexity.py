@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgetide.llm.ngrams import NgramModel, ngram_keys
-from forgetide.llm.tasks import annotate
+from forgetide.llm.columns import whole_text
+from forgetide.llm.key_filter import KeyFilter
+from forgetide.llm.ngrams import NgramModel, token_keys
+from forgetide.llm.tasks import annotate, prepare_workers
+from forgetide.llm.weight_blocks import sum_weights
 from forgetide.llm.weight_table import HEAD_KEYS, PARTIAL_SUMS, WeightTable
 from forgetide.operators.skew import HotKeys
 from forgetide.session import stored
@@ -20,29 +25,45 @@ _STEPS_PER_DECADE = 1_000
 def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct texts of all documents whose labels all say good and none says toxic."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.zeroifnull(F.max("toxic")).alias("toxic"))
-    return docs.join(good.where("quality = 1 AND toxic = 0"), "doc_id", "left_semi").select("text").distinct()
+    good = good.where("quality = 1 AND toxic = 0").select("doc_id")
+    docs = docs.select("doc_id", "text")
+    # A filter keeps most other texts out of the join's shuffle. Ids of different types would hash differently.
+    if docs.schema["doc_id"].dataType == good.schema["doc_id"].dataType:
+        prepare_workers(docs.sparkSession)
+        key = F.xxhash64("doc_id")
+        wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(good.select(key.alias("key")), "key"))
+        docs = docs.where(F.arrow_udf(lambda keys: pa.array(wanted.value.may_hold(keys.to_numpy())), "boolean")(key))
+    return docs.join(good, "doc_id", "left_semi").select("text").distinct()
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_KEYS) -> DataFrame:
     """Replace ``text`` with ``n_tokens``, ``n_known`` (its n-grams that the model has) and ``log10_probability``.
 
-    At most ``head_keys`` n-grams are broadcast. The rest of the model stays sharded and is joined.
+    At most ``head_keys`` n-grams are broadcast at a time. The rest of the model stays sharded and is joined. ``docs``
+    is read once more for each slice of the model, and must give the same rows each time.
     """
-    table, order = WeightTable(model.weights, head_keys), model.order
+    # Ids spread the copies of a text.
+    owner = F.shiftright(F.xxhash64(*{"doc_id"}.intersection(docs.columns), whole_text()), 1).alias("owner")
+    texts, keep = docs.select(owner, "text"), partial(stored, purpose="slice-sums")
+    sums = [sum_weights(texts, part.keys, weights, part.shards, head_keys, keep) for part, weights in model.slices]
+    table = WeightTable(model.weights, head_keys)
     head = table.head
 
     def scan(texts: pa.Array) -> dict:
-        tokens, keys = ngram_keys(texts, order)
-        owners = np.repeat(np.arange(len(texts)), tokens * order)
+        tokens, keys = token_keys(texts)
+        owners = np.repeat(np.arange(len(texts)), tokens)
         return {"n_tokens": tokens, **head.value.partial_sums(owners, keys, len(texts))}
 
     document = F.struct("*").dropFields("text").alias("document")
-    rows = docs.drop("n_tokens", "n_known", "log10_probability").select(document, "text")
-    partial = annotate(rows, scan, f"n_tokens long, {PARTIAL_SUMS}", batch_bytes=_BATCH_BYTES).drop("text")
-    probability = F.col("weight") + model.per_token * F.col("n_tokens") + model.per_text
-    return table.complete(partial).select(
-        "document.*", "n_tokens", F.col("n_found").alias("n_known"), probability.alias("log10_probability")
-    )
+    rows = docs.drop("n_tokens", "n_known", "log10_probability").select(document, owner, "text")
+    scanned = annotate(rows, scan, f"n_tokens long, {PARTIAL_SUMS}", batch_bytes=_BATCH_BYTES).drop("text")
+    scored, known, weight = table.complete(scanned), F.col("n_found"), F.col("weight")
+    if sums:
+        totals = F.sum("n_found").alias("longer_found"), F.sum("weight").alias("longer_weight")
+        scored = scored.join(reduce(DataFrame.union, sums).groupBy("owner").agg(*totals), "owner", "left")
+        known, weight = known + F.col("longer_found"), weight + F.col("longer_weight")
+    probability = weight + model.per_token * F.col("n_tokens")
+    return scored.select("document.*", "n_tokens", known.alias("n_known"), probability.alias("log10_probability"))
 
 
 def classify_by_perplexity(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:

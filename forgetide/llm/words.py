@@ -54,14 +54,15 @@ class Words:
         buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data[self.data != SPACE])]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, read eight bytes at a time."""
-        eights, lengths = eight_bytes(self.data), self.ends - self.starts
-        hashes = mix(eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each word, or of the ``chosen`` ones, read eight bytes at a time."""
+        eights, starts = eight_bytes(self.data), self.starts[chosen]
+        lengths = self.ends[chosen] - starts
+        hashes = mix(eights[starts] & LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         owner, part = expand((lengths[long] - 1) // 8)
         word, skipped = long[owner], 8 * part + 8
-        rest = eights[self.starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        rest = eights[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(rest) + skipped.view(np.uint64)))
         return hashes
 

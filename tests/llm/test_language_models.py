@@ -2,12 +2,14 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forgetide import session
 from forgetide.llm import context_mixing, context_table
 from forgetide.llm.context_mixing import Coder, fit_context_mixing, score_texts
 from forgetide.llm.context_table import NO_ENTRIES, ContextTable, Entries, Head, count_contexts
@@ -44,6 +46,40 @@ def test_kneser_ney_equals_the_textbook_recursion_however_much_is_broadcast(spar
         assert rows_of(score_ngrams(docs, model, head_keys), "doc_id", "weight", "log10_probability") == expected
 
 
+def test_slices_give_the_textbook_scores_also_to_repeated_and_nameless_rows(spark):
+    def ngrams(text):
+        padded = [" start"] * 2 + brute_force.tokens(text)
+        return [tuple(padded[end - n : end]) for end in range(3, len(padded) + 1) for n in (1, 2, 3)]
+
+    _, log_probability = brute_force.kneser_ney(TRAINING, 3)
+    known = {ngram for text in TRAINING for ngram in ngrams(text)}
+    rows = [*enumerate(UNSEEN), (0, UNSEEN[0]), (0, TRAINING[1]), (None, TRAINING[2]), (None, TRAINING[2])]
+    model = fit_kneser_ney(documents(spark, TRAINING), slices=4)
+    scored = score_ngrams(documents(spark, rows).withColumn("kept_text", F.col("text")), model, 300).collect()
+    assert Counter((row.doc_id, row.kept_text) for row in scored) == Counter(rows)
+    for row in scored:
+        assert row.n_known == sum(ngram in known for ngram in ngrams(row.kept_text))
+        assert row.log10_probability == pytest.approx(log_probability(row.kept_text), 1e-9)
+
+
+def test_the_whole_model_is_never_stored_at_once(spark, monkeypatch):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(session.shared_folder(spark)).rglob("*.parquet"))
+
+    def write_and_measure(rows, folder, write=session._write_and_read):
+        table = write(rows, folder)
+        sizes.append(stored_bytes())
+        return table
+
+    rng, sizes = random.Random(3), [stored_bytes()]
+    texts = [[f"w{rng.randrange(500)}" for _ in range(2_000)] for _ in range(100)]
+    ngrams = {tuple(words[at : at + n]) for words in texts for n in (2, 3) for at in range(len(words) - n + 1)}
+    docs = documents(spark, [" ".join(words) for words in texts])
+    monkeypatch.setattr(session, "_write_and_read", write_and_measure)
+    assert score_ngrams(docs, fit_kneser_ney(docs, slices=5)).count() == 100
+    assert max(sizes) - sizes[0] < 8 * len(ngrams)
+
+
 def test_each_language_has_its_own_quantiles_and_ties_stay_together(spark):
     rows = [(n, "easy", 10, -10.0 - n) for n in range(6)] + [(10 + n, None, 10, -50.0 - n) for n in range(6)]
     rows += [(20 + n, "tied", 10, -30.0) for n in range(3)] + [(30, "easy", 1, -0.1), (31, "wordless", 1, -0.1)]
