@@ -16,17 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgetide.llm.context_table import LOG_ODDS_UNIT, TAIL, ContextTable, Entries, Head, count_contexts
-from forgetide.llm.tasks import annotate, map_texts
+from forgetide.llm.context_table import LOG_ODDS_UNIT, ContextTable, Entries, Head, WithTails, count_contexts
 from forgetide.llm.weight_table import HEAD_KEYS
 from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand, mix
 from forgetide.session import scratch_tables
 
 _END = b"\n"
-_BATCH_BYTES = 1 << 20
 # Work is done in pieces that fit the processor's cache.
 _BYTES_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE = 1 << 13, 32, 1 << 14
 
@@ -204,25 +203,41 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add each text's ``bits`` and ``bits_per_byte``. A null or wordless text costs what its end mark does."""
     contexts, head, start = model.contexts, model.table.head, model.start
 
-    def score(texts: pa.Array, tails: pa.Array) -> dict:
-        bits, sizes = Coder(contexts, head.value, Entries.joined(tails), start).code_lengths(texts)
-        return {"bits": bits, "bits_per_byte": bits / sizes}
+    def score(batches: WithTails) -> Iterator[dict]:
+        for batch, tail in batches:
+            bits, sizes = Coder(contexts, head.value, tail, start).code_lengths(batch["text"])
+            yield {"document": batch["document"], "text": batch["text"], "bits": bits, "bits_per_byte": bits / sizes}
 
-    rows = model.table.with_tail(docs, contexts.text_keys)
-    return annotate(rows, score, "bits double, bits_per_byte double", TAIL, batch_bytes=_BATCH_BYTES).drop(TAIL)
+    # The text travels beside its document, which only remembers whether it had one.
+    document = F.struct("*").withField("text", F.isnotnull("text")).alias("document")
+    rows = docs.drop("bits", "bits_per_byte").select(document, _salt(docs), "text")
+    schema = StructType.fromDDL("text string, bits double, bits_per_byte double")
+    schema.add("document", rows.schema["document"].dataType.toNullable())
+    text = F.when(F.col("document.text"), F.col("text").cast(docs.select("text").schema[0].dataType))
+    scored = model.table.map_with_tails(rows, contexts.text_keys, score, schema)
+    restored = scored.withColumn("document", F.col("document").withField("text", text))
+    return restored.select("document.*", "bits", "bits_per_byte")
+
+
+def _salt(docs: DataFrame) -> Column:
+    return F.hash("doc_id" if "doc_id" in docs.columns else F.lit(0)).alias("salt")
 
 
 def _learn_start(docs: DataFrame, contexts: Contexts, table: ContextTable) -> np.ndarray:
     """The mean, by bytes, of the states in which an untrained mixer ends the texts."""
     head, untrained = table.head, _Mixers.untrained(len(contexts.orders) + 1)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            _, sizes, states = Coder(contexts, head.value, Entries.joined(batch[TAIL]), untrained).read(batch["text"])
-            yield {"place": range(len(untrained)), "total": sizes @ states, "bytes": [sizes.sum()] * len(untrained)}
-
-    rows = table.with_tail(docs, contexts.text_keys).select("text", TAIL)
-    sums = map_texts(rows, learn, "place int, total double, bytes long", _BATCH_BYTES)
+    def learn(batches: WithTails) -> Iterator[dict]:
+        totals, size = np.zeros(len(untrained)), 0
+        for batch, tail in batches:
+            _, sizes, states = Coder(contexts, head.value, tail, untrained).read(batch["text"])
+            totals += sizes @ states
+            size += sizes.sum()
+        if size:
+            yield {"place": range(len(totals)), "total": totals, "bytes": [size] * len(totals)}
+
+    schema = StructType.fromDDL("place int, total double, bytes long")
+    sums = table.map_with_tails(docs.select(_salt(docs), "text"), contexts.text_keys, learn, schema)
     # Storing the result frees the shuffles behind it at once.
     with scratch_tables(docs.sparkSession) as store:
         means = store(sums.groupBy("place").agg((F.sum("total") / F.sum("bytes")).alias("mean"))).collect()

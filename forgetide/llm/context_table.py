@@ -18,26 +18,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forgetide.llm.blocks import Labelled, map_blocks, records_of, summed, total, unpacked
 from forgetide.llm.columns import whole_text
-from forgetide.llm.tasks import map_texts
+from forgetide.llm.tasks import bounded_slices, map_texts
 from forgetide.llm.weight_table import HEAD_KEYS
 from forgetide.llm.words import GOLDEN, offsets_of, run_starts
 from forgetide.session import stored
 
 LOG_ODDS_UNIT = 1 / 12
-TAIL = "_context_tail"
 
 # The keys of some texts, in pieces: the text that each byte is from, and the keys by predictor and byte.
 KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Batches of texts, each with the entries for those of its keys that the head lacks.
+WithTails = Iterator[tuple[pa.RecordBatch, "Entries"]]
 
-_OWNER = "_context_owner"
 _PSEUDO_COUNT = 0.2
 _PRIORITIES_PER_DOUBLING = 64
 _BATCH_BYTES, _UNPACKED_BYTES = 1 << 19, 1 << 22
 _FLUSH_KEYS, _KEYS_PER_BATCH = 1 << 21, 1 << 16
 _MAX_SLOT_BITS, _ROWS_PER_BUCKET = 20, 16
 _TEXT_BYTES_PER_SHARD, _MIN_SHARD_BITS = 1 << 22, 10
+_TEXT_BYTES_PER_GROUP, _MIN_GROUPS = 1 << 20, 1 << 10
 _BLOCKS = "shard long, keys binary, values binary"
 # By the XOR of two keys: their common leading bits have equal log-odds, the next one the opposite, and the rest none.
 _SIGNS = np.array([([1] * 8 + [-1] + [0] * 8)[difference.bit_length() :][:8] for difference in range(257)], np.int8)
@@ -55,11 +58,6 @@ class Entries:
         order = np.argsort(keys)
         return cls(keys[order], log_odds[order])
 
-    @classmethod
-    def joined(cls, lists: pa.Array) -> Entries:
-        """From a batch of the column ``TAIL`` of :meth:`ContextTable.with_tail`."""
-        return cls.of(*(field.to_numpy() for field in lists.flatten().flatten()))
-
     def search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's log-odds, and whether its context is here. An unseen byte's follow from the nearest seen one's."""
         if not len(self.keys):
@@ -154,18 +152,27 @@ class ContextTable:
         self.rows, self._shard_bits = rows, shard_bits
         self._tail = rows.where(F.col("priority") <= cut).select("key", "log_odds") if cut else None
 
-    def with_tail(self, docs: DataFrame, keys_of: KeysOf) -> DataFrame:
-        """Add the column ``TAIL``: the entries for a text's keys that the head lacks. Reads ``docs`` twice."""
+    def map_with_tails(
+        self, docs: DataFrame, keys_of: KeysOf, function: Callable[[WithTails], Iterable[dict]], schema: StructType
+    ) -> DataFrame:
+        """Like :func:`map_texts`, with the entries that each batch needs beyond the head. Reads ``docs`` three times.
+
+        Texts ask in groups, whose number grows with them, so that a group's answers travel together as blocks. The
+        group is a hash of the text and of the column ``salt``, which spreads copies.
+        """
         if self._tail is None:
-            return docs.withColumn(TAIL, F.array().cast("array<struct<key: long, log_odds: long>>"))
-        # Ids spread the copies of a text. Rows with the same hash get each other's entries too, which does no harm.
-        rows = docs.withColumn(_OWNER, F.hash(*{"doc_id"}.intersection(docs.columns), whole_text()))
-        found = self._answer(self._ask(rows.select(_OWNER, "text"), keys_of))
-        tails = found.repartition(_OWNER).groupBy(_OWNER).agg(F.collect_set(F.struct("key", "log_odds")).alias(TAIL))
-        return rows.join(tails.hint("merge"), _OWNER, "left").drop(_OWNER)
+            return map_texts(
+                docs, lambda batches: function((batch, NO_ENTRIES) for batch in batches), schema, _TEXT_BYTES_PER_GROUP
+            )
+        groups = max(_MIN_GROUPS, _text_bytes(docs) // _TEXT_BYTES_PER_GROUP)
+        rows = docs.withColumn("label", F.pmod(F.hash("salt", whole_text()), groups))
+        answers = self._answer(self._ask(rows.select("label", "text"), keys_of))
+        both = answers.unionByName(rows, allowMissingColumns=True)
+        by_group = both.repartition("label").sortWithinPartitions("label", F.isnull("data"))
+        return map_texts(by_group, lambda batches: function(_with_tails(batches)), schema)
 
     def _ask(self, texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-        """Blocks of the keys that the head lacks, with their owners."""
+        """Blocks of the keys that the head lacks, with the groups that own them."""
         head, shard_bits = self.head, self._shard_bits
 
         def blocks(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[dict]:
@@ -178,7 +185,7 @@ class ContextTable:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             parts, held = [], 0
             for batch in batches:
-                owners = batch[_OWNER].to_numpy()
+                owners = batch["label"].to_numpy()
                 for numbers, keys in keys_of(batch["text"]):
                     lacking = head.value.lacking(keys.ravel())
                     parts.append((keys.take(lacking), owners[numbers[lacking % len(numbers)]]))
@@ -199,7 +206,7 @@ class ContextTable:
                 entries = Entries.of(batch["key"].to_numpy(), batch["log_odds"].to_numpy())
                 yield from map(pa.record_batch, _blocks(entries.keys, entries.log_odds, shard_bits))
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answer(batches: Iterator[pa.RecordBatch]) -> Labelled:
             for shard in _shards(batches):
                 entries = NO_ENTRIES
                 for asks, blocks in groupby(shard, itemgetter("asks")):
@@ -208,12 +215,12 @@ class ContextTable:
                         continue
                     for keys, owners in _unpacked(blocks, np.int32):
                         log_odds, known = entries.search(keys)
-                        yield pa.record_batch({_OWNER: owners[known], "key": keys[known], "log_odds": log_odds[known]})
+                        yield owners[known], records_of(keys[known], log_odds[known])
 
         tail = self._tail.mapInArrow(as_blocks, _BLOCKS).withColumn("asks", F.lit(False))
         both = questions.withColumn("asks", F.lit(True)).unionByName(tail)
         by_shard = both.repartition("shard").sortWithinPartitions("shard", "asks")
-        return by_shard.mapInArrow(answer, f"{_OWNER} int, key long, log_odds long")
+        return map_blocks(by_shard, answer)
 
 
 NO_ENTRIES = Entries(np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -221,8 +228,7 @@ NO_ENTRIES = Entries(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
     """A stored row for every key in ``docs``, and how many leading bits of a key name its shard."""
-    size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    shard_bits = max(_MIN_SHARD_BITS, (size // _TEXT_BYTES_PER_SHARD).bit_length())
+    shard_bits = max(_MIN_SHARD_BITS, (_text_bytes(docs) // _TEXT_BYTES_PER_SHARD).bit_length())
     nothing = np.zeros(0, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -253,6 +259,30 @@ def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
     return stored(rows, "contexts"), shard_bits
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+
+
+def _with_tails(batches: Iterator[pa.RecordBatch]) -> WithTails:
+    """From rows in which each group has its answers and then its texts. The texts stream past the answers."""
+
+    def runs() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+        for batch in batches:
+            labels, is_text = batch["label"].to_numpy(), batch["data"].is_null().to_numpy(zero_copy_only=False)
+            for start, end in pairwise([*np.flatnonzero(run_starts(labels, is_text)), len(batch)]):
+                yield labels[start], is_text[start], batch[start:end]
+
+    for _, group in groupby(runs(), itemgetter(0)):
+        tail = NO_ENTRIES
+        for is_text, run in groupby(group, itemgetter(1)):
+            if is_text:
+                for *_, batch in run:
+                    yield from ((batch[part], tail) for part in bounded_slices(batch["text"], _TEXT_BYTES_PER_GROUP))
+            else:
+                answers = (unpacked(batch["data"], 2) for *_, batch in run)
+                tail = Entries.of(*total(answers, lambda records: summed(records[:, 0], records, 2)).T)
+
+
 def _blocks(keys: np.ndarray, values: np.ndarray, shard_bits: int) -> Iterator[dict]:
     """Sorted keys and their values as one row for each shard, which is far cheaper to shuffle than one for each key."""
     for first in range(0, len(keys), _KEYS_PER_BATCH):

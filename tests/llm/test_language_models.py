@@ -179,6 +179,20 @@ def test_mixed_scores_do_not_depend_on_how_much_is_broadcast(spark, mixer, head_
     assert rows_of(scored, "doc_id", "bits") == [(n, pytest.approx(bits(mixer, text or "")[0])) for n, text in rows]
 
 
+def test_joined_entries_travel_in_blocks_and_other_columns_come_back_unchanged(spark, mixer):
+    model = replace(mixer, table=ContextTable(mixer.table.rows, context_table._MIN_SHARD_BITS, head_keys=0))
+    text = prose("long", 3_000)
+    asking = documents(spark, [text]).selectExpr("7 AS label", "text")
+    answers = model.table._answer(model.table._ask(asking, model.contexts.text_keys)).collect()
+    assert 0 < 1_000 * len(answers) < sum(len(block.data) // 16 for block in answers)
+
+    others = ["map('a', array(doc_id)) AS data", "timestamp_micros(doc_id) AS label", "named_struct('x', 1.5) AS `a.b`"]
+    docs = documents(spark, [text, None, ""]).selectExpr("*", *others, "NULL AS salt")
+    scored = sorted(score_texts(docs, model).collect())
+    assert [row[:-2] for row in scored] == sorted(map(tuple, docs.collect()))
+    assert [row.bits for row in scored] == pytest.approx(bits(mixer, text, "", ""))
+
+
 def test_the_head_goes_to_the_contexts_that_save_the_most_joined_keys(spark):
     def keys_of(texts):
         keys = np.array([[1 << 8] * 50 + [2 << 8] * 40 + [3 << 8 | byte for byte in range(60)]])
