@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -44,8 +42,8 @@ def score_ngrams(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_KEYS)
     """
     # Ids spread the copies of a text.
     owner = F.shiftright(F.xxhash64(*{"doc_id"}.intersection(docs.columns), whole_text()), 1).alias("owner")
-    texts, keep = docs.select(owner, "text"), partial(stored, purpose="slice-sums")
-    sums = [sum_weights(texts, part.keys, weights, part.shards, head_keys, keep) for part, weights in model.slices]
+    slices = [(part.keys, weights, part.shards) for part, weights in model.slices]
+    sums = sum_weights(docs.select(owner, "text"), slices, head_keys) if slices else None
     table = WeightTable(model.weights, head_keys)
     head = table.head
 
@@ -58,9 +56,9 @@ def score_ngrams(docs: DataFrame, model: NgramModel, head_keys: int = HEAD_KEYS)
     rows = docs.drop("n_tokens", "n_known", "log10_probability").select(document, owner, "text")
     scanned = annotate(rows, scan, f"n_tokens long, {PARTIAL_SUMS}", batch_bytes=_BATCH_BYTES).drop("text")
     scored, known, weight = table.complete(scanned), F.col("n_found"), F.col("weight")
-    if sums:
-        totals = F.sum("n_found").alias("longer_found"), F.sum("weight").alias("longer_weight")
-        scored = scored.join(reduce(DataFrame.union, sums).groupBy("owner").agg(*totals), "owner", "left")
+    if sums is not None:
+        longer = sums.withColumnsRenamed({"n_found": "longer_found", "weight": "longer_weight"})
+        scored = scored.join(longer, "owner", "left")
         known, weight = known + F.col("longer_found"), weight + F.col("longer_weight")
     probability = weight + model.per_token * F.col("n_tokens")
     return scored.select("document.*", "n_tokens", known.alias("n_known"), probability.alias("log10_probability"))

@@ -5,7 +5,8 @@ Table, questions and answers travel as blocks. A table has records of a unique k
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import groupby, starmap
 from operator import itemgetter
 
@@ -20,7 +21,7 @@ from forgetide.llm.blocks import BLOCKS, Batches, Labelled, by_shard, floats, ma
 from forgetide.llm.key_filter import KeyFilter, bits_of, word_count, word_of
 from forgetide.llm.tasks import map_texts
 from forgetide.llm.weight_table import Head
-from forgetide.session import Store, scratch_tables
+from forgetide.session import scratch_tables, stored
 
 # The keys of some texts: the text that each column is from, and rows of keys. Only the even rows count as found.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -36,13 +37,27 @@ def entries(keys: np.ndarray, weights: np.ndarray, occurrences: np.ndarray) -> t
     return (_PRIORITIES_PER_DOUBLING * np.log2(occurrences)).astype(np.int32), records_of(keys, weights)
 
 
-def sum_weights(
-    texts: DataFrame, keys_of: KeysOf, table: DataFrame, shards: int, head_keys: int, keep: Store
-) -> DataFrame:
-    """``n_found`` and ``weight`` for each ``owner`` of ``texts``: 63 bits that only rows of equal text share.
+def sum_weights(texts: DataFrame, slices: Sequence[tuple[KeysOf, DataFrame, int]], head_keys: int) -> DataFrame:
+    """One stored row of ``n_found`` and ``weight`` for each ``owner``: 63 bits that only ``texts`` of equal text share.
 
-    The result is stored by ``keep``. All else is off the disk again when this returns.
+    A slice is its keys, its table and its number of shards, and there must be at least one. Each is added to running
+    totals that replace those before it, so what is kept does not grow with the number of slices.
     """
+    totals = []
+    with ExitStack() as kept:
+        for keys_of, table, shards in slices:
+            with kept.pop_all(), _partial_sums(texts, keys_of, table, shards, head_keys) as sums:
+                store = kept.enter_context(scratch_tables(texts.sparkSession))
+                totals = [store(map_blocks(by_shard(shards, sums, *totals), _totals, shards))]
+        schema, count = "owner long, n_found long, weight double", len(slices)
+        return stored(totals[0].mapInArrow(lambda batches: _means(batches, count), schema), "weight-sums")
+
+
+@contextmanager
+def _partial_sums(
+    texts: DataFrame, keys_of: KeysOf, table: DataFrame, shards: int, head_keys: int
+) -> Iterator[DataFrame]:
+    """Blocks of sums over one slice, labelled by their owners' shards. The slice is on disk until the context ends."""
     with scratch_tables(texts.sparkSession) as store:
         table = store(table).coalesce(blocks.task_count(table, shards))
         cut, tail_keys = _cut(table, head_keys)
@@ -59,8 +74,7 @@ def sum_weights(
         try:
             asked = map_texts(texts, ask, BLOCKS, _BATCH_BYTES)
             tail = map_blocks(table.where(in_tail), _by_key, shards)
-            answers = map_blocks(by_shard(shards, tail, asked), _answers, shards)
-            return keep(by_shard(shards, answers).mapInArrow(_means, "owner long, n_found long, weight double"))
+            yield map_blocks(by_shard(shards, tail, asked), _answers, shards)
         finally:
             head.destroy()
 
@@ -173,7 +187,13 @@ def _by_owner(sums: np.ndarray) -> np.ndarray:
     return records_of(owners, n_found, np.bincount(groups, floats(sums, 2)), rows)
 
 
-def _means(batches: Batches) -> Batches:
-    for sums in blocks.totals_in(batches, _by_owner):
-        owners, n_found, _, rows = sums.T
+def _totals(batches: Batches, shards: int) -> Labelled:
+    return ((shard_of(sums[:, 0], shards), sums) for sums in blocks.totals_in(batches, _by_owner))
+
+
+def _means(batches: Batches, slices: int) -> Batches:
+    """Each owner's totals for one of its rows, all of which were counted once in every slice."""
+    for batch in batches:
+        sums = blocks.unpacked(batch["data"], 4)
+        owners, n_found, rows = sums[:, 0], sums[:, 1], sums[:, 3] // slices
         yield pa.record_batch({"owner": owners >> 1, "n_found": n_found // rows, "weight": floats(sums, 2) / rows})

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,18 @@ def test_the_whole_model_is_never_stored_at_once(spark, monkeypatch):
     assert max(sizes) - sizes[0] < 8 * len(ngrams)
 
 
+def test_the_rows_kept_for_a_document_do_not_multiply_with_the_slices(spark):
+    def stored_files():
+        return set(Path(session.shared_folder(spark)).rglob("*.parquet"))
+
+    def rows_kept(slices):
+        model, before = fit_kneser_ney(documents(spark, TRAINING), order=2, slices=slices), stored_files()
+        assert score_ngrams(documents(spark, UNSEEN), model).count() == len(UNSEEN)
+        return sum(pq.read_metadata(file).num_rows for file in stored_files() - before)
+
+    assert rows_kept(3) == rows_kept(1)
+
+
 def test_each_language_has_its_own_quantiles_and_ties_stay_together(spark):
     rows = [(n, "easy", 10, -10.0 - n) for n in range(6)] + [(10 + n, None, 10, -50.0 - n) for n in range(6)]
     rows += [(20 + n, "tied", 10, -30.0) for n in range(3)] + [(30, "easy", 1, -0.1), (31, "wordless", 1, -0.1)]
