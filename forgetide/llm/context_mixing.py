@@ -13,28 +13,41 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgetide.llm.context_table import LOG_ODDS_UNIT, ContextTable, Entries, Head, WithTails, count_contexts
+from forgetide.llm.context_table import (
+    LOG_ODDS_UNIT,
+    ContextTable,
+    Counts,
+    Entries,
+    Head,
+    WithTails,
+    count_contexts,
+    count_windows,
+)
 from forgetide.llm.weight_table import HEAD_KEYS
-from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, eight_bytes, expand, mix
+from forgetide.llm.words import GOLDEN, LOW_BYTES, SPACE, expand, mix
 from forgetide.session import scratch_tables
 
 _END = b"\n"
-# Work is done in pieces that fit the processor's cache.
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE = 1 << 13, 32, 1 << 14
+# Work is done in pieces that fit the processor's caches, yet make the cost of a call to NumPy small.
+_BYTES_AT_ONCE, _STEPS_AT_ONCE = 1 << 15, 1 << 7
 
 # Weights and map are updated after each step of so many bytes, which lets all texts in a batch advance together.
 _STEP_BYTES = 128
 _MIXER_RATE, _MAP_RATE = 0.003, 0.002
 _MAP_LEVELS = 12
-# The gate by the number of bytes that the current word already has.
-_GATES = np.array([0, 1, 1, 1, 2, 2, 2, 2, 2], np.uint8)
+# The gate is the number of these lengths that the current word has already reached.
+_GATE_LENGTHS = (1, 4)
+_GATES = len(_GATE_LENGTHS) + 1
 
 
 @dataclass(frozen=True)
@@ -45,29 +58,45 @@ class Contexts:
 
     def text_keys(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All bytes of some texts, in pieces: the text that each is from, and the keys by predictor and byte."""
-        read = _as_read(texts)
-        lengths = np.array([(len(text), 8) for text in read]).ravel()
-        parts = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
-        for piece, *columns in _pieces(b"".join(_END * 8 + text for text in read)):
-            is_text = parts[piece] & 1 == 0
-            yield parts[piece][is_text] >> 1, self._keys(*[column[is_text] for column in columns])
-
-    def keys(self, data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The bytes after eight of history, in pieces: where, the keys by predictor and byte, and the gates."""
-        for piece, history, following, in_word in _pieces(data):
-            yield piece, self._keys(history, following, in_word), _GATES.take(in_word)
-
-    def _keys(self, history: np.ndarray, following: np.ndarray, in_word: np.ndarray) -> np.ndarray:
-        masks = [*LOW_BYTES[list(self.orders)], LOW_BYTES.take(in_word)]
-        keys = np.empty((len(masks), len(history)), np.uint64)
-        for mask, salt, row in zip(masks, mix(np.arange(len(masks), dtype=np.uint64)), keys, strict=True):
-            np.bitwise_and(history, mask, out=row)
-            row ^= salt
-            row *= GOLDEN
-            row &= ~LOW_BYTES[1]
-            row |= following
+        for owners, history, following in _pieces(texts):
+            yield owners, self.keys(history, following, _word_masks(history))
+
+    def keys(self, history: np.ndarray, following: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The keys by predictor and byte. ``words`` masks the part of each history that is the current word."""
+        keys = np.empty((len(self._salts), len(history)), np.uint64)
+        for mask, salt, row in zip([*self._masks, words], self._salts, keys, strict=True):
+            _into_keys(np.bitwise_and(history, mask, out=row), salt, following)
         return keys.view(np.int64)
 
+    def text_windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In pieces: each byte with as many before it as the highest order, and the keys of words that begin earlier.
+
+        A window has 64 bits, so all orders must be below 8.
+        """
+        reach = self._masks.max(initial=0)
+        for _, history, following in _pieces(texts):
+            words = _word_masks(history)
+            long = np.flatnonzero(words >= reach)
+            windows = ((history & reach) << 8 | following).view(np.int64)
+            yield windows, _into_keys((history & words).take(long), self._salts[-1], following.take(long))
+
+    def window_keys(self, windows: np.ndarray, counts: np.ndarray) -> Iterator[Counts]:
+        """For each predictor, the keys that some counted windows stand for."""
+        history, following = windows.view(np.uint64) >> 8, windows.astype(np.uint8)
+        for mask, salt in zip(self._masks, self._salts[:-1], strict=True):
+            yield _into_keys(history & mask, salt, following), counts
+        words = _word_masks(history)
+        short = words < self._masks.max(initial=0)
+        yield _into_keys(history[short] & words[short], self._salts[-1], following[short]), counts[short]
+
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        return LOW_BYTES[list(self.orders)]
+
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        return mix(np.arange(len(self.orders) + 1, dtype=np.uint64))
+
 
 @dataclass(frozen=True)
 class MixingModel:
@@ -89,51 +118,67 @@ class Coder:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cost in bits, and its number of bytes as the model reads it."""
-        return self.read(texts)[:2]
+        steps = _Steps(texts)
+        mixers = _Mixers(np.tile(self.start, (len(texts), 1)))
+        nats = np.concatenate([np.log(some[:, 0] * some[:, 1]).sum(axis=1) for some in self._mix(steps, mixers)])
+        filler = (_STEP_BYTES - steps.used) * 8 * math.log(2)
+        return np.bincount(steps.owners, nats - filler)[steps.ranks] / math.log(2), steps.sizes
+
+    def end_states(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The state in which each text ends, and its number of bytes as the model reads it."""
+        steps = _Steps(texts)
+        mixers = _Mixers(np.tile(self.start, (len(texts), 1)))
+        for _ in self._mix(steps, mixers):
+            pass
+        return mixers.states()[steps.ranks], steps.sizes
+
+    def _mix(self, steps: _Steps, mixers: _Mixers) -> Iterator[np.ndarray]:
+        """Take ``mixers`` through all steps, and yield their results. Inputs are looked up just before their use."""
+        for first in range(0, len(steps.owners), _STEPS_AT_ONCE):
+            part = slice(first, first + _STEPS_AT_ONCE)
+            owners, (inputs, gates) = steps.owners[part], self._inputs(steps.symbols(part), steps.used[part])
+            for start, end in pairwise([0, *np.flatnonzero(owners[1:] == 0) + 1, len(owners)]):
+                texts = slice(owners[start], owners[end - 1] + 1)
+                yield mixers.predict_and_learn(texts, inputs[start:end], gates[start:end])
+
+    def _inputs(self, symbols: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of some steps by half, predictor and bit, and the gates of their bytes."""
+        history, following = _histories(symbols)
+        words = _word_masks(history)
+        keys = self.contexts.keys(history, following, words)
+        log_odds, lacking = self.head.look_up(keys.ravel())
+        log_odds[lacking], _ = self.tail.search(keys.take(lacking))
+        inputs = log_odds.view(np.uint32).reshape(len(keys), -1, _STEP_BYTES, 2).transpose(1, 3, 0, 2).copy()
+        gates = sum((words >= LOW_BYTES[length]).view(np.uint8) for length in _GATE_LENGTHS).reshape(-1, _STEP_BYTES)
+        # The gates of filler bytes are all shut, so they predict nothing and teach nothing.
+        gates[np.arange(_STEP_BYTES) >= used[:, None]] = 0xFF
+        return inputs.view(np.int8), gates
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like :meth:`code_lengths`, and the state in which each text ends."""
+
+class _Steps:
+    """Texts cut into steps, in turns: the first step of every text, then the second of all that have one, and so on.
+
+    ``ranks`` numbers the texts from the longest, so that the ``owners`` of a turn's steps count up from 0. ``used`` is
+    how many bytes of each step are text.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
         read = _as_read(texts)
-        sizes = np.array([len(text) for text in read])
+        self.sizes = np.array([len(text) for text in read])
+        self.ranks = np.argsort(np.argsort(-self.sizes))
         # End marks fill each text up to whole steps, and are the history with which the next one starts.
-        steps = (sizes + 7) // _STEP_BYTES + 1
-        filled = [text.ljust(count * _STEP_BYTES, _END) for text, count in zip(read, steps.tolist(), strict=True)]
-        owners, nth = expand(steps)
-        used = np.clip(sizes[owners] - nth * _STEP_BYTES, 0, _STEP_BYTES)
-        data = b"".join([_END * 8, *filled])
-
-        nats, states = np.zeros(len(owners)), np.tile(self.start, (len(read), 1))
-        for first in range(0, len(owners), _STEPS_AT_ONCE):
-            part = slice(first, first + _STEPS_AT_ONCE)
-            part_data = data[part.start * _STEP_BYTES : part.stop * _STEP_BYTES + 8]
-            nats[part] = self._mix(part_data, owners[part], used[part], states)
-        return np.bincount(owners, nats) / math.log(2), sizes, states
-
-    def _mix(self, data: bytes, owners: np.ndarray, used: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The cost in nats of each step, given its text and how many of its bytes are text. Advances ``states``."""
-        predictors = len(self.contexts.orders) + 1
-        inputs, gates = np.empty((len(used), 2, predictors, _STEP_BYTES), np.uint32), np.empty(len(data) - 8, np.uint8)
-        for piece, keys, piece_gates in self.contexts.keys(data):
-            gates[piece] = piece_gates
-            log_odds, lacking = self.head.look_up(keys.ravel())
-            log_odds[lacking], _ = self.tail.search(keys.take(lacking))
-            by_step = log_odds.view(np.uint32).reshape(predictors, -1, _STEP_BYTES, 2)
-            inputs[piece.start // _STEP_BYTES : piece.stop // _STEP_BYTES] = by_step.transpose(1, 3, 0, 2)
-        # The gates of filler bytes are all shut, so they predict nothing and teach nothing.
-        gates = np.where(np.arange(_STEP_BYTES) < used[:, None], gates.reshape(-1, _STEP_BYTES), 0xFF)
-        texts, firsts, lengths = np.unique(owners, return_index=True, return_counts=True)
-        longest_first = np.argsort(-lengths, kind="stable")
-        texts, firsts = texts[longest_first], firsts[longest_first]
-
-        mixers, nats = _Mixers(states[texts]), np.zeros(len(used))
-        for turn in range(lengths.max()):
-            running = np.count_nonzero(lengths > turn)
-            for first in range(0, running, _TEXTS_AT_ONCE):
-                some = slice(first, min(first + _TEXTS_AT_ONCE, running))
-                steps = firsts[some] + turn
-                nats[steps] = mixers.predict_and_learn(some, inputs[steps].view(np.int8), gates[steps])
-        states[texts] = mixers.states()
-        return nats - (_STEP_BYTES - used) * 8 * math.log(2)
+        counts = (self.sizes + 7) // _STEP_BYTES + 1
+        filled = (text.ljust(count * _STEP_BYTES, _END) for text, count in zip(read, counts.tolist(), strict=True))
+        data = np.frombuffer(b"".join([_END * 8, *filled]), np.uint8)
+        self._by_text = sliding_window_view(data, 8 + _STEP_BYTES)[::_STEP_BYTES]
+        numbers, turns = expand(counts)
+        self._order = np.lexsort((self.ranks[numbers], turns))
+        self.owners = self.ranks[numbers[self._order]]
+        self.used = np.clip(self.sizes[numbers] - turns * _STEP_BYTES, 0, _STEP_BYTES)[self._order]
+
+    def symbols(self, steps: slice) -> np.ndarray:
+        """A row for each step: eight bytes of history, and then its own."""
+        return self._by_text[self._order[steps]]
 
 
 class _Mixers:
@@ -145,23 +190,23 @@ class _Mixers:
 
     def __init__(self, states: np.ndarray) -> None:
         weights, gains = np.hsplit(states, [-8 * _MAP_LEVELS])
-        self._weights = weights.reshape(len(states), 2, _GATES.max() + 1, -1).copy()
-        self._gate_numbers = np.unique(_GATES)[:, None]
+        self._weights = weights.reshape(len(states), 2, _GATES, -1).copy()
+        self._gate_numbers = np.arange(_GATES, dtype=np.uint8)[:, None]
         self._gains = gains.reshape(len(states), 8, _MAP_LEVELS).copy()
-        maps = np.arange(_TEXTS_AT_ONCE * 8, dtype=np.int32).reshape(-1, 2, 4)
+        maps = np.arange(_STEPS_AT_ONCE * 8, dtype=np.int32).reshape(-1, 2, 4)
         self._map_starts = np.tile(maps * _MAP_LEVELS, _STEP_BYTES)
 
     @staticmethod
     def untrained(predictors: int) -> np.ndarray:
         """The state that takes the plain average of the predictors."""
-        weights = np.full((2, _GATES.max() + 1, predictors), 1 / predictors)
+        weights = np.full((2, _GATES, predictors), 1 / predictors)
         return np.append(weights, np.ones(8 * _MAP_LEVELS)).astype(np.float32)
 
     def states(self) -> np.ndarray:
         return np.hstack([part.reshape(len(part), -1) for part in (self._weights, self._gains)])
 
     def predict_and_learn(self, texts: slice, quantized: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """One step of some texts, from inputs by stretch, half, predictor and bit. Returns their nats."""
+        """One step of some texts, from inputs by text, half, predictor and bit. Returns 1 / probability by bit."""
         count, weights, gains = len(quantized), self._weights[texts], self._gains[texts]
         inputs = quantized.astype(np.float32)[:, :, None]
         gate_of_bit = (gates * np.uint32(0x01010101)).view(np.uint8)[:, None, None, :]
@@ -183,7 +228,7 @@ class _Mixers:
         weights += _MIXER_RATE * LOG_ODDS_UNIT * (inputs @ by_gate[..., None])[..., 0]
         gains += _MAP_RATE * np.bincount(levels.ravel(), (errors * mixed).ravel(), gains.size).reshape(gains.shape)
         gains.clip(0.25, 2, out=gains)
-        return np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1)
+        return surprise
 
 
 def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), head_keys: int = HEAD_KEYS) -> MixingModel:
@@ -192,7 +237,10 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), head_ke
     At most ``head_keys`` rows of the model are broadcast. The rest stays sharded and is joined. Without any text,
     every bit costs one bit.
     """
-    rows, shard_bits = count_contexts(docs, contexts.text_keys)
+    if all(order < 8 for order in contexts.orders):
+        rows, shard_bits = count_windows(docs, contexts.text_windows, contexts.window_keys)
+    else:
+        rows, shard_bits = count_contexts(docs, contexts.text_keys)
     # A byte must not be predicted from its own count, or the rarest contexts would seem the most reliable.
     left_out = rows.withColumn("log_odds", F.col("left_out"))
     start = _learn_start(docs, contexts, ContextTable(left_out, shard_bits, head_keys))
@@ -230,7 +278,7 @@ def _learn_start(docs: DataFrame, contexts: Contexts, table: ContextTable) -> np
     def learn(batches: WithTails) -> Iterator[dict]:
         totals, size = np.zeros(len(untrained)), 0
         for batch, tail in batches:
-            _, sizes, states = Coder(contexts, head.value, tail, untrained).read(batch["text"])
+            states, sizes = Coder(contexts, head.value, tail, untrained).end_states(batch["text"])
             totals += sizes @ states
             size += sizes.sum()
         if size:
@@ -245,16 +293,41 @@ def _learn_start(docs: DataFrame, contexts: Contexts, table: ContextTable) -> np
     return np.array([mean for _, mean in sorted(means)], np.float32) if means else untrained
 
 
-def _pieces(data: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """The bytes after the first eight: where, the eight before each, the byte, and how many of those are its word's."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All bytes of some texts, in pieces: the text that each is from, the eight bytes before it, and the byte."""
+    read = _as_read(texts)
+    lengths = np.array([(len(text), 8) for text in read]).ravel()
+    parts = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    data = np.frombuffer(b"".join(_END * 8 + text for text in read), np.uint8)
     for start in range(0, len(data) - 8, _BYTES_AT_ONCE):
-        symbols = np.frombuffer(data[start : start + _BYTES_AT_ONCE + 8], np.uint8)
-        places = np.arange(1, len(symbols) + 1, dtype=np.int16)
-        last_break = np.maximum.accumulate(places * ((symbols == SPACE) | (symbols == _END[0])))
-        in_word = np.minimum(places - last_break, 8)[7:-1].astype(np.intp)
-        # With the latest byte lowest, one multiplication carries a context of any length into a key's leading bits.
-        history = eight_bytes(symbols)[:-1].view(">u8").astype(np.uint64)
-        yield slice(start, start + len(in_word)), history, symbols[8:].astype(np.uint64), in_word
+        history, following = _histories(data[None, start : start + _BYTES_AT_ONCE + 8])
+        piece = parts[start : start + len(history)]
+        is_text = piece & 1 == 0
+        yield piece[is_text] >> 1, history[is_text], following[is_text]
+
+
+def _histories(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the bytes after the first eight of each row: the eight before as one integer, and the byte."""
+    rows, width = symbols.shape
+    # With the latest byte lowest, one multiplication carries a context of any length into a key's leading bits.
+    history = np.ndarray((rows, width - 8), ">u8", symbols, strides=(width, 1))
+    return history.astype(np.uint64).ravel(), symbols[:, 8:].astype(np.uint64).ravel()
+
+
+def _word_masks(history: np.ndarray) -> np.ndarray:
+    """Masks for the bytes of each history that came after its last space or end mark."""
+    symbols = history.view(np.uint8)
+    breaks = ((symbols == SPACE) | (symbols == _END[0])).view(np.uint64)
+    return (breaks - 1) & ~breaks
+
+
+def _into_keys(contexts: np.ndarray, salt: np.uint64, following: np.ndarray) -> np.ndarray:
+    """Overwrite the contexts of one predictor with their keys."""
+    contexts ^= salt
+    contexts *= GOLDEN
+    contexts &= ~LOW_BYTES[1]
+    contexts |= following
+    return contexts.view(np.int64)
 
 
 def _as_read(texts: pa.Array) -> list[bytes]:

@@ -31,6 +31,8 @@ LOG_ODDS_UNIT = 1 / 12
 
 # The keys of some texts, in pieces: the text that each byte is from, and the keys by predictor and byte.
 KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Keys or windows, and how often each occurs.
+Counts = tuple[np.ndarray, np.ndarray]
 # Batches of texts, each with the entries for those of its keys that the head lacks.
 WithTails = Iterator[tuple[pa.RecordBatch, "Entries"]]
 
@@ -41,6 +43,8 @@ _FLUSH_KEYS, _KEYS_PER_BATCH = 1 << 21, 1 << 16
 _MAX_SLOT_BITS, _ROWS_PER_BUCKET = 20, 16
 _TEXT_BYTES_PER_SHARD, _MIN_SHARD_BITS = 1 << 22, 10
 _TEXT_BYTES_PER_GROUP, _MIN_GROUPS = 1 << 20, 1 << 10
+_BYTES_TOGETHER, _ROWS_TOGETHER = 1 << 22, 1 << 12
+_NOTHING = np.zeros(0, np.int64)
 _BLOCKS = "shard long, keys binary, values binary"
 # By the XOR of two keys: their common leading bits have equal log-odds, the next one the opposite, and the rest none.
 _SIGNS = np.array([([1] * 8 + [-1] + [0] * 8)[difference.bit_length() :][:8] for difference in range(257)], np.int8)
@@ -127,7 +131,11 @@ class Head:
 
     @cached_property
     def _by_slot(self) -> np.ndarray:
-        return np.column_stack([self.entries.keys[self._key_rows], self.entries.log_odds[self._key_rows]])
+        slots = np.empty((len(self._key_rows), 2), np.int64)
+        for first in range(0, len(slots), _KEYS_PER_BATCH):
+            rows = self._key_rows[first : first + _KEYS_PER_BATCH]
+            slots[first : first + len(rows)] = records_of(self.entries.keys[rows], self.entries.log_odds[rows])
+        return slots
 
     @cached_property
     def _contexts_by_slot(self) -> np.ndarray:
@@ -169,7 +177,7 @@ class ContextTable:
         answers = self._answer(self._ask(rows.select("label", "text"), keys_of))
         both = answers.unionByName(rows, allowMissingColumns=True)
         by_group = both.repartition("label").sortWithinPartitions("label", F.isnull("data"))
-        return map_texts(by_group, lambda batches: function(_with_tails(batches)), schema)
+        return map_texts(by_group, lambda batches: function(_together(_with_tails(batches))), schema)
 
     def _ask(self, texts: DataFrame, keys_of: KeysOf) -> DataFrame:
         """Blocks of the keys that the head lacks, with the groups that own them."""
@@ -223,32 +231,76 @@ class ContextTable:
         return map_blocks(by_shard, answer)
 
 
-NO_ENTRIES = Entries(np.zeros(0, np.int64), np.zeros(0, np.int64))
+NO_ENTRIES = Entries(_NOTHING, _NOTHING)
+
+
+class _Tally:
+    """Counts values that come in pieces, by sorting about ``at_once`` of them at a time."""
+
+    def __init__(self, at_once: int) -> None:
+        self._at_once = at_once
+        self._clear()
+
+    def add(self, values: np.ndarray) -> None:
+        self._waiting.append(values)
+        self._held += len(values)
+        if self._held >= self._at_once:
+            self._recent.append(_counted(self._waiting))
+            self._waiting, self._held = [_NOTHING], 0
+            if sum(len(counts) for _, counts in self._recent) >= self._at_once // 2:
+                self._totals, self._recent = _added(self._totals, *self._recent), []
+
+    @property
+    def distinct(self) -> int:
+        """The number of different values, without those that came lately."""
+        return len(self._totals[0])
+
+    def take(self) -> Counts:
+        """All counts so far, in order of their values. Counting then starts anew."""
+        parts = self._totals, *self._recent, _counted(self._waiting)
+        self._clear()
+        return _added(*parts)
+
+    def _clear(self) -> None:
+        self._totals, self._recent, self._waiting, self._held = (_NOTHING, _NOTHING), [], [_NOTHING], 0
 
 
 def count_contexts(docs: DataFrame, keys_of: KeysOf) -> tuple[DataFrame, int]:
     """A stored row for every key in ``docs``, and how many leading bits of a key name its shard."""
+    return count_windows(docs, lambda texts: ((_NOTHING, keys.ravel()) for _, keys in keys_of(texts)), lambda *_: ())
+
+
+def count_windows(
+    docs: DataFrame,
+    windows_of: Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]],
+    keys_in: Callable[[np.ndarray, np.ndarray], Iterable[Counts]],
+) -> tuple[DataFrame, int]:
+    """Like :func:`count_contexts`, with less to sort where one window of text decides several keys.
+
+    ``windows_of`` yields pieces of windows, and of the keys that no window stands for. A task counts its windows
+    first, and only then has ``keys_in`` turn the distinct ones and their counts into keys.
+    """
     shard_bits = max(_MIN_SHARD_BITS, (_text_bytes(docs) // _TEXT_BYTES_PER_SHARD).bit_length())
-    nothing = np.zeros(0, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counted, waiting, held = [], [nothing], 0
+        windows, keys = _Tally(_FLUSH_KEYS // 2), _Tally(_FLUSH_KEYS // 2)
+
+        def flush() -> Iterator[dict]:
+            yield from _blocks(*keys.take(), shard_bits)
+            for part in keys_in(*windows.take()):
+                yield from _blocks(*_added(part), shard_bits)
+
         for batch in batches:
-            for _, keys in keys_of(batch["text"]):
-                waiting.append(keys.ravel())
-                held += keys.size
-                if held >= _FLUSH_KEYS:
-                    counted.append(_counted(waiting))
-                    waiting, held = [nothing], 0
-                    if sum(len(counts) for _, counts in counted[1:]) >= _FLUSH_KEYS // 4:
-                        counted = [_added(*counted)]
-                    if len(counted[0][0]) >= _FLUSH_KEYS:
-                        yield from _blocks(*counted.pop(0), shard_bits)
-        yield from _blocks(*_added(*counted, _counted(waiting)), shard_bits)
+            for more_windows, more_keys in windows_of(batch["text"]):
+                windows.add(more_windows)
+                keys.add(more_keys)
+                if windows.distinct + keys.distinct >= _FLUSH_KEYS:
+                    yield from flush()
+        yield from flush()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            totals = nothing, nothing
+            totals = _NOTHING, _NOTHING
             for part in _unpacked(shard, np.int64):
                 totals = _added(totals, part)
             yield pa.record_batch(_table_rows(*totals))
@@ -283,6 +335,27 @@ def _with_tails(batches: Iterator[pa.RecordBatch]) -> WithTails:
                 tail = Entries.of(*total(answers, lambda records: summed(records[:, 0], records, 2)).T)
 
 
+def _together(batches: WithTails) -> WithTails:
+    """Join small batches and their entries, up to a bounded size, so that long texts have others to advance with."""
+    while True:
+        parts, held, rows = [], 0, 0
+        for batch, tail in batches:
+            parts.append((batch, tail.keys, tail.log_odds))
+            held, rows = held + batch.nbytes + 2 * tail.keys.nbytes, rows + len(batch)
+            if held >= _BYTES_TOGETHER or rows >= _ROWS_TOGETHER:
+                break
+        if not parts:
+            return
+        texts, keys, log_odds = zip(*parts, strict=True)
+        keys, firsts = np.unique(np.concatenate(keys), return_index=True)
+        tail = Entries(keys, np.concatenate(log_odds)[firsts])
+        # Arrow's own pool would hold on to the memory, which NumPy could then not reuse.
+        joined = pa.Table.from_batches(texts).combine_chunks(pa.system_memory_pool())
+        del parts, texts, log_odds, firsts
+        for batch in joined.to_batches():
+            yield batch, tail
+
+
 def _blocks(keys: np.ndarray, values: np.ndarray, shard_bits: int) -> Iterator[dict]:
     """Sorted keys and their values as one row for each shard, which is far cheaper to shuffle than one for each key."""
     for first in range(0, len(keys), _KEYS_PER_BATCH):

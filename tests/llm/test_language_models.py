@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgetide import session
 from forgetide.llm import context_mixing, context_table
-from forgetide.llm.context_mixing import Coder, fit_context_mixing, score_texts
+from forgetide.llm.context_mixing import Coder, Contexts, fit_context_mixing, score_texts
 from forgetide.llm.context_table import NO_ENTRIES, ContextTable, Entries, Head, count_contexts
 from forgetide.llm.ngrams import fit_kneser_ney
 from forgetide.llm.perplexity import classify_by_perplexity, score_ngrams, trusted_text
@@ -164,6 +165,37 @@ def test_counts_do_not_depend_on_partitions_or_flushes(spark, mixer, monkeypatch
     assert again.start == pytest.approx(mixer.start)
 
 
+@pytest.mark.parametrize("orders", [(), (7, 0), (1, 8)])
+def test_any_orders_give_the_table_of_counting_every_key(spark, orders):
+    docs, contexts = documents(spark, [*TRAINING[-20:], "\0\0a\0 ÿÿÿÿÿÿ"]), Contexts(orders)
+    expected, _ = count_contexts(docs, contexts.text_keys)
+    assert rows_of(fit_context_mixing(docs, contexts).table.rows) == rows_of(expected)
+
+
+def test_windows_leave_less_than_half_as_much_to_count_as_keys():
+    texts, contexts = pa.array(TRAINING[:40]), Contexts()
+    counted = sum(len(windows) + len(keys) for windows, keys in contexts.text_windows(texts))
+    assert 2 * counted < sum(keys.size for _, keys in contexts.text_keys(texts))
+
+
+def test_the_log_odds_of_a_batch_are_not_held_at_once(mixer):
+    texts = TRAINING[:40] * 50
+    tracemalloc.start()
+    try:
+        bits(mixer, *texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 8 * sum(map(len, texts))
+
+
+def test_small_groups_are_mixed_together_up_to_a_bound(monkeypatch):
+    monkeypatch.setattr(context_table, "_ROWS_TOGETHER", 3)
+    groups = ((pa.record_batch({"text": [f"t{n}"]}), Entries(np.array([n, 9]), np.array([-n, -9]))) for n in range(4))
+    joined = [(batch["text"].to_pylist(), tail.log_odds.tolist()) for batch, tail in context_table._together(groups)]
+    assert joined == [(["t0", "t1", "t2"], [0, -1, -2, -9]), (["t3"], [-3, -9])]
+
+
 def test_every_context_has_the_log_odds_of_its_own_counts(mixer):
     def decisions(text):
         data = b"\n" * 8 + b" ".join((text or "").encode().lower().split()) + b"\n"
